@@ -1,4 +1,4 @@
-"""The dates, groups, rule and seed that a job uses when its caller names none.
+"""The dates, groups and settings that a job uses when its caller names none.
 
 They describe the summer 2022 study of the new post ranking. Scheduled runs pass their own
 date; the command line passes the current one.
@@ -18,6 +18,11 @@ AA_WEEK = Period(date(2022, 6, 6), date(2022, 6, 12))
 AA_GROUPS = Groups(control=2, test=3)
 AB_WEEK = Period(date(2022, 6, 13), date(2022, 6, 19))
 AB_GROUPS = Groups(control=1, test=2)
+BEFORE_AB_WEEK = Period.before(AB_WEEK.first)
 
 ALERT_RULE = AlertRule(width=4, history=5)
+
 SEED = 1
+SAMPLE_SIZE = 10_000
+REPLICATES = 2_000
+SIGNIFICANCE = 0.05

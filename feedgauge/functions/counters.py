@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 VIEW = "view"
 LIKE = "like"
 PROFILE = ("gender", "age", "os")
+ATTRIBUTES = (*PROFILE, "source")
 
 
 def is_view() -> Column:
@@ -55,22 +56,17 @@ def ctr() -> Column:
     return F.try_divide("likes", "views")
 
 
+def ctr_of_rows(where: Column) -> Column:
+    """Aggregates the CTR of the feed rows that match ``where``."""
+    return F.try_divide(F.count_if(is_like() & where), F.count_if(is_view() & where))
+
+
+def global_ctr() -> Column:
+    """Aggregates total ``likes`` over total ``views``, in which busy users weigh more."""
+    return F.try_divide(F.sum("likes"), F.sum("views"))
+
+
 def smoothed_ctr(prior: Column | float, alpha: Column | float) -> Column:
     """CTR after adding ``alpha`` imaginary views that are liked at the rate ``prior``."""
     strength = F.lit(alpha)
     return F.try_divide(F.col("likes") + strength * prior, F.col("views") + strength)
-
-
-def dimension_pairs(*names: str) -> Column:
-    """Generates one ``(dimension, dimension_value)`` row per named column, with the value as text."""
-    return F.inline(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(name).alias("dimension"),
-                    F.col(name).cast("string").alias("dimension_value"),
-                )
-                for name in names
-            ]
-        )
-    )

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.calendar import utc_day
 from feedgauge.functions.counters import PROFILE, ctr, has_user, views_and_likes
+from feedgauge.functions.generators import rows_of
 from feedgauge.operators.arms import Groups
+from feedgauge.operators.joins import stack
+
+FEED_SERVICE = "feed"
+MESSENGER = "messenger"
 
 
 def with_day(actions: DataFrame) -> DataFrame:
@@ -19,6 +24,16 @@ def with_day(actions: DataFrame) -> DataFrame:
     return actions.withColumn("event_date", utc_day())
 
 
+def app_actions(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """The rows of both tables, or of both streams, each with the name of its ``service``."""
+    return stack(feed.withColumn("service", F.lit(FEED_SERVICE)), messages.withColumn("service", F.lit(MESSENGER)))
+
+
+def in_feed() -> Column:
+    """Whether a row of :func:`app_actions` comes from the feed."""
+    return F.col("service") == FEED_SERVICE
+
+
 def user_counts(feed: DataFrame, *keys: Column | str) -> DataFrame:
     """``views``, ``likes`` and ``ctr`` per ``keys`` and logged-in user."""
     counts = feed.where(has_user()).groupBy(*keys, "user_id").agg(*views_and_likes())
@@ -41,6 +56,11 @@ def viewers(members: DataFrame) -> DataFrame:
     return members.where(F.col("views") > 0)
 
 
+def tally_users(members: DataFrame, *keys: str) -> DataFrame:
+    """How many ``users`` have each pair of ``likes`` and ``views``: far fewer rows than users."""
+    return members.groupBy(*keys, "likes", "views").agg(F.count("*").alias("users"))
+
+
 def profile_days(feed: DataFrame) -> DataFrame:
     """``views`` and ``likes`` per day, user and profile. Nulls form groups of their own."""
     return with_day(feed).groupBy("event_date", "user_id", *PROFILE).agg(*views_and_likes())
@@ -58,24 +78,27 @@ def daily_totals(feed: DataFrame) -> DataFrame:
     return days.withColumn("ctr", ctr())
 
 
-def sent_counts(messages: DataFrame, *keys: str) -> DataFrame:
-    """``messages_sent`` and ``users_sent`` (distinct receivers) per day, sender and ``keys``."""
-    return _message_counts(messages, "sent", "user_id", "reciever_id", keys)
+def sent_counts(messages: DataFrame, *keys: str, copies: Column | int = 1) -> DataFrame:
+    """``messages_sent`` and ``users_sent`` (distinct receivers) per ``event_date``, sender and ``keys``.
+
+    Each row stands for ``copies`` messages.
+    """
+    return _message_counts(messages, "sent", "user_id", "reciever_id", keys, copies)
 
 
-def received_counts(messages: DataFrame, *keys: str) -> DataFrame:
-    """``messages_received`` and ``users_received`` (distinct senders) per day, receiver and ``keys``."""
-    return _message_counts(messages, "received", "reciever_id", "user_id", keys)
+def received_counts(messages: DataFrame, *keys: str, copies: Column | int = 1) -> DataFrame:
+    """Like :func:`sent_counts` per receiver: ``messages_received`` and ``users_received``."""
+    return _message_counts(messages, "received", "reciever_id", "user_id", keys, copies)
 
 
 def _message_counts(
-    messages: DataFrame, direction: str, owner: str, contact: str, keys: tuple[str, ...]
+    messages: DataFrame, direction: str, owner: str, contact: str, keys: tuple[str, ...], copies: Column | int
 ) -> DataFrame:
     return (
-        with_day(messages.where(F.col(owner).isNotNull()))
+        messages.where(F.col(owner).isNotNull())
         .groupBy("event_date", F.col(owner).alias("owner"), *keys)
         .agg(
-            F.count("*").alias(f"messages_{direction}"),
+            F.sum(F.lit(copies)).alias(f"messages_{direction}"),
             F.count_distinct(contact).alias(f"users_{direction}"),
         )
         .withColumnRenamed("owner", "user_id")
@@ -84,15 +107,6 @@ def _message_counts(
 
 def message_ends(messages: DataFrame, *kept: str) -> DataFrame:
     """Each message as its sender and as its receiver see it: ``direction, user_id, contact``."""
-    ends = [
-        F.struct(
-            F.lit(direction).alias("direction"),
-            F.col(owner).alias("user_id"),
-            F.col(contact).alias("contact"),
-        )
-        for direction, owner, contact in (
-            ("sent", "user_id", "reciever_id"),
-            ("received", "reciever_id", "user_id"),
-        )
-    ]
-    return messages.select(*kept, F.inline(F.array(*ends))).where(has_user())
+    sender, receiver = F.col("user_id"), F.col("reciever_id")
+    ends = rows_of(["direction", "user_id", "contact"], [("sent", sender, receiver), ("received", receiver, sender)])
+    return messages.select(*kept, ends).where(has_user())

@@ -8,13 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.calendar import Period, days_between
-from feedgauge.operators.joins import broadcast_if_small
+from feedgauge.functions.calendar import Period
+from feedgauge.functions.generators import rows_of
+from feedgauge.operators.joins import broadcast_if_small, complete
 
 CONTROL = "control"
 TEST = "test"
 ARMS = (CONTROL, TEST)
 
+_SPAN_DAYS = 32
+
 
 @dataclass(frozen=True)
 class Groups:
@@ -47,10 +50,10 @@ class Groups:
         """The arm of a row that is in one of the two groups."""
         return F.when(F.col("exp_group") == self.control, CONTROL).otherwise(TEST)
 
-    def numbered(self, *stems: str, separator: str = "") -> list[Column]:
+    def numbered(self, *stems: str, pattern: str = "{stem}{group}") -> list[Column]:
         """Per-arm columns named after the group: ``n_control, n_test`` become ``n1, n2``."""
         return [
-            F.col(f"{stem}_{arm}").alias(f"{stem}{separator}{group}")
+            F.col(f"{stem}_{arm}").alias(pattern.format(stem=stem, group=group))
             for stem in stems
             for arm, group in zip(ARMS, self)
         ]
@@ -61,39 +64,49 @@ def per_arm(*stems: str) -> list[str]:
     return [f"{stem}_{arm}" for stem in stems for arm in ARMS]
 
 
+def in_arm(arm: str, value: Column | str) -> Column:
+    """``value`` on the rows of ``arm``, else null."""
+    return F.when(F.col("arm") == arm, F.col(value) if isinstance(value, str) else value)
+
+
 class Registry:
-    """The registered experiments. Their periods may overlap and share groups."""
+    """The registered experiments. Their periods may overlap, share groups and lie far ahead.
+
+    Rows find their experiments through an equi-join on spans of about a month, so a row is only
+    compared with the experiments that ran around its day.
+    """
 
     def __init__(self, experiments: DataFrame) -> None:
-        self._experiments = experiments
-        self._running = experiments.where(F.col("start_date") <= F.col("end_date"))
-        first, last, days = self._running.agg(
-            F.min("start_date"), F.max("end_date"), F.sum(F.datediff("end_date", "start_date") + 1)
-        ).first()
-        self._day_count = days or 0
-        self.period = Period(first, last) if days else Period()
+        self._ids = experiments.select("experiment_id")
+        spans = F.explode(F.sequence(_span_of("start_date"), _span_of("end_date")))
+        self._spans = experiments.where(F.col("start_date") <= F.col("end_date")).withColumn("span", spans)
+        first, last, self._span_count = self._spans.agg(F.min("start_date"), F.max("end_date"), F.count("*")).first()
+        self.period = Period(first, last) if self._span_count else Period()
 
     def by_experiment(self, daily: DataFrame) -> DataFrame:
-        """Repeat each row for every experiment that runs on its ``event_date``."""
-        days = self._days().select("experiment_id", "event_date")
-        return daily.join(broadcast_if_small(days, self._day_count), "event_date")
+        """Repeat each row for every ``experiment_id`` that runs on its ``event_date``."""
+        spans = self._spans.select("experiment_id", "span", "start_date", "end_date")
+        return _during(daily, broadcast_if_small(spans, self._span_count))
 
     def by_arm(self, daily: DataFrame) -> DataFrame:
         """Repeat each row for every ``experiment_id`` and ``arm`` that its day and group serve."""
-        arms = [
-            F.struct(F.lit(arm).alias("arm"), F.col(f"{arm}_group").alias("exp_group"))
-            for arm in ARMS
-        ]
-        days = self._days().select("experiment_id", "event_date", F.inline(F.array(*arms)))
-        lookup = broadcast_if_small(days, len(ARMS) * self._day_count)
-        return daily.join(lookup, ["event_date", "exp_group"])
+        arms = rows_of(["arm", "exp_group"], [(arm, F.col(f"{arm}_group")) for arm in ARMS])
+        spans = self._spans.select("experiment_id", "span", "start_date", "end_date", arms)
+        return _during(daily, broadcast_if_small(spans, len(ARMS) * self._span_count), "exp_group")
 
     def complete(self, results: DataFrame, counts: list[str]) -> DataFrame:
         """One row per experiment: those without ``results`` get 0 in ``counts``, else null."""
-        everyone = self._experiments.select("experiment_id")
-        return everyone.join(results, "experiment_id", "left").fillna(0, counts)
+        return complete(results, self._ids, counts)
+
+
+def _span_of(day: str) -> Column:
+    return F.floor(F.unix_date(day) / _SPAN_DAYS)
+
 
-    def _days(self) -> DataFrame:
-        return self._running.withColumn(
-            "event_date", F.explode(days_between("start_date", "end_date"))
-        )
+def _during(daily: DataFrame, spans: DataFrame, *keys: str) -> DataFrame:
+    return (
+        daily.withColumn("span", _span_of("event_date"))
+        .join(spans, ["span", *keys])
+        .where(F.col("event_date").between(F.col("start_date"), F.col("end_date")))
+        .drop("span", "start_date", "end_date")
+    )

@@ -22,11 +22,11 @@ from feedgauge.operators.sampling import random_bits
 INTERVAL = (0.025, 0.975)
 
 
-def ctr_replicates(members: DataFrame, replicates: int, seed: int) -> DataFrame:
+def ctr_replicates(tally: DataFrame, replicates: int, seed: int) -> DataFrame:
     """Weighted ``likes``, ``views`` and their ``ctr`` per ``exp_group`` and ``replicate``, from 0.
 
-    The weights of k users with the same counts add up to one Poisson(k) draw. The work thus
-    grows with the distinct pairs of likes and views, which are far fewer than the users.
+    The weights of k users with the same counts add up to one Poisson(k) draw, so the ``tally``
+    of :func:`feedgauge.operators.activity.tally_users` is all that is needed.
     """
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -42,9 +42,8 @@ def ctr_replicates(members: DataFrame, replicates: int, seed: int) -> DataFrame:
 
     cell = ("exp_group", "likes", "views")
     return (
-        members.groupBy(*cell)
-        .agg(F.count("*").alias("users"), random_bits(seed, "weights", *cell).alias("bits"))
-        .repartition(members.sparkSession.sparkContext.defaultParallelism, "bits")
+        tally.select(*cell, "users", random_bits(seed, "weights", *cell).alias("bits"))
+        .repartition(tally.sparkSession.sparkContext.defaultParallelism, "bits")
         .mapInPandas(partial_sums, "exp_group int, replicate int, likes long, views long")
         .groupBy("exp_group", "replicate")
         .agg(*totals("likes", "views"))
@@ -62,6 +61,16 @@ def ctr_differences(replicates: DataFrame, groups: Groups) -> DataFrame:
     return paired.withColumn("difference", F.col("ctr_control") - F.col("ctr_test")).dropna()
 
 
+def observed_difference(tally: DataFrame, groups: Groups) -> Column:
+    """The difference that :func:`ctr_differences` scatters around: every user counts exactly once."""
+
+    def rate(group: int) -> Column:
+        users = F.when(F.col("exp_group") == group, F.col("users"))
+        return F.try_divide(F.sum(users * F.col("likes")), F.sum(users * F.col("views")))
+
+    return tally.agg(rate(groups.control) - rate(groups.test)).scalar()
+
+
 def quantile_interval(
     samples: DataFrame, value: str, keys: Sequence[str], percent: int, replicates: int, seed: int
 ) -> DataFrame:

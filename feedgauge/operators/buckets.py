@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.counters import ctr, totals
 from feedgauge.functions.hashing import hash_bucket
-from feedgauge.operators.quantiles import count_values, element_quantile, rank_values
+from feedgauge.operators.quantiles import element_quantile
 
 BUCKETS = 50
 
@@ -17,14 +17,17 @@ BUCKETS = 50
 def bucket_stats(members: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
     """Per ``keys`` and ``bucket``: totals, ``bucket_ctr`` and ``ctr9``, the 0.9 quantile of user CTR.
 
-    A user has the same bucket in every group and experiment.
+    A user has the same bucket in every group and experiment. The hash already spreads users
+    evenly, and only a bucket's distinct CTR values are sorted, so a plain window is enough.
     """
     bucket_keys = [*keys, "bucket"]
-    bucketed = members.withColumn("bucket", hash_bucket("user_id", buckets))
-    users = F.count("*").alias("users")
-    counts = count_values(bucketed, "ctr", bucket_keys, users, *totals("likes", "views"))
+    ascending = Window.partitionBy(*bucket_keys).orderBy("ctr")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        rank_values(counts, "ctr", bucket_keys)
+        members.withColumn("bucket", hash_bucket("user_id", buckets))
+        .groupBy(*bucket_keys, "ctr")
+        .agg(F.count("ctr").alias("n"), F.count("*").alias("users"), *totals("likes", "views"))
+        .withColumns({"n_so_far": F.sum("n").over(ascending), "n_overall": F.sum("n").over(whole)})
         .groupBy(*bucket_keys)
         .agg(*totals("users", "likes", "views"), element_quantile("ctr", 90).alias("ctr9"))
         .select(*bucket_keys, "users", "likes", "views", ctr().alias("bucket_ctr"), "ctr9")

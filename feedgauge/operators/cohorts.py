@@ -20,6 +20,9 @@ ADS = "ads"
 ORGANIC = "organic"
 SOURCES = (ADS, ORGANIC)
 
+# The audience metrics and the number of trailing days that each covers.
+AUDIENCE_SPANS = {"dau": 1, "wau": 7, "mau": 30}
+
 
 def with_cohort(visits: DataFrame, visit: str = "event_date") -> DataFrame:
     """Add ``cohort``, the user's first ``visit``, to distinct pairs of user and visit."""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.sources.storage import materialize
@@ -27,3 +28,13 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all ``parts``, matched by column name, with null where a part lacks a column."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
+
+
+def complete(results: DataFrame, keys: DataFrame | Column, counts: Sequence[str]) -> DataFrame:
+    """One row for each of ``keys``: those without ``results`` get 0 in ``counts``, else null.
+
+    ``keys`` is a table, or a generator expression that lists them.
+    """
+    if isinstance(keys, Column):
+        keys = results.sparkSession.range(1, numPartitions=1).select(keys)
+    return keys.join(results, keys.columns, "left").fillna(0, list(counts))

@@ -11,7 +11,7 @@ from feedgauge.operators.ordering import running_min, running_sums
 from feedgauge.sources.storage import materialize
 
 
-def benjamini_hochberg(tests: DataFrame, family: Sequence[str]) -> DataFrame:
+def benjamini_hochberg(tests: DataFrame, family: Sequence[str] = ()) -> DataFrame:
     """Add ``p_adjusted``, which controls the false discovery rate within each ``family``.
 
     Every row must have a ``p_value``. Equal p-values get equal results.

@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.calendar import BUCKET_SECONDS, add_seconds, bucket_start, midnight, utc_day
+from feedgauge.functions.calendar import BUCKET_SECONDS, DAY_SECONDS, add_seconds, bucket_start, midnight, utc_day
 from feedgauge.functions.counters import has_user, views_and_likes
 from feedgauge.operators.joins import stack
 from feedgauge.operators.ordering import running_sums
 
+BUCKETS_PER_DAY = DAY_SECONDS // BUCKET_SECONDS
 FEED_METRICS = ("users_feed", "views", "likes")
 # "reciver_msg" counts delivered messages; dashboards know the metric under this spelling.
 MESSAGE_METRICS = ("users_msg", "reciver_msg")
@@ -58,9 +59,14 @@ def monitoring_series(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def value_before(value: str, keys: Sequence[str], position: Column, distance: int) -> Column:
+    """The ``value`` of the series' row whose ``position`` is exactly ``distance`` less, else null."""
+    return F.max(value).over(Window.partitionBy(*keys).orderBy(position).rangeBetween(-distance, -distance))
+
+
 def buckets_of(day: Column | str) -> Column:
     """An array of the starts of a day's 96 buckets."""
-    offsets = F.sequence(F.lit(0), F.lit(95))
+    offsets = F.sequence(F.lit(0), F.lit(BUCKETS_PER_DAY - 1))
     return F.transform(offsets, lambda number: add_seconds(midnight(day), number * BUCKET_SECONDS))
 
 

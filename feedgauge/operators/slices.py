@@ -21,14 +21,13 @@ def merge_services(feed_days: DataFrame, sent: DataFrame, received: DataFrame) -
     """
     complete = has_user() & has_profile()
     both = feed_days.where(complete).join(sent.where(complete), list(PROFILE_DAY))
-    return both.join(received, list(USER_DAY), "left")
+    return both.join(received, list(USER_DAY), "left").fillna(0)
 
 
 def merged_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """:func:`merge_services` from raw actions; each action is counted once."""
-    sent = sent_counts(messages, *PROFILE)
-    merged = merge_services(profile_days(feed), sent, received_counts(messages))
-    return merged.fillna(0, ["messages_received", "users_received"])
+    dated = with_day(messages)
+    return merge_services(profile_days(feed), sent_counts(dated, *PROFILE), received_counts(dated))
 
 
 def legacy_merged_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -38,21 +37,18 @@ def legacy_merged_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
     which repeats their own views, likes and sent messages, and the contact counters are 0.
     The repetition is done by multiplying; no pairs are built.
     """
-    received = (
-        with_day(messages)
-        .groupBy("event_date", F.col("reciever_id").alias("user_id"))
-        .agg(
-            F.count("*").alias("messages_received"),
-            F.count_distinct(F.struct(*PROFILE)).alias("sender_profiles"),
-        )
+    dated = with_day(messages)
+    received = dated.groupBy("event_date", F.col("reciever_id").alias("user_id")).agg(
+        F.count("*").alias("messages_received"),
+        F.count_distinct(F.struct(*PROFILE)).alias("sender_profiles"),
     )
-    sent = sent_counts(messages, *PROFILE).drop("users_sent")
-    copies = F.coalesce("sender_profiles", F.lit(1))
+    sent = sent_counts(dated, *PROFILE).drop("users_sent")
+    copies = F.greatest("sender_profiles", F.lit(1))
     return merge_services(profile_days(feed), sent, received).select(
         *PROFILE_DAY,
         (F.col("views") * copies).alias("views"),
         (F.col("likes") * copies).alias("likes"),
-        F.coalesce("messages_received", F.lit(0)).alias("messages_received"),
+        "messages_received",
         (F.col("messages_sent") * copies).alias("messages_sent"),
     )
 

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.counters import total, totals
 from feedgauge.functions.distributions import normal_two_sided, student_t_two_sided
-from feedgauge.operators.arms import ARMS, CONTROL, TEST
+from feedgauge.operators.activity import tally_users
+from feedgauge.operators.arms import ARMS, CONTROL, TEST, in_arm
 from feedgauge.operators.ordering import running_sums, value_block
 from feedgauge.sources.storage import materialize
 
 
-def in_arm(arm: str, value: Column | str) -> Column:
-    """``value`` on the rows of ``arm``, else null."""
-    return F.when(F.col("arm") == arm, F.col(value) if isinstance(value, str) else value)
+def sample_mean(value: Column | str) -> Column:
+    """Aggregates the mean, which for a constant sample is exactly that constant."""
+    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
 
 
 def sample_variance(value: Column | str) -> Column:
@@ -33,7 +34,7 @@ def moments(value: Column | str, suffix: str = "") -> list[Column]:
     """Aggregates ``n``, ``mean`` and ``var``, each name followed by ``suffix``."""
     return [
         F.count(value).alias(f"n{suffix}"),
-        F.avg(value).alias(f"mean{suffix}"),
+        sample_mean(value).alias(f"mean{suffix}"),
         sample_variance(value).alias(f"var{suffix}"),
     ]
 
@@ -44,6 +45,26 @@ def welch_test(samples: DataFrame, value: str, keys: Sequence[str] = (), *extra:
     return with_welch(samples.groupBy(*keys).agg(*per_arm, *extra))
 
 
+def pooled_welch_test(parts: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+    """:func:`welch_test` from the :func:`moments` of a few disjoint parts of each arm."""
+    size, mean = F.col("n"), F.col("mean")
+    same_arm = Window.partitionBy(*keys, "arm")
+    least, greatest = F.min(mean).over(same_arm), F.max(mean).over(same_arm)
+    weighted = F.try_divide(F.sum(size * mean).over(same_arm), F.sum(size).over(same_arm))
+    centred = parts.withColumn("centre", F.when(least == greatest, least).otherwise(weighted))
+    squares = F.zeroifnull("var") * (size - 1) + size * (mean - F.col("centre")) ** 2
+
+    def pool(arm: str) -> list[Column]:
+        count = total(in_arm(arm, size))
+        return [
+            count.alias(f"n_{arm}"),
+            F.max(in_arm(arm, "centre")).alias(f"mean_{arm}"),
+            F.try_divide(F.sum(in_arm(arm, squares)), count - 1).alias(f"var_{arm}"),
+        ]
+
+    return with_welch(centred.groupBy(*keys).agg(*pool(CONTROL), *pool(TEST), *extra))
+
+
 def with_welch(summary: DataFrame, first: str = CONTROL, second: str = TEST) -> DataFrame:
     """Add ``t_stat`` (first minus second), ``df`` and the two-sided ``p_value`` to moments."""
     sizes = [F.col(f"n_{side}") for side in (first, second)]
@@ -116,23 +137,23 @@ def ks_distance(counts: DataFrame, value: str, keys: Sequence[str]) -> DataFrame
     return running.groupBy(*keys).agg(F.max(F.abs(shares[0] - shares[1])).alias("ks_distance"))
 
 
-def ratio_test(units: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Compare the arms' total ``likes`` over total ``views``, with the rows as independent units.
+def ratio_test(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Compare the arms' total ``likes`` over total ``views``, with users as the independent units.
 
     The variance of such a ratio comes from the delta method. It is summed over residuals, not
-    derived from sums of squares, so that it is exactly 0 when all units have the same rate.
+    derived from sums of squares, so that it is exactly 0 when all users have the same rate.
     """
     arm_keys = [*keys, "arm"]
-    cells = materialize(units.groupBy(*arm_keys, "likes", "views").agg(F.count("*").alias("units")))
-    arms = cells.groupBy(*arm_keys).agg(
-        *[F.sum(F.col(name) * F.col("units")).cast("double").alias(f"all_{name}") for name in ("likes", "views")]
+    tally = materialize(tally_users(members, *arm_keys))
+    arms = tally.groupBy(*arm_keys).agg(
+        *[F.sum(F.col(name) * F.col("users")).cast("double").alias(f"all_{name}") for name in ("likes", "views")]
     )
     all_likes, all_views = F.col("all_likes"), F.col("all_views")
     residual = F.try_divide(F.col("likes") * all_views - F.col("views") * all_likes, all_views**2)
 
     def describe(arm: str) -> list[Column]:
-        size = total(in_arm(arm, "units"))
-        squares = F.sum(in_arm(arm, F.col("units") * residual**2))
+        size = total(in_arm(arm, "users"))
+        squares = F.sum(in_arm(arm, F.col("users") * residual**2))
         return [
             size.alias(f"n_{arm}"),
             F.max(in_arm(arm, F.try_divide(all_likes, all_views))).alias(f"ctr_{arm}"),
@@ -140,10 +161,20 @@ def ratio_test(units: DataFrame, keys: Sequence[str]) -> DataFrame:
         ]
 
     return (
-        cells.join(arms, arm_keys)
+        tally.join(arms, arm_keys)
         .groupBy(*keys)
         .agg(*describe(CONTROL), *describe(TEST))
         .withColumn("std_error", F.sqrt(F.col("var_control") + F.col("var_test")))
         .withColumn("z", F.try_divide(F.col("ctr_control") - F.col("ctr_test"), "std_error"))
         .withColumn("p_value", normal_two_sided(F.col("z")))
     )
+
+
+def covariate_fit(samples: DataFrame, value: str, covariate: str) -> tuple[float, float]:
+    """The slope of ``value`` on ``covariate`` and the covariate's mean, over rows that have both.
+
+    What is undefined is 0, so that subtracting the fitted part then changes nothing.
+    """
+    slope = F.try_divide(F.covar_samp(covariate, value), sample_variance(covariate))
+    fit = samples.dropna(subset=[value, covariate]).agg(F.zeroifnull(slope), F.zeroifnull(F.avg(covariate)))
+    return tuple(fit.first())

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.calendar import HOUR_SECONDS, add_seconds, days_between, midnight, utc_day
 from feedgauge.functions.counters import PROFILE, has_user, is_like, is_view, total, totals
-from feedgauge.operators.activity import with_day
-from feedgauge.operators.joins import broadcast_if_small, stack
+from feedgauge.operators.activity import app_actions, with_day
+from feedgauge.operators.joins import broadcast_if_small
 from feedgauge.sources.tables import FEED, MESSAGES, SLICE_HISTORY
 
 # The counters that every dimension of a day must agree on.
@@ -51,12 +51,7 @@ def late_rows_restatement(spark: SparkSession, data_dir: str, *, load_hour: int
     A day is loaded at ``load_hour`` UTC on the following day. ``users_changed`` have a late row;
     ``users_missed`` have nothing but late rows and are absent from the load altogether.
     """
-    actions = stack(
-        *[
-            table.read(spark, data_dir).select(F.lit(service).alias("service"), "user_id", "time", "loaded_at")
-            for service, table in (("feed", FEED), ("messenger", MESSAGES))
-        ]
-    )
+    actions = app_actions(FEED.read(spark, data_dir), MESSAGES.read(spark, data_dir))
     load_time = add_seconds(midnight("event_date"), (24 + load_hour) * HOUR_SECONDS)
     users = (
         with_day(actions)

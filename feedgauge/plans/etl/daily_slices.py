@@ -16,7 +16,7 @@ from feedgauge.functions.calendar import Period
 from feedgauge.operators import slices
 from feedgauge.plans.etl.extracts import extract_quarantine
 from feedgauge.sources.extracts import FEED_EXTRACT, MESSAGE_EXTRACT
-from feedgauge.sources.sinks import open_slice_table
+from feedgauge.sources.sinks import SLICES, DayTable, store_days
 from feedgauge.sources.storage import warehouse
 from feedgauge.sources.tables import FEED, MESSAGES, SLICE_HISTORY
 
@@ -66,7 +66,7 @@ def slices_table_upsert(
     where it was and newer loads are never undone. Returns the whole table.
     """
     folder = warehouse(spark, out_dir)
-    table = open_slice_table(spark, folder)
+    table = DayTable(spark, folder, SLICES, SLICE_HISTORY.schema)
     history = SLICE_HISTORY.read(spark, data_dir)
     table.replace_days(history.where(~F.col("event_date").isin(sorted(table.days()))))
     daily_slices_backfill(spark, data_dir, period=Period.before(run_date, days), out_dir=folder)
@@ -85,6 +85,4 @@ def slices_from_extracts(spark: SparkSession, data_dir: str, *, out_dir: str | N
 
 
 def _load(merged: DataFrame, folder: str, period: Period | None) -> DataFrame:
-    table = open_slice_table(merged.sparkSession, folder)
-    table.replace_days(slices.slice_by_profile(merged), period)
-    return table.read(period)
+    return store_days(slices.slice_by_profile(merged), folder, SLICES, period)

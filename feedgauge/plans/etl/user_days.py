@@ -25,7 +25,7 @@ def message_user_daily(spark: SparkSession, data_dir: str, *, period: Period | N
     user's sent and received groups are paired. Someone who only received has no profile of their
     own and carries the extracts' placeholders: 1970-01-01, 0, 0 and an empty OS.
     """
-    messages = MESSAGES.read(spark, data_dir, period)
+    messages = with_day(MESSAGES.read(spark, data_dir, period))
     received = received_counts(messages, *PROFILE).drop(*PROFILE)
     paired = sent_counts(messages, *PROFILE).join(received, list(USER_DAY), "full")
     placeholders = {"event_date": EPOCH_DAY, "gender": 0, "age": 0, "os": ""}

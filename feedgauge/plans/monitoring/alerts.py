@@ -11,7 +11,7 @@ from feedgauge.defaults import ALERT_RULE, RUN_TIME
 from feedgauge.functions.calendar import Period, running_bucket
 from feedgauge.operators.bands import AlertRule
 from feedgauge.operators.series import monitoring_series
-from feedgauge.sources.sinks import post, replace_table
+from feedgauge.sources.sinks import Outbox, replace_table
 from feedgauge.sources.storage import materialize, warehouse
 from feedgauge.sources.tables import FEED, MESSAGES
 
@@ -44,7 +44,7 @@ def metric_alert_run(
     chart = rule.chart(series, ["metric"]).select("metric", "ts", "value", "low", "up")
     folder, key = warehouse(spark, out_dir), f"run={cutoff:%Y%m%dT%H%M}"
     replace_table(chart, folder, f"alert_charts/{key}")
-    post(verdicts, folder, "alerts", key)
+    Outbox(spark, folder, "alerts").post(verdicts, key)
     return verdicts
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgauge.defaults import ALERT_RULE
-from feedgauge.functions.counters import dimension_pairs, has_user, is_like, is_view, totals, views_and_likes
+from feedgauge.functions.counters import has_user, is_like, is_view, totals, views_and_likes
+from feedgauge.functions.generators import SEGMENT, segments_of
 from feedgauge.operators import bands, series
 from feedgauge.operators.activity import with_day
 from feedgauge.operators.bands import AlertRule
@@ -16,7 +17,7 @@ from feedgauge.sources.tables import FEED, MESSAGES
 
 SWEPT_WIDTHS = (1, 2, 3, 4, 6)
 SWEPT_HISTORIES = (3, 5, 7, 9, 13)
-SEGMENTS = ("os", "gender", "exp_group")
+WATCHED_DIMENSIONS = ("os", "gender", "exp_group")
 
 
 def anomaly_bands(spark: SparkSession, data_dir: str, *, rule: AlertRule = ALERT_RULE) -> DataFrame:
@@ -59,24 +60,23 @@ def anomaly_by_segment(spark: SparkSession, data_dir: str, *, rule: AlertRule =
 
     A segment's series has a 0 wherever the feed as a whole had activity and the segment had none.
     """
-    segment = ["dimension", "dimension_value"]
     users = (
         series.with_bucket(FEED.read(spark, data_dir).where(has_user()))
-        .groupBy("ts", "user_id", *SEGMENTS)
+        .groupBy("ts", "user_id", *WATCHED_DIMENSIONS)
         .agg(*views_and_likes())
     )
     cells = materialize(
-        users.select("ts", "user_id", "views", "likes", dimension_pairs(*SEGMENTS))
-        .groupBy(*segment, "ts")
+        users.select("ts", "user_id", "views", "likes", segments_of(*WATCHED_DIMENSIONS))
+        .groupBy(*SEGMENT, "ts")
         .agg(F.count_distinct("user_id").alias("users_feed"), *totals("views", "likes"))
     )
     steps = materialize(series.number_buckets(cells))
     step_count = steps.count()
     steps = broadcast_if_small(steps, step_count)
     sparse = cells.dropna(subset="dimension_value").join(steps, "ts")
-    padded = series.pad_with_zeros(sparse, segment, series.FEED_METRICS, F.lit(step_count - 1), rule.reach)
-    alerts = rule.alerts(series.long_form(padded, series.FEED_METRICS), [*segment, "metric"], "step")
-    return alerts.join(steps, "step").select(*segment, "metric", "ts", "value", "low", "up")
+    padded = series.pad_with_zeros(sparse, SEGMENT, series.FEED_METRICS, F.lit(step_count - 1), rule.reach)
+    alerts = rule.alerts(series.long_form(padded, series.FEED_METRICS), [*SEGMENT, "metric"], "step")
+    return alerts.join(steps, "step").select(*SEGMENT, "metric", "ts", "value", "low", "up")
 
 
 def alert_top_users(

@@ -1,12 +1,15 @@
-"""A Spark session for the command line and for tests.
+"""Starting a Spark session and sharing it between concurrent steps.
 
-The jobs run on any session; nothing here is needed for correct results.
+The jobs run on any session; none of these settings is needed for correct results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -16,6 +19,8 @@ SETTINGS = {
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression takes a millisecond each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -27,3 +32,15 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps as concurrent Spark jobs and return their results in order.
+
+    Small jobs leave most of a cluster idle when they run one after the other. If a step fails,
+    its error is raised once all steps have ended.
+    """
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(in_session(step)) for step in steps]
+    return [step.result() for step in running]

@@ -17,35 +17,35 @@ from pyspark.sql.types import StructType
 
 from feedgauge.functions.calendar import Period
 from feedgauge.sources import storage
-from feedgauge.sources.tables import SLICE_HISTORY
 
 DAY = "event_date"
+SLICES = "slices"
 
+_JSON_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": False}
 
-def replace_table(rows: DataFrame, folder: str, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Store ``rows`` as the whole table ``name``, partitioned ``by``, and return it as read back."""
-    path = storage.join(folder, name)
-    _write(_arrange(rows, by), path, by, "static")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that the optimizer knows to have no rows."""
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
-def replace_partitions(rows: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Replace the partitions that ``rows`` fall in and leave the others alone."""
-    _write(_arrange(rows, by), path, by, "dynamic")
 
+def read_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    """The table ``name`` in ``folder``; empty if nothing has been written yet."""
+    path = storage.join(folder, name)
+    if not storage.exists(spark, path):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
-def post(messages: DataFrame, folder: str, channel: str, key: str) -> None:
-    """Put JSON lines into ``outbox/<channel>/<key>`` for a chat bot to deliver.
 
-    Posting under the same key again replaces the earlier messages.
-    """
-    writer = messages.write.option("timeZone", "UTC").option("ignoreNullFields", False)
-    writer.json(storage.join(folder, "outbox", channel, key), "overwrite")
+def replace_table(rows: DataFrame, folder: str, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Store ``rows`` as the whole table ``name``, partitioned ``by``, and return it as read back."""
+    _write(_arrange(rows, by), storage.join(folder, name), by, "static")
+    return read_table(rows.sparkSession, folder, name, rows.schema)
 
 
-def day_of(partition: str) -> date:
-    """The day that a partition folder belongs to."""
-    return date.fromisoformat(storage.partition_value(partition, DAY))
+def replace_partitions(rows: DataFrame, folder: str, name: str, by: Sequence[str]) -> None:
+    """Replace the partitions of the table ``name`` that ``rows`` fall in and leave the others alone."""
+    _write(_arrange(rows, by), storage.join(folder, name), by, "dynamic")
 
 
 @dataclass(frozen=True)
@@ -53,65 +53,82 @@ class DayTable:
     """A Parquet table that is loaded a day at a time, partitioned ``by`` columns that include the day."""
 
     spark: SparkSession
-    path: str
+    folder: str
+    name: str
     schema: StructType
     by: tuple[str, ...] = (DAY,)
 
-    @classmethod
-    def open(
-        cls, spark: SparkSession, folder: str, name: str, schema: StructType, by: tuple[str, ...] = (DAY,)
-    ) -> DayTable:
-        """The table ``name`` in ``folder``, created empty if it is missing."""
-        path = storage.join(folder, name)
-        storage.make_folder(spark, path)
-        return cls(spark, path, schema, by)
-
     def days(self) -> set[date]:
         """The days that have been loaded."""
-        return set(map(day_of, self._partitions()))
+        return set(map(_day_of, self._partitions()))
 
     def read(self, period: Period | None = None) -> DataFrame:
         """The stored rows, of all days or of ``period``."""
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        rows = read_table(self.spark, self.folder, self.name, self.schema)
         return rows if period is None else rows.where(period.holds_day())
 
     def replace_days(self, rows: DataFrame, period: Period | None = None) -> None:
-        """Replace each day that occurs in ``rows``; all other days stay as they are.
+        """Replace each day that occurs in ``rows``, creating the table if it is missing.
 
         ``period`` says that ``rows`` are the complete result for those days, so a stored day
-        in it for which there are no rows any more is emptied as well.
+        in it for which there are no rows any more is emptied. All other days stay as they are.
         """
-        stored = set(self._partitions())
+        path, stored = storage.join(self.folder, self.name), self._partitions()
         arranged = _arrange(rows.select(*self.schema.names), self.by)
         if not stored:
-            _write(arranged, self.path, self.by, "dynamic")
+            _write(arranged, path, self.by, "dynamic")
             return
         seen = Observation()
-        partition = F.concat_ws("/", *[F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.by])
-        _write(arranged.observe(seen, F.collect_set(partition).alias("written")), self.path, self.by, "dynamic")
-        written = set(seen.get["written"])
-        days = set(map(day_of, written))
+        _write(arranged.observe(seen, F.collect_set(F.struct(*self.by)).alias("written")), path, self.by, "dynamic")
+        written = {"/".join(f"{name}={key[name]}" for name in self.by) for key in seen.get["written"]}
+        days = set(map(_day_of, written))
         for leftover in stored - written:
-            if day_of(leftover) in days or (period is not None and day_of(leftover) in period):
-                nothing = arranged.drop(*self.by).limit(0)
-                nothing.write.parquet(storage.join(self.path, leftover), "overwrite")
+            if _day_of(leftover) in days or (period is not None and _day_of(leftover) in period):
+                replace_table(empty_table(self.spark, self.schema).drop(*self.by), path, leftover)
 
-    def _partitions(self) -> list[str]:
-        return storage.glob(self.spark, self.path, "/".join(f"{name}=*" for name in self.by))
+    def _partitions(self) -> set[str]:
+        pattern = "/".join(f"{name}=*" for name in self.by)
+        return set(storage.glob(self.spark, storage.join(self.folder, self.name), pattern))
 
 
 def store_days(
     rows: DataFrame, folder: str, name: str, period: Period | None = None, by: tuple[str, ...] = (DAY,)
 ) -> DataFrame:
     """Replace the days of ``rows`` in the :class:`DayTable` ``name`` and read ``period`` back."""
-    table = DayTable.open(rows.sparkSession, folder, name, rows.schema, by)
+    table = DayTable(rows.sparkSession, folder, name, rows.schema, by)
     table.replace_days(rows, period)
     return table.read(period)
 
 
-def open_slice_table(spark: SparkSession, folder: str) -> DayTable:
-    """The table of daily gender, age and OS slices."""
-    return DayTable.open(spark, folder, "slices", SLICE_HISTORY.schema)
+@dataclass(frozen=True)
+class Outbox:
+    """The folder ``outbox/<channel>``: JSON lines for a chat bot to deliver."""
+
+    spark: SparkSession
+    folder: str
+    channel: str
+
+    def post(self, messages: DataFrame, key: str) -> None:
+        """Store ``messages`` in the subfolder ``key``, in place of any that were posted under it."""
+        messages.write.options(**_JSON_OPTIONS).json(storage.join(self._path(), key), "overwrite")
+
+    def add_new(self, messages: DataFrame, identity: Sequence[str]) -> None:
+        """Append those ``messages`` whose ``identity`` columns match none in the outbox."""
+        new = messages.join(self.read(messages.schema), list(identity), "left_anti")
+        new.write.options(**_JSON_OPTIONS).json(self._path(), "append")
+
+    def read(self, schema: StructType) -> DataFrame:
+        """All messages in the outbox."""
+        if not storage.exists(self.spark, self._path()):
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).json(self._path()).select(*schema.names)
+
+    def _path(self) -> str:
+        return storage.join(self.folder, "outbox", self.channel)
+
+
+def _day_of(partition: str) -> date:
+    return date.fromisoformat(storage.partition_value(partition, DAY))
 
 
 def _arrange(rows: DataFrame, by: Sequence[str]) -> DataFrame:

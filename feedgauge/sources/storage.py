@@ -51,16 +51,16 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists and is not a folder."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
     file_system, location = _locate(spark, path)
-    return file_system.isFile(location)
+    return file_system.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create ``path`` and its parents unless they exist."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is not a folder."""
     file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    return file_system.isFile(location)
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:

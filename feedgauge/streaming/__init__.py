@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Each call takes all input that has arrived since the last call with the same ``out_dir``,
-stops, and returns the stored table.
+Each call takes all input that has arrived since the last call with the same ``out_dir``, in
+micro-batches of ``files_per_batch`` files, then stops and returns the stored table.
 """
