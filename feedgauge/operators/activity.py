@@ -61,6 +61,15 @@ def tally_users(members: DataFrame, *keys: str) -> DataFrame:
     return members.groupBy(*keys, "likes", "views").agg(F.count("*").alias("users"))
 
 
+def gather_users(counts: DataFrame) -> DataFrame:
+    """Put each user's rows in one partition, so that no later step per user needs a shuffle.
+
+    That pays off just before rows are repeated. They must be counts, never raw actions: the calendar
+    bounds how many rows of counts even the busiest account has.
+    """
+    return counts.repartition("user_id")
+
+
 def profile_days(feed: DataFrame) -> DataFrame:
     """``views`` and ``likes`` per day, user and profile. Nulls form groups of their own."""
     return with_day(feed).groupBy("event_date", "user_id", *PROFILE).agg(*views_and_likes())

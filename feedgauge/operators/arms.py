@@ -84,8 +84,8 @@ class Registry:
         self.period = Period(first, last) if self._span_count else Period()
 
     def by_experiment(self, daily: DataFrame) -> DataFrame:
-        """Repeat each row for every ``experiment_id`` that runs on its ``event_date``."""
-        spans = self._spans.select("experiment_id", "span", "start_date", "end_date")
+        """Repeat each row for every ``experiment_id`` that runs on its ``event_date``, with its two groups."""
+        spans = self._spans.select("experiment_id", "span", "start_date", "end_date", "control_group", "test_group")
         return _during(daily, broadcast_if_small(spans, self._span_count))
 
     def by_arm(self, daily: DataFrame) -> DataFrame:

@@ -7,46 +7,49 @@ Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 202
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.operators.joins import broadcast_if_small
-from feedgauge.sources.storage import materialize
+from feedgauge.sources.storage import scratch_table
 
+# A contracted graph with this many edges takes 16 MB. Further passes over it would be all overhead.
+MAX_REMNANT_EDGES = 1_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for every node of ``edges``; a component's label is arbitrary.
+
+def connected_components(edges: DataFrame, remnant_edges: int = MAX_REMNANT_EDGES) -> DataFrame:
+    """``node, component`` for every node of ``edges``; a component is named after any of its nodes.
 
     ``edges`` holds each link in both directions, as bigint columns ``node`` and ``neighbour``,
-    and is read more than once. Both sides of every join come straight from a shuffle, so
-    adaptive execution can split a node that a large share of all edges point to.
-    """
-    merges: list[DataFrame] = []
-    while edge_count := edges.count():
-        name = _name_in(len(merges))
-        merged = edges.groupBy("node").agg(F.least(name("node"), F.min(name("neighbour"))).alias("component"))
-        merges.append(broadcast_if_small(materialize(merged), edge_count))
-        edges = materialize(_contract(edges, merges[-1]))
-
-    labels = edges.select("node", F.col("node").alias("component"))
-    for number, merged in reversed(list(enumerate(merges))):
-        later = labels.toDF("component", "final")
-        # A component that was complete after this pass is renamed like the nodes that went on,
-        # which keeps its label apart from theirs.
-        retired = F.col("component")
-        for following in range(number + 1, len(merges)):
-            retired = _name_in(following)(retired)
-        labels = merged.join(later, "component", "left").select("node", F.coalesce("final", retired).alias("component"))
-    return labels
+    and is read more than once. Passes go on until a count shows that at most ``remnant_edges``
+    are left, and one task then settles those.
 
+    Both sides of every join come straight from a shuffle, so adaptive execution can split a node
+    that a large share of all edges point to.
+    """
+    merges: list[tuple[DataFrame, int]] = []
+    edge_count = edges.count()
+    while not merges or edge_count > remnant_edges:
+        merged = scratch_table(_choose_partners(edges, salt=len(merges)))
+        edges = scratch_table(_contract(edges, broadcast_if_small(merged, edge_count)))
+        edge_count = edges.count()
+        merges.append((merged, edge_count))
 
-def _name_in(number: int):
-    """The renaming of pass ``number``. XXH64 permutes the bigints, so names never collide."""
+    labels = _settle(edges)
+    for merged, edges_left in reversed(merges):
+        later = broadcast_if_small(labels.toDF("component", "final"), edges_left)
+        final = F.coalesce("final", "component").alias("component")
+        labels = merged.join(later, "component", "left").select("node", final)
+    return labels
 
-    def name(node: Column | str) -> Column:
-        return F.xxhash64(F.lit(number), node)
 
-    return name
+def _choose_partners(edges: DataFrame, salt: int) -> DataFrame:
+    """The ``component`` that each ``node`` merges into: itself or a neighbour, whichever hashes lowest."""
+    own, other = (F.xxhash64(F.lit(salt), end) for end in ("node", "neighbour"))
+    partner = F.when(own < F.min(other), F.col("node")).otherwise(F.min_by("neighbour", other))
+    return edges.groupBy("node").agg(partner.alias("component"))
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
@@ -57,3 +60,19 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
         .select(F.col("near").alias("node"), F.col("far").alias("neighbour"))
         .distinct()
     )
+
+
+def _settle(remnant: DataFrame) -> DataFrame:
+    """Label a graph of a checked size, by hooking each tree to its lowest neighbour and flattening it."""
+
+    def label(links: pd.DataFrame) -> pd.DataFrame:
+        nodes, near = np.unique(links["node"], return_inverse=True)
+        far = np.searchsorted(nodes, links["neighbour"])
+        root = np.arange(len(nodes))
+        while (root[near] != root[far]).any():
+            np.minimum.at(root, root[near], root[far])
+            while (root[root] != root).any():
+                root = root[root]
+        return pd.DataFrame({"node": nodes, "component": nodes[root]})
+
+    return remnant.groupBy().applyInPandas(label, "node long, component long")

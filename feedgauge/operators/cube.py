@@ -1,8 +1,13 @@
-"""Exact distinct users for every subset of a few attributes."""
+"""Exact distinct users for several groupings of a few attributes at once.
+
+A distinct count would shuffle every user once per grouping. But a user who shows a single
+combination of attributes falls in exactly one cell of each grouping and can simply be added up.
+Only the few who show several keep their id and are counted distinctly.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
@@ -10,32 +15,41 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.counters import has_user, totals, views_and_likes
 
+_FIGURES = ("users", "views", "likes")
 
-def user_cube(feed: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
-    """``users``, ``views`` and ``likes`` per ``key``, subset of ``attributes`` and their values.
 
-    ``grouped_by`` names the subset, or is ``all``; attributes outside it are null.
+def user_cube(feed: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+    """``users``, ``views`` and ``likes`` per ``keys``, subset of ``attributes`` and their values.
 
-    A distinct count would shuffle every user once per subset. But a user who shows a single
-    combination of attributes falls in exactly one cell of each subset and can simply be added
-    up. Only the few who show several keep their id and are counted distinctly.
+    ``grouped_by`` names the subset, or is ``all``; attributes outside it are null.
     """
-    varies = F.count("*").over(Window.partitionBy(key, "user_id")) > 1
+    return _count_subsets(feed, keys, attributes, sizes=range(len(attributes) + 1))
+
+
+def user_segments(feed: DataFrame, keys: Sequence[str], dimensions: Sequence[str]) -> DataFrame:
+    """The same per ``keys``, single ``dimension`` and ``dimension_value``, which is text or null."""
+    value = F.coalesce(*[F.col(name).cast("string") for name in dimensions])
+    cells = _count_subsets(feed, keys, dimensions, sizes=[1])
+    return cells.select(*keys, F.col("grouped_by").alias("dimension"), value.alias("dimension_value"), *_FIGURES)
+
+
+def _count_subsets(feed: DataFrame, keys: Sequence[str], attributes: Sequence[str], sizes: Iterable[int]) -> DataFrame:
+    varies = F.count("*").over(Window.partitionBy("user_id", *keys)) > 1
     cells = (
-        feed.groupBy(key, "user_id", *attributes)
+        feed.groupBy(*keys, "user_id", *attributes)
         .agg(*views_and_likes())
         .withColumn("varying_user", F.when(varies, F.col("user_id")))
-        .groupBy(key, *attributes, "varying_user")
+        .groupBy(*keys, *attributes, "varying_user")
         .agg(F.count_if(has_user() & F.isnull("varying_user")).alias("steady_users"), *totals("views", "likes"))
     )
-    subsets = [[key, *subset] for size in range(len(attributes) + 1) for subset in combinations(attributes, size)]
+    subsets = [[*keys, *subset] for size in sizes for subset in combinations(attributes, size)]
     names = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in attributes])
     return (
-        cells.groupingSets(subsets, key, *attributes)
+        cells.groupingSets(subsets, *keys, *attributes)
         .agg(
             F.when(names == "", "all").otherwise(names).alias("grouped_by"),
             (F.sum("steady_users") + F.count_distinct("varying_user")).alias("users"),
             *totals("views", "likes"),
         )
-        .select(key, "grouped_by", *attributes, "users", "views", "likes")
+        .select(*keys, "grouped_by", *attributes, *_FIGURES)
     )

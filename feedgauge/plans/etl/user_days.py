@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.calendar import EPOCH_DAY, Period
 from feedgauge.functions.counters import PROFILE, has_user, total, totals, views_and_likes
+from feedgauge.functions.sketches import distinct_estimate
 from feedgauge.operators.activity import message_ends, received_counts, sent_counts, with_day
 from feedgauge.operators.joins import stack
 from feedgauge.operators.slices import USER_DAY
@@ -76,7 +77,7 @@ def message_contacts_approx(spark: SparkSession, data_dir: str, *, period: Perio
     Sketches merge before the shuffle, so even a help desk that everyone writes to costs a few
     kilobytes per task, and the job needs one shuffle where an exact count needs two.
     """
-    contacts = F.hll_sketch_estimate(F.hll_sketch_agg("contact", _CONTACT_SKETCH_BITS))
+    contacts = distinct_estimate(F.hll_sketch_agg("contact", _CONTACT_SKETCH_BITS))
     return (
         message_ends(with_day(MESSAGES.read(spark, data_dir, period)), "event_date")
         .groupBy("event_date", "direction", "user_id")

@@ -1,7 +1,8 @@
 """Results for every experiment of the ``experiments`` table at once.
 
 The feed is read once and reduced to a row per user and day before it meets the experiments, so
-more experiments cost no further scans. An experiment without data still gets its row.
+more experiments cost no further scan and no larger shuffle of users. An experiment without data
+still gets its row.
 """
 
 from __future__ import annotations
@@ -13,11 +14,10 @@ from pyspark.sql import functions as F
 
 from feedgauge.defaults import SIGNIFICANCE
 from feedgauge.functions.calendar import days_between
-from feedgauge.functions.counters import ctr, has_user, total, totals
-from feedgauge.operators.activity import group_members, with_day
+from feedgauge.functions.counters import ctr, has_user, totals
+from feedgauge.operators.activity import app_actions, gather_users, group_members, in_feed, with_day
 from feedgauge.operators.arms import ARMS, Registry, in_arm, per_arm
 from feedgauge.operators.buckets import BUCKETS, bucket_stats
-from feedgauge.operators.joins import stack
 from feedgauge.operators.two_sample import mann_whitney_test, moments, pooled_welch_test, ratio_test, welch_test
 from feedgauge.sources.sinks import replace_table
 from feedgauge.sources.storage import materialize, warehouse
@@ -103,14 +103,17 @@ def experiment_sensitivity(spark: SparkSession, data_dir: str, *, power: float =
 def experiment_messenger_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that feed experiments do not harm the messenger, by comparing messages sent per user."""
     registry = Registry(EXPERIMENTS.read(spark, data_dir))
-    sender_days = (
-        with_day(MESSAGES.read(spark, data_dir, registry.period).where(has_user()))
-        .groupBy("event_date", "user_id")
-        .agg(F.count("*").alias("messages"))
+    days = (
+        with_day(app_actions(*[table.read(spark, data_dir, registry.period) for table in (FEED, MESSAGES)]))
+        .where(has_user())
+        .groupBy("event_date", "user_id", "exp_group")
+        .agg(F.count_if(~in_feed()).alias("messages"))
     )
-    sent_in = [F.when(F.bool_or(F.col("arm") == arm), total("messages")).alias(arm) for arm in ARMS]
+    sent_in = [
+        F.when(F.bool_or(F.col("exp_group") == F.col(f"{arm}_group")), F.sum("messages")).alias(arm) for arm in ARMS
+    ]
     users = (
-        stack(_member_days(spark, data_dir, registry), registry.by_experiment(sender_days))
+        registry.by_experiment(gather_users(days))
         .groupBy(_ID, "user_id")
         .agg(*sent_in)
         .unpivot(_ID, list(ARMS), "arm", "messages")
@@ -123,7 +126,7 @@ def experiment_messenger_guardrail(spark: SparkSession, data_dir: str) -> DataFr
 
 def _member_days(spark: SparkSession, data_dir: str, registry: Registry) -> DataFrame:
     feed = with_day(FEED.read(spark, data_dir, registry.period))
-    return registry.by_arm(group_members(feed, None, "event_date"))
+    return registry.by_arm(gather_users(group_members(feed, None, "event_date")))
 
 
 def _members(spark: SparkSession, data_dir: str, registry: Registry) -> DataFrame:

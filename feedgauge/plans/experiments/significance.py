@@ -13,7 +13,7 @@ from feedgauge.defaults import AB_GROUPS, AB_WEEK
 from feedgauge.functions.calendar import Period
 from feedgauge.functions.counters import ATTRIBUTES, ctr_of_rows, global_ctr, has_user
 from feedgauge.functions.generators import SEGMENT, segments_of
-from feedgauge.operators.activity import group_members
+from feedgauge.operators.activity import gather_users, group_members
 from feedgauge.operators.arms import ARMS, Groups
 from feedgauge.operators.multiple_tests import benjamini_hochberg
 from feedgauge.operators.two_sample import covariate_fit, mann_whitney_test, welch_test
@@ -44,7 +44,7 @@ def experiment_segment_effects(
 ) -> DataFrame:
     """Test the effect within each gender, age, OS and source, correcting for the number of tests."""
     users = (
-        group_members(FEED.read(spark, data_dir, period), groups, *ATTRIBUTES)
+        gather_users(group_members(FEED.read(spark, data_dir, period), groups, *ATTRIBUTES))
         .select("arm", "user_id", "likes", "views", segments_of(*ATTRIBUTES))
         .dropna(subset="dimension_value")
         .groupBy(*SEGMENT, "arm", "user_id")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from feedgauge.defaults import AA_WEEK, AB_WEEK
 from feedgauge.functions.calendar import Period, utc_week
 from feedgauge.functions.counters import ATTRIBUTES, has_user
-from feedgauge.functions.generators import SEGMENT, segments_of
 from feedgauge.operators.activity import group_members, viewers
 from feedgauge.operators.contingency import independence_test, with_evenness_test
+from feedgauge.operators.cube import user_segments
 from feedgauge.operators.joins import stack
 from feedgauge.operators.two_sample import ks_distance, moments, with_welch
 from feedgauge.sources.storage import materialize
@@ -67,16 +67,8 @@ def split_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_balance_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each week that the groups have the same mix of gender, age, OS and source."""
-    cells = (
-        FEED.read(spark, data_dir)
-        .where(_is_assigned())
-        .select(utc_week().alias("week_start"), "exp_group", "user_id", *ATTRIBUTES)
-        .distinct()
-        .select("week_start", "exp_group", "user_id", segments_of(*ATTRIBUTES))
-        .dropna(subset="dimension_value")
-        .groupBy("week_start", "exp_group", *SEGMENT)
-        .agg(F.count_distinct("user_id").alias("users"))
-    )
+    feed = FEED.read(spark, data_dir).where(_is_assigned()).withColumn("week_start", utc_week())
+    cells = user_segments(feed, ["week_start", "exp_group"], ATTRIBUTES).drop("views", "likes").dropna()
     return independence_test(cells, "exp_group", "dimension_value", "users", ["week_start", "dimension"])
 
 

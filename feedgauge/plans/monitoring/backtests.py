@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgauge.defaults import ALERT_RULE
-from feedgauge.functions.counters import has_user, is_like, is_view, totals, views_and_likes
-from feedgauge.functions.generators import SEGMENT, segments_of
+from feedgauge.functions.counters import has_user, is_like, is_view, views_and_likes
+from feedgauge.functions.generators import SEGMENT
 from feedgauge.operators import bands, series
 from feedgauge.operators.activity import with_day
 from feedgauge.operators.bands import AlertRule
+from feedgauge.operators.cube import user_segments
 from feedgauge.operators.joins import broadcast_if_small, stack
 from feedgauge.sources.storage import materialize
 from feedgauge.sources.tables import FEED, MESSAGES
@@ -60,16 +61,8 @@ def anomaly_by_segment(spark: SparkSession, data_dir: str, *, rule: AlertRule =
 
     A segment's series has a 0 wherever the feed as a whole had activity and the segment had none.
     """
-    users = (
-        series.with_bucket(FEED.read(spark, data_dir).where(has_user()))
-        .groupBy("ts", "user_id", *WATCHED_DIMENSIONS)
-        .agg(*views_and_likes())
-    )
-    cells = materialize(
-        users.select("ts", "user_id", "views", "likes", segments_of(*WATCHED_DIMENSIONS))
-        .groupBy(*SEGMENT, "ts")
-        .agg(F.count_distinct("user_id").alias("users_feed"), *totals("views", "likes"))
-    )
+    feed = series.with_bucket(FEED.read(spark, data_dir).where(has_user()))
+    cells = materialize(user_segments(feed, ["ts"], WATCHED_DIMENSIONS).withColumnRenamed("users", "users_feed"))
     steps = materialize(series.number_buckets(cells))
     step_count = steps.count()
     steps = broadcast_if_small(steps, step_count)

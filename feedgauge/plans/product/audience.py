@@ -13,7 +13,7 @@ from feedgauge.functions.calendar import Period, utc_week
 from feedgauge.functions.counters import ctr, has_user, totals, views_and_likes
 from feedgauge.functions.generators import rows_of
 from feedgauge.functions.sketches import day_mask, distinct_estimate
-from feedgauge.operators.activity import FEED_SERVICE, MESSENGER, app_actions, in_feed, with_day
+from feedgauge.operators.activity import FEED_SERVICE, MESSENGER, app_actions, gather_users, in_feed, with_day
 from feedgauge.operators.cohorts import AUDIENCE_SPANS, calendar_of
 from feedgauge.operators.joins import complete, stack
 from feedgauge.sources.sinks import DayTable
@@ -48,9 +48,7 @@ def calendar_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     days_in = {FEED_SERVICE: F.count_if(FEED_SERVICE), MESSENGER: F.count_if(MESSENGER), APP: F.count("*")}
     period = ["period", "period_start"]
     return (
-        _user_days(spark, data_dir)
-        # With each user's days in one place, all three kinds of period are counted without a shuffle.
-        .repartition("user_id")
+        gather_users(_user_days(spark, data_dir))
         .select("*", rows_of(period, starts.items()))
         .groupBy("user_id", *period)
         .agg(*[days.alias(service) for service, days in days_in.items()])

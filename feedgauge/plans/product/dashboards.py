@@ -61,7 +61,7 @@ def operations_dashboard_refresh(spark: SparkSession, data_dir: str, *, out_dir:
 
 def activity_cube(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
     """Count daily users, views, likes and CTR for every combination of the dashboards' filters."""
-    return user_cube(with_day(FEED.read(spark, data_dir, period)), "event_date", ATTRIBUTES).withColumn("ctr", ctr())
+    return user_cube(with_day(FEED.read(spark, data_dir, period)), ["event_date"], ATTRIBUTES).withColumn("ctr", ctr())
 
 
 def top_posts_daily(

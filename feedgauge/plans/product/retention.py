@@ -36,14 +36,17 @@ def retention_weekly_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
     A user belongs to the first value they reported in each dimension, the least one on a tie.
     """
     first_reports = [
-        F.min(F.when(F.col(name).isNotNull(), F.struct("time", name))).alias(name) for name in COMPARED_DIMENSIONS
+        F.min(F.when(F.col(name).isNotNull(), F.struct("time", name))).over(Window.partitionBy("user_id"))[name]
+        for name in COMPARED_DIMENSIONS
     ]
     weeks = (
         FEED.read(spark, data_dir)
         .where(has_user())
-        .groupBy("user_id", utc_week().alias("week"))
-        .agg(*first_reports)
-        .withColumns({name: F.min(name).over(Window.partitionBy("user_id"))[name] for name in COMPARED_DIMENSIONS})
+        .groupBy("user_id", utc_week().alias("week"), *COMPARED_DIMENSIONS)
+        .agg(F.min("time").alias("time"))
+        .withColumns(dict(zip(COMPARED_DIMENSIONS, first_reports)))
+        .drop("time")
+        .distinct()
     )
     visits = with_cohort(weeks, "week").select("cohort", "week", segments_of(*COMPARED_DIMENSIONS))
     triangle = retention_triangle(visits, SEGMENT, "week", step=7)

@@ -1,7 +1,12 @@
-"""Parsing archived extracts: tab-separated lines without quoting, one table row per line."""
+"""Parsing archived extracts: tab-separated lines without quoting, one table row per line.
+
+One pattern decides whether a whole line is readable. Only the few lines that are not are
+examined field by field.
+"""
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,40 +15,30 @@ from pyspark.sql import functions as F
 from feedgauge.sources.tables import FEED_EXTRACT_LINES, MESSAGE_EXTRACT_LINES, InputTable
 from feedgauge.sources.tsv import NULL_TEXT
 
-_DATE_FROM_1970 = r"\A(19[7-9][0-9]|[2-9][0-9]{3})-[0-9]{2}-[0-9]{2}\z"
+_MISSING = ("", NULL_TEXT)
 
 
 @dataclass(frozen=True)
 class Field:
-    """A field's header name, its type, the text it may hold and the fault reported otherwise."""
+    """A field's header name, its type and the pattern of its values."""
 
     name: str
-    type_name: str
-    pattern: str | None = None
-    fault: str = "bad_number"
-
-    def typed(self, text: Column) -> Column:
-        """The field's value; null if it is empty or the null marker."""
-        return F.when(~text.isin("", NULL_TEXT), text.try_cast(self.type_name))
-
-    def is_invalid(self, text: Column) -> Column:
-        """Whether the field holds something that is neither missing nor a value of its type."""
-        if self.pattern is None:
-            return F.lit(False)
-        readable = text.rlike(self.pattern) & text.try_cast(self.type_name).isNotNull()
-        return ~text.isin("", NULL_TEXT) & ~readable
+    type_name: str = "long"
+    values: str = "[0-9]{1,9}"
 
-
-def _number(name: str, type_name: str = "long", digits: int = 9) -> Field:
-    return Field(name, type_name, rf"\A[0-9]{{1,{digits}}}\z")
+    @property
+    def pattern(self) -> str:
+        """What the field may hold: a value, or a mark for a missing one."""
+        return "(?:" + "|".join([self.values, *map(re.escape, _MISSING)]) + ")"
 
 
+_DAY = Field("event_date", "date", "(?:19[7-9][0-9]|[2-9][0-9]{3})-[0-9]{2}-[0-9]{2}")
 _KEY_FIELDS = (
-    Field("event_date", "date", _DATE_FROM_1970, "bad_date"),
-    _number("user", digits=18),
-    _number("gender", "int"),
-    _number("age", "int"),
-    Field("os", "string"),
+    _DAY,
+    Field("user", values="[0-9]{1,18}"),
+    Field("gender", "int"),
+    Field("age", "int"),
+    Field("os", "string", r"[^\t]++"),
 )
 
 
@@ -58,50 +53,62 @@ class Extract:
     @property
     def fields(self) -> tuple[Field, ...]:
         """The fields of a line, left to right."""
-        return (*_KEY_FIELDS, *map(_number, self.counters))
+        return (*_KEY_FIELDS, *map(Field, self.counters))
 
     def rows(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The readable lines as typed rows, each with its ``file_id`` and ``line_no``."""
+        texts = F.transform(F.split("line", "\t"), lambda text: F.when(~text.isin(*_MISSING), text))
         values = [
-            field.typed(F.get("parts", place)).alias(field.name)
-            for place, field in enumerate(self.fields)
+            F.get("texts", place).try_cast(field.type_name).alias(field.name) for place, field in enumerate(self.fields)
         ]
-        readable = self._judged(spark, data_dir).where(F.col("fault").isNull())
-        return readable.select("file_id", "line_no", *values).withColumnRenamed("user", "user_id")
+        return (
+            self._data_lines(spark, data_dir)
+            .where(self._is_readable())
+            # Generating the column keeps Spark from repeating the split in every later filter.
+            .withColumn("texts", F.explode(F.array(texts)))
+            .select("file_id", "line_no", *values)
+            .withColumnRenamed("user", "user_id")
+        )
 
     def faulty_lines(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The other lines, unchanged, each with its leftmost fault."""
+        texts, names = F.split("line", "\t"), F.lit([field.name for field in self.fields])
+        valid = F.zip_with(texts, F.lit([_whole(field.pattern) for field in self.fields]), F.rlike)
+        leftmost = F.when(_has_real_day(), F.element_at(names, F.array_position(valid, False).cast("int")))
+        bad_field = F.when(F.array_size(texts) == len(self.fields), leftmost.otherwise(_DAY.name))
+        reason = F.when(F.isnull("bad_field"), "field_count").when(F.col("bad_field") == _DAY.name, "bad_date")
         return (
-            self._judged(spark, data_dir)
-            .where(F.col("fault").isNotNull())
+            self._data_lines(spark, data_dir)
+            .where(~self._is_readable())
+            .withColumn("bad_field", bad_field)
             .select(
                 F.lit(self.kind).alias("extract_kind"),
                 "file_id",
                 "line_no",
-                "fault.reason",
-                "fault.bad_field",
-                F.array_size("parts").alias("field_count"),
+                reason.otherwise("bad_number").alias("reason"),
+                "bad_field",
+                F.array_size(texts).alias("field_count"),
                 "line",
             )
         )
 
-    def _judged(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Every line but headers and empty ones, with its ``parts`` and its ``fault`` if any."""
-        fault = F.when(F.array_size("parts") != len(self.fields), _fault("field_count", None))
-        for place, field in enumerate(self.fields):
-            fault = fault.when(field.is_invalid(F.get("parts", place)), _fault(field.fault, field.name))
+    def _data_lines(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Every line but the headers and the empty ones."""
         header = "\t".join(field.name for field in self.fields)
-        return (
-            self.lines.read(spark, data_dir)
-            .where(~F.col("line").isin("", header))
-            # Generating the column keeps Spark from repeating the split inside every check.
-            .withColumn("parts", F.explode(F.array(F.split("line", "\t"))))
-            .withColumn("fault", fault)
-        )
+        return self.lines.read(spark, data_dir).where(~F.col("line").isin("", header))
+
+    def _is_readable(self) -> Column:
+        return F.col("line").rlike(_whole(r"\t".join(field.pattern for field in self.fields))) & _has_real_day()
+
+
+def _has_real_day() -> Column:
+    """Whether a line's date is missing or in the calendar, which a pattern cannot tell."""
+    text = F.substring_index("line", "\t", 1)
+    return text.isin(*_MISSING) | text.try_cast("date").isNotNull()
 
 
-def _fault(reason: str, field: str | None) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), F.lit(field).cast("string").alias("bad_field"))
+def _whole(pattern: str) -> str:
+    return rf"\A{pattern}\z"
 
 
 FEED_EXTRACT = Extract("feed", FEED_EXTRACT_LINES, ("views", "likes"))

@@ -46,6 +46,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for loops: ``rows`` as read back from a new table in the shared folder.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply these estimates, so after a
+    dozen passes the optimizer would spend minutes on numbers with millions of digits. A table's
+    size is measured.
+    """
+    path = warehouse(rows.sparkSession, None)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

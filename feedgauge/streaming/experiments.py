@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.counters import ctr, global_ctr, totals
-from feedgauge.operators.activity import group_members, with_day
+from feedgauge.operators.activity import gather_users, group_members, with_day
 from feedgauge.operators.arms import Registry
 from feedgauge.sources.tables import EXPERIMENTS, FEED
 from feedgauge.streaming.runner import StreamTable
@@ -25,7 +25,7 @@ def stream_experiment_monitor(
     registry = Registry(EXPERIMENTS.read(spark, data_dir))
 
     def summarise(batch: DataFrame) -> DataFrame:
-        return _per_user(registry.by_arm(group_members(with_day(batch), None, "event_date")))
+        return _per_user(registry.by_arm(gather_users(group_members(with_day(batch), None, "event_date"))))
 
     feed = FEED.stream(spark, data_dir, files_per_batch).select("time", "user_id", "action", "exp_group")
     return StreamTable.open(spark, out_dir, "experiment_monitor").maintain(feed, summarise, _per_arm, "experiment_id")
