@@ -113,10 +113,10 @@ class Period:
         """A range condition on the bare timestamp column, so that Parquet can skip row groups."""
         start = (self.first - EPOCH_DAY).days * DAY_SECONDS
         end = start + self.days * DAY_SECONDS
-        return (F.col(time) >= F.timestamp_seconds(F.lit(start))) & (
-            F.col(time) < F.timestamp_seconds(F.lit(end))
-        )
+        return (F.col(time) >= F.timestamp_seconds(F.lit(start))) & (F.col(time) < F.timestamp_seconds(F.lit(end)))
 
     def holds_day(self, day: str = "event_date") -> Column:
         """The same condition on a date column."""
-        return F.col(day).between(self.first, self.last)
+        # Day numbers, because PySpark cannot pass the year 1 of an open start as a date.
+        first, last = (F.date_from_unix_date(F.lit((end - EPOCH_DAY).days)) for end in (self.first, self.last))
+        return F.col(day).between(first, last)

@@ -1,4 +1,8 @@
-"""Linear and logistic regression with Spark ML, returned as plain column expressions."""
+"""Linear and logistic regression with Spark ML, returned as plain column expressions.
+
+``examples`` is read several times: materialize it. No feature may be null. A ``penalty`` is not
+scaled with the examples, so it fades as their total ``weight`` grows.
+"""
 
 from __future__ import annotations
 
@@ -16,32 +20,38 @@ _DECIMALS = 8
 def fit_linear(
     examples: DataFrame, features: Sequence[Column], label: Column, weight: Column, penalty: float
 ) -> Column:
-    """The prediction of a weighted ridge regression; 0 without examples.
+    """The prediction of a weighted ridge regression on standardised features; 0 without examples.
 
-    ``penalty`` is not scaled with the examples, so it fades as their total ``weight`` grows.
-    ``examples`` is read several times: materialize it. No feature may be null.
+    When the total weight equals ``penalty``, the slopes of uncorrelated features are halved.
     """
-    return _linear_predictor(examples, features, label, weight, penalty, "gaussian")
+    mean, mean_square = (F.try_divide(F.sum(weight * label**power), F.sum(weight)) for power in (1, 2))
+    total_weight, spread = examples.agg(F.sum(weight), F.sqrt(F.abs(mean_square - mean**2))).first()
+    if not total_weight:
+        return F.lit(0.0)
+    # Spark's least squares divides the strength by the label's standard deviation.
+    return _linear_predictor(examples, features, label, weight, "gaussian", penalty / total_weight * spread)
 
 
 def fit_logistic(
     examples: DataFrame, features: Sequence[Column], label: Column, weight: Column, penalty: float
 ) -> Column:
-    """Like :func:`fit_linear` for the probability of a boolean ``label``; 0.5 without examples."""
-    return 1 / (1 + F.exp(-_linear_predictor(examples, features, label, weight, penalty, "binomial")))
+    """The probability of a boolean ``label``, by weighted ridge logistic regression; 0.5 without examples."""
+    (total_weight,) = examples.agg(F.sum(weight)).first()
+    if not total_weight:
+        return F.lit(0.5)
+    # Spark starts an example the nearer to certainty the more it weighs, and from there the fit can
+    # diverge. With weights that sum to 1 it starts at even odds, however many users there are.
+    log_odds = _linear_predictor(examples, features, label, weight / total_weight, "binomial", penalty / total_weight)
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _linear_predictor(
-    examples: DataFrame, features: Sequence[Column], label: Column, weight: Column, penalty: float, family: str
+    examples: DataFrame, features: Sequence[Column], label: Column, weight: Column, family: str, strength: float
 ) -> Column:
     inputs = [feature.cast("double") for feature in features]
-    (total_weight,) = examples.agg(F.sum(weight)).first()
-    if not total_weight:
-        return F.lit(0.0)
     training = examples.select(
         array_to_vector(F.array(*inputs)).alias("features"), label.cast("double").alias("label"), weight.alias("weight")
     )
-    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty / total_weight)
-    model = regression.fit(training)
+    model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=strength).fit(training)
     terms = [feature * round(float(slope), _DECIMALS) for feature, slope in zip(inputs, model.coefficients)]
     return sum(terms, F.lit(round(model.intercept, _DECIMALS)))

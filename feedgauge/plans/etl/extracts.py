@@ -9,9 +9,9 @@ from feedgauge.operators.activity import profile_days
 from feedgauge.operators.joins import stack
 from feedgauge.sources.extracts import FEED_EXTRACT, MESSAGE_EXTRACT, Extract
 from feedgauge.sources.sinks import replace_table
-from feedgauge.sources.storage import join, warehouse
+from feedgauge.sources.storage import warehouse
 from feedgauge.sources.tables import FEED
-from feedgauge.sources.tsv import read_tsv, write_tsv
+from feedgauge.sources.tsv import export_tsv
 
 
 def feed_extract_read(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -34,10 +34,7 @@ def feed_user_daily_export(
     spark: SparkSession, data_dir: str, *, period: Period | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Export views and likes per day, user and profile as text; returns the files as read back."""
-    rows = profile_days(FEED.read(spark, data_dir, period))
-    path = join(warehouse(spark, out_dir), "feed_user_daily.tsv")
-    write_tsv(rows, path)
-    return read_tsv(spark, path, rows.schema)
+    return export_tsv(profile_days(FEED.read(spark, data_dir, period)), warehouse(spark, out_dir), "feed_user_daily")
 
 
 def _read(spark: SparkSession, data_dir: str, extract: Extract, out_dir: str | None) -> DataFrame:

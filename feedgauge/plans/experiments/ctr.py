@@ -6,7 +6,7 @@ has no CTR and is left out of means, quantiles and histograms.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgauge.defaults import AB_GROUPS, AB_WEEK
@@ -15,8 +15,10 @@ from feedgauge.functions.counters import global_ctr, totals
 from feedgauge.operators.activity import group_members, viewers, with_day
 from feedgauge.operators.arms import Groups
 from feedgauge.operators.buckets import BUCKETS, bucket_stats
+from feedgauge.operators.joins import broadcast_if_small
 from feedgauge.operators.quantiles import count_values, element_quantile, histograms, rank_values
 from feedgauge.operators.two_sample import sample_variance
+from feedgauge.sources.storage import materialize
 from feedgauge.sources.tables import FEED
 
 EXACT_PERCENTILES = (10, 25, 50, 75, 90, 99)
@@ -87,3 +89,25 @@ def hash_bucket_stats(
 ) -> DataFrame:
     """Fold each group's users into hash buckets, each with its CTR and its 0.9 quantile of user CTR."""
     return bucket_stats(read_members(spark, data_dir, period, groups), ["exp_group"], buckets)
+
+
+def influential_accounts(spark: SparkSession, data_dir: str, *, period: Period = AB_WEEK, places: int = 3) -> DataFrame:
+    """Name the accounts that move each group's global CTR most, and give its CTR without each.
+
+    Global and bucket CTR weigh users by their views, so one automated account can decide a test.
+    """
+    members = materialize(read_members(spark, data_dir, period, None))
+    groups = members.groupBy("exp_group").agg(
+        F.sum("likes").alias("all_likes"), F.sum("views").alias("all_views"), global_ctr().alias("global_ctr")
+    )
+    without = F.try_divide(F.col("all_likes") - F.col("likes"), F.col("all_views") - F.col("views"))
+    ranking = Window.partitionBy("exp_group").orderBy(F.abs("shift").desc(), "user_id")
+    return (
+        members.join(broadcast_if_small(groups), "exp_group")
+        .withColumns({"ctr_without": without, "shift": F.col("global_ctr") - without})
+        .dropna(subset="shift")
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+        .withColumn("view_share", F.col("views") / F.col("all_views"))
+        .select("exp_group", "place", "user_id", "ctr", "view_share", "global_ctr", "ctr_without", "shift")
+    )

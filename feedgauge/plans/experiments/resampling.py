@@ -31,8 +31,27 @@ def ctr_sample_with_replacement(
     seed: int = SEED,
 ) -> DataFrame:
     """Draw an exact number of users with replacement from each group, with their CTR."""
-    users = _population(spark, data_dir, period, groups)
-    return sampling.draw_with_replacement(users, ["exp_group"], draws, seed).select("exp_group", "draw", "user_id", "ctr")
+    sample = sampling.draw_with_replacement(_population(spark, data_dir, period, groups), ["exp_group"], draws, seed)
+    return sample.select("exp_group", "draw", "user_id", "ctr")
+
+
+def ctr_resampled_welch_test(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = AB_WEEK,
+    groups: Groups = AB_GROUPS,
+    draws: int = SAMPLE_SIZE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Test mean CTR on equally large samples, drawn with replacement from each group.
+
+    Every draw counts as a new user, so the test is too eager unless the groups are much larger than
+    the samples. ``ctr_welch_test`` uses every user exactly once.
+    """
+    sample = ctr_sample_with_replacement(spark, data_dir, period=period, groups=groups, draws=draws, seed=seed)
+    test = welch_test(sample.withColumn("arm", groups.arm()), "ctr")
+    return test.select(*groups.numbered("n", "mean"), "t_stat", "df", "p_value")
 
 
 def ctr_sample_without_replacement(
@@ -97,14 +116,14 @@ def poisson_bootstrap_difference(
 ) -> DataFrame:
     """Estimate control's global CTR minus test's, with a 95% Poisson bootstrap interval.
 
-    Each replicate's difference goes to ``bootstrap_differences`` and their distribution to
-    ``bootstrap_histogram``.
+    Each replicate's two rates and their difference go to ``bootstrap_differences``, and the
+    distributions of all three to ``bootstrap_histogram``.
     """
     folder = warehouse(spark, out_dir)
     tally = materialize(tally_users(read_members(spark, data_dir, period, groups), "exp_group"))
     differences = bootstrap.ctr_differences(bootstrap.ctr_replicates(tally, replicates, seed), groups)
     stored = replace_table(differences, folder, "bootstrap_differences")
-    replace_table(histograms(stored, ["difference"]), folder, "bootstrap_histogram")
+    replace_table(histograms(stored, [*per_arm("ctr"), "difference"]), folder, "bootstrap_histogram")
     interval = F.percentile("difference", list(bootstrap.INTERVAL))
     return stored.agg(
         F.count("*").alias("replicates"),

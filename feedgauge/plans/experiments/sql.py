@@ -135,6 +135,20 @@ FROM (SELECT exp_group, list(ctr ORDER BY ctr) AS sorted, unnest([10, 25, 50, 75
 
 HASH_BUCKET_STATS = f"WITH {_AB_USERS}, {_buckets('exp_group')} SELECT * FROM buckets"
 
+INFLUENTIAL_ACCOUNTS = f"""
+WITH {_AB_USERS},
+influence AS (
+    SELECT *, views / sum(views) OVER whole AS view_share, sum(likes) OVER whole / sum(views) OVER whole AS global_ctr,
+           sum(likes) OVER rest / nullif(sum(views) OVER rest, 0) AS ctr_without, global_ctr - ctr_without AS shift
+    FROM everyone
+    WINDOW whole AS (PARTITION BY exp_group),
+           rest AS (PARTITION BY exp_group ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
+)
+SELECT exp_group, (row_number() OVER (PARTITION BY exp_group ORDER BY abs(shift) DESC, user_id))::INTEGER AS place,
+       user_id, ctr, view_share, global_ctr, ctr_without, shift
+FROM influence WHERE shift IS NOT NULL QUALIFY place <= 3
+"""
+
 CTR_WELCH_TEST = f"""
 WITH {_AB_USERS}, samples AS (SELECT arm, ctr AS value FROM members), {_welch()}
 SELECT n1, n2, (SELECT count(*) FROM members WHERE views = 0) AS n_excluded, mean1, mean2, t_stat, df, p_value

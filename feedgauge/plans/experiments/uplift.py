@@ -41,9 +41,10 @@ def treatment_uplift_model(
     users = materialize(_users(FEED.read(spark, data_dir, Period(last=period.last)), period, groups, seed))
     training = users.where(F.col("role") == TRAINING)
     treated = (F.col("arm") == TEST).cast("double")
-    prior, treated_share = training.agg(F.zeroifnull(global_ctr()), F.zeroifnull(F.avg(treated))).first()
+    averages = [F.zeroifnull(average) for average in (global_ctr(), F.avg("age"), F.avg(treated))]
+    prior, usual_age, treated_share = training.agg(*averages).first()
 
-    features = _features(prior)
+    features = _features(prior, usual_age)
     expected = fit_linear(training, features, F.col("observed_ctr"), F.lit(1.0), penalty=1)
     surprise = treated - treated_share
     effect = F.try_divide(F.col("observed_ctr") - expected, surprise)
@@ -101,13 +102,13 @@ def _leaning(condition: Column) -> Column:
     return F.zeroifnull(F.avg(condition.cast("int") * 2 - 1))
 
 
-def _features(prior: float) -> list[Column]:
-    """Each feature is scaled to vary by about 1, so that the penalty treats all alike."""
+def _features(prior: float, usual_age: float) -> list[Column]:
+    """A user's earlier habits and attributes. A missing history or age is taken to be the usual one."""
     return [
-        (smoothed_ctr(prior, _HISTORY_ALPHA) - prior) * 10,
-        F.log1p("views") / 2,
-        F.signum("views") * 2,
-        F.zeroifnull((F.col("age") - 27) / 10),
+        smoothed_ctr(prior, _HISTORY_ALPHA),
+        F.log1p("views"),
+        F.signum("views"),
+        F.coalesce("age", F.lit(usual_age)),
         F.col("gender"),
         F.col("ios"),
         F.col("ads"),

@@ -11,6 +11,7 @@ from feedgauge.defaults import ALERT_RULE, RUN_TIME
 from feedgauge.functions.calendar import Period, running_bucket
 from feedgauge.operators.bands import AlertRule
 from feedgauge.operators.series import monitoring_series
+from feedgauge.session import run_together
 from feedgauge.sources.sinks import Outbox, replace_table
 from feedgauge.sources.storage import materialize, warehouse
 from feedgauge.sources.tables import FEED, MESSAGES
@@ -22,13 +23,15 @@ def metric_alert_run(
     *,
     run_time: datetime = RUN_TIME,
     rule: AlertRule = ALERT_RULE,
+    alerts_only: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Check each metric's latest completed bucket against its band and prepare a message.
 
     The job looks back to the start of yesterday. It posts one message per metric, with its alert
     flag, to ``outbox/alerts`` and stores the chart behind it in ``alert_charts``. Both are keyed
-    by the quarter hour, so a retry replaces them and nobody is notified twice.
+    by the quarter hour, so a retry replaces them and nobody is notified twice. With ``alerts_only``,
+    nothing is posted about the metrics that are in order.
     """
     cutoff = running_bucket(run_time)
     days = Period(cutoff.date() - timedelta(days=1), cutoff.date())
@@ -43,8 +46,11 @@ def metric_alert_run(
     )
     chart = rule.chart(series, ["metric"]).select("metric", "ts", "value", "low", "up")
     folder, key = warehouse(spark, out_dir), f"run={cutoff:%Y%m%dT%H%M}"
-    replace_table(chart, folder, f"alert_charts/{key}")
-    Outbox(spark, folder, "alerts").post(verdicts, key)
+    run_together(
+        spark,
+        lambda: replace_table(chart, folder, f"alert_charts/{key}"),
+        lambda: Outbox(spark, folder, "alerts").post(verdicts.where("is_alert") if alerts_only else verdicts, key),
+    )
     return verdicts
 
 

@@ -64,6 +64,29 @@ SELECT ts, coalesce(f.users_feed, 0) AS users_feed, coalesce(views, 0) AS views,
 FROM grid LEFT JOIN feed_buckets AS f USING (ts) LEFT JOIN message_buckets AS m USING (ts)
 """
 
+_SERVICES = f"""{ACTIONS},
+actions AS (SELECT 'feed' AS service, ts, loaded_at FROM feed UNION ALL SELECT 'messenger', ts, loaded_at FROM messages)
+"""
+
+SERVICE_OUTAGES = f"""
+WITH {_SERVICES}, busy AS (SELECT service, ts, count(*) AS row_count FROM actions GROUP BY ALL)
+SELECT a.service, a.ts + INTERVAL 15 MINUTE AS silent_from, b.ts AS silent_until,
+       date_diff('minute', silent_from, silent_until) // 15 AS buckets,
+       a.row_count AS rows_before, b.row_count AS rows_after
+FROM busy AS a ASOF JOIN busy AS b ON a.service = b.service AND a.ts < b.ts WHERE buckets > 0
+"""
+
+GRACE_PERIOD_SWEEP = f"""
+WITH {_SERVICES},
+waits AS (
+    SELECT *, loaded_at >= ts + to_minutes(15 + grace_minutes) AS late
+    FROM (SELECT *, unnest([0, 5, 15, 30, 60, 180, 1440]) AS grace_minutes FROM actions)
+)
+SELECT service, grace_minutes, count(*) AS row_count, count(*) FILTER (late) AS late_rows,
+       late_rows / row_count AS late_share, count(DISTINCT ts) FILTER (late) AS incomplete_buckets
+FROM waits GROUP BY service, grace_minutes
+"""
+
 ANOMALY_BANDS = f"""
 WITH {metric_series()}, {judged_series(ahead=2)}
 SELECT metric, ts, value, q25, q75, low, up FROM judged

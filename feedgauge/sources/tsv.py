@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from feedgauge.sources import storage
+
 NULL_TEXT = r"\N"
 
 # Characters that cannot stand in a field, and how they are written. A backslash is doubled.
@@ -24,10 +26,12 @@ _DIALECT = {
 }
 
 
-def write_tsv(rows: DataFrame, path: str) -> None:
-    """Replace the files at ``path`` with ``rows``."""
+def export_tsv(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store ``rows`` as the whole export ``<name>.tsv`` in ``folder``, and return it as read back."""
+    path = storage.join(folder, f"{name}.tsv")
     texts = rows.select(*[_encode(field).alias(field.name) for field in rows.schema])
     texts.write.options(**_DIALECT, emptyValue="").csv(path, "overwrite")
+    return read_tsv(rows.sparkSession, path, rows.schema)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

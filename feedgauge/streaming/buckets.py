@@ -10,6 +10,7 @@ from feedgauge.functions.counters import has_user, views_and_likes
 from feedgauge.functions.sketches import distinct_estimate
 from feedgauge.operators.activity import in_feed
 from feedgauge.operators.series import with_bucket
+from feedgauge.session import run_together
 from feedgauge.sources.storage import warehouse
 from feedgauge.sources.tables import FEED
 from feedgauge.streaming.inputs import GRACE_SECONDS, app_stream, is_on_time
@@ -67,7 +68,6 @@ def stream_late_rows(
     """
     folder = warehouse(spark, out_dir)
     feed = FEED.stream(spark, data_dir, files_per_batch)
-    StreamTable(spark, folder, "late_feed_actions").append(feed.where(~is_on_time()))
     counts = (
         with_bucket(feed)
         .groupBy("ts")
@@ -77,7 +77,12 @@ def stream_late_rows(
             *views_and_likes(has_user() & is_on_time()),
         )
     )
-    return StreamTable(spark, folder, "on_time_buckets").mirror(counts)
+    buckets, _ = run_together(
+        spark,
+        lambda: StreamTable(spark, folder, "on_time_buckets").mirror(counts),
+        lambda: StreamTable(spark, folder, "late_feed_actions").append(feed.where(~is_on_time())),
+    )
+    return buckets
 
 
 def stream_closed_buckets(

@@ -1,7 +1,9 @@
 """Comparing the result of a job with that of SQL or of another run."""
 
+import json
 import math
 import os
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -52,6 +54,17 @@ def frame_of(result):
     return _plain(result).to_pandas()
 
 
+def stored_frame(spark, out_dir, name):
+    """A Parquet table that a job has written, in pandas."""
+    return frame_of(spark.read.parquet(f"{out_dir}/{name}"))
+
+
+def posted(out_dir, channel):
+    """The messages in an outbox, as a bot would read them."""
+    files = sorted(Path(out_dir, "outbox", channel).rglob("part-*.json"))
+    return [json.loads(line) for path in files for line in path.read_text().splitlines()]
+
+
 def assert_same(actual, expected):
     """Both have the same columns, types and rows, in any order, with doubles equal to 8 digits."""
     actual, expected = _plain(actual), _plain(expected)

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from feedgauge.session import build_session
-from tests import tables
+from tests import event_log, tables
 from tests.awkward import awkward_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
+        **event_log.settings(tmp_path_factory.mktemp("events")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -41,6 +42,30 @@ def empty_dir(tmp_path_factory):
     return tables.write(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """Both the realistic and the awkward tables."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes settings of the session until the test ends."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")

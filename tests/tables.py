@@ -47,9 +47,9 @@ def write(folder, **rows):
     return str(folder)
 
 
-def load(folder, table):
+def load(folder, name):
     """The rows of a stored input table, as :func:`write` takes them."""
-    return pq.read_table(table.path(folder)).to_pylist()
+    return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
 
 
 def _event(user_id, time, delay):
