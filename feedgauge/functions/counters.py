@@ -51,6 +51,11 @@ def totals(*names: str) -> list[Column]:
     return [total(name).alias(name) for name in names]
 
 
+def weighted_mean(value: Column, weight: Column) -> Column:
+    """Aggregates the mean of ``value`` over the rows that have a ``weight``; null without any."""
+    return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+
 def ctr() -> Column:
     """``likes / views``, null without views. It may exceed 1."""
     return F.try_divide("likes", "views")

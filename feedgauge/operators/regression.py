@@ -13,6 +13,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.counters import weighted_mean
+
 # Partial sums meet in the order in which tasks finish, which disturbs the digits beyond these.
 _DECIMALS = 8
 
@@ -24,8 +26,8 @@ def fit_linear(
 
     When the total weight equals ``penalty``, the slopes of uncorrelated features are halved.
     """
-    mean, mean_square = (F.try_divide(F.sum(weight * label**power), F.sum(weight)) for power in (1, 2))
-    total_weight, spread = examples.agg(F.sum(weight), F.sqrt(F.abs(mean_square - mean**2))).first()
+    variance = weighted_mean(label**2, weight) - weighted_mean(label, weight) ** 2
+    total_weight, spread = examples.agg(F.sum(weight), F.sqrt(F.abs(variance))).first()
     if not total_weight:
         return F.lit(0.0)
     # Spark's least squares divides the strength by the label's standard deviation.

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from feedgauge.defaults import AB_GROUPS, AB_WEEK, SEED
 from feedgauge.functions.calendar import Period
-from feedgauge.functions.counters import ctr_of_rows, global_ctr, has_user, smoothed_ctr, views_and_likes
-from feedgauge.operators.arms import CONTROL, TEST, Groups, per_arm
+from feedgauge.functions.counters import ctr_of_rows, global_ctr, has_user, is_view, smoothed_ctr, views_and_likes
+from feedgauge.operators.arms import ARMS, CONTROL, TEST, Groups, in_arm, per_arm
 from feedgauge.operators.cohorts import ADS
-from feedgauge.operators.regression import fit_linear
 from feedgauge.operators.sampling import random_bits
 from feedgauge.operators.two_sample import welch_test
+from feedgauge.operators.uplift import effect_by_features, own_effect
 from feedgauge.sources.storage import materialize
 from feedgauge.sources.tables import FEED
 
@@ -22,8 +22,6 @@ HOLDOUT_SHARE = 0.25
 
 _PLAUSIBLE_AGES = (10, 100)
 _HISTORY_ALPHA = 10
-# An attribute must be backed by about this many users before half of its apparent effect is believed.
-_SCEPTICISM = 200
 
 
 def treatment_uplift_model(
@@ -31,54 +29,49 @@ def treatment_uplift_model(
 ) -> DataFrame:
     """Estimate for every user how the tested treatment changes their CTR, and whether to give it to them.
 
-    This is the R-learner of Nie and Wager (Biometrika 2021). One regression predicts a user's CTR
-    whatever their arm; a second explains what is left by arm and attributes. Its ridge penalty
-    pulls every ``uplift`` towards the average effect unless the data shows real differences.
+    ``profile_uplift`` is what a user's attributes and earlier habits predict. It stays near the
+    average effect unless they explain more than chance would. ``uplift`` adds a treated user's own
+    response, the more so the more views back it, and decides whether they are ``recommended``.
 
     Everyone seen up to the end of ``period`` is scored. Those with views in exactly one arm have
     an ``arm``, an ``observed_ctr`` and a ``role``: training, or holdout for :func:`uplift_validation`.
     """
-    users = materialize(_users(FEED.read(spark, data_dir, Period(last=period.last)), period, groups, seed))
-    training = users.where(F.col("role") == TRAINING)
-    treated = (F.col("arm") == TEST).cast("double")
-    averages = [F.zeroifnull(average) for average in (global_ctr(), F.avg("age"), F.avg(treated))]
-    prior, usual_age, treated_share = training.agg(*averages).first()
-
-    features = _features(prior, usual_age)
-    expected = fit_linear(training, features, F.col("observed_ctr"), F.lit(1.0), penalty=1)
-    surprise = treated - treated_share
-    effect = F.try_divide(F.col("observed_ctr") - expected, surprise)
-    penalty = _SCEPTICISM * treated_share * (1 - treated_share)
-    uplift = fit_linear(training.where(surprise != 0), features, effect, surprise**2, penalty)
+    users = _scored_by_profile(spark, data_dir, period, groups, seed)
+    residual = F.col("observed_ctr") - F.col("baseline_ctr") - F.zeroifnull(in_arm(TEST, "profile_uplift"))
+    # Chance enters through the observed rate and through the earlier one behind the baseline.
+    noise = F.try_divide(F.lit(1), "observed_views") + 1 / (F.col("views") + _HISTORY_ALPHA)
+    uplift = F.col("profile_uplift") + own_effect(users.where(F.col("role") == TRAINING), residual, noise)
     return users.select(
-        "user_id",
-        "arm",
-        "role",
-        "observed_ctr",
-        (expected - treated_share * uplift).alias("baseline_ctr"),
-        uplift.alias("uplift"),
-        (uplift > 0).alias("recommended"),
-    )
+        "user_id", "arm", "role", "observed_ctr", "baseline_ctr", "profile_uplift", uplift.alias("uplift")
+    ).withColumn("recommended", F.col("uplift") > 0)
 
 
 def uplift_validation(
     spark: SparkSession, data_dir: str, *, period: Period = AB_WEEK, groups: Groups = AB_GROUPS, seed: int = SEED
 ) -> DataFrame:
-    """Compare predicted and observed uplift among held-out users, for those recommended and the rest.
+    """Compare predicted and observed uplift among held-out users, split by what their profile promises.
 
-    Targeting is worth it only if the recommended users really gained.
+    Choosing users by their profile is worth it only if the promising ones really gained.
     """
-    scores = treatment_uplift_model(spark, data_dir, period=period, groups=groups, seed=seed)
-    predicted = F.avg("uplift").alias("predicted_uplift")
-    tests = welch_test(scores.where(F.col("role") == HOLDOUT), "observed_ctr", ["recommended"], predicted)
+    users = _scored_by_profile(spark, data_dir, period, groups, seed)
+    held_out = users.where(F.col("role") == HOLDOUT).withColumn("promising", F.col("profile_uplift") > 0)
+    tests = welch_test(held_out, "observed_ctr", ["promising"], F.avg("profile_uplift").alias("predicted_uplift"))
     observed = (F.col("mean_test") - F.col("mean_control")).alias("observed_uplift")
-    return tests.select("recommended", *per_arm("n"), "predicted_uplift", observed, "p_value")
+    return tests.select("promising", *per_arm("n"), "predicted_uplift", observed, "p_value")
+
+
+def _scored_by_profile(spark: SparkSession, data_dir: str, period: Period, groups: Groups, seed: int) -> DataFrame:
+    users = materialize(_users(FEED.read(spark, data_dir, Period(last=period.last)), period, groups, seed))
+    training = users.where(F.col("role") == TRAINING)
+    prior, usual_age = training.agg(F.zeroifnull(global_ctr()), F.zeroifnull(F.avg("age"))).first()
+    baseline, uplift = effect_by_features(training, _features(prior, usual_age), F.col("observed_ctr"))
+    return users.withColumns({"baseline_ctr": baseline, "profile_uplift": uplift})
 
 
 def _users(feed: DataFrame, period: Period, groups: Groups, seed: int) -> DataFrame:
     """Each user's outcome, their ``views`` and ``likes`` before the period, and their usual attributes."""
     exposed = period.holds_time() & groups.holds()
-    seen_in = {arm: F.count_if(exposed & (groups.arm() == arm)) > 0 for arm in (CONTROL, TEST)}
+    seen_in = {arm: F.count_if(exposed & (groups.arm() == arm)) > 0 for arm in ARMS}
     observed = F.when(seen_in[CONTROL] != seen_in[TEST], ctr_of_rows(exposed))
     held_out = random_bits(seed, HOLDOUT, "user_id") < int(HOLDOUT_SHARE * 2**63)
     return (
@@ -87,6 +80,7 @@ def _users(feed: DataFrame, period: Period, groups: Groups, seed: int) -> DataFr
         .agg(
             F.when(observed.isNotNull(), F.when(seen_in[TEST], TEST).otherwise(CONTROL)).alias("arm"),
             observed.alias("observed_ctr"),
+            F.count_if(exposed & is_view()).alias("observed_views"),
             *views_and_likes(~period.holds_time()),
             F.avg(F.when(F.col("age").between(*_PLAUSIBLE_AGES), F.col("age"))).alias("age"),
             _leaning(F.col("gender") == 1).alias("gender"),
@@ -104,12 +98,5 @@ def _leaning(condition: Column) -> Column:
 
 def _features(prior: float, usual_age: float) -> list[Column]:
     """A user's earlier habits and attributes. A missing history or age is taken to be the usual one."""
-    return [
-        smoothed_ctr(prior, _HISTORY_ALPHA),
-        F.log1p("views"),
-        F.signum("views"),
-        F.coalesce("age", F.lit(usual_age)),
-        F.col("gender"),
-        F.col("ios"),
-        F.col("ads"),
-    ]
+    habits = [smoothed_ctr(prior, _HISTORY_ALPHA), F.log1p("views"), F.signum("views")]
+    return [*habits, F.coalesce("age", F.lit(usual_age)), F.col("gender"), F.col("ios"), F.col("ads")]

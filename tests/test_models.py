@@ -102,27 +102,42 @@ def test_fitted_prior_is_at_least_as_likely_as_any_on_a_grid(spark, data_dir):
         assert fit.log_likelihood >= max(log_likelihood(users, *point) for point in product(rates, alphas)) - 1e-8
 
 
-def test_uplift_finds_who_gains(spark, make_data):
-    dice, effects, rows = random.Random(5), {"iOS": 0.15, "Android": -0.15}, []
-    for user in range(2_000):
+def experiment(effect_of, users, views):
+    """Users with tastes of their own, before and during the test. Even ids use iOS."""
+    dice, rows = random.Random(5), []
+    for user in range(users):
         os, group, taste = ["iOS", "Android"][user % 2], dice.choice([1, 2]), dice.uniform(0.2, 0.5)
-        for day, rate in [("06-08", taste), ("06-15", taste + effects[os] * (group == 2))]:
-            likes = sum(dice.random() < rate for _ in range(10))
-            rows += reader(user, f"{day} 09:00", 10, likes, os=os, exp_group=group, age=18 + user % 41)
-    data_dir = make_data(feed_actions=rows)
+        for day, rate in [("06-08", taste), ("06-15", taste + effect_of(user) * (group == 2))]:
+            likes = sum(dice.random() < rate for _ in range(views))
+            rows += reader(user, f"{day} 09:00", views, likes, os=os, exp_group=group, age=18 + user % 41)
+    return rows
 
+
+def test_uplift_finds_the_profile_that_gains(spark, make_data):
+    data_dir = make_data(feed_actions=experiment(lambda user: [0.15, -0.15][user % 2], users=2_000, views=10))
     scores = frame_of(treatment_uplift_model(spark, data_dir))
     held_out = scores[scores.role == "holdout"]
     assert len(scores) == 2_000 and len(held_out) == pytest.approx(500, rel=0.2)
     assert (held_out.recommended == (held_out.user_id % 2 == 0)).all()
 
-    checked = frame_of(uplift_validation(spark, data_dir)).set_index("recommended")
-    means = held_out.groupby(["recommended", "arm"]).observed_ctr.mean().unstack()
+    checked = frame_of(uplift_validation(spark, data_dir)).set_index("promising")
+    means = held_out.groupby([held_out.profile_uplift > 0, "arm"]).observed_ctr.mean().unstack()
     assert dict(checked.observed_uplift) == pytest.approx(dict(means.test - means.control))
     assert dict(checked.predicted_uplift) == pytest.approx({True: 0.15, False: -0.15}, abs=0.05)
     assert (checked.p_value < 0.001).all()
 
 
+def test_uplift_finds_the_users_who_gain_for_no_visible_reason(spark, make_data):
+    def effect_of(user):
+        return [0.3, -0.15, -0.15][user % 3]
+
+    scores = frame_of(treatment_uplift_model(spark, make_data(feed_actions=experiment(effect_of, users=900, views=60))))
+    treated = scores[(scores.role == "holdout") & (scores.arm == "test")]
+    assert scores.profile_uplift.std() < 0.02
+    assert (treated.recommended == (treated.user_id.map(effect_of) > 0)).mean() > 0.9
+    assert (treated.uplift - treated.user_id.map(effect_of)).abs().mean() < 0.08
+
+
 def test_uplift_scores_users_with_odd_or_missing_attributes(spark, awkward_dir):
     scores = frame_of(treatment_uplift_model(spark, awkward_dir))
     assert scores.user_id.is_unique and np.isfinite(scores[["baseline_ctr", "uplift"]]).all(axis=None)
