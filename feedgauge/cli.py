@@ -40,7 +40,7 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
     present = {"run_time": now, "run_date": now.date(), "start": now.date()}
     for name, job in JOBS.items():
         command = commands.add_parser(name, description=inspect.getdoc(job), formatter_class=verbatim)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        command.add_argument("data_dir", help="the folder that holds the input tables, or catalog:<namespace>")
         for option in _options_of(job):
             _add_option(command, option, present.get(option.name, option.default))
         command.add_argument("--result-dir", help=f"store the returned rows here, as the Parquet table {name}_result")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.calendar import utc_day
+from feedgauge.functions.calendar import as_utc, utc_day
 from feedgauge.functions.counters import has_user, views_and_likes
 from feedgauge.sources import storage
-from feedgauge.sources.sinks import replace_table
+from feedgauge.sources.sinks import empty_table, replace_table
 from feedgauge.sources.tables import FEED
 
 _ATTRIBUTES = ("gender", "age", "os", "source", "exp_group")
@@ -16,14 +18,26 @@ _MARK = "loaded_until"
 
 
 def user_state_upsert(
-    spark: SparkSession, data_dir: str, *, batches: int = 3, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = 3,
+    loaded_before: datetime | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Bring the table of each user's first and last activity, totals and attributes up to date.
 
     The rows that were loaded since the last merge are cut into ``batches`` equal spans of
     ``loaded_at`` and merged one after the other. The result does not depend on the cuts.
+
+    No later run looks at a span again. While rows are still being loaded, pass as
+    ``loaded_before`` a moment up to which the feed table is complete.
     """
+    if batches < 1:
+        raise ValueError("at least one batch is needed")
     feed = FEED.read(spark, data_dir)
+    if loaded_before is not None:
+        feed = feed.where(F.col("loaded_at") < as_utc(loaded_before))
     state = UserState(spark, storage.join(storage.warehouse(spark, out_dir), "user_state"))
     loaded_at = F.unix_micros("loaded_at")
     first, last = state.unmerged(feed).agg(F.min(loaded_at), F.max(loaded_at)).first()
@@ -43,7 +57,7 @@ class UserState:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
-        self._empty = _summarise(spark.createDataFrame([], FEED.schema)).limit(0)
+        self._empty = _summarise(empty_table(spark, FEED.schema))
 
     def merged_until(self) -> int | None:
         """The newest complete snapshot's ``loaded_at``, in microseconds since 1970."""

@@ -1,19 +1,23 @@
 """The input tables, their declared schemas, and their batch and stream readers.
 
 A table named ``t`` lies at ``<data_dir>/t.parquet``, as one Parquet file or a folder of them.
-A folder may be partitioned by ``event_date``, the UTC day of ``time``.
+If ``data_dir`` is ``catalog:<namespace>``, it is the table ``<namespace>.t`` of the session's
+catalog instead. Either may be partitioned by ``event_date``, the UTC day of ``time``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from feedgauge.functions.calendar import Period
 from feedgauge.sources import storage
 
+CATALOG = "catalog:"
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it under another type."""
@@ -40,32 +44,42 @@ class InputTable:
 
     def read(self, spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
         """The table's rows; for an action table, optionally only those with ``time`` in ``period``."""
-        rows = spark.read.schema(self.schema).parquet(self.path(data_dir))
+        rows = self._open(spark.read, data_dir, self.path(data_dir))
         if period is not None:
             rows = rows.where(period.holds_time())
             if "event_date" in rows.columns:
                 rows = rows.where(period.holds_day())
         return rows.select(*self.schema.names)
 
-    def stream(
-        self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
-    ) -> DataFrame:
+    def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up new files, oldest first."""
         path = self.path(data_dir)
-        if storage.is_file(spark, path):
+        if not _in_catalog(data_dir) and storage.is_file(spark, path):
             # The file source takes a folder or a pattern, so a lone file is given as a pattern.
             path = storage.join(data_dir, f"{{{self.name}.parquet}}")
-        reader = spark.readStream.schema(self.schema)
+        reader = spark.readStream
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path).select(*self.schema.names)
+        return self._open(reader, data_dir, path).select(*self.schema.names)
 
     def verify(self, spark: SparkSession, data_dir: str) -> None:
-        """Raise :class:`SchemaMismatch` unless the files have every declared column and type.
+        """Raise :class:`SchemaMismatch` unless the table has every declared column and type.
 
-        Reading alone would fill a missing column with nulls.
+        Reading files would just fill a missing column with nulls.
         """
-        stored = spark.read.option("mergeSchema", True).parquet(self.path(data_dir)).schema
+        if _in_catalog(data_dir):
+            self.read(spark, data_dir)
+        else:
+            self._check(spark.read.option("mergeSchema", True).parquet(self.path(data_dir)).schema)
+
+    def _open(self, reader: DataFrameReader | DataStreamReader, data_dir: str, path: str) -> DataFrame:
+        if not _in_catalog(data_dir):
+            return reader.schema(self.schema).parquet(path)
+        rows = reader.table(f"{data_dir.removeprefix(CATALOG)}.{self.name}")
+        self._check(rows.schema)
+        return rows
+
+    def _check(self, stored: StructType) -> None:
         found = {field.name: field.dataType.simpleString() for field in stored}
         faults = [
             f"{field.name} is {found.get(field.name, 'missing')}, expected {declared}"
@@ -76,6 +90,10 @@ class InputTable:
             raise SchemaMismatch(f"{self.name}: " + "; ".join(faults))
 
 
+def _in_catalog(data_dir: str) -> bool:
+    return str(data_dir).startswith(CATALOG)
+
+
 FEED = InputTable(
     "feed_actions",
     declare(

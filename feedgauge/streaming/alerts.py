@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgauge.defaults import ALERT_RULE
-from feedgauge.functions.calendar import utc_day
 from feedgauge.functions.counters import has_user, totals, views_and_likes
 from feedgauge.operators.activity import in_feed
 from feedgauge.operators.bands import AlertRule
@@ -42,7 +41,7 @@ def stream_metric_alerts(
         return rule.alerts(metrics, ["metric"]).select(*_ALERT_COLUMNS, alert_text().alias("message"))
 
     rows = with_bucket(app_stream(spark, data_dir, files_per_batch).where(is_on_time()))
-    metrics = table.maintain(
+    metrics = table.maintain_buckets(
         rows.select("service", "ts", "user_id", "action", "reciever_id", "loaded_at"),
         _per_user,
         _per_metric,
@@ -54,16 +53,15 @@ def stream_metric_alerts(
 
 
 def _per_user(rows: DataFrame) -> DataFrame:
-    counts = rows.groupBy("service", "ts", "user_id").agg(
+    return rows.groupBy("service", "ts", "user_id").agg(
         *views_and_likes(has_user()), F.count("reciever_id").alias("reciver_msg"), F.max("loaded_at").alias("loaded_at")
     )
-    return counts.withColumn("event_date", utc_day("ts"))
 
 
 def _per_metric(users: DataFrame) -> DataFrame:
     """Each service's own metrics per bucket, with the arrival of the bucket's newest row."""
     distinct = F.count_distinct("user_id")
-    buckets = users.groupBy("event_date", "service", "ts").agg(
+    buckets = users.groupBy("service", "ts").agg(
         distinct.alias("users_feed"),
         distinct.alias("users_msg"),
         *totals("views", "likes", "reciver_msg"),

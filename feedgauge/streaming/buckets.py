@@ -40,22 +40,16 @@ def stream_bucket_users(
     def per_user(rows: DataFrame) -> DataFrame:
         return rows.groupBy("ts", "user_id").agg(F.bool_or("read").alias("read"), F.bool_or("wrote").alias("wrote"))
 
-    def per_bucket(users: DataFrame) -> DataFrame:
-        return users.groupBy("ts").agg(
-            F.count_if("read").alias("users_feed"), F.count_if("wrote").alias("users_msg"), F.count("*").alias("users_app")
-        )
+    def per_bucket(parts: DataFrame) -> DataFrame:
+        by_service = [F.count_if("read").alias("users_feed"), F.count_if("wrote").alias("users_msg")]
+        return per_user(parts).groupBy("ts").agg(*by_service, F.count("*").alias("users_app"))
 
     visits = (
         with_bucket(app_stream(spark, data_dir, files_per_batch))
         .where(has_user())
         .select("ts", "user_id", in_feed().alias("read"), (~in_feed()).alias("wrote"))
     )
-    stored = StreamTable.open(spark, out_dir, "bucket_users").maintain(
-        visits,
-        summarise=lambda batch: per_user(batch).withColumn("event_date", utc_day("ts")),
-        combine=lambda parts: per_bucket(per_user(parts)).withColumn("event_date", utc_day("ts")),
-    )
-    return stored.drop("event_date")
+    return StreamTable.open(spark, out_dir, "bucket_users").maintain_buckets(visits, per_user, per_bucket)
 
 
 def stream_late_rows(

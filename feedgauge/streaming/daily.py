@@ -12,7 +12,7 @@ from feedgauge.functions.generators import rows_of
 from feedgauge.operators.activity import active_days, in_feed, profile_days, received_counts, sent_counts, with_day
 from feedgauge.operators.joins import stack
 from feedgauge.operators.slices import PROFILE_DAY, merge_services, slice_by_profile
-from feedgauge.sources.sinks import DAY, SLICES, replace_partitions
+from feedgauge.sources.sinks import DAY, SLICES
 from feedgauge.sources.tables import FEED
 from feedgauge.streaming.inputs import app_stream
 from feedgauge.streaming.runner import StreamTable
@@ -23,7 +23,7 @@ def stream_daily_feed(
 ) -> DataFrame:
     """Keep ``feed_user_daily`` current: views and likes per day, user and profile."""
     feed = FEED.stream(spark, data_dir, files_per_batch).where(has_user()).select("time", "user_id", "action", *PROFILE)
-    return StreamTable.open(spark, out_dir, "feed_user_daily").maintain(feed, profile_days, _feed_totals)
+    return StreamTable.open(spark, out_dir, "feed_user_daily").maintain_days(feed, profile_days, _feed_totals)
 
 
 def stream_daily_slices(
@@ -45,7 +45,7 @@ def stream_daily_slices(
 
     actions = app_stream(spark, data_dir, files_per_batch)
     needed = actions.select("service", "time", "user_id", "reciever_id", "action", *PROFILE)
-    return StreamTable.open(spark, out_dir, SLICES).maintain(needed, summarise, combine)
+    return StreamTable.open(spark, out_dir, SLICES).maintain_days(needed, summarise, combine)
 
 
 def stream_active_users(
@@ -66,7 +66,7 @@ def stream_active_users(
         moved = debuts.record(_debut_changes(visits.read(visited), debuts.read(before=number)), number)
         changed = visited | _shifted(visited, 1) | moved
         days = _audience(visits.read(changed | _shifted(changed, -1)), debuts.read(changed))
-        replace_partitions(days.where(F.col(DAY).isin(*changed)), table.folder, table.name, [DAY])
+        table.upsert(days.where(F.col(DAY).isin(*changed)), DAY, number)
 
     table.for_each_batch(feed, step)
     return table.read(_audience(visits.read([]), debuts.read([])))

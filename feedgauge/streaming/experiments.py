@@ -28,7 +28,15 @@ def stream_experiment_monitor(
         return _per_user(registry.by_arm(gather_users(group_members(with_day(batch), None, "event_date"))))
 
     feed = FEED.stream(spark, data_dir, files_per_batch).select("time", "user_id", "action", "exp_group")
-    return StreamTable.open(spark, out_dir, "experiment_monitor").maintain(feed, summarise, _per_arm, "experiment_id")
+    table = StreamTable.open(spark, out_dir, "experiment_monitor")
+    members = table.ledger(summarise(feed), key="experiment_id")
+
+    def step(batch: DataFrame, number: int) -> None:
+        touched = members.record(summarise(batch), number)
+        table.upsert(_per_arm(members.read(touched)), "experiment_id", number)
+
+    table.for_each_batch(feed, step)
+    return table.read(_per_arm(members.read([])))
 
 
 def _per_user(counts: DataFrame) -> DataFrame:

@@ -37,20 +37,27 @@ class Ledger:
         return self._values(f"{self.key}=*/{_BATCH}={batch}")
 
     def read(self, values: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
-        """The stored rows, optionally only of some key ``values`` or of the batches ``before`` one.
+        """The stored rows, optionally only of some key ``values`` or of the batches ``before`` one."""
+        rows = self._numbered([] if before == 0 else values)
+        if before is not None:
+            rows = rows.where(F.col(_BATCH) < before)
+        return rows.select(*self.schema.names)
+
+    def read_tail(self, values: Iterable[str], order: str, batch: int) -> DataFrame:
+        """The rows of some key ``values``, from the least ``order`` that ``batch`` recorded onwards."""
+        rows = self._numbered(values)
+        start = rows.where(F.col(_BATCH) == batch).agg(F.min(order)).scalar()
+        return rows.where(F.col(order) >= start).select(*self.schema.names)
 
-        Only the folders of those values are listed, so the cost does not grow with the history.
-        """
+    def _numbered(self, values: Iterable[str] | None) -> DataFrame:
+        """Only the folders of ``values`` are listed, so the cost does not grow with the history."""
         stored = self._values(f"{self.key}=*")
         wanted = stored if values is None else stored.intersection(values)
-        if not wanted or before == 0:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(StructType([*self.schema, StructField(_BATCH, LongType())]))
+        schema = StructType([*self.schema, StructField(_BATCH, LongType())])
+        if not wanted:
+            return empty_table(self.spark, schema)
         paths = [storage.join(self._path(), f"{self.key}={value}") for value in sorted(wanted)]
-        rows = reader.option("basePath", self._path()).parquet(*paths)
-        if before is not None:
-            rows = rows.where(F.col(_BATCH) < before)
-        return rows.select(*self.schema.names)
+        return self.spark.read.schema(schema).option("basePath", self._path()).parquet(*paths)
 
     def _values(self, pattern: str) -> set[str]:
         return {storage.partition_value(path, self.key) for path in storage.glob(self.spark, self._path(), pattern)}

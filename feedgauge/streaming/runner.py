@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedgauge.functions.calendar import utc_day
+from feedgauge.operators.joins import stack
 from feedgauge.sources import storage
 from feedgauge.sources.sinks import DAY, read_table, replace_partitions, replace_table
 from feedgauge.streaming.ledger import Ledger
@@ -58,31 +61,64 @@ class StreamTable:
         self._run(writer.foreachBatch(lambda rows, _: replace_table(rows, self.folder, self.name)))
         return self.read(aggregate)
 
-    def maintain(
+    def maintain_days(self, stream: DataFrame, summarise: Transform, combine: Transform) -> DataFrame:
+        """Keep the table equal to ``combine`` of all batches' ``summarise``, partitioned by day.
+
+        This is for results that need a row per user to absorb late input. Such state would grow in
+        Spark's state store without end, so it lies in a ledger, and a batch reads and rewrites only
+        the days that it touches.
+        """
+        ledger = self.ledger(summarise(stream))
+
+        def step(batch: DataFrame, number: int) -> None:
+            touched = ledger.record(summarise(batch), number)
+            replace_partitions(combine(ledger.read(touched)), self.folder, self.name, [DAY])
+
+        self.for_each_batch(stream, step)
+        return self.read(combine(ledger.read([])))
+
+    def maintain_buckets(
         self,
         stream: DataFrame,
         summarise: Transform,
         combine: Transform,
-        key: str = DAY,
         then: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
-        """Keep the table equal to ``combine`` of all batches' ``summarise``, partitioned by ``key``.
+        """Like :meth:`maintain_days` for a result with a few rows per bucket ``ts``.
 
-        This is for results that need a row per user to absorb late input. Such state would grow in
-        Spark's state store without end, so it lies in a ledger, and a batch reads and rewrites only
-        the partitions that it touches. ``then`` is given the stored table after each batch.
+        A batch recomputes nothing before its earliest bucket, so a punctual one costs as little in
+        the evening as in the morning. ``then`` is given the stored table after each batch.
         """
-        ledger = self.ledger(summarise(stream), key=key)
-        result = combine(ledger.read([]))
+
+        def dated(rows: DataFrame) -> DataFrame:
+            return summarise(rows).withColumn(DAY, utc_day("ts"))
+
+        ledger = self.ledger(dated(stream))
 
         def step(batch: DataFrame, number: int) -> None:
-            touched = ledger.record(summarise(batch), number)
-            replace_partitions(combine(ledger.read(touched)), self.folder, self.name, [key])
+            touched = ledger.record(dated(batch), number)
+            stored = self.upsert(combine(ledger.read_tail(touched, "ts", number)), "ts", number)
             if then is not None:
-                then(self.read(result))
+                then(stored)
 
         self.for_each_batch(stream, step)
-        return self.read(result)
+        return self.read(combine(ledger.read([])))
+
+    def upsert(self, rows: DataFrame, key: str, number: int) -> DataFrame:
+        """Put batch ``number``'s ``rows`` in place of those with the same ``key``, in a small table.
+
+        Batches take turns writing two private copies. The one that a batch starts from thus stays
+        intact until the next batch begins, and a stop at any moment loses nothing.
+        """
+        before, after = (f"copy={turn % 2}" for turn in (number - 1, number))
+        stored = read_table(rows.sparkSession, self._own_folder(), before, rows.schema)
+        merged = (
+            stack(stored.withColumn("new", F.lit(False)), rows.withColumn("new", F.lit(True)))
+            .withColumn("renewed", F.bool_or("new").over(Window.partitionBy(key)))
+            .where(F.col("new") == F.col("renewed"))
+            .drop("new", "renewed")
+        )
+        return replace_table(replace_table(merged, self._own_folder(), after), self.folder, self.name)
 
     def _run(self, writer: DataStreamWriter) -> None:
         checkpoint = storage.join(self._own_folder(), "checkpoint")

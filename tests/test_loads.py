@@ -14,7 +14,7 @@ from feedgauge.plans.product import dashboards, retention
 from feedgauge.sources.sinks import DayTable, store_days
 from feedgauge.sources.tables import FEED, SLICE_HISTORY
 from tests.compare import assert_same, frame_of, rows_of, run_sql, stored_frame
-from tests.tables import action, load, message, reader
+from tests.tables import action, at, load, message, reader
 
 YESTERDAY = date(2022, 7, 2)
 
@@ -117,9 +117,13 @@ def test_every_extract_line_is_read_or_rejected(spark, awkward_dir, out_dir):
     assert sorted(key for rows in (read, rejected) for key in zip(rows.file_id, rows.line_no)) == expected
 
 
-@pytest.mark.parametrize("batches", [1, 5])
-def test_user_state_does_not_depend_on_the_cuts(spark, awkward_dir, batches):
-    assert_same(user_state.user_state_upsert(spark, awkward_dir, batches=batches), run_sql(USER_STATE_UPSERT, awkward_dir))
+def test_user_state_does_not_depend_on_the_cuts(spark, awkward_dir, out_dir):
+    cut = at("06-05 00:00:05")
+    early = frame_of(user_state.user_state_upsert(spark, awkward_dir, batches=1, loaded_before=cut, out_dir=out_dir))
+    loaded = {row["user_id"] for row in load(awkward_dir, "feed_actions") if row["loaded_at"] < cut}
+    assert set(early.user_id) == loaded - {None}
+    final = user_state.user_state_upsert(spark, awkward_dir, batches=5, out_dir=out_dir)
+    assert_same(final, run_sql(USER_STATE_UPSERT, awkward_dir))
 
 
 def test_user_state_resumes_with_the_unfinished_batch(spark, awkward_dir, out_dir, monkeypatch):

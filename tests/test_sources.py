@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from feedgauge.defaults import AB_WEEK, BEFORE_AB_WEEK
 from feedgauge.operators.activity import with_day
 from feedgauge.plans.etl.ingest import feed_actions_ingest
+from feedgauge.plans.experiments.ctr import user_ctr
 from feedgauge.sources import storage
 from feedgauge.sources.extracts import FEED_EXTRACT
-from feedgauge.sources.tables import FEED, SchemaMismatch
+from feedgauge.sources.tables import FEED, MESSAGES, SchemaMismatch
 from feedgauge.sources.tsv import export_tsv, read_tsv
+from feedgauge.streaming.daily import stream_daily_feed
 from tests.awkward import ODD_TEXTS
 from tests.compare import assert_same, rows_of
 from tests.tables import lines
@@ -40,6 +42,17 @@ def test_a_table_partitioned_by_day_is_read_only_where_needed(spark, awkward_dir
     assert_same(FEED.read(spark, str(tmp_path), period), FEED.read(spark, awkward_dir, period))
 
 
+def test_tables_can_come_from_the_catalog(spark, awkward_dir):
+    spark.sql("CREATE DATABASE app")
+    with_day(FEED.read(spark, awkward_dir)).write.partitionBy("event_date").saveAsTable("app.feed_actions")
+    for job in (user_ctr, stream_daily_feed):
+        assert_same(job(spark, "catalog:app"), job(spark, awkward_dir))
+
+    MESSAGES.read(spark, awkward_dir).drop("time").write.saveAsTable("app.message_actions")
+    with pytest.raises(SchemaMismatch, match="time is missing"):
+        MESSAGES.verify(spark, "catalog:app")
+
+
 def test_text_export_loses_nothing(spark, out_dir):
     texts = [*ODD_TEXTS, None, "\\", "\\\\N", "\0", "#", "text", "\ufeffmark", "\u2028\x85\x1a", "long " * 5_000]
     rows = spark.createDataFrame(

@@ -12,6 +12,7 @@ from feedgauge.streaming import alerts, buckets, daily
 from feedgauge.streaming.inputs import is_on_time
 from feedgauge.streaming.ledger import Ledger
 from tests.compare import SQL, assert_same, posted, rows_of, run_sql
+from tests.event_log import recording
 from tests.tables import action, at, load, reader, write
 
 EXACT_JOBS = {name: job for name, job in AREAS["streaming"].items() if name in SQL}
@@ -72,6 +73,17 @@ def test_a_late_row_rewrites_only_its_own_day(spark, make_data, out_dir):
     assert {path.parent.name for path in before ^ files()} == {"event_date=2022-06-02"}
 
 
+def test_a_punctual_batch_does_not_recount_the_day(spark, make_data, out_dir):
+    morning = [action(user, "06-01 08:00") for user in range(1_000)]
+    live_dir = make_data(feed_actions=[*morning, action(1, "06-01 20:00")])
+    buckets.stream_bucket_users(spark, live_dir, out_dir=out_dir)
+    write(live_dir, feed_actions=[action(user, "06-01 20:05") for user in (1, 2)])
+    with recording(spark) as work:
+        stored = buckets.stream_bucket_users(spark, live_dir, out_dir=out_dir)
+    assert [row[1] for row in rows_of(stored)] == [1_000, 2]
+    assert sum(work.shuffled_rows) < 50
+
+
 def test_a_late_row_moves_a_first_day_back(spark, make_data, out_dir):
     live_dir = make_data(feed_actions=[action(1, "06-10 10:00"), action(2, "06-02 10:00")])
     daily.stream_active_users(spark, live_dir, out_dir=out_dir)
