@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import datetime, timezone
 from typing import Any, get_args
 
 from feedgauge.jobs import AREAS, JOBS, Job

@@ -109,6 +109,10 @@ class Period:
         """The number of days."""
         return (self.last - self.first).days + 1
 
+    def with_lead(self, days: int) -> Period:
+        """This period together with the ``days`` days before it."""
+        return Period(date.fromordinal(max(self.first.toordinal() - days, 1)), self.last)
+
     def holds_time(self, time: str = "time") -> Column:
         """A range condition on the bare timestamp column, so that Parquet can skip row groups."""
         start = (self.first - EPOCH_DAY).days * DAY_SECONDS

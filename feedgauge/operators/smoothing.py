@@ -46,7 +46,7 @@ def fit_priors(viewers: DataFrame) -> DataFrame:
     rate_limits, alpha_limits = PRIOR_CTR_LIMITS, ALPHA_LIMITS
 
     def search(key: tuple[int], entries: pd.DataFrame) -> pd.DataFrame:
-        histogram = {kind: (part["size"].to_numpy(), part["users"].to_numpy()) for kind, part in entries.groupby("kind")}
+        histogram = {kind: part[["size", "users"]].to_numpy().T for kind, part in entries.groupby("kind")}
         log_gamma = np.frompyfunc(math.lgamma, 1, 1)
 
         def log_rising(kind: str, base: float) -> float:

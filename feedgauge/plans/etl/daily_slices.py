@@ -15,6 +15,7 @@ from feedgauge.defaults import RUN_DATE
 from feedgauge.functions.calendar import Period
 from feedgauge.operators import slices
 from feedgauge.plans.etl.extracts import extract_quarantine
+from feedgauge.session import run_together
 from feedgauge.sources.extracts import FEED_EXTRACT, MESSAGE_EXTRACT
 from feedgauge.sources.sinks import SLICES, DayTable, store_days
 from feedgauge.sources.storage import warehouse
@@ -66,7 +67,7 @@ def slices_table_upsert(
     where it was and newer loads are never undone. Returns the whole table.
     """
     folder = warehouse(spark, out_dir)
-    table = DayTable(spark, folder, SLICES, SLICE_HISTORY.schema)
+    table = DayTable(spark, folder, SLICES, SLICE_HISTORY.schema, summary=True)
     history = SLICE_HISTORY.read(spark, data_dir)
     table.replace_days(history.where(~F.col("event_date").isin(sorted(table.days()))))
     daily_slices_backfill(spark, data_dir, period=Period.before(run_date, days), out_dir=folder)
@@ -79,10 +80,12 @@ def slices_from_extracts(spark: SparkSession, data_dir: str, *, out_dir: str | N
     Unreadable lines go to ``extract_quarantine``; lines with a missing field are left out.
     """
     folder = warehouse(spark, out_dir)
-    extract_quarantine(spark, data_dir, out_dir=folder)
     merged = slices.merged_extracts(FEED_EXTRACT.rows(spark, data_dir), MESSAGE_EXTRACT.rows(spark, data_dir))
-    return _load(merged, folder, None)
+    loaded, _ = run_together(
+        spark, lambda: _load(merged, folder, None), lambda: extract_quarantine(spark, data_dir, out_dir=folder)
+    )
+    return loaded
 
 
 def _load(merged: DataFrame, folder: str, period: Period | None) -> DataFrame:
-    return store_days(slices.slice_by_profile(merged), folder, SLICES, period)
+    return store_days(slices.slice_by_profile(merged), folder, SLICES, period, summary=True)

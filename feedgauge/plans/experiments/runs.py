@@ -129,7 +129,10 @@ def _draws(members: DataFrame, seed: int) -> DataFrame:
 
 def _test_suite(units: DataFrame, groups: Groups) -> DataFrame:
     """Both kinds of test on their metrics. ``units`` are users and buckets, a column per metric."""
-    suite = (("welch", WELCH_METRICS, welch_test, "t_stat"), ("mann_whitney", RANK_METRICS, mann_whitney_test, "u_stat"))
+    suite = [
+        ("welch", WELCH_METRICS, welch_test, "t_stat"),
+        ("mann_whitney", RANK_METRICS, mann_whitney_test, "u_stat"),
+    ]
     results = [
         test(units.unpivot("arm", list(metrics), "metric", "value"), "value", ["metric"]).select(
             "metric", F.lit(name).alias("test"), *per_arm("n"), F.col(statistic).alias("statistic"), "p_value"

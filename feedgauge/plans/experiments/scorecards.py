@@ -70,7 +70,7 @@ def experiment_bucket_tests(spark: SparkSession, data_dir: str, *, buckets: int
     ranks = (
         mann_whitney_test(stats.unpivot([_ID, "arm"], list(ranked), "metric", "value"), "value", [_ID, "metric"])
         .groupBy(_ID)
-        .agg(*[F.max(F.when(F.col("metric") == metric, F.col("p_value"))).alias(name) for metric, name in ranked.items()])
+        .agg(*[F.max(F.when(F.col("metric") == key, F.col("p_value"))).alias(name) for key, name in ranked.items()])
     )
     return registry.complete(means.join(ranks, _ID), per_arm("buckets"))
 

@@ -31,9 +31,10 @@ def experiment_split_check(
     ``period_users`` also includes those who were in no group.
     """
     periods = {"aa": aa_period, "ab": ab_period}
-    feed = stack(*[FEED.read(spark, data_dir, days).withColumn("period", F.lit(name)) for name, days in periods.items()])
+    feeds = [FEED.read(spark, data_dir, days).withColumn("period", F.lit(name)) for name, days in periods.items()]
     groups = (
-        feed.where(has_user())
+        stack(*feeds)
+        .where(has_user())
         .select("period", "exp_group", "user_id")
         .distinct()
         .groupingSets([["period", "exp_group"], ["period"]], "period", "exp_group")
@@ -82,7 +83,8 @@ def aa_all_group_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     users = materialize(viewers(group_members(weekly, None, "week_start")).select(*group, "ctr"))
 
     summaries = users.groupBy(*group).agg(*moments("ctr"))
-    a, b = (summaries.toDF("week_start", *[f"{name}_{side}" for name in ("group", "n", "mean", "var")]) for side in "ab")
+    a = summaries.toDF("week_start", "group_a", "n_a", "mean_a", "var_a")
+    b = summaries.toDF("week_start", "group_b", "n_b", "mean_b", "var_b")
     pairs = materialize(a.join(b, "week_start").where(F.col("group_a") < F.col("group_b")))
 
     def users_of(side: str) -> Column:

@@ -27,7 +27,9 @@ smoothed AS (
 )"""
 
 EXPERIMENT_USERS = f"""{ACTIONS},
-arms AS (SELECT *, unnest(['control', 'test']) AS arm, unnest([control_group, test_group]) AS exp_group FROM experiments),
+arms AS (
+    SELECT *, unnest(['control', 'test']) AS arm, unnest([control_group, test_group]) AS exp_group FROM experiments
+),
 exposed AS (
     FROM feed JOIN arms USING (exp_group) WHERE user_id IS NOT NULL AND event_date BETWEEN start_date AND end_date
 ),
@@ -88,7 +90,8 @@ def _mann_whitney(*keys: str) -> str:
 ),
 rank_sums AS (
     SELECT {listed} count(value) FILTER (arm = 'control') AS n1, count(value) FILTER (arm = 'test') AS n2,
-           count(value) AS n, count(DISTINCT value) AS levels, sum(equal * equal - 1) FILTER (value IS NOT NULL) AS ties,
+           count(value) AS n, count(DISTINCT value) AS levels,
+           sum(equal * equal - 1) FILTER (value IS NOT NULL) AS ties,
            sum(mid_rank) FILTER (arm = 'control' AND value IS NOT NULL) AS rank_sum
     FROM ranked GROUP BY ({", ".join(keys)})
 ),
@@ -208,7 +211,8 @@ PRE_PERIOD_ADJUSTED_TEST = f"""
 WITH {_AB_USERS},
 history AS (SELECT user_id, {_COUNTS} FROM feed WHERE {_AA_WEEK} GROUP BY user_id),
 entries AS (
-    SELECT arm, members.ctr AS y, history.ctr AS x FROM members LEFT JOIN history USING (user_id) WHERE members.views > 0
+    SELECT arm, members.ctr AS y, history.ctr AS x
+    FROM members LEFT JOIN history USING (user_id) WHERE members.views > 0
 ),
 fit AS (
     SELECT count(x) AS n, avg(x) AS centre, CASE WHEN count(DISTINCT x) > 1 THEN regr_slope(y, x) ELSE 0 END AS theta
@@ -254,7 +258,8 @@ GROUP BY user_id, first_group HAVING group_count > 1
 SPLIT_BALANCE_TEST = f"""
 WITH {_AB_USERS},
 cells AS (
-    SELECT week_start, dimension, dimension_value, exp_group, count(DISTINCT user_id) AS users FROM segmented GROUP BY ALL
+    SELECT week_start, dimension, dimension_value, exp_group, count(DISTINCT user_id) AS users
+    FROM segmented GROUP BY ALL
 ),
 by_group AS (SELECT week_start, dimension, exp_group, sum(users) AS in_group FROM cells GROUP BY ALL),
 by_value AS (SELECT week_start, dimension, dimension_value, sum(users) AS with_value FROM cells GROUP BY ALL),
@@ -346,7 +351,8 @@ GLOBAL_CTR_RATIO_TEST = f"""
 WITH {EXPERIMENT_USERS},
 ratios AS (
     SELECT experiment_id, arm, rate, count(*) AS n,
-           n / nullif(n - 1, 0) * sum((likes * all_views - all_likes * views) ^ 2) / nullif(all_views ^ 4, 0) AS variance
+           n / nullif(n - 1, 0) * sum((likes * all_views - all_likes * views) ^ 2)
+           / nullif(all_views ^ 4, 0) AS variance
     FROM (SELECT *, sum(likes) OVER same AS all_likes, sum(views) OVER same AS all_views,
                  all_likes / nullif(all_views, 0) AS rate
           FROM members WINDOW same AS (PARTITION BY experiment_id, arm))
@@ -388,6 +394,7 @@ reached(user_id, origin) AS (
     UNION SELECT b, origin FROM reached JOIN linked ON a = user_id WHERE origin < b
 ),
 circles AS (SELECT user_id, min(origin) AS circle_id FROM reached GROUP BY user_id)
-SELECT *, count(*) OVER (PARTITION BY circle_id) AS circle_size, (SELECT count(*) FROM linked WHERE a = user_id) AS links
+SELECT *, count(*) OVER (PARTITION BY circle_id) AS circle_size,
+       (SELECT count(*) FROM linked WHERE a = user_id) AS links
 FROM circles
 """

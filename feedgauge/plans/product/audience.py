@@ -74,7 +74,7 @@ def active_users_approx(
         .groupBy("event_date", "service")
         .agg(F.hll_sketch_agg("user_id", _AUDIENCE_SKETCH_BITS).alias("sketch"))
     )
-    table = DayTable(spark, warehouse(spark, out_dir), "audience_sketches", daily.schema)
+    table = DayTable(spark, warehouse(spark, out_dir), "audience_sketches", daily.schema, summary=True)
     table.replace_days(daily, period)
 
     along = Window.partitionBy("service").orderBy(F.unix_date("event_date"))
@@ -140,7 +140,11 @@ def _user_days(spark: SparkSession, data_dir: str, period: Period | None = None)
         with_day(app_actions(FEED.read(spark, data_dir, period), MESSAGES.read(spark, data_dir, period)))
         .where(has_user())
         .groupBy("event_date", "user_id")
-        .agg(F.bool_or(in_feed()).alias(FEED_SERVICE), F.count_if(~in_feed()).alias("messages_sent"), *views_and_likes())
+        .agg(
+            F.bool_or(in_feed()).alias(FEED_SERVICE),
+            F.count_if(~in_feed()).alias("messages_sent"),
+            *views_and_likes(),
+        )
         .withColumn(MESSENGER, F.col("messages_sent") > 0)
     )
 

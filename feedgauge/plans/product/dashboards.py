@@ -12,11 +12,12 @@ from feedgauge.operators.cohorts import AUDIENCE_SPANS, calendar_of, latest
 from feedgauge.operators.cube import user_cube
 from feedgauge.operators.joins import broadcast_if_small, complete
 from feedgauge.operators.series import value_before
-from feedgauge.sources.sinks import replace_table
+from feedgauge.sources.sinks import replace_table, store_days
 from feedgauge.sources.storage import materialize, warehouse
 from feedgauge.sources.tables import FEED, MESSAGES
 
 RETENTION_DAYS = (1, 7)
+COMPARED_DAYS = {"events_day_before": 1, "events_week_before": 7}
 
 
 def product_dashboard_refresh(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -39,23 +40,28 @@ def product_dashboard_refresh(spark: SparkSession, data_dir: str, *, out_dir: st
     return replace_table(dataset, warehouse(spark, out_dir), "product_dashboard")
 
 
-def operations_dashboard_refresh(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def operations_dashboard_refresh(
+    spark: SparkSession, data_dir: str, *, period: Period | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Rebuild ``operations_dashboard``: hourly events and users by kind, beside a day and a week earlier.
 
-    The kinds are view, like, message and other, which takes every remaining feed row.
+    The kinds are view, like, message and other, which takes every remaining feed row. With a
+    ``period``, only its days are rebuilt and returned, and only a week before it is read.
     """
+    needed = None if period is None else period.with_lead(max(COMPARED_DAYS.values()))
     kind = F.when(~in_feed(), "message").when(is_view(), VIEW).when(is_like(), LIKE).otherwise("other")
     earlier = {
         name: F.zeroifnull(value_before("events", ["kind"], F.unix_seconds("hour_start"), days * DAY_SECONDS))
-        for name, days in (("events_day_before", 1), ("events_week_before", 7))
+        for name, days in COMPARED_DAYS.items()
     }
     hours = (
-        app_actions(FEED.read(spark, data_dir), MESSAGES.read(spark, data_dir))
+        app_actions(FEED.read(spark, data_dir, needed), MESSAGES.read(spark, data_dir, needed))
         .groupBy(bucket_start(seconds=HOUR_SECONDS).alias("hour_start"), kind.alias("kind"))
         .agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users"))
         .withColumns({**earlier, "event_date": utc_day("hour_start")})
     )
-    stored = replace_table(hours, warehouse(spark, out_dir), "operations_dashboard", by=["event_date"])
+    rebuilt, folder = period or Period(), warehouse(spark, out_dir)
+    stored = store_days(hours.where(rebuilt.holds_day()), folder, "operations_dashboard", rebuilt, summary=True)
     return stored.drop("event_date")
 
 

@@ -214,7 +214,8 @@ segments AS (
     FROM feed WHERE user_id IS NOT NULL GROUP BY user_id
 ),
 user_weeks AS (
-    SELECT *, unnest(generate_series(0, ((SELECT max(week_start) FROM visits) - cohort_week) // 7))::INTEGER AS week_number
+    SELECT *, unnest(generate_series(0, ((SELECT max(week_start) FROM visits) - cohort_week) // 7))::INTEGER
+              AS week_number
     FROM segments WHERE dimension_value IS NOT NULL
 )
 SELECT dimension, dimension_value, cohort_week, week_number, count(*) AS cohort_size,

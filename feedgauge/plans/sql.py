@@ -18,7 +18,7 @@ ACTIONS = f"feed AS {_in_utc('feed_actions')}, messages AS {_in_utc('message_act
 
 VIEWS_AND_LIKES = "count(*) FILTER (action = 'view') AS views, count(*) FILTER (action = 'like') AS likes"
 
-USER_VIEWS_AND_LIKES = "count(user_id) FILTER (action = 'view') AS views, count(user_id) FILTER (action = 'like') AS likes"
+USER_VIEWS_AND_LIKES = VIEWS_AND_LIKES.replace("count(*)", "count(user_id)")
 
 
 def sums(*names: str) -> str:

@@ -24,9 +24,7 @@ SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("feedgauge").config(map={**SETTINGS, **(settings or {})})
     if master is not None:

@@ -37,26 +37,30 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def replace_table(rows: DataFrame, folder: str, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Store ``rows`` as the whole table ``name``, partitioned ``by``, and return it as read back."""
-    _write(_arrange(rows, by), storage.join(folder, name), by, "static")
+def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store ``rows`` as the whole table ``name`` and return it as read back."""
+    rows.write.parquet(storage.join(folder, name), "overwrite")
     return read_table(rows.sparkSession, folder, name, rows.schema)
 
 
 def replace_partitions(rows: DataFrame, folder: str, name: str, by: Sequence[str]) -> None:
     """Replace the partitions of the table ``name`` that ``rows`` fall in and leave the others alone."""
-    _write(_arrange(rows, by), storage.join(folder, name), by, "dynamic")
+    _write_partitions(_arrange(rows, by), storage.join(folder, name), by)
 
 
 @dataclass(frozen=True)
 class DayTable:
-    """A Parquet table that is loaded a day at a time, partitioned ``by`` columns that include the day."""
+    """A Parquet table that is loaded a day at a time, partitioned ``by`` columns that include the day.
+
+    In a ``summary``, a day has few rows however many users there are.
+    """
 
     spark: SparkSession
     folder: str
     name: str
     schema: StructType
     by: tuple[str, ...] = (DAY,)
+    summary: bool = False
 
     def days(self) -> set[date]:
         """The days that have been loaded."""
@@ -74,12 +78,12 @@ class DayTable:
         in it for which there are no rows any more is emptied. All other days stay as they are.
         """
         path, stored = storage.join(self.folder, self.name), self._partitions()
-        arranged = _arrange(rows.select(*self.schema.names), self.by)
+        arranged = _arrange(rows.select(*self.schema.names), self.by, self.summary)
         if not stored:
-            _write(arranged, path, self.by, "dynamic")
+            _write_partitions(arranged, path, self.by)
             return
         seen = Observation()
-        _write(arranged.observe(seen, F.collect_set(F.struct(*self.by)).alias("written")), path, self.by, "dynamic")
+        _write_partitions(arranged.observe(seen, F.collect_set(F.struct(*self.by)).alias("written")), path, self.by)
         written = {"/".join(f"{name}={key[name]}" for name in self.by) for key in seen.get["written"]}
         days = set(map(_day_of, written))
         for leftover in stored - written:
@@ -92,10 +96,15 @@ class DayTable:
 
 
 def store_days(
-    rows: DataFrame, folder: str, name: str, period: Period | None = None, by: tuple[str, ...] = (DAY,)
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    period: Period | None = None,
+    by: tuple[str, ...] = (DAY,),
+    summary: bool = False,
 ) -> DataFrame:
     """Replace the days of ``rows`` in the :class:`DayTable` ``name`` and read ``period`` back."""
-    table = DayTable(rows.sparkSession, folder, name, rows.schema, by)
+    table = DayTable(rows.sparkSession, folder, name, rows.schema, by, summary)
     table.replace_days(rows, period)
     return table.read(period)
 
@@ -131,10 +140,15 @@ def _day_of(partition: str) -> date:
     return date.fromisoformat(storage.partition_value(partition, DAY))
 
 
-def _arrange(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give a small partition one file and spread a huge one over many tasks."""
-    return rows.hint("rebalance", *by) if by else rows
+def _arrange(rows: DataFrame, by: Sequence[str], summary: bool = False) -> DataFrame:
+    """Give a small partition one file and spread a huge one over many tasks.
+
+    Balancing by size would leave all the files of a ``summary`` to one task, one after the other.
+    """
+    if summary:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+    return rows.hint("rebalance", *by)
 
 
-def _write(rows: DataFrame, path: str, by: Sequence[str], overwrite_mode: str) -> None:
-    rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(path, "overwrite", list(by) or None)
+def _write_partitions(rows: DataFrame, path: str, by: Sequence[str]) -> None:
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(by))

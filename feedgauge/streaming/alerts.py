@@ -12,10 +12,11 @@ from feedgauge.operators.bands import AlertRule
 from feedgauge.operators.series import FEED_METRICS, MESSAGE_METRICS, long_form, with_bucket
 from feedgauge.plans.monitoring.alerts import alert_text
 from feedgauge.sources.sinks import Outbox
+from feedgauge.sources.tables import declare
 from feedgauge.streaming.inputs import app_stream, closing_time, is_on_time
 from feedgauge.streaming.runner import StreamTable
 
-_ALERT_COLUMNS = ("metric", "ts", "value", "low", "up")
+ALERT = declare(metric="string", ts="timestamp", value="long", low="double", up="double")
 
 
 def stream_metric_alerts(
@@ -37,19 +38,20 @@ def stream_metric_alerts(
     table = StreamTable.open(spark, out_dir, "alert_metrics")
     outbox = Outbox(spark, table.folder, "live_alerts")
 
-    def alerts_in(metrics: DataFrame) -> DataFrame:
-        return rule.alerts(metrics, ["metric"]).select(*_ALERT_COLUMNS, alert_text().alias("message"))
+    def raise_alerts(metrics: DataFrame) -> None:
+        alerts = rule.alerts(metrics, ["metric"]).select(*ALERT.names, alert_text().alias("message"))
+        outbox.add_new(alerts, identity=["metric", "ts"])
 
     rows = with_bucket(app_stream(spark, data_dir, files_per_batch).where(is_on_time()))
     metrics = table.maintain_buckets(
         rows.select("service", "ts", "user_id", "action", "reciever_id", "loaded_at"),
         _per_user,
         _per_metric,
-        then=lambda stored: outbox.add_new(alerts_in(_closed(stored)), ["metric", "ts"]),
+        then=lambda stored: raise_alerts(_closed(stored)),
     )
     if not more_input:
-        outbox.add_new(alerts_in(metrics), ["metric", "ts"])
-    return outbox.read(alerts_in(metrics).schema).select(*_ALERT_COLUMNS)
+        raise_alerts(metrics)
+    return outbox.read(ALERT)
 
 
 def _per_user(rows: DataFrame) -> DataFrame:

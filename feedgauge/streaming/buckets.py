@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.calendar import BUCKET_SECONDS, utc_day
+from feedgauge.functions.calendar import BUCKET_SECONDS
 from feedgauge.functions.counters import has_user, views_and_likes
 from feedgauge.functions.sketches import distinct_estimate
 from feedgauge.operators.activity import in_feed

@@ -68,7 +68,7 @@ def posted(out_dir, channel):
 def assert_same(actual, expected):
     """Both have the same columns, types and rows, in any order, with doubles equal to 8 digits."""
     actual, expected = _plain(actual), _plain(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     differing = [pair for pair in zip(rows_of(actual), rows_of(expected)) if not all(map(_close, *pair))]
     assert not differing, f"{len(differing)} rows differ, the first: {differing[0]}"

@@ -45,6 +45,7 @@ def recording(spark):
     with path.open("rb") as log:
         log.seek(start)
         events = [json.loads(line) for line in log if line.startswith(b'{"Event"') and line.endswith(b"\n")]
-    work.plans += [event["physicalPlanDescription"] for event in events if event["Event"] == f"{_SQL_EVENTS}ExecutionStart"]
+    queries = [event for event in events if event["Event"] == f"{_SQL_EVENTS}ExecutionStart"]
+    work.plans += [query["physicalPlanDescription"] for query in queries]
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     work.shuffled_rows += [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]

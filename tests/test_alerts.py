@@ -16,7 +16,8 @@ from tests.tables import action, at, message, reader
 
 
 def series(spark, values):
-    return spark.createDataFrame([("m", step, value) for step, value in enumerate(values)], "key string, step int, value long")
+    rows = [("m", step, value) for step, value in enumerate(values)]
+    return spark.createDataFrame(rows, "key string, step int, value long")
 
 
 def test_a_jump_leaves_the_band(spark):
@@ -42,8 +43,8 @@ def test_bands_equal_those_computed_row_by_row(spark, rule):
         raw = [raw_band(near) for near in range(first, first + rule.history) if rule.history <= near <= latest]
         return np.mean(raw, axis=0) if raw else (np.nan, np.nan)
 
-    steps = range(len(values))
-    charted, judged = (frame_of(add(series(spark, values), ["key"], "step").sort("step")) for add in (rule.chart, rule.judge))
+    steps, rows = range(len(values)), series(spark, values)
+    charted, judged = (frame_of(add(rows, ["key"], "step").sort("step")) for add in (rule.chart, rule.judge))
     np.testing.assert_allclose(charted[["low", "up"]], [band(step, latest=steps[-1]) for step in steps])
     np.testing.assert_allclose(judged[["low", "up"]], [band(step, latest=step) for step in steps])
 
@@ -92,7 +93,7 @@ def test_later_runs_add_only_their_alerts(spark, surge_dir, out_dir):
 
 
 def test_each_date_has_one_report(spark, make_data, out_dir):
-    yesterday = reader(1, "07-02 00:00", 2, 1) + reader(None, "07-02 23:59:59", 1, 0) + [action(2, "07-02 12:00", "share")]
+    yesterday = reader(1, "07-02 00:00", 2, 1) + reader(None, "07-02 23:59:59", 1, 0) + [action(2, "07-02", "share")]
     data_dir = make_data(feed_actions=[*yesterday, *[action(3, f"{day} 12:00") for day in ("06-24", "06-25", "07-03")]])
     for day in (3, 3, 4):
         daily_report_run(spark, data_dir, run_date=date(2022, 7, day), out_dir=out_dir)

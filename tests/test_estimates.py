@@ -1,16 +1,17 @@
 """Approximate results stay close to exact counts, also where the sketches have to compress."""
 
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 
 from feedgauge.functions.calendar import Period
+from feedgauge.plans.etl.sql import MESSAGE_CONTACTS_EXACT
 from feedgauge.plans.etl.user_days import message_contacts_approx
 from feedgauge.plans.experiments.ctr import ctr_quantiles_approx
 from feedgauge.plans.product.audience import active_users_approx
-from feedgauge.sources.tables import MESSAGES
+from feedgauge.plans.product.sql import ACTIVE_USERS_EXACT
 from tests import formulas
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same, rows_of, run_sql
 from tests.tables import action, at, load, message, write
 
 HELP_DESK = -1
@@ -32,19 +33,16 @@ def any_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def assert_close(estimated, exact, exact_columns, tolerance):
+    """The first columns are equal, and the others within a relative ``tolerance``."""
+    for guess, truth in zip(rows_of(estimated), rows_of(exact), strict=True):
+        assert guess[:exact_columns] == truth[:exact_columns]
+        assert guess[exact_columns:] == pytest.approx(truth[exact_columns:], rel=tolerance)
+
+
 def test_contacts_are_close_and_messages_exact(spark, any_dir):
-    messages = formulas.read_actions(any_dir, MESSAGES)
-    exact = {
-        (day, direction, user): (rows, contacts)
-        for direction, own, other in [("sent", "user_id", "reciever_id"), ("received", "reciever_id", "user_id")]
-        for (day, user), rows, contacts in messages.groupby(["event_date", own])[other].agg(["size", "nunique"]).itertuples()
-    }
-    estimated = rows_of(message_contacts_approx(spark, any_dir))
-    assert [row[:3] for row in estimated] == sorted(exact)
-    for *key, rows, contacts in estimated:
-        true_rows, true_contacts = exact[tuple(key)]
-        assert rows == true_rows
-        assert abs(contacts - true_contacts) <= 0.03 * true_contacts
+    exact = run_sql(MESSAGE_CONTACTS_EXACT, any_dir)
+    assert_close(message_contacts_approx(spark, any_dir), exact, exact_columns=4, tolerance=0.03)
 
 
 def test_repeated_messages_add_no_contacts(spark, crowded_dir, make_data):
@@ -54,23 +52,14 @@ def test_repeated_messages_add_no_contacts(spark, crowded_dir, make_data):
 
 
 def test_active_users_are_close(spark, any_dir):
-    feed, messages = formulas.read_actions(any_dir), formulas.read_actions(any_dir, MESSAGES)
-    daily = [rows.dropna(subset="user_id").groupby("event_date").user_id.apply(set) for rows in (feed, messages)]
-    services = {"feed": daily[:1], "messenger": daily[1:], "app": daily}
-
-    estimated = rows_of(active_users_approx(spark, any_dir))
-    active = {(service, day) for service, tables in services.items() for days in tables for day in days.index}
-    assert [row[:2] for row in estimated] == sorted(active)
-    for service, day, *estimates in estimated:
-        for span, estimate in zip((1, 7, 30), estimates):
-            visits = [days.get(day - timedelta(back), ()) for days in services[service] for back in range(span)]
-            assert estimate == pytest.approx(len(set().union(*visits)), rel=0.02)
+    exact = run_sql(ACTIVE_USERS_EXACT, any_dir)
+    assert_close(active_users_approx(spark, any_dir), exact, exact_columns=2, tolerance=0.02)
 
 
 def test_adding_days_needs_no_older_actions(spark, awkward_dir, make_data, out_dir):
     def part(keep):
-        names = ("feed_actions", "message_actions")
-        return make_data(**{name: [row for row in load(awkward_dir, name) if row["time"].date() in keep] for name in names})
+        whole = {name: load(awkward_dir, name) for name in ("feed_actions", "message_actions")}
+        return make_data(**{name: [row for row in rows if row["time"].date() in keep] for name, rows in whole.items()})
 
     older, newer = Period(last=date(2022, 6, 15)), Period(first=date(2022, 6, 16))
     active_users_approx(spark, part(older), period=older, out_dir=out_dir)

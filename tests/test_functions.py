@@ -91,4 +91,4 @@ def test_undefined_statistics_have_no_probability(spark):
 def test_day_masks(spark):
     days = spark.createDataFrame([(day,) for day in (3, 3, 7, 62, 63, -1, None)], "day int")
     mask = sketches.day_mask(F.col("day"))
-    assert tuple(days.agg(F.bit_count(mask), sketches.days_below(mask, 7), sketches.least_day(mask)).first()) == (3, 1, 3)
+    assert rows_of(days.agg(F.bit_count(mask), sketches.days_below(mask, 7), sketches.least_day(mask))) == [(3, 1, 3)]

@@ -11,6 +11,7 @@ from feedgauge.plans.etl import daily_slices, extracts, ingest, user_days, user_
 from feedgauge.plans.etl.sql import USER_STATE_UPSERT
 from feedgauge.plans.experiments import scorecards
 from feedgauge.plans.product import dashboards, retention
+from feedgauge.plans.product.sql import OPERATIONS_DASHBOARD_REFRESH
 from feedgauge.sources.sinks import DayTable, store_days
 from feedgauge.sources.tables import FEED, SLICE_HISTORY
 from tests.compare import assert_same, frame_of, rows_of, run_sql, stored_frame
@@ -76,6 +77,13 @@ def test_loading_a_day_leaves_the_files_of_others_alone(spark, awkward_dir, vill
     assert set(stored_frame(spark, out_dir, "slices").event_date) == {date(2022, 7, 1), YESTERDAY}
 
 
+def test_the_operations_dashboard_can_be_refreshed_in_parts(spark, awkward_dir, out_dir):
+    for period in (Period(last=date(2022, 6, 14)), Period(first=date(2022, 6, 15))):
+        dashboards.operations_dashboard_refresh(spark, awkward_dir, period=period, out_dir=out_dir)
+    stored = spark.read.parquet(f"{out_dir}/operations_dashboard").drop("event_date")
+    assert_same(stored, run_sql(OPERATIONS_DASHBOARD_REFRESH, awkward_dir))
+
+
 def test_a_reloaded_day_without_actions_is_emptied(spark, village_dir, empty_dir, out_dir):
     daily_slices.daily_slices_load(spark, village_dir, out_dir=out_dir)
     assert daily_slices.daily_slices_load(spark, empty_dir, out_dir=out_dir).isEmpty()
@@ -91,7 +99,8 @@ def test_a_failed_load_keeps_the_stored_day(spark, out_dir):
 
 
 def test_an_upsert_completes_a_half_copied_history(spark, awkward_dir, out_dir):
-    store_days(SLICE_HISTORY.read(spark, awkward_dir).where(Period(last=date(2022, 6, 5)).holds_day()), out_dir, "slices")
+    copied = SLICE_HISTORY.read(spark, awkward_dir).where(Period(last=date(2022, 6, 5)).holds_day())
+    store_days(copied, out_dir, "slices")
     resumed = daily_slices.slices_table_upsert(spark, awkward_dir, out_dir=out_dir)
     assert_same(resumed, daily_slices.slices_table_upsert(spark, awkward_dir))
 
@@ -103,9 +112,10 @@ def test_ingest_stores_every_row_unchanged(spark, awkward_dir, out_dir):
 
 
 def test_a_repaired_row_leaves_the_quarantine(spark, make_data, out_dir):
-    other_day = action(None, "06-02 10:00")
-    ingest.feed_actions_ingest(spark, make_data(feed_actions=[action(1, "06-01 10:00", "LIKE"), other_day]), out_dir=out_dir)
-    summary = ingest.feed_actions_ingest(spark, make_data(feed_actions=[action(1, "06-01 10:00", "like")]), out_dir=out_dir)
+    faulty = make_data(feed_actions=[action(1, "06-01 10:00", "LIKE"), action(None, "06-02 10:00")])
+    repaired = make_data(feed_actions=[action(1, "06-01 10:00", "like")])
+    ingest.feed_actions_ingest(spark, faulty, out_dir=out_dir)
+    summary = ingest.feed_actions_ingest(spark, repaired, out_dir=out_dir)
     assert [row[1:3] for row in rows_of(summary)] == [("accepted", 1), ("no_user", 1)]
 
 
@@ -113,7 +123,8 @@ def test_every_extract_line_is_read_or_rejected(spark, awkward_dir, out_dir):
     read = frame_of(extracts.feed_extract_read(spark, awkward_dir, out_dir=out_dir))
     rejected = stored_frame(spark, out_dir, "feed_extract_rejects")
     skipped = ("", "event_date\tuser\tgender\tage\tos\tviews\tlikes")
-    expected = [(row["file_id"], row["line_no"]) for row in load(awkward_dir, "feed_extract_lines") if row["line"] not in skipped]
+    given = load(awkward_dir, "feed_extract_lines")
+    expected = [(row["file_id"], row["line_no"]) for row in given if row["line"] not in skipped]
     assert sorted(key for rows in (read, rejected) for key in zip(rows.file_id, rows.line_no)) == expected
 
 

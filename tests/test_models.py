@@ -24,8 +24,8 @@ def test_return_model_beats_its_baselines_on_the_next_week(spark, sample_dir):
     scores = frame_of(user_return_model(spark, sample_dir))
     feed = formulas.read_actions(sample_dir)
     returned = scores.user_id.isin(feed.user_id[feed.event_date >= FORECAST_START].dropna())
-    by_model, by_habit = (formulas.area_under_curve(scores[name], returned) for name in ("probability", "active_days_14"))
-    assert by_model >= by_habit - 0.01
+    by_habit = formulas.area_under_curve(scores.active_days_14, returned)
+    assert formulas.area_under_curve(scores.probability, returned) >= by_habit - 0.01
     assert ((scores.probability - returned) ** 2).mean() <= 0.8 * returned.var(ddof=0)
 
 

@@ -93,7 +93,7 @@ def test_false_positive_rate_agrees_with_a_simulation(spark, data_dir):
         assert means.mean() == pytest.approx(users[group].ctr.mean(), abs=5 * means.sem())
 
     dice = np.random.default_rng(0)
-    samples = [[dice.choice(users[group].ctr, size, replace=False) for group, size in halves.items()] for _ in range(500)]
+    samples = [[dice.permutation(users[group].ctr)[:size] for group, size in halves.items()] for _ in range(500)]
     simulated = np.array([formulas.welch(*pair)[2] for pair in samples])
     assert set(trials.false_positive_rate) == {(trials.p_value < 0.05).mean()}
     for level, margin in [(0.05, 0.04), (0.5, 0.1)]:
@@ -150,7 +150,8 @@ def test_a_lone_user_and_a_group_without_views(spark, make_data):
     data_dir = make_data(feed_actions=reader(1, "06-14 10:00", 4, 1) + reader(2, "06-14 10:00", 0, 3, exp_group=2))
     assert rows_of(resampling.ctr_quantile_bootstrap(spark, data_dir)) == [(1, 1, 0.25, 0.25, 0.25)]
     assert rows_of(resampling.poisson_bootstrap_difference(spark, data_dir)) == [(None, 0, None, None, None)]
-    assert rows_of(resampling.ctr_sample_with_replacement(spark, data_dir, draws=2)) == [(1, 1, 1, 0.25), (1, 2, 1, 0.25)]
+    drawn = resampling.ctr_sample_with_replacement(spark, data_dir, draws=2)
+    assert rows_of(drawn) == [(1, 1, 1, 0.25), (1, 2, 1, 0.25)]
     replicates = frame_of(resampling.poisson_bootstrap_replicates(spark, data_dir))
     undefined = replicates.ctr.isna().groupby(replicates.exp_group).mean()
     assert dict(undefined) == {1: pytest.approx(1 / math.e, abs=0.05), 2: 1}

@@ -44,7 +44,9 @@ def test_ingest_spreads_a_hot_day_over_tasks(spark, make_data, configure):
     assert max(work.shuffled_rows) <= sum(work.shuffled_rows) / 4
 
 
-@pytest.mark.parametrize("name", ["daily_slices_load", "metric_alert_run", "daily_report_run", "ab_test_run", "aa_test_run"])
+@pytest.mark.parametrize(
+    "name", ["daily_slices_load", "metric_alert_run", "daily_report_run", "ab_test_run", "aa_test_run"]
+)
 def test_routine_jobs_scan_the_feed_once_and_only_what_they_need(spark, awkward_dir, name):
     with recording(spark) as work:
         JOBS[name](spark, awkward_dir).collect()

@@ -79,7 +79,8 @@ def test_quantiles_equal_those_of_the_sorted_sample(spark, values):
     ranked = quantiles.rank_values(quantiles.count_values(samples(spark, values, [None]), "value", []), "value", [])
     elements = ranked.agg(*[quantiles.element_quantile("value", percent) for percent in percents]).first()
     blended = ranked.agg(*[quantiles.interpolated_quantile("value", percent / 100) for percent in percents]).first()
-    assert list(elements) == [sorted(values)[min(percent * len(values) // 100, len(values) - 1)] for percent in percents]
+    positions = [min(percent * len(values) // 100, len(values) - 1) for percent in percents]
+    assert list(elements) == list(np.sort(values)[positions])
     assert list(blended) == pytest.approx(np.percentile(values, percents))
 
 
