@@ -8,13 +8,25 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from typing import Any, get_args
 
+from feedgauge.functions.calendar import Period
 from feedgauge.jobs import AREAS, JOBS, Job
+from feedgauge.operators.arms import Groups
+from feedgauge.operators.bands import AlertRule
 from feedgauge.session import build_session
 from feedgauge.sources.sinks import replace_table
 
+# How the values of the less obvious types are written.
+_FORMS = {
+    date: "YYYY-MM-DD",
+    datetime: "YYYY-MM-DDTHH:MM",
+    Period: "FIRST_DAY..LAST_DAY",
+    Groups: "CONTROL,TEST",
+    AlertRule: "WIDTH,HISTORY",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show its result or store it."""
@@ -66,7 +78,8 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter, def
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     else:
-        command.add_argument(flag, type=_reader_of(kind), default=default, help="default: %(default)s")
+        hint = "default: no limit" if default is None else "default: %(default)s"
+        command.add_argument(flag, type=_reader_of(kind), default=default, metavar=_FORMS.get(kind, "N"), help=hint)
 
 
 def _reader_of(kind: type) -> Callable[[str], Any]:

@@ -33,7 +33,7 @@ def stack(*parts: DataFrame) -> DataFrame:
 def complete(results: DataFrame, keys: DataFrame | Column, counts: Sequence[str]) -> DataFrame:
     """One row for each of ``keys``: those without ``results`` get 0 in ``counts``, else null.
 
-    ``keys`` is a table, or a generator expression that lists them.
+    ``keys`` is a table, or an expression that gives one key or generates several.
     """
     if isinstance(keys, Column):
         keys = results.sparkSession.range(1, numPartitions=1).select(keys)

@@ -11,7 +11,7 @@ from feedgauge.functions.sketches import distinct_estimate
 from feedgauge.operators.activity import message_ends, received_counts, sent_counts, with_day
 from feedgauge.operators.joins import stack
 from feedgauge.operators.slices import USER_DAY
-from feedgauge.sources.sinks import store_days
+from feedgauge.sources.sinks import USER_DAYS, store_days
 from feedgauge.sources.storage import warehouse
 from feedgauge.sources.tables import FEED, MESSAGES
 
@@ -25,6 +25,8 @@ def message_user_daily(spark: SparkSession, data_dir: str, *, period: Period | N
     The layout is that of the archived extracts. Both sides are counted per sender profile, and a
     user's sent and received groups are paired. Someone who only received has no profile of their
     own and carries the extracts' placeholders: 1970-01-01, 0, 0 and an empty OS.
+
+    Only counts are paired, so a user's rows are bounded by the profiles, not by their messages.
     """
     messages = with_day(MESSAGES.read(spark, data_dir, period))
     received = received_counts(messages, *PROFILE).drop(*PROFILE)
@@ -68,7 +70,7 @@ def user_daily_activity(
         .groupBy(*USER_DAY)
         .agg((F.count("views") > 0).alias("in_feed"), *totals("views", "likes"), *message_counters)
     )
-    return store_days(rows, warehouse(spark, out_dir), "user_daily_activity", period)
+    return store_days(rows, warehouse(spark, out_dir), USER_DAYS, period)
 
 
 def message_contacts_approx(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:

@@ -12,32 +12,41 @@ from feedgauge.operators.cohorts import AUDIENCE_SPANS, calendar_of, latest
 from feedgauge.operators.cube import user_cube
 from feedgauge.operators.joins import broadcast_if_small, complete
 from feedgauge.operators.series import value_before
-from feedgauge.sources.sinks import replace_table, store_days
-from feedgauge.sources.storage import materialize, warehouse
+from feedgauge.sources.sinks import USER_DAYS, replace_table, store_days
+from feedgauge.sources.storage import join, materialize, warehouse
 from feedgauge.sources.tables import FEED, MESSAGES
 
 RETENTION_DAYS = (1, 7)
 COMPARED_DAYS = {"events_day_before": 1, "events_week_before": 7}
 
 
-def product_dashboard_refresh(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def product_dashboard_refresh(
+    spark: SparkSession, data_dir: str, *, from_user_days: bool = False, out_dir: str | None = None
+) -> DataFrame:
     """Rebuild ``product_dashboard``: exact DAU, WAU and MAU, new users and their retention, per day.
 
     No distinct count over a sliding span is needed. A visit stands for its user until their next
     one, so on any day each user is represented by exactly one visit, and visits can be added up.
+
+    With ``from_user_days`` the visits come from the table that ``user_daily_activity`` keeps in
+    ``out_dir``, so that a daily refresh does not scan the whole feed again.
     """
+    folder = warehouse(spark, out_dir)
+    if from_user_days:
+        user_days = spark.read.parquet(join(folder, USER_DAYS)).where("in_feed")
+    else:
+        user_days = active_days(FEED.read(spark, data_dir))
     along = Window.partitionBy("user_id").orderBy("event_date")
     until_next = F.datediff(F.lead("event_date").over(along), "event_date")
     age = F.datediff("event_date", F.first("event_date").over(along))
     visits = materialize(
-        active_days(FEED.read(spark, data_dir))
-        .withColumns({"lasts": F.least(until_next, F.lit(max(AUDIENCE_SPANS.values()))), "age": age})
+        user_days.withColumns({"lasts": F.least(until_next, F.lit(max(AUDIENCE_SPANS.values()))), "age": age})
         .groupBy("event_date", "lasts", F.when(F.col("age").isin(0, *RETENTION_DAYS), F.col("age")).alias("age"))
         .agg(F.count("*").alias("users"))
     )
     days = _audience(visits).join(_newcomers(visits), "event_date", "left")
     dataset = complete(days, calendar_of(visits, "event_date"), [*AUDIENCE_SPANS, "new_users"])
-    return replace_table(dataset, warehouse(spark, out_dir), "product_dashboard")
+    return replace_table(dataset, folder, "product_dashboard")
 
 
 def operations_dashboard_refresh(

@@ -11,6 +11,7 @@ from feedgauge.defaults import RUN_DATE
 from feedgauge.functions.calendar import Period
 from feedgauge.functions.counters import views_and_likes
 from feedgauge.operators.activity import daily_totals
+from feedgauge.operators.joins import complete
 from feedgauge.operators.series import long_form, value_before
 from feedgauge.sources.sinks import Outbox, replace_table
 from feedgauge.sources.storage import materialize, warehouse
@@ -26,7 +27,8 @@ def daily_report_run(
 
     Eight days put the same weekday of the week before on the charts. The text goes to
     ``outbox/reports`` and the chart series to ``report_charts``, both keyed by the reported day,
-    so a retry leaves one report. Returns the charted days, with the text on the reported one.
+    so a retry leaves one report. A day without any action is reported too, with zeros. Returns the
+    charted days, with the text on the reported one.
     """
     period = Period.before(run_date, days)
     totals = materialize(daily_totals(FEED.read(spark, data_dir, period)))
@@ -35,7 +37,8 @@ def daily_report_run(
 
     folder, key = warehouse(spark, out_dir), f"report_date={period.last}"
     replace_table(long_form(totals, CHART_METRICS), folder, f"report_charts/{key}")
-    Outbox(spark, folder, "reports").post(report.where(is_report_day).select("event_date", "message"), key)
+    yesterday = complete(totals, F.lit(period.last).alias("event_date"), ["users", "views", "likes"])
+    Outbox(spark, folder, "reports").post(yesterday.select("event_date", _report_text().alias("message")), key)
     return report
 
 

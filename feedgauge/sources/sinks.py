@@ -20,6 +20,7 @@ from feedgauge.sources import storage
 
 DAY = "event_date"
 SLICES = "slices"
+USER_DAYS = "user_daily_activity"
 
 _JSON_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": False}
 

@@ -95,12 +95,13 @@ def test_later_runs_add_only_their_alerts(spark, surge_dir, out_dir):
 def test_each_date_has_one_report(spark, make_data, out_dir):
     yesterday = reader(1, "07-02 00:00", 2, 1) + reader(None, "07-02 23:59:59", 1, 0) + [action(2, "07-02", "share")]
     data_dir = make_data(feed_actions=[*yesterday, *[action(3, f"{day} 12:00") for day in ("06-24", "06-25", "07-03")]])
-    for day in (3, 3, 4):
+    for day in (3, 3, 4, 5):
         daily_report_run(spark, data_dir, run_date=date(2022, 7, day), out_dir=out_dir)
 
     assert [row["message"] for row in posted(out_dir, "reports")] == [
         "News feed on 2022-07-02\nActive users: 2\nViews: 3\nLikes: 1\nCTR: 0.33",
         "News feed on 2022-07-03\nActive users: 1\nViews: 1\nLikes: 0\nCTR: 0.00",
+        "News feed on 2022-07-04\nActive users: 0\nViews: 0\nLikes: 0\nCTR: unknown",
     ]
     chart = stored_frame(spark, out_dir, "report_charts/report_date=2022-07-02")
     assert pd.pivot(chart, index="event_date", columns="metric", values="value").to_dict("index") == {

@@ -11,7 +11,7 @@ from feedgauge.plans.etl import daily_slices, extracts, ingest, user_days, user_
 from feedgauge.plans.etl.sql import USER_STATE_UPSERT
 from feedgauge.plans.experiments import scorecards
 from feedgauge.plans.product import dashboards, retention
-from feedgauge.plans.product.sql import OPERATIONS_DASHBOARD_REFRESH
+from feedgauge.plans.product.sql import OPERATIONS_DASHBOARD_REFRESH, PRODUCT_DASHBOARD_REFRESH
 from feedgauge.sources.sinks import DayTable, store_days
 from feedgauge.sources.tables import FEED, SLICE_HISTORY
 from tests.compare import assert_same, frame_of, rows_of, run_sql, stored_frame
@@ -84,6 +84,12 @@ def test_the_operations_dashboard_can_be_refreshed_in_parts(spark, awkward_dir,
     assert_same(stored, run_sql(OPERATIONS_DASHBOARD_REFRESH, awkward_dir))
 
 
+def test_the_product_dashboard_can_do_without_the_feed(spark, awkward_dir, empty_dir, out_dir):
+    user_days.user_daily_activity(spark, awkward_dir, out_dir=out_dir)
+    dataset = dashboards.product_dashboard_refresh(spark, empty_dir, from_user_days=True, out_dir=out_dir)
+    assert_same(dataset, run_sql(PRODUCT_DASHBOARD_REFRESH, awkward_dir))
+
+
 def test_a_reloaded_day_without_actions_is_emptied(spark, village_dir, empty_dir, out_dir):
     daily_slices.daily_slices_load(spark, village_dir, out_dir=out_dir)
     assert daily_slices.daily_slices_load(spark, empty_dir, out_dir=out_dir).isEmpty()

@@ -1,15 +1,31 @@
 """Every job whose result SQL can state returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedgauge.jobs import JOBS
 from tests.compare import SQL, assert_same, run_sql
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future result of each selected case. Small jobs leave most cores idle, so several run at once."""
+
+    def run(name, data_dir):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(case["name"], request.getfixturevalue(case["tables"])) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", SQL)
-def test_job_matches_its_sql(spark, request, name, tables):
+def test_job_matches_its_sql(results, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     expected = run_sql(SQL[name], data_dir)
     assert expected.num_rows > 0 or tables == "empty_dir"
-    assert_same(JOBS[name](spark, data_dir), expected)
+    assert_same(results[name, data_dir].result(), expected)
