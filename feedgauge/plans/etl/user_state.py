@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,8 +43,7 @@ def user_state_upsert(
     loaded_at = F.unix_micros("loaded_at")
     first, last = state.unmerged(feed).agg(F.min(loaded_at), F.max(loaded_at)).first()
     if first is not None:
-        for number in range(1, batches + 1):
-            state.merge(feed, until=first + (last - first) * number // batches)
+        state.merge(feed, cuts=[first + (last - first) * number // batches for number in range(1, batches + 1)])
     return state.read()
 
 
@@ -69,13 +69,20 @@ class UserState:
         mark = self.merged_until()
         return feed if mark is None else feed.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
 
-    def merge(self, feed: DataFrame, until: int) -> None:
-        """Insert the new users and update the known ones from the rows loaded up to ``until``."""
+    def merge(self, feed: DataFrame, cuts: Iterable[int]) -> None:
+        """Insert the new users and update the known ones, in batches that end with each of ``cuts``.
+
+        One pass over the feed summarises all batches that are still to do.
+        """
         mark = self.merged_until()
-        if mark is not None and until <= mark:
+        pending = sorted({cut for cut in cuts if mark is None or cut > mark})
+        if not pending:
             return
-        batch = self.unmerged(feed).where(F.col("loaded_at") <= F.timestamp_micros(F.lit(until)))
-        replace_table(_combine(self._snapshot(), _summarise(batch)), self._path, f"{_MARK}={until}")
+        batch = F.coalesce(*[F.when(F.unix_micros("loaded_at") <= cut, cut) for cut in pending]).alias(_MARK)
+        summaries = storage.materialize(_summarise(self.unmerged(feed).where(batch.isNotNull()), batch))
+        for cut in pending:
+            merged = _combine(self._snapshot(), summaries.where(F.col(_MARK) == cut))
+            replace_table(merged, self._path, f"{_MARK}={cut}")
 
     def read(self) -> DataFrame:
         """The current table."""
@@ -96,11 +103,11 @@ class UserState:
         return self._spark.read.schema(self._empty.schema).parquet(storage.join(self._path, f"{_MARK}={mark}"))
 
 
-def _summarise(feed: DataFrame) -> DataFrame:
-    """The mergeable state per user. ``days`` is a set of dates, bounded by the calendar."""
+def _summarise(feed: DataFrame, *keys: Column) -> DataFrame:
+    """The mergeable state per user and ``keys``. ``days`` is a set of dates, bounded by the calendar."""
     return (
         feed.where(has_user())
-        .groupBy("user_id")
+        .groupBy("user_id", *keys)
         .agg(
             F.min("time").alias("first_time"),
             F.collect_set(utc_day()).alias("days"),

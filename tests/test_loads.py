@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgauge.functions.calendar import Period
+from feedgauge.operators.slices import slice_by_profile
 from feedgauge.plans.etl import daily_slices, extracts, ingest, user_days, user_state
 from feedgauge.plans.etl.sql import USER_STATE_UPSERT
 from feedgauge.plans.experiments import scorecards
@@ -44,6 +45,11 @@ def test_the_backfill_counts_each_action_once(spark, village_dir):
     assert [row[2:] for row in rows_of(by_os)] == [("Android", 1, 0, 2, 2, 1, 2), ("iOS", 2, 1, 2, 2, 2, 1)]
 
 
+def test_a_single_dimension_can_be_sliced(spark, awkward_dir):
+    merged = daily_slices.daily_user_merge(spark, awkward_dir)
+    assert_same(slice_by_profile(merged, ("age",)), slice_by_profile(merged).where("dimension = 'age'"))
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -143,6 +149,17 @@ def test_user_state_does_not_depend_on_the_cuts(spark, awkward_dir, out_dir):
     assert_same(final, run_sql(USER_STATE_UPSERT, awkward_dir))
 
 
+def test_merging_a_batch_again_changes_nothing(spark, make_data, out_dir):
+    late = action(1, "06-01 09:00", "like", age=19, delay=3_000)
+    feed = FEED.read(spark, make_data(feed_actions=[action(1, "06-01 10:00"), action(1, "06-02 10:00", age=21), late]))
+    cuts = [int(at(day).timestamp()) * 1_000_000 for day in ("06-02", "06-03", "06-04")]
+    state = user_state.UserState(spark, out_dir)
+    for batches in (cuts[:2], cuts, cuts):
+        state.merge(feed, batches)
+    (user,) = frame_of(state.read()).itertuples()
+    assert (user.first_time.hour, user.active_days, user.views, user.likes, user.age) == (9, 2, 2, 1, 21)
+
+
 def test_user_state_resumes_with_the_unfinished_batch(spark, awkward_dir, out_dir, monkeypatch):
     store, started = user_state.replace_table, []
 
