@@ -7,12 +7,14 @@ Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 202
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.operators.joins import broadcast_if_small
+from feedgauge.operators.joins import hot_keys, look_up
 from feedgauge.sources.storage import scratch_table
 
 # A contracted graph with this many edges takes 16 MB. Further passes over it would be all overhead.
@@ -24,42 +26,42 @@ def connected_components(edges: DataFrame, remnant_edges: int = MAX_REMNANT_EDGE
 
     ``edges`` holds each link in both directions, as bigint columns ``node`` and ``neighbour``,
     and is read more than once. Passes go on until a count shows that at most ``remnant_edges``
-    are left, and one task then settles those.
-
-    Both sides of every join come straight from a shuffle, so adaptive execution can split a node
-    that a large share of all edges point to.
+    are left, and one task then settles those. Hubs, the nodes with a large share of all edges,
+    are salted in every join.
     """
-    merges: list[tuple[DataFrame, int]] = []
+    passes: list[_Pass] = []
     edge_count = edges.count()
-    while not merges or edge_count > remnant_edges:
-        merged = scratch_table(_choose_partners(edges, salt=len(merges)))
-        edges = scratch_table(_contract(edges, broadcast_if_small(merged, edge_count)))
+    while not passes or edge_count > remnant_edges:
+        merged = scratch_table(_choose_partners(edges, seed=len(passes)))
+        partners, hubs = merged.drop("degree"), hot_keys(merged, ["node"], "degree")
+        edges = scratch_table(_contract(edges, edge_count, partners, hubs))
         edge_count = edges.count()
-        merges.append((merged, edge_count))
+        passes.append(_Pass(partners, hubs, edge_count))
 
     labels = _settle(edges)
-    for merged, edges_left in reversed(merges):
-        later = broadcast_if_small(labels.toDF("component", "final"), edges_left)
-        final = F.coalesce("final", "component").alias("component")
-        labels = merged.join(later, "component", "left").select("node", final)
+    for partners, hubs, edges_left in reversed(passes):
+        joined = look_up(partners, labels.toDF("component", "final"), ["component"], edges_left, hubs)
+        labels = joined.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
-def _choose_partners(edges: DataFrame, salt: int) -> DataFrame:
+class _Pass(NamedTuple):
+    partners: DataFrame
+    hubs: DataFrame
+    edges_left: int
+
+
+def _choose_partners(edges: DataFrame, seed: int) -> DataFrame:
     """The ``component`` that each ``node`` merges into: itself or a neighbour, whichever hashes lowest."""
-    own, other = (F.xxhash64(F.lit(salt), end) for end in ("node", "neighbour"))
+    own, other = (F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour"))
     partner = F.when(own < F.min(other), F.col("node")).otherwise(F.min_by("neighbour", other))
-    return edges.groupBy("node").agg(partner.alias("component"))
+    return edges.groupBy("node").agg(partner.alias("component"), F.count("*").alias("degree"))
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    return (
-        edges.join(merged.toDF("node", "near"), "node")
-        .join(merged.toDF("neighbour", "far"), "neighbour")
-        .where(F.col("near") != F.col("far"))
-        .select(F.col("near").alias("node"), F.col("far").alias("neighbour"))
-        .distinct()
-    )
+def _contract(edges: DataFrame, edge_count: int, partners: DataFrame, hubs: DataFrame) -> DataFrame:
+    for end, renamed in (("node", "near"), ("neighbour", "far")):
+        edges = look_up(edges, partners.toDF(end, renamed), [end], edge_count, hubs)
+    return edges.where(F.col("near") != F.col("far")).select("near", "far").toDF("node", "neighbour").distinct()
 
 
 def _settle(remnant: DataFrame) -> DataFrame:

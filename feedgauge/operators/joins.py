@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from feedgauge.sources.storage import materialize
 
 MAX_BROADCAST_ROWS = 500_000
+# A key is hot if it has more than one of this many equal parts of the rows, and is then cut into as many.
+SALTS = 2_048
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
@@ -25,6 +27,26 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
+def hot_keys(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """The hashes of the ``keys`` whose ``count`` makes them hot. There cannot be as many as :data:`SALTS`."""
+    return counts.where(F.col(count) > counts.agg(F.sum(count) / SALTS).scalar()).select(F.xxhash64(*keys))
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int, hot: DataFrame) -> DataFrame:
+    """Left-join ``rows`` to a narrow ``table`` of at most ``table_rows`` rows, one per ``keys``.
+
+    A small table is broadcast. Otherwise the rows of the :func:`hot_keys` are salted, and their
+    entries in the table are repeated for every salt. Exact copies differ in their partition only,
+    so that goes into the salt too.
+    """
+    if table_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    salts = F.when(F.xxhash64(*keys).isin([value for (value,) in hot.collect()]), SALTS).otherwise(1)
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
+    repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "salt"], "left").drop("salt")
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all ``parts``, matched by column name, with null where a part lacks a column."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
@@ -33,7 +55,7 @@ def stack(*parts: DataFrame) -> DataFrame:
 def complete(results: DataFrame, keys: DataFrame | Column, counts: Sequence[str]) -> DataFrame:
     """One row for each of ``keys``: those without ``results`` get 0 in ``counts``, else null.
 
-    ``keys`` is a table, or an expression that gives one key or generates several.
+    ``keys`` is a table, or a generator expression that lists them.
     """
     if isinstance(keys, Column):
         keys = results.sparkSession.range(1, numPartitions=1).select(keys)

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.calendar import HOUR_SECONDS, add_seconds, days_between, midnight, utc_day
+from feedgauge.functions.calendar import HOUR_SECONDS, add_seconds, midnight
 from feedgauge.functions.counters import PROFILE, has_user, is_like, is_view, total, totals
 from feedgauge.operators.activity import app_actions, with_day
-from feedgauge.operators.joins import broadcast_if_small
+from feedgauge.operators.joins import hot_keys, look_up
+from feedgauge.sources.storage import materialize
 from feedgauge.sources.tables import FEED, MESSAGES, SLICE_HISTORY
 
 # The counters that every dimension of a day must agree on.
 _BALANCED = ("views", "likes", "messages_received", "messages_sent")
+_MANY_LIKES = 10_000
 
 
 def slices_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,29 +79,25 @@ def likes_without_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per day, the likes that no earlier view of the same post by the same user explains.
 
     One aggregation finds the few pairs of user and post that were liked before they were seen,
-    and only the likes are then checked against those. Should they be too many to broadcast, the
-    day in the join key spreads a busy pair and lets adaptive execution split it further.
+    and only the likes are then checked against those. It also keeps the pairs with very many
+    likes, so that the join can spread them.
     """
     feed = FEED.read(spark, data_dir).where(has_user() & F.col("post_id").isNotNull())
-    liked_at = F.when(is_like(), F.col("time"))
-    suspects = (
+    pair, first_view = ["user_id", "post_id"], F.col("first_view")
+    suspects = materialize(
         feed.where(is_view() | is_like())
-        .groupBy("user_id", "post_id")
+        .groupBy(*pair)
         .agg(
             F.min(F.when(is_view(), F.col("time"))).alias("first_view"),
-            F.min(liked_at).alias("first_like"),
-            F.max(liked_at).alias("last_like"),
+            F.min(F.when(is_like(), F.col("time"))).alias("first_like"),
+            F.count_if(is_like()).alias("pair_likes"),
         )
-        .where(F.col("first_view").isNull() | (F.col("first_like") < F.col("first_view")))
+        .where(first_view.isNull() | (F.col("first_like") < first_view) | (F.col("pair_likes") > _MANY_LIKES))
     )
-    days = days_between(utc_day("first_like"), utc_day(F.least("last_like", "first_view")))
-    suspect_days = suspects.select(
-        "user_id", "post_id", F.explode(days).alias("event_date"), "first_view", F.lit(True).alias("suspect")
-    )
-    unmatched = F.col("suspect") & F.coalesce(F.col("time") < F.col("first_view"), F.lit(True))
+    likes = feed.where(is_like()).select(*pair, "time")
+    unmatched = F.isnotnull("pair_likes") & (first_view.isNull() | (F.col("time") < first_view))
     return (
-        with_day(feed.where(is_like()))
-        .join(broadcast_if_small(suspect_days), ["user_id", "post_id", "event_date"], "left")
+        with_day(look_up(likes, suspects, pair, suspects.count(), hot_keys(suspects, pair, "pair_likes")))
         .groupBy("event_date")
         .agg(
             F.count("*").alias("likes"),

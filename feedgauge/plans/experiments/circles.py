@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.generators import rows_of
 from feedgauge.operators.components import connected_components
+from feedgauge.operators.joins import hot_keys, look_up
 from feedgauge.sources.storage import materialize
 from feedgauge.sources.tables import MESSAGES
 
@@ -29,9 +30,9 @@ def messenger_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     users = contacts.groupBy("node").agg(F.count_if("mutual").alias("links"))
 
     labels = materialize(connected_components(contacts.where("mutual").drop("mutual")))
-    # Stored, not joined straight from its aggregation, so that Spark may split a giant circle.
     circles = materialize(labels.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size")))
-    return users.join(labels.join(circles, "component"), "node", "left").select(
+    members = look_up(labels, circles, ["component"], circles.count(), hot_keys(circles, ["component"], "size"))
+    return users.join(members, "node", "left").select(
         F.col("node").alias("user_id"),
         F.coalesce("least", "node").alias("circle_id"),
         F.coalesce("size", F.lit(1)).alias("circle_size"),

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from feedgauge.defaults import RUN_DATE
 from feedgauge.functions.calendar import Period
-from feedgauge.functions.counters import views_and_likes
+from feedgauge.functions.counters import ctr, totals, views_and_likes
 from feedgauge.operators.activity import daily_totals
-from feedgauge.operators.joins import complete
 from feedgauge.operators.series import long_form, value_before
 from feedgauge.sources.sinks import Outbox, replace_table
 from feedgauge.sources.storage import materialize, warehouse
@@ -31,14 +30,13 @@ def daily_report_run(
     charted days, with the text on the reported one.
     """
     period = Period.before(run_date, days)
-    totals = materialize(daily_totals(FEED.read(spark, data_dir, period)))
+    charted = materialize(daily_totals(FEED.read(spark, data_dir, period)))
     is_report_day = F.col("event_date") == period.last
-    report = totals.withColumns({"is_report_day": is_report_day, "message": F.when(is_report_day, _report_text())})
+    report = charted.withColumns({"is_report_day": is_report_day, "message": F.when(is_report_day, _report_text())})
 
     folder, key = warehouse(spark, out_dir), f"report_date={period.last}"
-    replace_table(long_form(totals, CHART_METRICS), folder, f"report_charts/{key}")
-    yesterday = complete(totals, F.lit(period.last).alias("event_date"), ["users", "views", "likes"])
-    Outbox(spark, folder, "reports").post(yesterday.select("event_date", _report_text().alias("message")), key)
+    replace_table(long_form(charted, CHART_METRICS), folder, f"report_charts/{key}")
+    Outbox(spark, folder, "reports").post(_message(charted.where(is_report_day), period.last), key)
     return report
 
 
@@ -56,6 +54,12 @@ def daily_feed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _message(figures: DataFrame, day: date) -> DataFrame:
+    """The one message about ``day``, whether or not it has a row of ``figures``."""
+    summed = figures.agg(F.lit(day).alias("event_date"), *totals("users", "views", "likes"))
+    return summed.withColumn("ctr", ctr()).select("event_date", _report_text().alias("message"))
+
+
 def _report_text() -> Column:
     rate = F.when(F.col("ctr").isNull(), "unknown").otherwise(F.format_string("%.2f", "ctr"))
     return F.format_string(

@@ -23,15 +23,19 @@ def settings(folder):
 
 @dataclass
 class Work:
-    """The physical plan of every query, and the number of rows that each task read from a shuffle."""
+    """The physical plan of every query, and per stage the number of rows that each task read from a shuffle."""
 
     plans: list[str] = field(default_factory=list)
-    shuffled_rows: list[int] = field(default_factory=list)
+    shuffled_rows: dict[int, list[int]] = field(default_factory=dict)
 
     def steps(self, *words):
         """The lines of the plans that hold all of ``words``."""
         return [line for plan in self.plans for line in plan.splitlines() if all(word in line for word in words)]
 
+    def lopsided_stages(self, rows):
+        """The stages in which one task read more than ``rows`` and more than all other tasks together."""
+        return [tasks for tasks in self.shuffled_rows.values() if max(tasks) > max(rows, sum(tasks) / 2)]
+
 
 @contextmanager
 def recording(spark):
@@ -47,5 +51,6 @@ def recording(spark):
         events = [json.loads(line) for line in log if line.startswith(b'{"Event"') and line.endswith(b"\n")]
     queries = [event for event in events if event["Event"] == f"{_SQL_EVENTS}ExecutionStart"]
     work.plans += [query["physicalPlanDescription"] for query in queries]
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    work.shuffled_rows += [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+    for task in (event for event in events if "Task Metrics" in event):
+        rows = task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+        work.shuffled_rows.setdefault(task["Stage ID"], []).append(rows)

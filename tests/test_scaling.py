@@ -1,47 +1,71 @@
 """Properties of the executed plans that decide whether a job survives large and skewed tables."""
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from feedgauge.jobs import JOBS
 from feedgauge.operators import joins
+from feedgauge.sources.tables import FEED
 from tests.awkward import BOT, awkward_tables
 from tests.compare import assert_same
 from tests.event_log import recording
-from tests.tables import lines, message, reader, write
+from tests.tables import action, lines, message, write
 
-HOT_ROWS = 150_000
+HOT_ROWS = 48_000
+FILES = 8
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# Spark's size limits, scaled down with the tables so that it plans as it would for huge ones.
+MINIATURE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+}
+
 
 @pytest.fixture(scope="module")
 def hot_dir(tmp_path_factory):
-    """The awkward tables, flooded by one account: with one post, one receiver and one bucket a week."""
-    tables, moments = awkward_tables(seed=2, size=1_500), ["06-08 12:00", "06-15 12:00", "07-02 12:00"]
-    for moment in moments:
-        tables["feed_actions"] += reader(BOT, moment, 2, 1, exp_group=2) * (HOT_ROWS // 3)
-    tables["message_actions"] += [message(BOT, 1, moments[-1]), message(1, BOT, moments[-1])] * HOT_ROWS
-    for name, counters in [("feed_extract_lines", 2), ("message_extract_lines", 4)]:
-        tables[name] += lines(*[f"2022-05-09\t{BOT}\t0\t20\tiOS" + "\t1" * counters] * HOT_ROWS, file_id=3)
-    return write(tmp_path_factory.mktemp("hot"), **tables)
-
-
-@pytest.mark.parametrize("name", [name for name in JOBS if not name.endswith("_ingest")])
-def test_no_task_receives_a_hot_key_and_no_join_pairs_everything(spark, hot_dir, name):
+    """The awkward tables and two floods, both in one group and in one bucket a week.
+
+    One account views one post and likes another, again and again. A crowd of equal users does the
+    same, and exchanges messages with that account.
+    """
+    folder = write(tmp_path_factory.mktemp("hot"), **awkward_tables(seed=2, size=1_500))
+    moments = ["06-08 12:00", "06-15 12:00", "07-02 12:00"]
+    for part in range(FILES):
+        crowd = range(1_000 + part, 1_000 + HOT_ROWS, FILES)
+        users, contacts = ([*crowd, *[repeated] * len(crowd)] for repeated in (BOT, 1))
+        views = [action(user, moment, exp_group=2) for moment in moments for user in users]
+        keys = [f"2022-05-09\t{user}\t0\t20\tiOS" for user in users]
+        write(
+            folder,
+            feed_actions=views + [action(user, moments[1], "like", exp_group=2, post_id=99) for user in users],
+            message_actions=[message(*ends, moments[-1]) for user in contacts for ends in [(BOT, user), (user, BOT)]],
+            feed_extract_lines=lines(*[key + "\t1" * 2 for key in keys], file_id=10 + part),
+            message_extract_lines=lines(*[key + "\t1" * 4 for key in keys], file_id=10 + part),
+        )
+    return folder
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_no_task_gets_a_whole_flood_and_no_join_pairs_everything(spark, hot_dir, configure, monkeypatch, name):
+    configure(MINIATURE)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1_000)
     with recording(spark) as work:
         JOBS[name](spark, hot_dir).write.format("noop").mode("overwrite").save()
     assert work.plans and not [step for step in UNSCALABLE_STEPS if work.steps(step)]
-    assert max(work.shuffled_rows) < HOT_ROWS / 3
+    assert not work.lopsided_stages(HOT_ROWS * 0.9)
 
 
-def test_ingest_spreads_a_hot_day_over_tasks(spark, make_data, configure):
-    data_dir = make_data()
-    for part in range(8):
-        write(data_dir, feed_actions=[row for post in range(2_000) for row in reader(BOT, "06-08", 1, 0, post_id=post)])
-        write(data_dir, feed_actions=reader(part, "06-09", 1, 0))
-    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.files.maxPartitionBytes": "1m"})
+def test_a_window_over_raw_actions_would_be_noticed(spark, hot_dir, configure):
+    configure(MINIATURE)
+    number = F.row_number().over(Window.partitionBy("user_id").orderBy("time"))
     with recording(spark) as work:
-        JOBS["feed_actions_ingest"](spark, data_dir)
-    assert max(work.shuffled_rows) <= sum(work.shuffled_rows) / 4
+        FEED.read(spark, hot_dir).select(number).write.format("noop").mode("overwrite").save()
+    assert work.lopsided_stages(HOT_ROWS * 0.9)
 
 
 @pytest.mark.parametrize(

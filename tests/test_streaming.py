@@ -81,7 +81,7 @@ def test_a_punctual_batch_does_not_recount_the_day(spark, make_data, out_dir):
     with recording(spark) as work:
         stored = buckets.stream_bucket_users(spark, live_dir, out_dir=out_dir)
     assert [row[1] for row in rows_of(stored)] == [1_000, 2]
-    assert sum(work.shuffled_rows) < 50
+    assert sum(map(sum, work.shuffled_rows.values())) < 50
 
 
 def test_a_late_row_moves_a_first_day_back(spark, make_data, out_dir):
