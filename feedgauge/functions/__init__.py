@@ -1 +1 @@
-"""Column expressions: calendar arithmetic, counters, hashes and tail probabilities."""
+"""Column expressions: calendar arithmetic, counters, hashes, tail probabilities and text."""

@@ -49,8 +49,16 @@ def ab_test_run(
     """
     folder = _run_folder(spark, out_dir, "ab_test", period, groups)
     everyone, members = _read_users(spark, data_dir, period, groups)
-    smoothed = with_smoothed_ctr(members, control_alpha, test_alpha).withColumnRenamed("smoothed_ctr", "smoothed")
-    units = stack(smoothed, materialize(bucket_stats(members, ["exp_group", "arm"])))
+
+    def store_tests() -> DataFrame:
+        smoothed = with_smoothed_ctr(members, control_alpha, test_alpha).withColumnRenamed("smoothed_ctr", "smoothed")
+        units = stack(smoothed, materialize(bucket_stats(members, ["exp_group", "arm"])))
+        stored, _ = run_together(
+            spark,
+            lambda: replace_table(_test_suite(units, groups), folder, "tests"),
+            lambda: replace_table(histograms(units, [*RANK_METRICS, "smoothed"], ["exp_group"]), folder, "histograms"),
+        )
+        return stored
 
     def store_bootstrap() -> None:
         replicates = ctr_replicates(tally_users(members, "exp_group"), REPLICATES, seed)
@@ -58,10 +66,9 @@ def ab_test_run(
 
     tests, *_ = run_together(
         spark,
-        lambda: replace_table(_test_suite(units, groups), folder, "tests"),
+        store_tests,
         lambda: replace_table(_audience(everyone), folder, "audience"),
         lambda: replace_table(summarise_groups(members), folder, "groups"),
-        lambda: replace_table(histograms(units, [*RANK_METRICS, "smoothed"], ["exp_group"]), folder, "histograms"),
         lambda: replace_table(welch_test(_draws(members, seed), "drawn_ctr"), folder, "resampled_test"),
         store_bootstrap,
     )

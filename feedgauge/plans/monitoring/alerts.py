@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.defaults import ALERT_RULE, RUN_TIME
 from feedgauge.functions.calendar import Period, running_bucket
+from feedgauge.functions.text import two_decimals
 from feedgauge.operators.bands import AlertRule
 from feedgauge.operators.series import monitoring_series
 from feedgauge.session import run_together
@@ -56,11 +57,10 @@ def metric_alert_run(
 
 def alert_text() -> Column:
     """The message for a row of :meth:`AlertRule.judge`."""
-    change = F.when(F.col("change").isNotNull(), F.format_string("%.2f%%", F.col("change") * 100))
     return F.format_string(
-        "%s %s: current value %.2f, change from the previous value %s",
+        "%s %s: current value %s, change from the previous value %s",
         F.when(F.col("is_alert"), "ALERT").otherwise("OK"),
         "metric",
-        F.col("value").cast("double"),
-        F.coalesce(change, F.lit("unknown")),
+        two_decimals(F.col("value")),
+        two_decimals(F.col("change") * 100, "%"),
     )

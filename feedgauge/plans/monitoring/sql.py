@@ -41,7 +41,7 @@ WITH {metric_series("time >= TIMESTAMP '2022-07-02 00:00:00' AND time < TIMESTAM
 SELECT metric, ts, value, low, up, direction IS NOT NULL AS is_alert, change,
        printf('%s %s: current value %.2f, change from the previous value %s',
               CASE WHEN is_alert THEN 'ALERT' ELSE 'OK' END, metric, value::DOUBLE,
-              coalesce(printf('%.2f%%', round(change * 100, 2)), 'unknown')) AS message
+              coalesce(printf('%.2f%%', change * 100), 'unknown')) AS message
 FROM judged QUALIFY ts = max(ts) OVER (PARTITION BY metric)
 """
 

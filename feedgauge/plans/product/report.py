@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedgauge.defaults import RUN_DATE
 from feedgauge.functions.calendar import Period
 from feedgauge.functions.counters import ctr, totals, views_and_likes
+from feedgauge.functions.text import two_decimals
 from feedgauge.operators.activity import daily_totals
 from feedgauge.operators.series import long_form, value_before
 from feedgauge.sources.sinks import Outbox, replace_table
@@ -61,12 +62,11 @@ def _message(figures: DataFrame, day: date) -> DataFrame:
 
 
 def _report_text() -> Column:
-    rate = F.when(F.col("ctr").isNull(), "unknown").otherwise(F.format_string("%.2f", "ctr"))
     return F.format_string(
         "News feed on %s\nActive users: %d\nViews: %d\nLikes: %d\nCTR: %s",
         F.col("event_date").cast("string"),
         "users",
         "views",
         "likes",
-        rate,
+        two_decimals(F.col("ctr")),
     )

@@ -38,7 +38,7 @@ WITH {_DAYS}
 SELECT *, event_date = DATE '2022-07-02' AS is_report_day,
        CASE WHEN is_report_day THEN concat_ws(
            chr(10), 'News feed on ' || event_date, 'Active users: ' || users, 'Views: ' || views, 'Likes: ' || likes,
-           'CTR: ' || coalesce(printf('%.2f', round(ctr, 2)), 'unknown')) END AS message
+           'CTR: ' || coalesce(printf('%.2f', ctr), 'unknown')) END AS message
 FROM days WHERE event_date BETWEEN DATE '2022-06-25' AND DATE '2022-07-02'
 """
 

@@ -11,6 +11,7 @@ from feedgauge.functions import calendar, distributions, sketches
 from feedgauge.functions.calendar import Period
 from feedgauge.functions.counters import ctr, smoothed_ctr
 from feedgauge.functions.hashing import hash_bucket
+from feedgauge.functions.text import two_decimals
 from tests.compare import rows_of
 from tests.tables import at
 
@@ -92,3 +93,10 @@ def test_day_masks(spark):
     days = spark.createDataFrame([(day,) for day in (3, 3, 7, 62, 63, -1, None)], "day int")
     mask = sketches.day_mask(F.col("day"))
     assert rows_of(days.agg(F.bit_count(mask), sketches.days_below(mask, 7), sketches.least_day(mask))) == [(3, 1, 3)]
+
+
+def test_numbers_are_written_as_python_writes_them(spark):
+    numbers = [0, 1_234_567, 0.125, 0.375, 2.675, 0.205, 1 / 3, 1e12]
+    written = evaluate(spark, *[two_decimals(F.lit(number), "%") for number in numbers])
+    assert written == [f"{number:.2f}%" for number in numbers]
+    assert evaluate(spark, two_decimals(F.lit(None).cast("double"), "%")) == ["unknown"]
