@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedgauge.sources.storage import materialize
 
 MAX_BROADCAST_ROWS = 500_000
-# A key is hot if it has more than one of this many equal parts of the rows, and is then cut into as many.
+# A key with more than 1 / SALTS of the rows is hot, and is spread over this many salts.
 SALTS = 2_048
 
 

@@ -43,6 +43,7 @@ def fit_priors(viewers: DataFrame) -> DataFrame:
     their skipped views and all their views. Spark builds these, and the search runs on them.
     A histogram over n actions has at most sqrt(2n) + 1 entries, however many users there are.
     """
+    # The search refers to nothing in this module, so it reaches workers that cannot import the library.
     rate_limits, alpha_limits = PRIOR_CTR_LIMITS, ALPHA_LIMITS
 
     def search(key: tuple[int], entries: pd.DataFrame) -> pd.DataFrame:

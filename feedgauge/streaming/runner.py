@@ -55,10 +55,11 @@ class StreamTable:
     def mirror(self, aggregate: DataFrame) -> DataFrame:
         """Keep the table equal to a streaming ``aggregate`` whose keys the calendar bounds.
 
-        Spark holds the state, without a watermark, so a row counts however late it comes.
+        Spark holds the state, without a watermark, so a row counts however late it comes. With
+        96 buckets a day the table is one small file, not one for each partition of the state.
         """
         writer = aggregate.writeStream.outputMode("complete")
-        self._run(writer.foreachBatch(lambda rows, _: replace_table(rows, self.folder, self.name)))
+        self._run(writer.foreachBatch(lambda rows, _: replace_table(rows.repartition(1), self.folder, self.name)))
         return self.read(aggregate)
 
     def maintain_days(self, stream: DataFrame, summarise: Transform, combine: Transform) -> DataFrame:

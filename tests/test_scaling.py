@@ -107,3 +107,18 @@ def test_sides_too_large_to_broadcast_are_shuffled(spark, awkward_dir, configure
     with recording(spark) as work:
         assert_same(JOBS[name](spark, awkward_dir), expected)
     assert not work.steps("Broadcast")
+
+
+@pytest.mark.parametrize(
+    "name", ["ctr_sample_with_replacement", "poisson_bootstrap_replicates", "likes_without_view", "messenger_circles"]
+)
+def test_lost_shuffle_files_are_recomputed_to_the_same_rows(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    result = JOBS[name](spark, awkward_dir)
+    expected = sorted(result.collect())
+    # This is what Spark does when it loses an executor.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    with recording(spark) as work:
+        assert sorted(result.collect()) == expected
+    assert len(work.shuffled_rows) > 1

@@ -95,6 +95,10 @@ def test_a_late_row_moves_a_first_day_back(spark, make_data, out_dir):
     ]
 
 
+def test_a_small_live_table_is_one_file(spark, awkward_dir):
+    assert len(buckets.stream_bucket_counts(spark, awkward_dir).inputFiles()) == 1
+
+
 def test_late_rows_are_set_aside_once_and_unchanged(spark, awkward_dir, out_dir):
     buckets.stream_late_rows(spark, awkward_dir, out_dir=out_dir)
     forget_last_commit(out_dir)
