@@ -1,80 +1,48 @@
 """Connected components by randomised contraction.
 
-In every pass each node merges into the neighbour with the smallest hash, which shrinks any
-graph, long chains included, by a constant factor on average, and never adds an edge. See
+In every pass each node picks, by a fresh hash, one of its links and takes the name of that link's
+lower end. Nodes of equal name merge. That shrinks chains and stars alike by a constant factor on
+average and never adds a link, and the smallest node of a component always keeps its name. See
 Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.operators.joins import hot_keys, look_up
+from feedgauge.operators.joins import look_up
 from feedgauge.sources.storage import scratch_table
 
-# A contracted graph with this many edges takes 16 MB. Further passes over it would be all overhead.
-MAX_REMNANT_EDGES = 1_000_000
-
 
-def connected_components(edges: DataFrame, remnant_edges: int = MAX_REMNANT_EDGES) -> DataFrame:
-    """``node, component`` for every node of ``edges``; a component is named after any of its nodes.
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``links``; a component is named after its smallest node.
 
-    ``edges`` holds each link in both directions, as bigint columns ``node`` and ``neighbour``,
-    and is read more than once. Passes go on until a count shows that at most ``remnant_edges``
-    are left, and one task then settles those. Hubs, the nodes with a large share of all edges,
-    are salted in every join.
+    ``links`` has two bigint columns, the ends of each link in either order, and is read more than
+    once. Passes go on until no link is left. Hubs are aggregated before each shuffle and salted in
+    each join.
     """
-    passes: list[_Pass] = []
-    edge_count = edges.count()
-    while not passes or edge_count > remnant_edges:
-        merged = scratch_table(_choose_partners(edges, seed=len(passes)))
-        partners, hubs = merged.drop("degree"), hot_keys(merged, ["node"], "degree")
-        edges = scratch_table(_contract(edges, edge_count, partners, hubs))
-        edge_count = edges.count()
-        passes.append(_Pass(partners, hubs, edge_count))
-
-    labels = _settle(edges)
-    for partners, hubs, edges_left in reversed(passes):
-        joined = look_up(partners, labels.toDF("component", "final"), ["component"], edges_left, hubs)
-        labels = joined.select("node", F.coalesce("final", "component").alias("component"))
+    links = links.toDF("one", "other")
+    passes: list[tuple[DataFrame, int]] = []
+    while not passes or not links.isEmpty():
+        names = scratch_table(_rename(links, seed=len(passes)))
+        passes.append((names, names.count()))
+        links = scratch_table(_contract(links, *passes[-1]))
+
+    labels, label_count = passes.pop()
+    for names, node_count in reversed(passes):
+        joined = look_up(names, labels.toDF("component", "final"), ["component"], label_count)
+        labels, label_count = joined.select("node", F.coalesce("final", "component").alias("component")), node_count
     return labels
 
 
-class _Pass(NamedTuple):
-    partners: DataFrame
-    hubs: DataFrame
-    edges_left: int
-
-
-def _choose_partners(edges: DataFrame, seed: int) -> DataFrame:
-    """The ``component`` that each ``node`` merges into: itself or a neighbour, whichever hashes lowest."""
-    own, other = (F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour"))
-    partner = F.when(own < F.min(other), F.col("node")).otherwise(F.min_by("neighbour", other))
-    return edges.groupBy("node").agg(partner.alias("component"), F.count("*").alias("degree"))
-
-
-def _contract(edges: DataFrame, edge_count: int, partners: DataFrame, hubs: DataFrame) -> DataFrame:
-    for end, renamed in (("node", "near"), ("neighbour", "far")):
-        edges = look_up(edges, partners.toDF(end, renamed), [end], edge_count, hubs)
-    return edges.where(F.col("near") != F.col("far")).select("near", "far").toDF("node", "neighbour").distinct()
-
-
-def _settle(remnant: DataFrame) -> DataFrame:
-    """Label a graph of a checked size, by hooking each tree to its lowest neighbour and flattening it."""
+def _rename(links: DataFrame, seed: int) -> DataFrame:
+    ends = links.select(F.explode(F.array("one", "other")).alias("node"), F.least("one", "other").alias("lower"))
+    return ends.groupBy("node").agg(F.min_by("lower", F.xxhash64(F.lit(seed), "lower")).alias("component"))
 
-    def label(links: pd.DataFrame) -> pd.DataFrame:
-        nodes, near = np.unique(links["node"], return_inverse=True)
-        far = np.searchsorted(nodes, links["neighbour"])
-        root = np.arange(len(nodes))
-        while (root[near] != root[far]).any():
-            np.minimum.at(root, root[near], root[far])
-            while (root[root] != root).any():
-                root = root[root]
-        return pd.DataFrame({"node": nodes, "component": nodes[root]})
 
-    return remnant.groupBy().applyInPandas(label, "node long, component long")
+def _contract(links: DataFrame, names: DataFrame, node_count: int) -> DataFrame:
+    for end, renamed in (("one", "near"), ("other", "far")):
+        links = look_up(links, names.toDF(end, renamed), [end], node_count)
+    between = links.where(F.col("near") != F.col("far"))
+    return between.select(F.least("near", "far").alias("one"), F.greatest("near", "far").alias("other")).distinct()

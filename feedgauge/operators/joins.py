@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from feedgauge.sources.storage import materialize
 
 MAX_BROADCAST_ROWS = 500_000
-# A key with more than 1 / SALTS of the rows is hot, and is spread over this many salts.
+# A key with more than 1 / SALTS of the rows is hot, unless those rows are too few to be worth spreading.
 SALTS = 2_048
+MIN_ROWS_PER_SALT = 256
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
@@ -20,31 +21,50 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
 
     Unless the caller knows ``row_count``, the rows are computed once and counted. Deciding
     before the join starts saves the large side from being written to a shuffle for nothing.
+    Where a key may be hot on the other side, use :func:`look_up` instead.
     """
-    if row_count is None:
-        rows = materialize(rows)
-        row_count = rows.count()
+    rows, row_count = _counted(rows, row_count)
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
-def hot_keys(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
-    """The hashes of the ``keys`` whose ``count`` makes them hot. There cannot be as many as :data:`SALTS`."""
-    return counts.where(F.col(count) > counts.agg(F.sum(count) / SALTS).scalar()).select(F.xxhash64(*keys))
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int | None = None, how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` to a narrow ``table``: by broadcast if it is small, else with hot keys salted.
+
+    Unless the caller knows a bound ``table_rows``, the table is computed once and counted.
+    """
+    table, table_rows = _counted(table, table_rows)
+    if table_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int, hot: DataFrame) -> DataFrame:
-    """Left-join ``rows`` to a narrow ``table`` of at most ``table_rows`` rows, one per ``keys``.
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join by shuffle, in which no key of ``rows`` overloads a task.
 
-    A small table is broadcast. Otherwise the rows of the :func:`hot_keys` are salted, and their
-    entries in the table are repeated for every salt. Exact copies differ in their partition only,
-    so that goes into the salt too.
+    The keys of ``rows`` are counted first. A hot key is spread over a number of salts in
+    proportion to its rows, and its entries in ``table`` are repeated for each of them. Exact
+    copies differ in their partition only, so that goes into the salt too.
     """
-    if table_rows <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), list(keys), "left")
-    salts = F.when(F.xxhash64(*keys).isin([value for (value,) in hot.collect()]), SALTS).otherwise(1)
+    key = F.xxhash64(*keys)
+    fair_share = max(rows.count() / SALTS, MIN_ROWS_PER_SALT)
+    hot = rows.groupBy(key.alias("key")).count().where(F.col("count") > fair_share)
+    # Fewer than SALTS keys can have more than their fair share.
+    tiers = hot.groupBy(F.ceil(F.log2(F.col("count") / fair_share))).agg(F.collect_list("key")).collect()
+    if not tiers:
+        return rows.join(table, list(keys), how)
+    salts = F.coalesce(*[F.when(key.isin(hashes), 2**tier) for tier, hashes in tiers], F.lit(1))
     salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
     repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "salt"], "left").drop("salt")
+    return salted.join(repeated, [*keys, "salt"], how).drop("salt")
+
+
+def _counted(rows: DataFrame, row_count: int | None) -> tuple[DataFrame, int]:
+    if row_count is not None:
+        return rows, row_count
+    stored = materialize(rows)
+    return stored, stored.count()
 
 
 def stack(*parts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.calendar import HOUR_SECONDS, add_seconds, midnight
 from feedgauge.functions.counters import PROFILE, has_user, is_like, is_view, total, totals
 from feedgauge.operators.activity import app_actions, with_day
-from feedgauge.operators.joins import hot_keys, look_up
+from feedgauge.operators.joins import look_up
 from feedgauge.sources.storage import materialize
 from feedgauge.sources.tables import FEED, MESSAGES, SLICE_HISTORY
 
@@ -97,7 +97,7 @@ def likes_without_view(spark: SparkSession, data_dir: str) -> DataFrame:
     likes = feed.where(is_like()).select(*pair, "time")
     unmatched = F.isnotnull("pair_likes") & (first_view.isNull() | (F.col("time") < first_view))
     return (
-        with_day(look_up(likes, suspects, pair, suspects.count(), hot_keys(suspects, pair, "pair_likes")))
+        with_day(look_up(likes, suspects, pair, suspects.count()))
         .groupBy("event_date")
         .agg(
             F.count("*").alias("likes"),

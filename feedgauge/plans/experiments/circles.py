@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.generators import rows_of
 from feedgauge.operators.components import connected_components
-from feedgauge.operators.joins import hot_keys, look_up
+from feedgauge.operators.joins import look_up
 from feedgauge.sources.storage import materialize
 from feedgauge.sources.tables import MESSAGES
 
@@ -26,15 +25,14 @@ def messenger_circles(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.least(sender, receiver).alias("lower"), F.greatest(sender, receiver).alias("higher"))
         .agg((F.bool_or(sender < receiver) & F.bool_or(sender > receiver)).alias("mutual"))
     )
-    contacts = pairs.select("mutual", rows_of(["node", "neighbour"], [(lower, higher), (higher, lower)]))
+    contacts = pairs.select("mutual", F.explode(F.array(lower, higher)).alias("node"))
     users = contacts.groupBy("node").agg(F.count_if("mutual").alias("links"))
 
-    labels = materialize(connected_components(contacts.where("mutual").drop("mutual")))
-    circles = materialize(labels.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size")))
-    members = look_up(labels, circles, ["component"], circles.count(), hot_keys(circles, ["component"], "size"))
+    labels = materialize(connected_components(pairs.where("mutual").drop("mutual")))
+    members = look_up(labels, labels.groupBy("component").agg(F.count("*").alias("size")), ["component"])
     return users.join(members, "node", "left").select(
         F.col("node").alias("user_id"),
-        F.coalesce("least", "node").alias("circle_id"),
+        F.coalesce("component", "node").alias("circle_id"),
         F.coalesce("size", F.lit(1)).alias("circle_size"),
         "links",
     )

@@ -6,26 +6,27 @@ from collections import defaultdict
 import pytest
 
 from feedgauge.operators import joins
-from feedgauge.operators.components import MAX_REMNANT_EDGES, connected_components
+from feedgauge.operators.components import connected_components
 from feedgauge.plans.experiments.circles import messenger_circles
-from tests.compare import frame_of, rows_of
+from tests.compare import rows_of
 from tests.tables import message
 
 
 def odd_graph():
-    """A long chain, a hub with a third of the links, a sparse random part and extreme ids."""
+    """A long chain, a hub with a third of the links, a sparse part, extreme ids, repeats and a loop."""
     dice = random.Random(0)
     chain = [(node, node + 1) for node in range(1_000, 1_400)]
-    star = [(-7, leaf) for leaf in range(2_000, 2_300)]
+    star = [(7_000, leaf) for leaf in range(2_000, 2_300)]
     sparse = [tuple(dice.sample(range(1, 400), 2)) for _ in range(200)]
-    links = [*chain, *star, *sparse, (2**63 - 1, 0), (-(2**63), 0), (2**63 - 2, 2**63 - 3)]
-    return sorted({edge for one, other in links for edge in [(one, other), (other, one)]})
+    extreme = [(2**63 - 1, 0), (-(2**63), 0), (2**63 - 2, 2**63 - 3)]
+    return [*chain, *star, *sparse, *extreme, *chain[:5], (9_000, 9_000)]
 
 
 def search(edges):
     neighbours = defaultdict(set)
     for node, neighbour in edges:
         neighbours[node].add(neighbour)
+        neighbours[neighbour].add(node)
     unseen = set(neighbours)
     while unseen:
         component = frontier = {unseen.pop()}
@@ -35,17 +36,11 @@ def search(edges):
         yield frozenset(component)
 
 
-@pytest.mark.parametrize(
-    "remnant_edges, broadcast_rows",
-    [(MAX_REMNANT_EDGES, joins.MAX_BROADCAST_ROWS), (100, 300), (0, 0)],
-    ids=["one pass", "a few passes", "passes and shuffles only"],
-)
-def test_components_equal_a_plain_search(spark, monkeypatch, remnant_edges, broadcast_rows):
+@pytest.mark.parametrize("broadcast_rows", [joins.MAX_BROADCAST_ROWS, 0], ids=["broadcasts", "shuffles only"])
+def test_components_equal_a_plain_search(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
-    edges = spark.createDataFrame(odd_graph(), "node long, neighbour long")
-    labels = frame_of(connected_components(edges, remnant_edges))
-    assert labels.node.is_unique
-    assert set(labels.groupby("component").node.agg(frozenset)) == set(search(odd_graph()))
+    labels = connected_components(spark.createDataFrame(odd_graph(), "one long, other long"))
+    assert rows_of(labels) == sorted((node, min(part)) for part in search(odd_graph()) for node in part)
 
 
 def test_only_answered_messages_link_users(spark, make_data):
