@@ -1,0 +1,47 @@
+"""From links between near-duplicates to their groups."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from feedgauge.llm.scratch import Store
+from feedgauge.operators.components import connected_components
+
+LINKS_PER_TASK = 1_000_000
+# So many Arrow batches of the usual 10,000 rows are merged at a time, however large a partition is.
+_BATCHES_AT_ONCE = 128
+
+
+def components(links: DataFrame, store: Store) -> DataFrame:
+    """``node, component`` for both ends of stored ``links``; a component is named after its smallest node.
+
+    Each task first replaces its own links by stars, a map-side combine that leaves the
+    distributed contraction only what crosses tasks.
+    """
+
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+            nodes, roots = local_roots(*[end.to_numpy() for end in pa.Table.from_batches(some).columns])
+            yield pa.record_batch({"node": nodes, "root": roots})
+
+    tasks = links.count() // LINKS_PER_TASK + 1
+    return connected_components(store(links.coalesce(tasks).mapInArrow(flatten, "node long, root long")))
+
+
+def local_roots(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the links from ``one`` to ``other``, and the smallest node that each can reach."""
+    nodes, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
+    near, far = ends[: len(one)], ends[len(one) :]
+    root = np.arange(len(nodes))
+    while len(near):
+        np.minimum.at(root, np.maximum(near, far), np.minimum(near, far))
+        while (root[root] != root).any():
+            root = root[root]
+        apart = root[near] != root[far]
+        near, far = root[near[apart]], root[far[apart]]
+    return nodes, nodes[root]
