@@ -36,6 +36,10 @@ MIN_LANE_BYTES = 256 << 20
 # Weights are whole multiples of this many nats, so their sums do not depend on the order of adding.
 _UNIT = 2.0**-24
 _BLOCK_BYTES = 2 << 20
+_FILTER_BYTES_PER_ENTRY = 4
+# The kinds of rows that meet in a shard, in their order: its weights by n-gram, the documents that
+# ask for an n-gram, and by document what was summed already.
+_MODEL, _REQUESTS, _TOTALS = range(3)
 
 
 class NgramModel(NamedTuple):
@@ -49,6 +53,7 @@ class NgramModel(NamedTuple):
     floor: float
     entries: int
     shards: int
+    filter_bytes: int
     table: DataFrame
 
 
@@ -76,7 +81,9 @@ def train(texts: DataFrame, order: int, keep: Store) -> NgramModel:
             counts.insert(0, store(shorter.agg(F.count("*").alias("count"), F.sum("seen").alias("seen"))))
         floor, entries, weights = _smooth(counts, columns, store)
         shards = entries // ENTRIES_PER_SHARD + 1
-        return NgramModel(order, floor, entries, shards, keep(_build_shards(weights, shards)))
+        filter_bytes = min(MAX_FILTER_BYTES, _FILTER_BYTES_PER_ENTRY * entries) // shards + 1
+        table = keep(_build_shards(weights, shards, filter_bytes))
+    return NgramModel(order, floor, entries, shards, filter_bytes, table)
 
 
 def log_likelihoods(texts: DataFrame, model: NgramModel) -> DataFrame:
@@ -125,11 +132,6 @@ def log_likelihoods(texts: DataFrame, model: NgramModel) -> DataFrame:
     return totals.select("doc", "n_words", likelihood.alias("log_likelihood"))
 
 
-# The kinds of rows that meet in a shard, in their order: its weights by n-gram, the documents that
-# ask for an n-gram, and by document what was summed already.
-_MODEL, _REQUESTS, _TOTALS = range(3)
-
-
 def discounts(frequencies: Mapping[int, int]) -> list[float]:
     """What to take off counts of 1, 2, and 3 or more, given how many n-grams have each count up to 4.
 
@@ -175,9 +177,8 @@ def _smooth(counts: list[DataFrame], columns: list[str], store: Store) -> tuple[
     return floor, entries, reduce(DataFrame.union, weights).toDF("words", "weight", "seen")
 
 
-def _build_shards(weights: DataFrame, shards: int) -> DataFrame:
+def _build_shards(weights: DataFrame, shards: int, filter_bytes: int) -> DataFrame:
     common_limit = MAX_COMMON_ENTRIES // shards
-    filter_bytes = _filter_bytes(shards)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (n,), rows in runs(batches, ["n"]):
@@ -202,10 +203,6 @@ def _build_shards(weights: DataFrame, shards: int) -> DataFrame:
     return routed.groupBy("shard").applyInArrow(build, schema)
 
 
-def _filter_bytes(shards: int) -> int:
-    return max(min(MAX_FILTER_BYTES // shards, 2 * ENTRIES_PER_SHARD), 1)
-
-
 def _filter_bits(keys: np.ndarray, filter_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """The byte of its shard's filter in which each key sets two bits, and those bits."""
     low = (keys >> 8).astype(np.uint8)
@@ -215,7 +212,7 @@ def _filter_bits(keys: np.ndarray, filter_bytes: int) -> tuple[np.ndarray, np.nd
 def _summarise(model: NgramModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The common keys, their weights followed by a 0 for all other keys, and one filter per shard."""
     parts = model.table.select("shard", "common_keys", "common_weights", "filter").toArrow()
-    filters = np.zeros((model.shards, _filter_bytes(model.shards)), np.uint8)
+    filters = np.zeros((model.shards, model.filter_bytes), np.uint8)
     filters[parts["shard"].to_numpy()] = unpack(parts["filter"], np.uint8).reshape(-1, filters.shape[1])
     return unpack(parts["common_keys"]), np.append(unpack(parts["common_weights"], np.int32), np.int32(0)), filters
 
