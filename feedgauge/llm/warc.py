@@ -201,7 +201,7 @@ def _scan(files: DataFrame, segmented: bool) -> DataFrame:
         rows, size = [], 0
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
             with open_stream(path) as file:
-                stream = io.BufferedReader(gzip.GzipFile(fileobj=file) if path.endswith(".gz") else file, 1 << 16)
+                stream = gzip.GzipFile(fileobj=file) if path.endswith(".gz") else io.BufferedReader(file)
                 for fields, block in parse_records(stream):
                     if (FIELDS["number"] in fields) == segmented:
                         rows.append((*map(fields.get, FIELDS.values()), block))
