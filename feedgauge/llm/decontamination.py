@@ -119,7 +119,7 @@ def flag_contaminated(
     """
     passages = find_passages(docs, benchmark, rule, id_col=id_col, text_col=text_col)
     leaks = keep(
-        passages.groupBy("doc_id").agg(
+        passages.distinct().groupBy("doc_id").agg(
             F.count_distinct(F.struct("item_id")).alias("n_items"),
             F.sum(F.col("end") - F.col("start")).alias("leaked_chars"),
         )
