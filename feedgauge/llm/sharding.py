@@ -71,12 +71,12 @@ def permuted(number: Column, total: int, seed: int, inverse: bool = False) -> Co
 
 def _number_rows(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
     """Each ``row`` as a struct with its ``number`` from 0, and how many there are."""
-    key = [rows[name] for name in keys]
-    columns = {field.name: rows[place] for place, field in enumerate(rows.schema)}
+    row = F.col("row")
+    key = [row[name] for name in keys]
     # Maps cannot be hashed, but their JSON can.
-    content = [F.to_json(columns[name]) if "map<" in kind else columns[name] for name, kind in rows.dtypes]
-    bucketed = rows.select(
-        F.struct("*").alias("row"),
+    content = [F.to_json(row[name]) if "map<" in kind else row[name] for name, kind in rows.dtypes]
+    bucketed = rows.select(F.struct("*").alias("row")).select(
+        row,
         F.pmod(F.xxhash64(*key), BUCKETS).alias("bucket"),
         F.struct(*key, F.xxhash64(*content, *[column.isNull() for column in content])).alias("order"),
     )
