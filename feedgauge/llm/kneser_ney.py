@@ -228,7 +228,8 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     loaded, keys, weights = None, None, None
     for (shard, _, kind), rows in runs(batches, ["shard", "lane", "kind"]):
         if kind == _MODEL:
-            loaded, keys, weights = shard, pd.Index(unpack(rows["keys"])), np.append(unpack(rows["values"], np.int32), 0)
+            loaded, keys = shard, pd.Index(unpack(rows["keys"]))
+            weights = np.append(unpack(rows["values"], np.int32), 0)
         elif kind == _TOTALS:
             n_words, weight = unpack(rows["values"]).reshape(-1, 2).T
             yield pa.record_batch({"doc": unpack(rows["keys"]), "n_words": n_words, "weight": weight})
