@@ -6,6 +6,7 @@ the session or of the machine.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
@@ -57,6 +58,23 @@ def days_between(first: Column | str, last: Column | str, step: int = 1) -> Colu
     return F.transform(numbers, F.date_from_unix_date)
 
 
+def on_days(days: Iterable[date], day: str = "event_date") -> Column:
+    """Whether a date column holds one of ``days``."""
+    return F.unix_date(day).isin([(each - EPOCH_DAY).days for each in days])
+
+
+def in_buckets(starts: Iterable[int], time: str = "time") -> Column:
+    """Whether an instant lies in one of the buckets with these ``starts``, in seconds since 1970.
+
+    It is a few ranges on the bare column, so that Parquet can skip row groups.
+    """
+    starts = set(starts)
+    ends = {start + BUCKET_SECONDS for start in starts}
+    spans = zip(sorted(starts - ends), sorted(ends - starts))
+    conditions = [f"{time} >= timestamp_seconds({first}) AND {time} < timestamp_seconds({end})" for first, end in spans]
+    return F.expr(" OR ".join(conditions) or "false")
+
+
 def as_utc(moment: datetime) -> datetime:
     """``moment`` in UTC; a value without a zone is taken to be UTC already."""
     if moment.tzinfo is None:

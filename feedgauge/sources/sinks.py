@@ -7,7 +7,7 @@ a folder of their own, named by the job, inside the folder that the caller gives
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgauge.functions.calendar import Period
+from feedgauge.functions.calendar import Period, on_days
 from feedgauge.sources import storage
 
 DAY = "event_date"
@@ -38,15 +38,36 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_partitions(spark: SparkSession, folder: str, name: str, schema: StructType, paths: Iterable[str]) -> DataFrame:
+    """The partitions of the table ``name`` with these ``paths`` within it. No other folder is even listed."""
+    table = storage.join(folder, name)
+    wanted = [storage.join(table, path) for path in sorted(paths)]
+    if not wanted:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(*wanted).select(*schema.names)
+
+
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Store ``rows`` as the whole table ``name`` and return it as read back."""
     rows.write.parquet(storage.join(folder, name), "overwrite")
     return read_table(rows.sparkSession, folder, name, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, folder: str, name: str, by: Sequence[str]) -> None:
-    """Replace the partitions of the table ``name`` that ``rows`` fall in and leave the others alone."""
-    _write_partitions(_arrange(rows, by), storage.join(folder, name), by)
+def replace_partitions(
+    rows: DataFrame, folder: str, name: str, by: Sequence[str], order: Sequence[str] = (), summary: bool = False
+) -> set[str]:
+    """Replace the partitions of the table ``name`` that ``rows`` fall in, and return their paths within it.
+
+    A small partition gets one file and a huge one is spread over many tasks, each file sorted by
+    ``order``. Balancing by size would leave all the files of a ``summary`` to one task, one after the other.
+    """
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    arranged = rows.repartition(tasks, *by) if summary else rows.hint("rebalance", *by)
+    seen = Observation()
+    observed = arranged.observe(seen, F.collect_set(F.struct(*by)).alias("written"))
+    writer = observed.sortWithinPartitions(*by, *order).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(storage.join(folder, name), "overwrite", list(by))
+    return {"/".join(f"{column}={key[column]}" for column in by) for key in seen.get["written"]}
 
 
 @dataclass(frozen=True)
@@ -72,24 +93,20 @@ class DayTable:
         rows = read_table(self.spark, self.folder, self.name, self.schema)
         return rows if period is None else rows.where(period.holds_day())
 
-    def replace_days(self, rows: DataFrame, period: Period | None = None) -> None:
-        """Replace each day that occurs in ``rows``, creating the table if it is missing.
+    def replace_days(self, rows: DataFrame, period: Period | None = None) -> set[date]:
+        """Replace each day that occurs in ``rows``, creating the table if it is missing; returns those days.
 
         ``period`` says that ``rows`` are the complete result for those days, so a stored day
         in it for which there are no rows any more is emptied. All other days stay as they are.
         """
-        path, stored = storage.join(self.folder, self.name), self._partitions()
-        arranged = _arrange(rows.select(*self.schema.names), self.by, self.summary)
-        if not stored:
-            _write_partitions(arranged, path, self.by)
-            return
-        seen = Observation()
-        _write_partitions(arranged.observe(seen, F.collect_set(F.struct(*self.by)).alias("written")), path, self.by)
-        written = {"/".join(f"{name}={key[name]}" for name in self.by) for key in seen.get["written"]}
+        stored, rows = self._partitions(), rows.select(*self.schema.names)
+        written = replace_partitions(rows, self.folder, self.name, self.by, summary=self.summary)
         days = set(map(_day_of, written))
         for leftover in stored - written:
             if _day_of(leftover) in days or (period is not None and _day_of(leftover) in period):
-                replace_table(empty_table(self.spark, self.schema).drop(*self.by), path, leftover)
+                nothing = empty_table(self.spark, self.schema).drop(*self.by)
+                replace_table(nothing, storage.join(self.folder, self.name), leftover)
+        return days
 
     def _partitions(self) -> set[str]:
         pattern = "/".join(f"{name}=*" for name in self.by)
@@ -104,10 +121,10 @@ def store_days(
     by: tuple[str, ...] = (DAY,),
     summary: bool = False,
 ) -> DataFrame:
-    """Replace the days of ``rows`` in the :class:`DayTable` ``name`` and read ``period`` back."""
+    """Replace the days of ``rows`` in the :class:`DayTable` ``name`` and read just these days back."""
     table = DayTable(rows.sparkSession, folder, name, rows.schema, by, summary)
-    table.replace_days(rows, period)
-    return table.read(period)
+    days = table.replace_days(rows, period)
+    return table.read().where(on_days(days))
 
 
 @dataclass(frozen=True)
@@ -139,17 +156,3 @@ class Outbox:
 
 def _day_of(partition: str) -> date:
     return date.fromisoformat(storage.partition_value(partition, DAY))
-
-
-def _arrange(rows: DataFrame, by: Sequence[str], summary: bool = False) -> DataFrame:
-    """Give a small partition one file and spread a huge one over many tasks.
-
-    Balancing by size would leave all the files of a ``summary`` to one task, one after the other.
-    """
-    if summary:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
-    return rows.hint("rebalance", *by)
-
-
-def _write_partitions(rows: DataFrame, path: str, by: Sequence[str]) -> None:
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(by))

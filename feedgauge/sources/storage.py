@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -103,6 +103,20 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store ``text`` as the content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as file:
+        file.write(text.encode())
+
+
 def partition_value(path: str, column: str) -> str:
     """The value in the ``column=value`` part of a path."""
     return path.partition(f"{column}=")[2].partition("/")[0]
