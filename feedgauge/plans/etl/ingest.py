@@ -66,7 +66,7 @@ def _ingest(
     out_dir: str | None,
 ) -> DataFrame:
     """Store each row under the name of the first requirement that it fails, or as accepted."""
-    table.verify(spark, data_dir)
+    table.verify(spark, data_dir, period)
     failures = [F.when(~met.eqNullSafe(True), verdict) for verdict, met in requirements.items()]
     rows = with_day(table.read(spark, data_dir, period))
     judged = rows.withColumn("verdict", F.coalesce(*failures, F.lit(ACCEPTED)))

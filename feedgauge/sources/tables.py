@@ -7,9 +7,14 @@ catalog instead. Either may be partitioned by ``event_date``, the UTC day of ``t
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from urllib.parse import quote
 
+import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -62,24 +67,36 @@ class InputTable:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._open(reader, data_dir, path).select(*self.schema.names)
 
-    def verify(self, spark: SparkSession, data_dir: str) -> None:
-        """Raise :class:`SchemaMismatch` unless the table has every declared column and type.
+    def verify(self, spark: SparkSession, data_dir: str, period: Period | None = None) -> None:
+        """Raise :class:`SchemaMismatch` unless each file read for ``period`` has every declared column and type.
 
-        Reading files would just fill a missing column with nulls.
+        Reading would just fill a missing column with nulls. The executors open the files' footers,
+        and one file of each distinct layout is checked. A catalog is trusted with its own schema.
         """
         if _in_catalog(data_dir):
             self.read(spark, data_dir)
-        else:
-            self._check(spark.read.option("mergeSchema", True).parquet(self.path(data_dir)).schema)
+            return
+
+        @F.pandas_udf("string")
+        def layout(paths: pd.Series) -> pd.Series:
+            # Hadoop leaves the path of a URI unescaped and calls S3 "s3a".
+            footers = (pq.read_metadata(quote(re.sub("^s3a:", "s3:", path), safe=":/@")) for path in paths)
+            return pd.Series([repr(list(footer.schema)) for footer in footers])
+
+        files = spark.read.format("binaryFile").load(self.path(data_dir))
+        if period is not None and "event_date" in files.columns:
+            files = files.where(period.holds_day())
+        for _, example in files.groupBy(layout("path")).agg(F.min("path")).collect():
+            self._check(spark.read.parquet(example).schema, example)
 
     def _open(self, reader: DataFrameReader | DataStreamReader, data_dir: str, path: str) -> DataFrame:
         if not _in_catalog(data_dir):
             return reader.schema(self.schema).parquet(path)
         rows = reader.table(f"{data_dir.removeprefix(CATALOG)}.{self.name}")
-        self._check(rows.schema)
+        self._check(rows.schema, self.name)
         return rows
 
-    def _check(self, stored: StructType) -> None:
+    def _check(self, stored: StructType, where: str) -> None:
         found = {field.name: field.dataType.simpleString() for field in stored}
         faults = [
             f"{field.name} is {found.get(field.name, 'missing')}, expected {declared}"
@@ -87,7 +104,7 @@ class InputTable:
             if found.get(field.name) != (declared := field.dataType.simpleString())
         ]
         if faults:
-            raise SchemaMismatch(f"{self.name}: " + "; ".join(faults))
+            raise SchemaMismatch(f"{where}: " + "; ".join(faults))
 
 
 def _in_catalog(data_dir: str) -> bool:

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgauge.defaults import AB_WEEK, BEFORE_AB_WEEK
+from feedgauge.functions.calendar import Period
 from feedgauge.operators.activity import with_day
-from feedgauge.plans.etl.ingest import feed_actions_ingest
+from feedgauge.plans.etl.ingest import feed_actions_ingest, message_actions_ingest
 from feedgauge.plans.experiments.ctr import user_ctr
 from feedgauge.sources import storage
 from feedgauge.sources.extracts import FEED_EXTRACT
@@ -28,13 +29,27 @@ from tests.tables import lines
         (lambda feed: feed.withColumn("age", F.col("age").cast("string")), "age is string, expected int"),
     ],
 )
-def test_ingest_stops_at_a_wrong_schema(spark, awkward_dir, tmp_path, out_dir, spoil, complaint):
-    spoil(FEED.read(spark, awkward_dir)).write.parquet(FEED.path(tmp_path))
+def test_ingest_stops_at_one_wrong_file_among_good_ones(spark, awkward_dir, tmp_path, out_dir, spoil, complaint):
+    feed = FEED.read(spark, awkward_dir)
+    for rows in (feed, spoil(feed), feed):
+        rows.write.parquet(FEED.path(tmp_path), "append")
     with pytest.raises(SchemaMismatch, match=complaint):
         feed_actions_ingest(spark, str(tmp_path), out_dir=out_dir)
     assert not Path(out_dir).exists()
 
 
+def test_a_one_day_ingest_checks_only_that_days_files(spark, awkward_dir, tmp_path, out_dir):
+    data_dir, messages = str(tmp_path / "odd name"), with_day(MESSAGES.read(spark, awkward_dir, AB_WEEK))
+    messages.write.partitionBy("event_date").parquet(MESSAGES.path(data_dir))
+    drifted = messages.where(F.col("event_date") == AB_WEEK.last).drop("reciever_id")
+    drifted.write.partitionBy("event_date").parquet(MESSAGES.path(data_dir), "append")
+    Path(MESSAGES.path(data_dir), "event_date=2022-06-15", "broken.parquet").write_text("made up for the test")
+
+    assert message_actions_ingest(spark, data_dir, period=Period.ending(AB_WEEK.first), out_dir=out_dir).count()
+    with pytest.raises(SchemaMismatch, match="2022-06-19.*reciever_id is missing"):
+        message_actions_ingest(spark, data_dir, period=Period.ending(AB_WEEK.last), out_dir=out_dir)
+
+
 @pytest.mark.parametrize("period", [AB_WEEK, BEFORE_AB_WEEK], ids=str)
 def test_a_table_partitioned_by_day_is_read_only_where_needed(spark, awkward_dir, tmp_path, period):
     with_day(FEED.read(spark, awkward_dir)).write.partitionBy("event_date").parquet(FEED.path(tmp_path))
