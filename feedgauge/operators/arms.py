@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.calendar import Period
 from feedgauge.functions.generators import rows_of
-from feedgauge.operators.joins import broadcast_if_small, complete
+from feedgauge.operators.joins import complete, look_up
 
 CONTROL = "control"
 TEST = "test"
 ARMS = (CONTROL, TEST)
 
+_SPAN_COLUMNS = ("experiment_id", "span", "start_date", "end_date")
 _SPAN_DAYS = 32
+# An experiment that runs for longer, an open-ended one above all, is filed under one span that every day is in.
+_LONG_RUN_DAYS = 366
+_ANY_SPAN = -(2**31)
 
 
 @dataclass(frozen=True)
@@ -78,35 +82,36 @@ class Registry:
 
     def __init__(self, experiments: DataFrame) -> None:
         self._ids = experiments.select("experiment_id")
-        spans = F.explode(F.sequence(_span_of("start_date"), _span_of("end_date")))
+        is_long = F.datediff("end_date", "start_date") > _LONG_RUN_DAYS
+        spanned = F.sequence(_span_of("start_date"), _span_of("end_date"))
+        spans = F.explode(F.when(is_long, F.lit([_ANY_SPAN])).otherwise(spanned))
         self._spans = experiments.where(F.col("start_date") <= F.col("end_date")).withColumn("span", spans)
-        first, last, self._span_count = self._spans.agg(F.min("start_date"), F.max("end_date"), F.count("*")).first()
-        self.period = Period(first, last) if self._span_count else Period()
+        extent = self._spans.agg(F.min("start_date"), F.max("end_date"), F.count("*"), F.bool_or(is_long))
+        first, last, self.span_count, self._any_long = extent.first()
+        self.period = Period(first, last) if self.span_count else Period()
 
     def by_experiment(self, daily: DataFrame) -> DataFrame:
         """Repeat each row for every ``experiment_id`` that runs on its ``event_date``, with its two groups."""
-        spans = self._spans.select("experiment_id", "span", "start_date", "end_date", "control_group", "test_group")
-        return _during(daily, broadcast_if_small(spans, self._span_count))
+        return self._during(daily, self._spans.select(*_SPAN_COLUMNS, "control_group", "test_group"))
 
     def by_arm(self, daily: DataFrame) -> DataFrame:
         """Repeat each row for every ``experiment_id`` and ``arm`` that its day and group serve."""
         arms = rows_of(["arm", "exp_group"], [(arm, F.col(f"{arm}_group")) for arm in ARMS])
-        spans = self._spans.select("experiment_id", "span", "start_date", "end_date", arms)
-        return _during(daily, broadcast_if_small(spans, len(ARMS) * self._span_count), "exp_group")
+        return self._during(daily, self._spans.select(*_SPAN_COLUMNS, arms), "exp_group")
 
     def complete(self, results: DataFrame, counts: list[str]) -> DataFrame:
         """One row per experiment: those without ``results`` get 0 in ``counts``, else null."""
         return complete(results, self._ids, counts)
 
+    def _during(self, daily: DataFrame, spans: DataFrame, *keys: str) -> DataFrame:
+        own = _span_of("event_date")
+        probes = daily.withColumn("span", F.explode(F.array(own, F.lit(_ANY_SPAN))) if self._any_long else own)
+        return (
+            look_up(probes, spans, ["span", *keys], len(ARMS) * self.span_count, "inner")
+            .where(F.col("event_date").between(F.col("start_date"), F.col("end_date")))
+            .drop("span", "start_date", "end_date")
+        )
+
 
 def _span_of(day: str) -> Column:
     return F.floor(F.unix_date(day) / _SPAN_DAYS)
-
-
-def _during(daily: DataFrame, spans: DataFrame, *keys: str) -> DataFrame:
-    return (
-        daily.withColumn("span", _span_of("event_date"))
-        .join(spans, ["span", *keys])
-        .where(F.col("event_date").between(F.col("start_date"), F.col("end_date")))
-        .drop("span", "start_date", "end_date")
-    )

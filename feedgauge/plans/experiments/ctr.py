@@ -15,7 +15,7 @@ from feedgauge.functions.counters import global_ctr, totals
 from feedgauge.operators.activity import group_members, viewers, with_day
 from feedgauge.operators.arms import Groups
 from feedgauge.operators.buckets import BUCKETS, bucket_stats
-from feedgauge.operators.joins import broadcast_if_small
+from feedgauge.operators.joins import look_up
 from feedgauge.operators.quantiles import count_values, element_quantile, histograms, rank_values
 from feedgauge.operators.two_sample import sample_variance
 from feedgauge.sources.storage import materialize
@@ -103,7 +103,7 @@ def influential_accounts(spark: SparkSession, data_dir: str, *, period: Period =
     without = F.try_divide(F.col("all_likes") - F.col("likes"), F.col("all_views") - F.col("views"))
     ranking = Window.partitionBy("exp_group").orderBy(F.abs("shift").desc(), "user_id")
     return (
-        members.join(broadcast_if_small(groups), "exp_group")
+        look_up(members, groups, ["exp_group"])
         .withColumns({"ctr_without": without, "shift": F.col("global_ctr") - without})
         .dropna(subset="shift")
         .withColumn("place", F.row_number().over(ranking))

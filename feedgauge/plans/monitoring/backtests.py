@@ -12,7 +12,7 @@ from feedgauge.operators import bands, series
 from feedgauge.operators.activity import with_day
 from feedgauge.operators.bands import AlertRule
 from feedgauge.operators.cube import user_segments
-from feedgauge.operators.joins import broadcast_if_small, stack
+from feedgauge.operators.joins import broadcast_if_small, look_up, stack
 from feedgauge.sources.storage import materialize
 from feedgauge.sources.tables import FEED, MESSAGES
 
@@ -82,11 +82,10 @@ def alert_top_users(
     feed = series.with_bucket(FEED.read(spark, data_dir).where(has_user()))
     history = series.long_form(feed.groupBy("ts").agg(*views_and_likes()), ["views", "likes"])
     surges = rule.judge(history, ["metric"]).where(F.col("direction") == bands.HIGH)
-    metric = F.when(is_view(), "views").when(is_like(), "likes")
+    actions = feed.select(F.when(is_view(), "views").when(is_like(), "likes").alias("metric"), "ts", "user_id")
     ranking = Window.partitionBy("metric", "ts").orderBy(F.desc("actions"), "user_id")
     return (
-        feed.withColumn("metric", metric)
-        .join(broadcast_if_small(surges.select("metric", "ts", "value")), ["metric", "ts"])
+        look_up(actions, surges.select("metric", "ts", "value"), ["metric", "ts"], how="inner")
         .groupBy("metric", "ts", "value", "user_id")
         .agg(F.count("*").alias("actions"))
         .withColumn("place", F.row_number().over(ranking))

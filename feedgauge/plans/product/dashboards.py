@@ -10,7 +10,7 @@ from feedgauge.functions.counters import ATTRIBUTES, LIKE, VIEW, ctr, is_like, i
 from feedgauge.operators.activity import active_days, app_actions, in_feed, with_day
 from feedgauge.operators.cohorts import AUDIENCE_SPANS, calendar_of, latest
 from feedgauge.operators.cube import user_cube
-from feedgauge.operators.joins import broadcast_if_small, complete
+from feedgauge.operators.joins import complete, look_up
 from feedgauge.operators.series import value_before
 from feedgauge.sources.sinks import USER_DAYS, replace_table, store_days
 from feedgauge.sources.storage import join, materialize, warehouse
@@ -94,9 +94,9 @@ def top_posts_daily(
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
     )
+    views = feed.where(is_view()).select("event_date", "post_id", "user_id")
     return (
-        feed.where(is_view())
-        .join(broadcast_if_small(winners), ["event_date", "post_id"])
+        look_up(views, winners, ["event_date", "post_id"], how="inner")
         .groupBy("event_date", "place", "post_id", "views", "likes")
         .agg(F.count_distinct("user_id").alias("viewers"))
         .withColumn("ctr", ctr())
