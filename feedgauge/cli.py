@@ -20,6 +20,7 @@ from feedgauge.sources.sinks import replace_table
 
 # How the values of the less obvious types are written.
 _FORMS = {
+    str: "NAME",
     date: "YYYY-MM-DD",
     datetime: "YYYY-MM-DDTHH:MM",
     Period: "FIRST_DAY..LAST_DAY",

@@ -14,6 +14,7 @@ from feedgauge.functions.counters import PROFILE, ctr, has_user, views_and_likes
 from feedgauge.functions.generators import rows_of
 from feedgauge.operators.arms import Groups
 from feedgauge.operators.joins import stack
+from feedgauge.sources.storage import materialize
 
 FEED_SERVICE = "feed"
 MESSENGER = "messenger"
@@ -87,31 +88,28 @@ def daily_totals(feed: DataFrame) -> DataFrame:
     return days.withColumn("ctr", ctr())
 
 
-def sent_counts(messages: DataFrame, *keys: str, copies: Column | int = 1) -> DataFrame:
-    """``messages_sent`` and ``users_sent`` (distinct receivers) per ``event_date``, sender and ``keys``.
+def message_counts(
+    messages: DataFrame, by_sender_profile: bool = False, copies: Column | int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """What each user sent and received per ``event_date``, from one pass over ``messages``.
 
-    Each row stands for ``copies`` messages.
+    The first table has ``messages_sent`` and ``users_sent`` (distinct receivers) per profile. The
+    second has ``messages_received`` and ``users_received``: in one row, or ``by_sender_profile`` in a
+    row for each profile among the senders. Each message row stands for ``copies`` messages.
     """
-    return _message_counts(messages, "sent", "user_id", "reciever_id", keys, copies)
-
-
-def received_counts(messages: DataFrame, *keys: str, copies: Column | int = 1) -> DataFrame:
-    """Like :func:`sent_counts` per receiver: ``messages_received`` and ``users_received``."""
-    return _message_counts(messages, "received", "reciever_id", "user_id", keys, copies)
+    is_sent = F.col("direction") == "sent"
+    profile = [F.when(is_sent | F.lit(by_sender_profile), F.col(name)).alias(name) for name in PROFILE]
+    counts = materialize(
+        message_ends(messages.withColumn("copies", F.lit(copies)), "event_date", "copies", *PROFILE)
+        .groupBy("direction", "event_date", "user_id", *profile)
+        .agg(F.sum("copies").alias("messages"), F.count_distinct("contact").alias("users"))
+    )
 
+    def side(direction: str) -> DataFrame:
+        renamed = counts.withColumnsRenamed({name: f"{name}_{direction}" for name in ("messages", "users")})
+        return renamed.where(F.col("direction") == direction).drop("direction")
 
-def _message_counts(
-    messages: DataFrame, direction: str, owner: str, contact: str, keys: tuple[str, ...], copies: Column | int
-) -> DataFrame:
-    return (
-        messages.where(F.col(owner).isNotNull())
-        .groupBy("event_date", F.col(owner).alias("owner"), *keys)
-        .agg(
-            F.sum(F.lit(copies)).alias(f"messages_{direction}"),
-            F.count_distinct(contact).alias(f"users_{direction}"),
-        )
-        .withColumnRenamed("owner", "user_id")
-    )
+    return side("sent"), side("received").drop(*PROFILE)
 
 
 def message_ends(messages: DataFrame, *kept: str) -> DataFrame:

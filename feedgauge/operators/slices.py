@@ -6,28 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.counters import PROFILE, has_profile, has_user, totals
-from feedgauge.operators.activity import profile_days, received_counts, sent_counts, with_day
+from feedgauge.operators.activity import message_counts, profile_days, with_day
+from feedgauge.operators.joins import look_up
 
 USER_DAY = ("event_date", "user_id")
 PROFILE_DAY = (*USER_DAY, *PROFILE)
 COUNTERS = ("views", "likes", "messages_received", "messages_sent", "users_received", "users_sent")
 
+# The stored slices say in this column how each day was counted. Days of different rules are not comparable.
+RULE = "counted"
+ONCE, PER_SENDER_PROFILE = "once", "per_sender_profile"
+
 
 def merge_services(feed_days: DataFrame, sent: DataFrame, received: DataFrame) -> DataFrame:
     """The users who used both services on a day under one complete profile, with all counters.
 
     ``feed_days`` and ``sent`` have one row per day, user and profile, and ``received`` one per
-    day and user, so no key of either join can be hot.
+    day and user. Only a user with very many profiles can be a hot key, and is salted.
     """
     complete = has_user() & has_profile()
-    both = feed_days.where(complete).join(sent.where(complete), list(PROFILE_DAY))
-    return both.join(received, list(USER_DAY), "left").fillna(0)
+    messaging = look_up(sent.where(complete), received, USER_DAY, received.count()).fillna(0)
+    return feed_days.where(complete).join(messaging, list(PROFILE_DAY))
 
 
 def merged_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """:func:`merge_services` from raw actions; each action is counted once."""
-    dated = with_day(messages)
-    return merge_services(profile_days(feed), sent_counts(dated, *PROFILE), received_counts(dated))
+    return merge_services(profile_days(feed), *message_counts(with_day(messages)))
 
 
 def legacy_merged_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -37,12 +41,8 @@ def legacy_merged_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
     which repeats their own views, likes and sent messages, and the contact counters are 0.
     The repetition is done by multiplying; no pairs are built.
     """
-    dated = with_day(messages)
-    received = dated.groupBy("event_date", F.col("reciever_id").alias("user_id")).agg(
-        F.count("*").alias("messages_received"),
-        F.count_distinct(F.struct(*PROFILE)).alias("sender_profiles"),
-    )
-    sent = sent_counts(dated, *PROFILE).drop("users_sent")
+    sent, by_profile = message_counts(with_day(messages), by_sender_profile=True)
+    received = by_profile.groupBy(*USER_DAY).agg(*totals("messages_received"), F.count("*").alias("sender_profiles"))
     copies = F.greatest("sender_profiles", F.lit(1))
     return merge_services(profile_days(feed), sent, received).select(
         *PROFILE_DAY,

@@ -1,7 +1,8 @@
 """The daily job: feed and messenger activity per user, sliced by gender, age and OS.
 
-All jobs here load the table ``slices``, one folder per day. They replace whole days, so a retry
-never loads a day twice, and they leave every other day alone.
+The loads share the table ``slices``, one folder per day. They replace whole days, so a retry
+never loads a day twice, and they leave every other day alone. The table's column ``counted`` says
+by which rule each day was counted.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.defaults import RUN_DATE
 from feedgauge.functions.calendar import Period
+from feedgauge.functions.counters import PROFILE, totals
 from feedgauge.operators import slices
 from feedgauge.plans.etl.extracts import extract_quarantine
 from feedgauge.session import run_together
@@ -34,7 +36,7 @@ def daily_slices_load(
     merged = slices.legacy_merged_activity(
         FEED.read(spark, data_dir, yesterday), MESSAGES.read(spark, data_dir, yesterday)
     )
-    return _load(merged, warehouse(spark, out_dir), yesterday)
+    return _load(merged, slices.PER_SENDER_PROFILE, warehouse(spark, out_dir), yesterday)
 
 
 def daily_slices_backfill(
@@ -42,9 +44,9 @@ def daily_slices_backfill(
 ) -> DataFrame:
     """Rebuild the slices of a period, by default of all days, counting each action once.
 
-    Unlike the daily load it also fills in the numbers of distinct contacts.
+    Unlike the daily load it also fills in the numbers of distinct contacts. Returns the loaded days.
     """
-    return _load(daily_user_merge(spark, data_dir, period=period), warehouse(spark, out_dir), period)
+    return _load(daily_user_merge(spark, data_dir, period=period), slices.ONCE, warehouse(spark, out_dir), period)
 
 
 def daily_user_merge(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
@@ -53,6 +55,16 @@ def daily_user_merge(spark: SparkSession, data_dir: str, *, period: Period | Non
     return merged.select(*slices.PROFILE_DAY, *slices.COUNTERS)
 
 
+def single_slice_run(
+    spark: SparkSession, data_dir: str, *, dimension: str = "age", period: Period | None = None
+) -> DataFrame:
+    """Slice each day by one ``dimension``, gender, age or os, counted like the daily load. Stores nothing."""
+    if dimension not in PROFILE:
+        raise ValueError(f"dimension must be one of {', '.join(PROFILE)}")
+    merged = slices.legacy_merged_activity(FEED.read(spark, data_dir, period), MESSAGES.read(spark, data_dir, period))
+    return merged.groupBy("event_date", dimension).agg(*totals("views", "likes", "messages_sent", "messages_received"))
+
+
 def slices_table_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -67,25 +79,29 @@ def slices_table_upsert(
     where it was and newer loads are never undone. Returns the whole table.
     """
     folder = warehouse(spark, out_dir)
-    table = DayTable(spark, folder, SLICES, SLICE_HISTORY.schema, summary=True)
-    history = SLICE_HISTORY.read(spark, data_dir)
+    history = SLICE_HISTORY.read(spark, data_dir).withColumn(slices.RULE, F.lit(slices.PER_SENDER_PROFILE))
+    table = DayTable(spark, folder, SLICES, history.schema, summary=True)
     table.replace_days(history.where(~F.col("event_date").isin(sorted(table.days()))))
     daily_slices_backfill(spark, data_dir, period=Period.before(run_date, days), out_dir=folder)
-    return table.read()
+    return table.read().drop(slices.RULE)
 
 
 def slices_from_extracts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Load slices from archived text extracts, for days that the action tables no longer hold.
 
-    Unreadable lines go to ``extract_quarantine``; lines with a missing field are left out.
+    Unreadable lines go to ``extract_quarantine``; lines with a missing field are left out. Returns the
+    loaded days.
     """
     folder = warehouse(spark, out_dir)
     merged = slices.merged_extracts(FEED_EXTRACT.rows(spark, data_dir), MESSAGE_EXTRACT.rows(spark, data_dir))
     loaded, _ = run_together(
-        spark, lambda: _load(merged, folder, None), lambda: extract_quarantine(spark, data_dir, out_dir=folder)
+        spark,
+        lambda: _load(merged, slices.PER_SENDER_PROFILE, folder, None),
+        lambda: extract_quarantine(spark, data_dir, out_dir=folder),
     )
     return loaded
 
 
-def _load(merged: DataFrame, folder: str, period: Period | None) -> DataFrame:
-    return store_days(slices.slice_by_profile(merged), folder, SLICES, period, summary=True)
+def _load(merged: DataFrame, rule: str, folder: str, period: Period | None) -> DataFrame:
+    sliced = slices.slice_by_profile(merged).withColumn(slices.RULE, F.lit(rule))
+    return store_days(sliced, folder, SLICES, period, summary=True).drop(slices.RULE)

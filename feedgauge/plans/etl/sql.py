@@ -45,6 +45,12 @@ merged AS (
 {_SLICES_OF_MERGED}
 """
 
+SINGLE_SLICE_RUN = f"""
+WITH {_BOTH_SERVICES}
+SELECT event_date, age, {sums("views", "likes", "messages_sent", "messages_received")}
+FROM in_both LEFT JOIN received_by_profile USING (event_date, user_id) GROUP BY ALL
+"""
+
 DAILY_USER_MERGE = f"WITH {_MERGED} SELECT * FROM merged"
 
 DAILY_SLICES_BACKFILL = f"WITH {_MERGED} {_SLICES_OF_MERGED}"

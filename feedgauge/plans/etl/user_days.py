@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from feedgauge.functions.calendar import EPOCH_DAY, Period
 from feedgauge.functions.counters import PROFILE, has_user, total, totals, views_and_likes
 from feedgauge.functions.sketches import distinct_estimate
-from feedgauge.operators.activity import message_ends, received_counts, sent_counts, with_day
-from feedgauge.operators.joins import stack
+from feedgauge.operators.activity import message_counts, message_ends, with_day
+from feedgauge.operators.joins import look_up, stack
 from feedgauge.operators.slices import USER_DAY
 from feedgauge.sources.sinks import USER_DAYS, store_days
 from feedgauge.sources.storage import warehouse
@@ -26,11 +26,12 @@ def message_user_daily(spark: SparkSession, data_dir: str, *, period: Period | N
     user's sent and received groups are paired. Someone who only received has no profile of their
     own and carries the extracts' placeholders: 1970-01-01, 0, 0 and an empty OS.
 
-    Only counts are paired, so a user's rows are bounded by the profiles, not by their messages.
+    Only counts are paired, so a user's rows are bounded by the profiles, not by their messages,
+    and a user with very many profiles is spread over many tasks.
     """
-    messages = with_day(MESSAGES.read(spark, data_dir, period))
-    received = received_counts(messages, *PROFILE).drop(*PROFILE)
-    paired = sent_counts(messages, *PROFILE).join(received, list(USER_DAY), "full")
+    sent, received = message_counts(with_day(MESSAGES.read(spark, data_dir, period)), by_sender_profile=True)
+    only_received = look_up(received, sent.select(*USER_DAY).distinct(), USER_DAY, sent.count(), "left_anti")
+    paired = stack(look_up(sent, received, USER_DAY, received.count()), only_received)
     placeholders = {"event_date": EPOCH_DAY, "gender": 0, "age": 0, "os": ""}
     own = {
         name: F.when(F.col("messages_sent").isNull(), placeholder).otherwise(F.col(name))

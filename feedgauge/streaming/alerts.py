@@ -12,11 +12,10 @@ from feedgauge.operators.bands import AlertRule
 from feedgauge.operators.series import FEED_METRICS, MESSAGE_METRICS, long_form, with_bucket
 from feedgauge.plans.monitoring.alerts import alert_text
 from feedgauge.sources.sinks import Outbox
-from feedgauge.sources.tables import declare
 from feedgauge.streaming.inputs import app_stream, closing_time, is_on_time
 from feedgauge.streaming.runner import StreamTable
 
-ALERT = declare(metric="string", ts="timestamp", value="long", low="double", up="double")
+_ALERT = ("metric", "ts", "value", "low", "up")
 
 
 def stream_metric_alerts(
@@ -30,28 +29,35 @@ def stream_metric_alerts(
 ) -> DataFrame:
     """Raise each alert once, when its bucket closes; returns all alerts raised so far.
 
-    The five metrics of the on-time rows are kept in ``alert_metrics``, and new alerts are added
-    to ``outbox/live_alerts`` after every batch. Each stream must arrive in order of ``loaded_at``;
-    a bucket closes when its stream has passed the end of its grace period. The end of the input
-    closes the remaining buckets, unless ``more_input`` says that a later run will continue.
+    The five metrics of the on-time rows are kept in ``alert_metrics``. Each stream must arrive in order
+    of ``loaded_at``. A bucket closes when its stream has passed the end of its grace period, and its
+    alerts are then added to ``outbox/live_alerts/final`` for good.
+
+    The buckets that are still open at the end of the input are judged as they stand, unless
+    ``more_input`` says to wait. Their alerts go to ``outbox/live_alerts/provisional``, which the next
+    run replaces.
     """
     table = StreamTable.open(spark, out_dir, "alert_metrics")
-    outbox = Outbox(spark, table.folder, "live_alerts")
+    outbox, final = (Outbox(spark, table.folder, channel) for channel in ("live_alerts", "live_alerts/final"))
+
+    def alerts_of(metrics: DataFrame) -> DataFrame:
+        # Each stream has its own clock, so a silent messenger does not hold back the feed's alerts.
+        is_open = closing_time("ts") > F.max("loaded_at").over(Window.partitionBy("metric"))
+        alerts = rule.alerts(metrics.withColumn("provisional", is_open), ["metric"])
+        return alerts.select(*_ALERT, "provisional", alert_text().alias("message"))
 
-    def raise_alerts(metrics: DataFrame) -> None:
-        alerts = rule.alerts(metrics, ["metric"]).select(*ALERT.names, alert_text().alias("message"))
-        outbox.add_new(alerts, identity=["metric", "ts"])
+    def raise_final(metrics: DataFrame) -> None:
+        alerts = alerts_of(metrics)
+        outbox.post(alerts.limit(0), "provisional")
+        final.add_new(alerts.where(~F.col("provisional")), identity=["metric", "ts"])
 
     rows = with_bucket(app_stream(spark, data_dir, files_per_batch).where(is_on_time()))
-    metrics = table.maintain_buckets(
-        rows.select("service", "ts", "user_id", "action", "reciever_id", "loaded_at"),
-        _per_user,
-        _per_metric,
-        then=lambda stored: raise_alerts(_closed(stored)),
-    )
-    if not more_input:
-        raise_alerts(metrics)
-    return outbox.read(ALERT)
+    needed = rows.select("service", "ts", "user_id", "action", "reciever_id", "loaded_at")
+    alerts = alerts_of(table.maintain_buckets(needed, _per_user, _per_metric, then=raise_final))
+    if more_input:
+        alerts = alerts.where(~F.col("provisional"))
+    outbox.post(alerts.where("provisional"), "provisional")
+    return alerts.select(*_ALERT)
 
 
 def _per_user(rows: DataFrame) -> DataFrame:
@@ -71,9 +77,3 @@ def _per_metric(users: DataFrame) -> DataFrame:
     )
     metrics = long_form(buckets, FEED_METRICS + MESSAGE_METRICS)
     return metrics.where(F.col("metric").isin(*FEED_METRICS) == in_feed()).drop("service")
-
-
-def _closed(metrics: DataFrame) -> DataFrame:
-    """Each stream has its own clock, so a silent messenger does not hold back the feed's alerts."""
-    clock = F.max("loaded_at").over(Window.partitionBy("metric"))
-    return metrics.withColumn("clock", clock).where(closing_time("ts") <= F.col("clock"))

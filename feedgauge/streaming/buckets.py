@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.calendar import BUCKET_SECONDS
-from feedgauge.functions.counters import has_user, views_and_likes
+from feedgauge.functions.calendar import bucket_start
+from feedgauge.functions.counters import has_user, totals, views_and_likes
 from feedgauge.functions.sketches import distinct_estimate
 from feedgauge.operators.activity import in_feed
+from feedgauge.operators.joins import stack
 from feedgauge.operators.series import with_bucket
 from feedgauge.session import run_together
-from feedgauge.sources.storage import warehouse
+from feedgauge.sources.sinks import replace_table
+from feedgauge.sources.storage import materialize, warehouse
 from feedgauge.sources.tables import FEED
-from feedgauge.streaming.inputs import GRACE_SECONDS, app_stream, is_on_time
-from feedgauge.streaming.runner import StreamTable
+from feedgauge.streaming.inputs import app_stream, closing_time, is_on_time
+from feedgauge.streaming.runner import StreamTable, no_rows
 
 # 2**14 registers: at most 16 KB per open bucket, for a standard error of 0.8%.
 _USER_SKETCH_BITS = 14
@@ -82,20 +84,42 @@ def stream_late_rows(
 def stream_closed_buckets(
     spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Append each feed bucket to ``closed_buckets`` once, when a 30-minute watermark has passed it.
+    """Append each feed bucket to ``closed_buckets`` once, when the stream has passed its grace period.
 
-    This is the cheapest live series: its state is a few open buckets, and a stored row never
-    changes. In return ``users_feed`` is an estimate, the newest buckets are held back, and rows
-    behind the watermark do not count. A row stamped later than its arrival counts on arrival, so
-    that one wrong clock cannot push the watermark ahead.
+    This is the cheapest live series: its state is the open buckets, and a stored row never changes.
+    In return ``users_feed`` is an estimate and the newest buckets are held back.
+
+    A row belongs to the bucket of its ``time``, while the watermark is the latest ``loaded_at``, which
+    no wrong clock can push ahead. A row that comes after its bucket has closed goes to
+    ``uncounted_feed_actions``, unchanged. If files arrive in order of ``loaded_at``, the cuts between
+    batches do not matter.
     """
-    users = distinct_estimate(F.hll_sketch_agg("user_id", _USER_SKETCH_BITS))
-    buckets = (
-        FEED.stream(spark, data_dir, files_per_batch)
-        .withColumn("time", F.least("time", "loaded_at"))
-        .withWatermark("time", f"{GRACE_SECONDS} seconds")
-        .groupBy(F.window("time", f"{BUCKET_SECONDS} seconds"))
-        .agg(users.alias("users_feed"), *views_and_likes(has_user()))
-        .select(F.col("window.start").alias("ts"), "users_feed", "views", "likes")
-    )
-    return StreamTable.open(spark, out_dir, "closed_buckets").append(buckets)
+    table = StreamTable.open(spark, out_dir, "closed_buckets")
+    feed = FEED.stream(spark, data_dir, files_per_batch)
+    latest = F.max("loaded_at").alias("loaded_at")
+
+    def tally(rows: DataFrame, counted: Column) -> DataFrame:
+        """Uncounted rows still move the watermark. They share a bucket without a start, which never closes."""
+        users = F.hll_sketch_agg("user_id", _USER_SKETCH_BITS).alias("users")
+        bucket = F.when(counted, bucket_start()).alias("ts")
+        return rows.groupBy(bucket).agg(users, *views_and_likes(has_user()), latest)
+
+    def finished(buckets: DataFrame) -> DataFrame:
+        return buckets.select("ts", distinct_estimate(F.col("users")).alias("users_feed"), "views", "likes")
+
+    def step(batch: DataFrame, number: int) -> None:
+        waiting = table.carried(no_buckets, number)
+        (watermark,) = waiting.agg(F.unix_micros(F.max("loaded_at"))).first()
+        arrival = F.greatest("loaded_at", F.timestamp_micros(F.lit(watermark).cast("long")))
+        counted = arrival < closing_time(bucket_start())
+        replace_table(batch.where(~counted), table.folder, f"uncounted_feed_actions/batch={number}")
+
+        merged = [F.hll_union_agg("users").alias("users"), *totals("views", "likes"), latest]
+        buckets = materialize(stack(waiting, tally(batch, counted)).groupBy("ts").agg(*merged))
+        closed = (closing_time("ts") <= buckets.agg(latest).scalar()).eqNullSafe(True)
+        replace_table(finished(buckets.where(closed)), table.folder, f"{table.name}/batch={number}")
+        table.carry(buckets.where(~closed), number)
+
+    no_buckets = tally(no_rows(feed), F.lit(True))
+    table.for_each_batch(feed, step)
+    return table.read(finished(no_buckets))

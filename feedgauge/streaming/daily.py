@@ -7,15 +7,18 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.counters import PROFILE, has_user, total, totals, views_and_likes
+from feedgauge.functions.counters import PROFILE, has_user, totals, views_and_likes
 from feedgauge.functions.generators import rows_of
-from feedgauge.operators.activity import active_days, in_feed, profile_days, received_counts, sent_counts, with_day
+from feedgauge.operators.activity import active_days, in_feed, message_counts, profile_days, with_day
 from feedgauge.operators.joins import stack
-from feedgauge.operators.slices import PROFILE_DAY, merge_services, slice_by_profile
+from feedgauge.operators.slices import ONCE, PROFILE_DAY, RULE, merge_services, slice_by_profile
 from feedgauge.sources.sinks import DAY, SLICES
 from feedgauge.sources.tables import FEED
 from feedgauge.streaming.inputs import app_stream
-from feedgauge.streaming.runner import StreamTable
+from feedgauge.streaming.runner import StreamTable, no_rows, of_users_in
+
+# First days are filed under so many hashes of the user.
+_USER_SHARDS = 16
 
 
 def stream_daily_feed(
@@ -39,13 +42,13 @@ def stream_daily_slices(
         return with_day(batch).groupBy(*PROFILE_DAY, "service", "reciever_id").agg(*counts)
 
     def combine(parts: DataFrame) -> DataFrame:
-        messages, copies = parts.where(~in_feed()), F.col("row_count")
-        sent, received = sent_counts(messages, *PROFILE, copies=copies), received_counts(messages, copies=copies)
-        return slice_by_profile(merge_services(_feed_totals(parts.where(in_feed())), sent, received))
+        sent, received = message_counts(parts.where(~in_feed()), copies=F.col("row_count"))
+        merged = merge_services(_feed_totals(parts.where(in_feed())), sent, received)
+        return slice_by_profile(merged).withColumn(RULE, F.lit(ONCE))
 
     actions = app_stream(spark, data_dir, files_per_batch)
     needed = actions.select("service", "time", "user_id", "reciever_id", "action", *PROFILE)
-    return StreamTable.open(spark, out_dir, SLICES).maintain_days(needed, summarise, combine)
+    return StreamTable.open(spark, out_dir, SLICES).maintain_days(needed, summarise, combine).drop(RULE)
 
 
 def stream_active_users(
@@ -53,23 +56,27 @@ def stream_active_users(
 ) -> DataFrame:
     """Keep ``active_users`` current: each day's users, the new ones and those active the day before.
 
-    First days have a ledger of their own. When a late row shows that a user started earlier, it
-    books +1 on the new first day and -1 on the old one, so no batch rereads all visits.
+    A batch adjusts the stored counts by what changes for its own users. It needs their visits on the
+    neighbouring days, and their first days, which have a ledger of their own. When a late row shows
+    that a user started earlier, it books +1 on the new first day and -1 on the old one.
     """
     table = StreamTable.open(spark, out_dir, "active_users")
     feed = FEED.stream(spark, data_dir, files_per_batch).select("user_id", "time")
-    visits = table.ledger(active_days(feed), "visits")
-    debuts = table.ledger(active_days(feed).withColumn("debuts", F.lit(1)), "debuts")
+    nobody = active_days(no_rows(feed))
+    visits = table.ledger(nobody, "visits")
+    debuts = table.ledger(_debut_changes(nobody, nobody), "debuts", key="user_shard")
 
     def step(batch: DataFrame, number: int) -> None:
-        visited = visits.record(active_days(batch), number)
-        moved = debuts.record(_debut_changes(visits.read(visited), debuts.read(before=number)), number)
-        changed = visited | _shifted(visited, 1) | moved
-        days = _audience(visits.read(changed | _shifted(changed, -1)), debuts.read(changed))
-        table.upsert(days.where(F.col(DAY).isin(*changed)), DAY, number)
+        days, visited = visits.record(active_days(batch), number)
+        (shards,) = visited.agg(F.collect_set(_user_shard().cast("string"))).first()
+        theirs = of_users_in(visited)
+        _, moved = debuts.record(_debut_changes(visited, theirs(debuts.read(shards, number - 1))), number)
+        earlier = theirs(visits.read(_shifted(days, -1) | days | _shifted(days, 1), number - 1))
+        after = stack(_audience(stack(earlier, visited)), moved.select(DAY, "new_users"))
+        table.publish(table.adjust(_audience(earlier), after, [DAY], number))
 
     table.for_each_batch(feed, step)
-    return table.read(_audience(visits.read([]), debuts.read([])))
+    return table.read(_audience(nobody))
 
 
 def _feed_totals(parts: DataFrame) -> DataFrame:
@@ -83,21 +90,25 @@ def _debut_changes(visits: DataFrame, debuts: DataFrame) -> DataFrame:
         .agg(F.min(DAY).alias("first"))
         .join(debuts.groupBy("user_id").agg(F.min(DAY).alias("known")), "user_id", "left")
         .where(known.isNull() | (first < known))
-        .select("user_id", rows_of([DAY, "debuts"], [(first, 1), (known, -1)]))
+        .select("user_id", _user_shard().alias("user_shard"), rows_of([DAY, "new_users"], [(first, 1), (known, -1)]))
         .dropna(subset=DAY)
     )
 
 
-def _audience(visits: DataFrame, debuts: DataFrame) -> DataFrame:
+def _user_shard() -> Column:
+    return F.pmod(F.xxhash64("user_id"), _USER_SHARDS)
+
+
+def _audience(visits: DataFrame) -> DataFrame:
     """A visit that several batches recorded follows itself at a distance of 0 days and counts once."""
     distance = F.col("distance")
     previous = F.lag(DAY).over(Window.partitionBy("user_id").orderBy(DAY))
     return (
-        stack(visits.withColumn("distance", F.coalesce(F.datediff(DAY, previous), F.lit(-1))), debuts)
+        visits.withColumn("distance", F.coalesce(F.datediff(DAY, previous), F.lit(-1)))
         .groupBy(DAY)
         .agg(
             F.count_if(distance != 0).alias("dau"),
-            total("debuts").alias("new_users"),
+            F.lit(0).cast("long").alias("new_users"),
             F.count_if(distance == 1).alias("from_day_before"),
         )
     )

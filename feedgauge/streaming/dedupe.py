@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from feedgauge.functions.calendar import utc_day
 from feedgauge.functions.counters import views_and_likes
 from feedgauge.operators.activity import with_day
+from feedgauge.sources.sinks import DAY, read_partitions, replace_partitions
+from feedgauge.sources.storage import glob, join
 from feedgauge.sources.tables import FEED
-from feedgauge.streaming.ledger import Ledger
-from feedgauge.streaming.runner import StreamTable
+from feedgauge.streaming.runner import StreamTable, in_buckets_of
 
 # Rows that agree in these columns, nulls included, are the same action.
 ACTION = tuple(name for name in FEED.schema.names if name != "loaded_at")
@@ -21,21 +22,30 @@ def stream_feed_dedupe(
 ) -> DataFrame:
     """Store each feed action once in ``feed_clean``, however far apart its copies arrive.
 
-    The stored table is the job's only memory. Copies share their ``time``, so a batch is compared
-    with just the days it has rows for. Returns a summary of the table per day.
+    The stored table is the job's only memory. Copies share their ``time`` and its files are sorted
+    by that, so a batch is compared with just the quarter hours it has rows for. A batch that is
+    repeated after a stop replaces its own partitions. Returns a summary of the table per day.
     """
     table = StreamTable.open(spark, out_dir, "feed_clean")
     feed = FEED.stream(spark, data_dir, files_per_batch)
-    clean = Ledger(spark, table.folder, table.name, with_day(feed).schema)
+
+    def filed(actions: DataFrame, number: int) -> DataFrame:
+        return with_day(actions).withColumn("batch", F.lit(number).cast("long"))
+
+    def stored_near(batch: DataFrame) -> DataFrame:
+        (days,) = batch.agg(F.collect_set(utc_day().cast("string"))).first()
+        folders = glob(spark, join(table.folder, table.name), f"{DAY}=*")
+        wanted = {f"{DAY}={day}" for day in days}.intersection(folders)
+        stored = read_partitions(spark, table.folder, table.name, filed(batch, 0).schema, wanted)
+        return stored.where(in_buckets_of(batch, "time"))
 
     def step(batch: DataFrame, number: int) -> None:
         actions = batch.groupBy(*ACTION).agg(F.min("loaded_at").alias("loaded_at"))
         if number > 0:
-            (days,) = batch.agg(F.collect_set(utc_day())).first()
-            stored = clean.read(map(str, days), before=number)
+            stored = stored_near(batch).where(F.col("batch") < number)
             actions = actions.join(stored, [actions[name].eqNullSafe(stored[name]) for name in ACTION], "left_anti")
-        clean.record(with_day(actions), number)
+        replace_partitions(filed(actions, number), table.folder, table.name, [DAY, "batch"], order=["time"])
 
     table.for_each_batch(feed, step)
     summary = [F.count("*").alias("actions"), F.count_distinct("user_id").alias("users"), *views_and_likes()]
-    return clean.read().groupBy("event_date").agg(*summary)
+    return table.read(filed(feed, 0)).groupBy(DAY).agg(*summary)

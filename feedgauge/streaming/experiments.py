@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.counters import ctr, global_ctr, totals
+from feedgauge.functions.counters import ctr, totals
 from feedgauge.operators.activity import gather_users, group_members, with_day
 from feedgauge.operators.arms import Registry
+from feedgauge.operators.joins import stack
 from feedgauge.sources.tables import EXPERIMENTS, FEED
-from feedgauge.streaming.runner import StreamTable
+from feedgauge.streaming.runner import StreamTable, no_rows, of_users_in
 
 _ARM = ("experiment_id", "arm")
 
@@ -19,8 +20,8 @@ def stream_experiment_monitor(
 ) -> DataFrame:
     """Keep ``experiment_monitor`` current: users, views, likes and CTR of both arms of every experiment.
 
-    A row serves the experiments that are registered when it arrives. An experiment that has ended
-    is not read again unless a late row belongs to it.
+    A row serves the experiments that are registered when it arrives. A batch adjusts the stored sums
+    by what changes for its own users, so it does not regroup those of earlier batches.
     """
     registry = Registry(EXPERIMENTS.read(spark, data_dir))
 
@@ -29,28 +30,28 @@ def stream_experiment_monitor(
 
     feed = FEED.stream(spark, data_dir, files_per_batch).select("time", "user_id", "action", "exp_group")
     table = StreamTable.open(spark, out_dir, "experiment_monitor")
-    members = table.ledger(summarise(feed), key="experiment_id")
+    nobody = summarise(no_rows(feed))
+    members = table.ledger(nobody, key="experiment_id")
 
     def step(batch: DataFrame, number: int) -> None:
-        touched = members.record(summarise(batch), number)
-        table.upsert(_per_arm(members.read(touched)), "experiment_id", number)
+        experiments, added = members.record(summarise(batch), number)
+        earlier = of_users_in(added)(members.read(experiments, number - 1))
+        table.publish(_results(table.adjust(_sums(earlier), _sums(stack(earlier, added)), _ARM, number)))
 
     table.for_each_batch(feed, step)
-    return table.read(_per_arm(members.read([])))
+    return table.read(_results(_sums(nobody)))
 
 
 def _per_user(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*_ARM, "user_id").agg(*totals("views", "likes"))
 
 
-def _per_arm(parts: DataFrame) -> DataFrame:
-    return (
-        _per_user(parts)
-        .groupBy(*_ARM)
-        .agg(
-            F.count("*").alias("users"),
-            *totals("views", "likes"),
-            global_ctr().alias("global_ctr"),
-            F.avg(ctr()).alias("mean_ctr"),
-        )
-    )
+def _sums(parts: DataFrame) -> DataFrame:
+    """CTRs are summed as decimals, so that taking one out again leaves no rounding error behind."""
+    rates = [F.count(ctr()).alias("viewers"), F.sum(ctr().cast("decimal(38, 18)")).alias("ctr_sum")]
+    return _per_user(parts).groupBy(*_ARM).agg(F.count("*").alias("users"), *totals("views", "likes"), *rates)
+
+
+def _results(sums: DataFrame) -> DataFrame:
+    mean = F.try_divide(F.col("ctr_sum").cast("double"), "viewers")
+    return sums.select(*_ARM, "users", "views", "likes", ctr().alias("global_ctr"), mean.alias("mean_ctr"))

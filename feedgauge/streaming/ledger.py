@@ -1,27 +1,35 @@
-"""A Parquet table of what each micro-batch of a stream contributed."""
+"""A Parquet table of what the micro-batches of a stream have contributed, in a bounded number of folders."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections import Counter
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from feedgauge.sources import storage
-from feedgauge.sources.sinks import DAY, empty_table, replace_partitions
+from feedgauge.sources.sinks import DAY, read_partitions, replace_partitions
 
-_BATCH = "batch"
+# So many folders of a key that have been merged equally often are merged into one.
+FAN_IN = 8
+
+_SLOT = "slot"
+# For each value of the key, its slots in use and how often the rows in each have been merged.
+_Index = dict[str, dict[str, int]]
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """The table ``name`` in ``folder``, partitioned as ``<key>=<value>/batch=<number>``.
+    """The table ``name`` in ``folder``, partitioned as ``<key>=<value>/slot=<number>`` and sorted by ``order``.
 
-    A batch writes only its own partitions. If Spark repeats it after a stop, it replaces what it
-    wrote before, and the rows of finished batches are never at risk. Values of the key, a date or
-    an integer, are passed as text.
+    Each batch leaves an index of the slots in use, and writes only to slots that the batch before
+    left free. If Spark repeats it after a stop, it replaces what it wrote, and the rows of finished
+    batches are never at risk. Values of the key, a date or an integer, are passed as text.
     """
 
     spark: SparkSession
@@ -29,38 +37,53 @@ class Ledger:
     name: str
     schema: StructType
     key: str = DAY
+    order: tuple[str, ...] = ()
+
+    def record(self, rows: DataFrame, batch: int) -> tuple[set[str], DataFrame]:
+        """Store ``rows`` as the contribution of ``batch``; returns their key values, and the rows as read back."""
+        index = self._index(batch - 1)
+        added = self._write(rows, index)
+        extended = index | {value: index.get(value, {}) | {slot: 0} for value, slot in added.items()}
+
+        due = {value: slots for value in added if (slots := _due_for_merging(index.get(value, {})))}
+        for value, target in (self._write(self._read(due), extended) if due else {}).items():
+            kept = {slot: merges for slot, merges in extended[value].items() if slot not in due[value]}
+            extended[value] = kept | {target: max(due[value].values()) + 1}
+
+        storage.write_text(self.spark, self._index_path(batch), json.dumps(extended))
+        return set(added), self._read({value: [slot] for value, slot in added.items()})
+
+    def read(self, values: Iterable[str], batch: int) -> DataFrame:
+        """The rows of some key ``values`` up to and including ``batch``, the latest or the one before it."""
+        index = self._index(batch)
+        return self._read({value: index.get(value, {}) for value in values})
+
+    def values(self) -> set[str]:
+        """The key values that any batch has touched."""
+        folders = storage.glob(self.spark, storage.join(self.folder, self.name), f"{self.key}=*")
+        return {storage.partition_value(folder, self.key) for folder in folders}
+
+    def _write(self, rows: DataFrame, taken: _Index) -> dict[str, str]:
+        """Put the rows of each key value in its first slot that is not ``taken``, and return these slots."""
+        by_slot: dict[int, list[str]] = {}
+        for value, slots in taken.items():
+            by_slot.setdefault(next(slot for slot in count() if str(slot) not in slots), []).append(value)
+        choices = [F.when(F.col(self.key).cast("string").isin(values), slot) for slot, values in by_slot.items()]
+        placed = rows.select(*self.schema.names, F.coalesce(*choices, F.lit(0)).alias(_SLOT))
+        paths = replace_partitions(placed, self.folder, self.name, [self.key, _SLOT], self.order)
+        return {storage.partition_value(path, self.key): storage.partition_value(path, _SLOT) for path in paths}
+
+    def _read(self, slots: Mapping[str, Iterable[str]]) -> DataFrame:
+        paths = [f"{self.key}={value}/{_SLOT}={slot}" for value, numbers in slots.items() for slot in numbers]
+        return read_partitions(self.spark, self.folder, self.name, self.schema, paths)
+
+    def _index(self, batch: int) -> _Index:
+        return json.loads(storage.read_text(self.spark, self._index_path(batch))) if batch >= 0 else {}
+
+    def _index_path(self, batch: int) -> str:
+        return storage.join(self.folder, self.name, f"_index_{batch % 2}.json")
+
 
-    def record(self, rows: DataFrame, batch: int) -> set[str]:
-        """Store ``rows`` as the contribution of ``batch``; returns the key values that they touch."""
-        numbered = rows.select(*self.schema.names, F.lit(batch).alias(_BATCH))
-        replace_partitions(numbered, self.folder, self.name, [self.key, _BATCH])
-        return self._values(f"{self.key}=*/{_BATCH}={batch}")
-
-    def read(self, values: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
-        """The stored rows, optionally only of some key ``values`` or of the batches ``before`` one."""
-        rows = self._numbered([] if before == 0 else values)
-        if before is not None:
-            rows = rows.where(F.col(_BATCH) < before)
-        return rows.select(*self.schema.names)
-
-    def read_tail(self, values: Iterable[str], order: str, batch: int) -> DataFrame:
-        """The rows of some key ``values``, from the least ``order`` that ``batch`` recorded onwards."""
-        rows = self._numbered(values)
-        start = rows.where(F.col(_BATCH) == batch).agg(F.min(order)).scalar()
-        return rows.where(F.col(order) >= start).select(*self.schema.names)
-
-    def _numbered(self, values: Iterable[str] | None) -> DataFrame:
-        """Only the folders of ``values`` are listed, so the cost does not grow with the history."""
-        stored = self._values(f"{self.key}=*")
-        wanted = stored if values is None else stored.intersection(values)
-        schema = StructType([*self.schema, StructField(_BATCH, LongType())])
-        if not wanted:
-            return empty_table(self.spark, schema)
-        paths = [storage.join(self._path(), f"{self.key}={value}") for value in sorted(wanted)]
-        return self.spark.read.schema(schema).option("basePath", self._path()).parquet(*paths)
-
-    def _values(self, pattern: str) -> set[str]:
-        return {storage.partition_value(path, self.key) for path in storage.glob(self.spark, self._path(), pattern)}
-
-    def _path(self) -> str:
-        return storage.join(self.folder, self.name)
+def _due_for_merging(slots: dict[str, int]) -> dict[str, int]:
+    full = [merges for merges, folders in Counter(slots.values()).items() if folders >= FAN_IN]
+    return {slot: merges for slot, merges in slots.items() if merges == min(full, default=None)}

@@ -2,22 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedgauge.functions.calendar import utc_day
-from feedgauge.operators.joins import stack
+from feedgauge.functions.calendar import bucket_start, in_buckets, on_days, utc_day
+from feedgauge.functions.counters import totals
+from feedgauge.operators.joins import look_up, stack
 from feedgauge.sources import storage
-from feedgauge.sources.sinks import DAY, read_table, replace_partitions, replace_table
+from feedgauge.sources.sinks import DAY, empty_table, read_table, replace_partitions, replace_table
 from feedgauge.streaming.ledger import Ledger
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def no_rows(stream: DataFrame) -> DataFrame:
+    """An empty batch of ``stream``, from which a job learns the columns of its steps."""
+    return empty_table(stream.sparkSession, stream.schema)
+
+
+def in_buckets_of(batch: DataFrame, time: str) -> Column:
+    """Whether the column ``time`` lies in a bucket for which ``batch`` has a row. The calendar bounds those."""
+    (starts,) = batch.agg(F.collect_set(F.unix_seconds(bucket_start(time)))).first()
+    return in_buckets(starts, time)
+
+
+def of_users_in(batch: DataFrame) -> Transform:
+    """Keeps the stored rows of the users of ``batch``; without a shuffle if they are few."""
+    users = storage.materialize(batch.select("user_id").distinct())
+    count = users.count()
+    return lambda stored: look_up(stored, users, ["user_id"], count, "left_semi")
+
+
 @dataclass(frozen=True)
 class StreamTable:
     """A table in ``folder`` that one streaming query keeps current.
@@ -35,9 +55,9 @@ class StreamTable:
         """The table ``name`` of a job that was given ``out_dir``."""
         return cls(spark, storage.warehouse(spark, out_dir), name)
 
-    def ledger(self, like: DataFrame, name: str = "ledger", key: str = DAY) -> Ledger:
+    def ledger(self, like: DataFrame, name: str = "ledger", key: str = DAY, order: tuple[str, ...] = ()) -> Ledger:
         """A ledger of this query, for rows with the columns of ``like``."""
-        return Ledger(self.spark, self._own_folder(), name, like.schema, key)
+        return Ledger(self.spark, self._own_folder(), name, like.schema, key, order)
 
     def read(self, like: DataFrame) -> DataFrame:
         """The stored rows, which have the columns of ``like``."""
@@ -72,11 +92,12 @@ class StreamTable:
         ledger = self.ledger(summarise(stream))
 
         def step(batch: DataFrame, number: int) -> None:
-            touched = ledger.record(summarise(batch), number)
-            replace_partitions(combine(ledger.read(touched)), self.folder, self.name, [DAY])
+            days, _ = ledger.record(summarise(batch), number)
+            replace_partitions(combine(ledger.read(days, number)), self.folder, self.name, [DAY])
 
         self.for_each_batch(stream, step)
-        return self.read(combine(ledger.read([])))
+        own_days = on_days(map(date.fromisoformat, ledger.values()))
+        return self.read(combine(summarise(no_rows(stream)))).where(own_days)
 
     def maintain_buckets(
         self,
@@ -87,39 +108,55 @@ class StreamTable:
     ) -> DataFrame:
         """Like :meth:`maintain_days` for a result with a few rows per bucket ``ts``.
 
-        A batch recomputes nothing before its earliest bucket, so a punctual one costs as little in
-        the evening as in the morning. ``then`` is given the stored table after each batch.
+        A batch recounts only the buckets that it has rows for, so a late row costs one bucket and
+        not a day. ``then`` is given the stored table after each batch.
         """
 
         def dated(rows: DataFrame) -> DataFrame:
             return summarise(rows).withColumn(DAY, utc_day("ts"))
 
-        ledger = self.ledger(dated(stream))
+        ledger = self.ledger(dated(stream), order=("ts",))
 
         def step(batch: DataFrame, number: int) -> None:
-            touched = ledger.record(dated(batch), number)
-            stored = self.upsert(combine(ledger.read_tail(touched, "ts", number)), "ts", number)
+            days, added = ledger.record(dated(batch), number)
+            stored = self.upsert(combine(ledger.read(days, number).where(in_buckets_of(added, "ts"))), "ts", number)
             if then is not None:
                 then(stored)
 
         self.for_each_batch(stream, step)
-        return self.read(combine(ledger.read([])))
+        return self.read(combine(dated(no_rows(stream))))
 
-    def upsert(self, rows: DataFrame, key: str, number: int) -> DataFrame:
-        """Put batch ``number``'s ``rows`` in place of those with the same ``key``, in a small table.
+    def carried(self, like: DataFrame, number: int) -> DataFrame:
+        """The few rows, with the columns of ``like``, that the batch before ``number`` left by :meth:`carry`."""
+        return read_table(self.spark, self._own_folder(), f"copy={(number - 1) % 2}", like.schema)
+
+    def carry(self, rows: DataFrame, number: int) -> DataFrame:
+        """Leave a few ``rows`` for the batch after ``number``, and return them as stored.
 
         Batches take turns writing two private copies. The one that a batch starts from thus stays
         intact until the next batch begins, and a stop at any moment loses nothing.
         """
-        before, after = (f"copy={turn % 2}" for turn in (number - 1, number))
-        stored = read_table(rows.sparkSession, self._own_folder(), before, rows.schema)
+        return replace_table(rows, self._own_folder(), f"copy={number % 2}")
+
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as the whole table."""
+        return replace_table(rows, self.folder, self.name)
+
+    def upsert(self, rows: DataFrame, key: str, number: int) -> DataFrame:
+        """Put batch ``number``'s ``rows`` in place of those with the same ``key``, in a small table."""
         merged = (
-            stack(stored.withColumn("new", F.lit(False)), rows.withColumn("new", F.lit(True)))
+            stack(self.carried(rows, number).withColumn("new", F.lit(False)), rows.withColumn("new", F.lit(True)))
             .withColumn("renewed", F.bool_or("new").over(Window.partitionBy(key)))
             .where(F.col("new") == F.col("renewed"))
             .drop("new", "renewed")
         )
-        return replace_table(replace_table(merged, self._own_folder(), after), self.folder, self.name)
+        return self.publish(self.carry(merged, number))
+
+    def adjust(self, before: DataFrame, after: DataFrame, keys: Sequence[str], number: int) -> DataFrame:
+        """Carry on sums per ``keys``, to which batch ``number``'s users now add ``after`` instead of ``before``."""
+        withdrawn = before.withColumns({name: -F.col(name) for name in before.columns if name not in keys})
+        sums = totals(*[name for name in after.columns if name not in keys])
+        return self.carry(stack(self.carried(after, number), withdrawn, after).groupBy(*keys).agg(*sums), number)
 
     def _run(self, writer: DataStreamWriter) -> None:
         checkpoint = storage.join(self._own_folder(), "checkpoint")
