@@ -2,56 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.calendar import as_utc, utc_day
-from feedgauge.functions.counters import has_user, views_and_likes
+from feedgauge.functions.calendar import utc_day
+from feedgauge.functions.counters import has_user, totals, views_and_likes
+from feedgauge.operators.joins import broadcast_if_small, stack
 from feedgauge.sources import storage
-from feedgauge.sources.sinks import empty_table, replace_table
+from feedgauge.sources.sinks import empty_table, read_table, replace_table
 from feedgauge.sources.tables import FEED
+from feedgauge.streaming.runner import StreamTable
 
 _ATTRIBUTES = ("gender", "age", "os", "source", "exp_group")
-_MARK = "loaded_until"
 
 
-def user_state_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    batches: int = 3,
-    loaded_before: datetime | None = None,
-    out_dir: str | None = None,
-) -> DataFrame:
+def user_state_upsert(spark: SparkSession, data_dir: str, *, batches: int = 3, out_dir: str | None = None) -> DataFrame:
     """Bring the table of each user's first and last activity, totals and attributes up to date.
 
-    The rows that were loaded since the last merge are cut into ``batches`` equal spans of
-    ``loaded_at`` and merged one after the other. The result does not depend on the cuts.
-
-    No later run looks at a span again. While rows are still being loaded, pass as
-    ``loaded_before`` a moment up to which the feed table is complete.
+    A run takes the files that no earlier run with the same ``out_dir`` has taken, whatever their
+    ``loaded_at``. Their rows are cut into ``batches`` equal spans of ``loaded_at`` and merged one after
+    the other. The result does not depend on the cuts.
     """
     if batches < 1:
         raise ValueError("at least one batch is needed")
-    feed = FEED.read(spark, data_dir)
-    if loaded_before is not None:
-        feed = feed.where(F.col("loaded_at") < as_utc(loaded_before))
-    state = UserState(spark, storage.join(storage.warehouse(spark, out_dir), "user_state"))
-    loaded_at = F.unix_micros("loaded_at")
-    first, last = state.unmerged(feed).agg(F.min(loaded_at), F.max(loaded_at)).first()
-    if first is not None:
-        state.merge(feed, cuts=[first + (last - first) * number // batches for number in range(1, batches + 1)])
+    table = StreamTable.open(spark, out_dir, "user_state")
+    state = UserState(spark, storage.join(table.folder, table.name))
+    new_files = FEED.stream(spark, data_dir).drop("post_id")
+    table.for_each_batch(new_files, lambda rows, delivery: state.merge(rows, delivery, batches))
     return state.read()
 
 
+class _Progress(NamedTuple):
+    """The snapshot in ``slot`` holds all before ``delivery``, and that up to ``loaded_until`` microseconds."""
+
+    delivery: int
+    loaded_until: int
+    slot: int
+
+
 class UserState:
-    """Snapshots of the user table, each named after the greatest ``loaded_at`` it accounts for.
+    """The user table in two slots that take turns.
 
-    A merge reads the newest complete snapshot and writes the next, so a stop at any moment
-    leaves a valid table, and merging the same batch again finds nothing to do.
+    A merge reads the newest complete snapshot, writes the other slot and then marks it with its
+    progress. A stop at any moment leaves a valid table, and merging a batch again finds nothing to do.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -59,30 +54,25 @@ class UserState:
         self._path = path
         self._empty = _summarise(empty_table(spark, FEED.schema))
 
-    def merged_until(self) -> int | None:
-        """The newest complete snapshot's ``loaded_at``, in microseconds since 1970."""
-        complete = storage.glob(self._spark, self._path, f"{_MARK}=*/_SUCCESS")
-        return max((int(storage.partition_value(path, _MARK)) for path in complete), default=None)
-
-    def unmerged(self, feed: DataFrame) -> DataFrame:
-        """The rows of ``feed`` that were loaded after the newest snapshot."""
-        mark = self.merged_until()
-        return feed if mark is None else feed.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
-
-    def merge(self, feed: DataFrame, cuts: Iterable[int]) -> None:
-        """Insert the new users and update the known ones, in batches that end with each of ``cuts``.
+    def merge(self, feed: DataFrame, delivery: int, batches: int) -> None:
+        """Insert the new users and update the known ones from the rows of a numbered ``delivery``.
 
-        One pass over the feed summarises all batches that are still to do.
+        One pass summarises all its ``batches`` that are still to do.
         """
-        mark = self.merged_until()
-        pending = sorted({cut for cut in cuts if mark is None or cut > mark})
-        if not pending:
+        loaded_at, done = F.unix_micros("loaded_at"), self._progress()
+        first, last = feed.agg(F.min(loaded_at), F.max(loaded_at)).first()
+        if first is None:
             return
-        batch = F.coalesce(*[F.when(F.unix_micros("loaded_at") <= cut, cut) for cut in pending]).alias(_MARK)
-        summaries = storage.materialize(_summarise(self.unmerged(feed).where(batch.isNotNull()), batch))
-        for cut in pending:
-            merged = _combine(self._snapshot(), summaries.where(F.col(_MARK) == cut))
-            replace_table(merged, self._path, f"{_MARK}={cut}")
+        if done is not None and done.delivery >= delivery:
+            feed = feed.where(F.lit(done.delivery == delivery) & (loaded_at > done.loaded_until))
+        cuts = sorted({first + (last - first) * number // batches for number in range(1, batches + 1)})
+        batch = F.coalesce(*[F.when(loaded_at <= cut, cut) for cut in cuts]).alias("cut")
+        summaries = storage.materialize(_summarise(feed, batch))
+        for cut, users in sorted(summaries.groupBy("cut").count().collect()):
+            done = self._progress()
+            slot = f"slot={0 if done is None else 1 - done.slot}"
+            replace_table(_combine(self._snapshot(), summaries.where(F.col("cut") == cut), users), self._path, slot)
+            storage.write_text(self._spark, storage.join(self._path, slot, "_merged", f"{delivery}_{cut}"), "")
 
     def read(self) -> DataFrame:
         """The current table."""
@@ -96,11 +86,14 @@ class UserState:
             *[f"latest.{name}" for name in _ATTRIBUTES],
         )
 
+    def _progress(self) -> _Progress | None:
+        marks = [path.split("/") for path in storage.glob(self._spark, self._path, "slot=*/_merged/[0-9]*")]
+        return max((_Progress(*map(int, mark.split("_")), int(slot[-1])) for slot, _, mark in marks), default=None)
+
     def _snapshot(self) -> DataFrame:
-        mark = self.merged_until()
-        if mark is None:
+        if (done := self._progress()) is None:
             return self._empty
-        return self._spark.read.schema(self._empty.schema).parquet(storage.join(self._path, f"{_MARK}={mark}"))
+        return read_table(self._spark, self._path, f"slot={done.slot}", self._empty.schema)
 
 
 def _summarise(feed: DataFrame, *keys: Column) -> DataFrame:
@@ -117,18 +110,17 @@ def _summarise(feed: DataFrame, *keys: Column) -> DataFrame:
     )
 
 
-def _combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    def both(name: str, absent: Column) -> list[Column]:
-        return [F.coalesce(f"{side}.{name}", absent) for side in ("stored", "batch")]
-
-    return (
-        stored.alias("stored")
-        .join(batch.alias("batch"), "user_id", "full")
-        .select(
-            "user_id",
-            F.least("stored.first_time", "batch.first_time").alias("first_time"),
-            F.array_union(*both("days", F.array())).alias("days"),
-            *[sum(both(name, F.lit(0))).alias(name) for name in ("views", "likes")],
-            F.greatest("stored.latest", "batch.latest").alias("latest"),
+def _combine(stored: DataFrame, batch: DataFrame, batch_users: int) -> DataFrame:
+    """Of the stored users, a small batch shuffles only its own; the others are copied as they are."""
+    users = broadcast_if_small(batch.select("user_id"), batch_users)
+    updated = (
+        stack(stored.join(users, "user_id", "left_semi"), batch)
+        .groupBy("user_id")
+        .agg(
+            F.min("first_time").alias("first_time"),
+            F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
+            *totals("views", "likes"),
+            F.max("latest").alias("latest"),
         )
     )
+    return stack(stored.join(users, "user_id", "left_anti"), updated)

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedgauge.functions.calendar import Period
@@ -15,8 +16,8 @@ from feedgauge.plans.product import dashboards, retention
 from feedgauge.plans.product.sql import OPERATIONS_DASHBOARD_REFRESH, PRODUCT_DASHBOARD_REFRESH
 from feedgauge.sources.sinks import DayTable, store_days
 from feedgauge.sources.tables import FEED, SLICE_HISTORY
-from tests.compare import assert_same, frame_of, rows_of, run_sql, stored_frame
-from tests.tables import action, at, load, message, reader
+from tests.compare import SQL, assert_same, frame_of, rows_of, run_sql, stored_frame
+from tests.tables import action, lines, load, message, reader, write
 
 YESTERDAY = date(2022, 7, 2)
 
@@ -50,6 +51,24 @@ def test_a_single_dimension_can_be_sliced(spark, awkward_dir):
     assert_same(slice_by_profile(merged, ("age",)), slice_by_profile(merged).where("dimension = 'age'"))
 
 
+def test_one_slice_on_its_own_counts_like_the_daily_load(spark, village_dir):
+    by_os = daily_slices.single_slice_run(spark, village_dir, dimension="os")
+    assert rows_of(by_os) == [(YESTERDAY, "Android", 1, 0, 2, 2), (YESTERDAY, "iOS", 4, 2, 4, 2)]
+    with pytest.raises(ValueError, match="gender, age, os"):
+        daily_slices.single_slice_run(spark, village_dir, dimension="source")
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_loads_that_share_a_folder_return_only_their_own_days(spark, village_dir, out_dir, direction):
+    key = "2022-05-09\t1\t0\t20\tiOS"
+    write(village_dir, feed_extract_lines=lines(key + "\t1" * 2), message_extract_lines=lines(key + "\t1" * 4))
+    for job in [daily_slices.daily_slices_backfill, daily_slices.slices_from_extracts][::direction]:
+        assert_same(job(spark, village_dir, out_dir=out_dir), run_sql(SQL[job.__name__], village_dir))
+    stored = stored_frame(spark, out_dir, "slices")
+    rules = {(date(2022, 5, 9), "per_sender_profile"), (YESTERDAY, "once")}
+    assert set(zip(stored.event_date, stored.counted)) == rules
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -128,7 +147,8 @@ def test_a_repaired_row_leaves_the_quarantine(spark, make_data, out_dir):
     repaired = make_data(feed_actions=[action(1, "06-01 10:00", "like")])
     ingest.feed_actions_ingest(spark, faulty, out_dir=out_dir)
     summary = ingest.feed_actions_ingest(spark, repaired, out_dir=out_dir)
-    assert [row[1:3] for row in rows_of(summary)] == [("accepted", 1), ("no_user", 1)]
+    assert [row[1:3] for row in rows_of(summary)] == [("accepted", 1)]
+    assert sorted(stored_frame(spark, out_dir, "feed_actions_checked").verdict) == ["accepted", "no_user"]
 
 
 def test_every_extract_line_is_read_or_rejected(spark, awkward_dir, out_dir):
@@ -140,22 +160,23 @@ def test_every_extract_line_is_read_or_rejected(spark, awkward_dir, out_dir):
     assert sorted(key for rows in (read, rejected) for key in zip(rows.file_id, rows.line_no)) == expected
 
 
-def test_user_state_does_not_depend_on_the_cuts(spark, awkward_dir, out_dir):
-    cut = at("06-05 00:00:05")
-    early = frame_of(user_state.user_state_upsert(spark, awkward_dir, batches=1, loaded_before=cut, out_dir=out_dir))
-    loaded = {row["user_id"] for row in load(awkward_dir, "feed_actions") if row["loaded_at"] < cut}
-    assert set(early.user_id) == loaded - {None}
-    final = user_state.user_state_upsert(spark, awkward_dir, batches=5, out_dir=out_dir)
-    assert_same(final, run_sql(USER_STATE_UPSERT, awkward_dir))
+def test_user_state_takes_new_files_whenever_they_were_loaded(spark, make_data, out_dir):
+    tied, earlier, far_ahead = action(2, "06-02 10:00"), action(1, "06-01 09:00", "like"), action(4, "12-31 10:00")
+    deliveries = [[action(1, "06-01 10:00"), action(3, "06-02 10:00")], [tied], [earlier, far_ahead], [], [tied]]
+    live_dir = make_data()
+    for batches, rows in enumerate(deliveries, 1):
+        write(live_dir, feed_actions=rows)
+        table = user_state.user_state_upsert(spark, live_dir, batches=batches, out_dir=out_dir)
+        assert_same(table, run_sql(USER_STATE_UPSERT, live_dir))
+    assert len(list(Path(out_dir, "user_state").iterdir())) == 2
 
 
 def test_merging_a_batch_again_changes_nothing(spark, make_data, out_dir):
     late = action(1, "06-01 09:00", "like", age=19, delay=3_000)
-    feed = FEED.read(spark, make_data(feed_actions=[action(1, "06-01 10:00"), action(1, "06-02 10:00", age=21), late]))
-    cuts = [int(at(day).timestamp()) * 1_000_000 for day in ("06-02", "06-03", "06-04")]
+    deliveries = [[action(1, "06-01 10:00"), action(1, "06-02 10:00", age=21)], [late]]
     state = user_state.UserState(spark, out_dir)
-    for batches in (cuts[:2], cuts, cuts):
-        state.merge(feed, batches)
+    for number in (0, 0, 1, 0, 1):
+        state.merge(FEED.read(spark, make_data(feed_actions=deliveries[number])), number, batches=2)
     (user,) = frame_of(state.read()).itertuples()
     assert (user.first_time.hour, user.active_days, user.views, user.likes, user.age) == (9, 2, 2, 1, 21)
 
@@ -172,8 +193,8 @@ def test_user_state_resumes_with_the_unfinished_batch(spark, awkward_dir, out_di
         return store(rows, folder, name)
 
     monkeypatch.setattr(user_state, "replace_table", stop_in_the_second_merge)
-    with pytest.raises(RuntimeError, match="stopped midway"):
+    with pytest.raises(StreamingQueryException, match="stopped midway"):
         user_state.user_state_upsert(spark, awkward_dir, out_dir=out_dir)
     resumed = user_state.user_state_upsert(spark, awkward_dir, out_dir=out_dir)
-    assert started.count(started[0]) == 1
+    assert started == ["slot=0", "slot=1", "slot=1", "slot=0"]
     assert_same(resumed, run_sql(USER_STATE_UPSERT, awkward_dir))

@@ -3,14 +3,15 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from feedgauge.jobs import AREAS
+from feedgauge.jobs import AREAS, JOBS
 from feedgauge.sources.tables import FEED
-from feedgauge.streaming import alerts, buckets, daily
+from feedgauge.streaming import alerts, buckets, daily, dedupe, ledger
 from feedgauge.streaming.inputs import is_on_time
-from feedgauge.streaming.ledger import Ledger
 from tests.compare import SQL, assert_same, posted, rows_of, run_sql
 from tests.event_log import recording
 from tests.tables import action, at, load, reader, write
@@ -37,7 +38,7 @@ def forget_last_commit(out_dir):
 def test_batches_a_restart_and_a_repeated_batch_change_nothing(spark, awkward_dir, make_data, out_dir, name):
     live_dir = make_data(experiments=load(awkward_dir, "experiments"))
     deliver(awkward_dir, live_dir, 0, 3)
-    EXACT_JOBS[name](spark, live_dir, out_dir=out_dir, **({"more_input": True} if "alerts" in name else {}))
+    EXACT_JOBS[name](spark, live_dir, out_dir=out_dir)
     for part in (1, 2):
         deliver(awkward_dir, live_dir, part, 3)
     EXACT_JOBS[name](spark, live_dir, out_dir=out_dir, files_per_batch=1)
@@ -49,14 +50,14 @@ def test_a_stop_between_ledger_and_table_loses_nothing(spark, make_data, out_dir
     live_dir = make_data(feed_actions=reader(1, "06-01 10:00", 2, 1))
     daily.stream_daily_feed(spark, live_dir, out_dir=out_dir)
     write(live_dir, feed_actions=reader(1, "06-01 11:00", 3, 0))
-    record = Ledger.record
+    record = ledger.Ledger.record
 
     def record_and_stop(*arguments):
         record(*arguments)
         raise RuntimeError("stopped midway")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped midway"):
-        patched.setattr(Ledger, "record", record_and_stop)
+        patched.setattr(ledger.Ledger, "record", record_and_stop)
         daily.stream_daily_feed(spark, live_dir, out_dir=out_dir)
     assert rows_of(daily.stream_daily_feed(spark, live_dir, out_dir=out_dir).select("views", "likes")) == [(5, 1)]
 
@@ -73,15 +74,46 @@ def test_a_late_row_rewrites_only_its_own_day(spark, make_data, out_dir):
     assert {path.parent.name for path in before ^ files()} == {"event_date=2022-06-02"}
 
 
-def test_a_punctual_batch_does_not_recount_the_day(spark, make_data, out_dir):
-    morning = [action(user, "06-01 08:00") for user in range(1_000)]
-    live_dir = make_data(feed_actions=[*morning, action(1, "06-01 20:00")])
-    buckets.stream_bucket_users(spark, live_dir, out_dir=out_dir)
-    write(live_dir, feed_actions=[action(user, "06-01 20:05") for user in (1, 2)])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_bucket_users",
+        "stream_active_users",
+        "stream_experiment_monitor",
+        "stream_feed_dedupe",
+        "user_state_upsert",
+    ],
+)
+def test_a_small_batch_with_a_late_row_does_not_shuffle_the_history(spark, make_data, out_dir, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    history = [action(user, f"06-0{day} {hour}:00") for user in range(1_000) for day in (1, 2, 3) for hour in (10, 15)]
+    trial = dict(experiment_id=1, start_date=date(2022, 6, 1), end_date=date.max, control_group=1, test_group=2)
+    live_dir = make_data(feed_actions=[*history, action(1, "06-03 20:00")], experiments=[trial])
+    JOBS[name](spark, live_dir, out_dir=out_dir)
+    late = action(3, "06-01 08:00", "like", delay=3_605)
+    write(live_dir, feed_actions=[action(1, "06-03 20:00", delay=5), action(5_000, "06-03 20:05"), late])
     with recording(spark) as work:
-        stored = buckets.stream_bucket_users(spark, live_dir, out_dir=out_dir)
-    assert [row[1] for row in rows_of(stored)] == [1_000, 2]
-    assert sum(map(sum, work.shuffled_rows.values())) < 50
+        stored = JOBS[name](spark, live_dir, out_dir=out_dir)
+    assert_same(stored, run_sql(SQL[name], live_dir))
+    assert sum(map(sum, work.shuffled_rows.values())) < 200
+
+
+def test_a_ledger_merges_its_folders_and_loses_no_row(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(ledger, "FAN_IN", 2)
+    rows = spark.range(0, 16, 1, 1).withColumn("part", F.when(F.col("id") == 3, 1).otherwise(0))
+    book = ledger.Ledger(spark, out_dir, "book", rows.schema, "part")
+    for batch in sorted([*range(16), 2, 7]):
+        touched, added = book.record(rows.where(F.col("id") == batch), batch)
+    assert (touched, rows_of(added)) == ({"0"}, [(15, 0)])
+    assert_same(book.read(book.values(), 15), rows)
+    assert_same(book.read(book.values(), 14), rows.where("id < 15"))
+    assert len(list(Path(out_dir, "book", "part=0").iterdir())) <= 8
+
+
+def test_the_clean_feed_is_sorted_by_time_within_its_files(spark, awkward_dir, out_dir):
+    dedupe.stream_feed_dedupe(spark, awkward_dir, out_dir=out_dir)
+    files = [pq.read_table(file)["time"].to_pylist() for file in Path(out_dir, "feed_clean").rglob("*.parquet")]
+    assert files and all(times == sorted(times) for times in files)
 
 
 def test_a_late_row_moves_a_first_day_back(spark, make_data, out_dir):
@@ -119,7 +151,23 @@ def test_an_alert_is_raised_once_when_its_bucket_closes(spark, make_data, out_di
     assert alerts_after([action(1, "06-01 12:01")]) == [("views", 51)]
 
 
-def test_the_watermark_closes_buckets_for_good(spark, make_data, out_dir):
+def test_a_cut_inside_a_bucket_leaves_no_false_alert(spark, make_data, out_dir):
+    def run_after(rows, folder=out_dir):
+        returned = alerts.stream_metric_alerts(spark, write(live_dir, feed_actions=rows), out_dir=folder)
+        outbox = sorted((row["metric"], row["value"], row["provisional"]) for row in posted(folder, "live_alerts"))
+        assert [(metric, value) for metric, _, value, *_ in rows_of(returned)] == [row[:2] for row in outbox]
+        return outbox
+
+    live_dir = make_data()
+    views = {"10:00": 10, "10:15": 12, "10:30": 11, "10:45": 13, "11:00": 12, "11:15": 2}
+    rows = [row for time, count in views.items() for row in reader(1, f"06-01 {time}", count, 0)]
+    assert run_after(rows) == [("views", 2, True)]
+    assert run_after(reader(1, "06-01 11:20", 10, 0)) == []
+    assert run_after(reader(1, "06-01 11:30", 50, 0)) == [("views", 50, True)]
+    assert run_after(reader(1, "06-01 12:15", 12, 0)) == run_after([], f"{out_dir}-fresh") == [("views", 50, False)]
+
+
+def test_the_watermark_closes_buckets_for_good_and_sets_later_rows_aside(spark, make_data, out_dir):
     def closed_after(*rows):
         stored = buckets.stream_closed_buckets(spark, write(live_dir, feed_actions=rows), out_dir=out_dir)
         return [(f"{ts:%H:%M}", *figures) for ts, *figures in rows_of(stored)]
@@ -128,8 +176,21 @@ def test_the_watermark_closes_buckets_for_good(spark, make_data, out_dir):
     wrong_clock = {**action(9, "12-31 00:00"), "loaded_at": at("06-01 10:20")}
     assert closed_after(*reader(1, "06-01 10:00", 2, 1), action(None, "06-01 10:01"), wrong_clock) == []
     assert closed_after(action(2, "06-01 10:14", delay=25), action(3, "06-01 10:50", "share")) == [("10:00", 2, 3, 1)]
-    assert closed_after(action(4, "06-01 10:05", delay=90), action(3, "06-01 12:00")) == [
-        ("10:00", 2, 3, 1),
-        ("10:15", 1, 1, 0),
-        ("10:45", 1, 0, 0),
-    ]
+    late, out_of_order = action(4, "06-01 10:05", delay=90), action(5, "06-01 10:05")
+    assert closed_after(late, out_of_order) == [("10:00", 2, 3, 1), ("10:45", 1, 0, 0)]
+    assert closed_after(action(1, "12-31 00:45")) == [("10:00", 2, 3, 1), ("10:45", 1, 0, 0), ("00:00", 1, 1, 0)]
+    assert rows_of(spark.read.parquet(f"{out_dir}/uncounted_feed_actions").select("user_id")) == [(4,), (5,)]
+
+
+def test_closed_buckets_do_not_depend_on_the_cuts(spark, awkward_dir, make_data, out_dir):
+    live_dir = make_data()
+    for part in range(3):
+        deliver(awkward_dir, live_dir, part, 3)
+        buckets.stream_closed_buckets(spark, live_dir, out_dir=out_dir)
+    forget_last_commit(out_dir)
+    closed = buckets.stream_closed_buckets(spark, live_dir, out_dir=out_dir)
+    assert_same(closed, buckets.stream_closed_buckets(spark, awkward_dir))
+    on_time = {(ts, *counts) for ts, _, _, *counts in rows_of(run_sql(SQL["stream_late_rows"], awkward_dir))}
+    assert set() < set(rows_of(closed.drop("users_feed"))) <= on_time
+    uncounted = spark.read.parquet(f"{out_dir}/uncounted_feed_actions").drop("batch")
+    assert_same(uncounted, FEED.read(spark, awkward_dir).where(~is_on_time()))
