@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.counters import total
+from feedgauge.operators.joins import look_up
 from feedgauge.operators.ordering import running_sums
 from feedgauge.sources.storage import materialize
 
@@ -71,15 +73,49 @@ def histograms(samples: DataFrame, metrics: Sequence[str], series: Sequence[str]
     )
 
 
-def _bin_layout(ranked: DataFrame) -> DataFrame:
-    shape = ranked.groupBy("metric").agg(
-        F.sum("n").alias("size"),
-        F.min("value").alias("low"),
-        (F.max("value") - F.min("value")).alias("extent"),
-        (interpolated_quantile("value", 0.75) - interpolated_quantile("value", 0.25)).alias("iqr"),
+def own_histograms(samples: DataFrame, value: str, keys: Sequence[str], max_bins: int = 50) -> DataFrame:
+    """Chart data with separate bins for each of ``keys``: ``*keys, bin, bin_low, bin_high, n``.
+
+    There are as many bins as the Freedman-Diaconis rule asks for, up to ``max_bins``, empty ones
+    included. A value on an edge belongs to the bin above it, and the greatest to the last bin.
+    """
+    counts = count_values(samples.dropna(subset=value), value, keys)
+    extent = F.col("extent")
+    layout = _shape(rank_values(counts, value, keys), value, keys).withColumn(
+        "bins", F.when(extent == 0, 1).otherwise(F.least(_freedman_diaconis(), F.lit(max_bins))).cast("int")
     )
+
+    def edge(number: Column) -> Column:
+        return F.when(number < F.col("bins"), F.col("low") + extent * number / F.col("bins")).otherwise(F.col("high"))
+
+    is_last = F.col("bin") == F.col("bins") - 1
+    inside = (F.col(value) >= F.col("bin_low")) & ((F.col(value) < F.col("bin_high")) | is_last)
+    return (
+        look_up(counts, layout, keys)
+        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)))
+        .withColumns({"bin_low": edge(F.col("bin")), "bin_high": edge(F.col("bin") + 1)})
+        .groupBy(*keys, "bin", "bin_low", "bin_high")
+        .agg(total(F.when(inside, F.col("n"))).alias("n"))
+    )
+
+
+def _bin_layout(ranked: DataFrame) -> DataFrame:
     # ceil(log2(size)) + 1 from the bit length, because log2 is inexact at some powers of two.
     sturges = F.length(F.bin(2 * F.col("size") - 1))
-    freedman_diaconis = F.ceil(F.try_divide(F.col("extent") * F.cbrt("size"), 2 * F.col("iqr")))
-    bins = F.greatest(sturges, freedman_diaconis)
-    return shape.select("metric", "low", bins.alias("bins"), (F.col("extent") / bins).alias("width"))
+    bins = F.greatest(sturges, _freedman_diaconis())
+    width = F.col("extent") / bins
+    return _shape(ranked, "value", ["metric"]).select("metric", "low", bins.alias("bins"), width.alias("width"))
+
+
+def _shape(ranked: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
+    return ranked.groupBy(*keys).agg(
+        F.sum("n").alias("size"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+        (F.max(value) - F.min(value)).alias("extent"),
+        (interpolated_quantile(value, 0.75) - interpolated_quantile(value, 0.25)).alias("iqr"),
+    )
+
+
+def _freedman_diaconis() -> Column:
+    return F.ceil(F.try_divide(F.col("extent") * F.cbrt("size"), 2 * F.col("iqr")))

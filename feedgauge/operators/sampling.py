@@ -7,14 +7,15 @@ sample however it is ordered or split, and a task that is run again repeats its
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.operators.joins import broadcast_if_small
+from feedgauge.operators.joins import broadcast_if_small, look_up
 from feedgauge.operators.ordering import running_sums
 
 _BLOCK_BITS = 12
@@ -27,7 +28,7 @@ def random_bits(seed: int, purpose: str, *columns: Column | str) -> Column:
 
 def shuffle_users(users: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
     """Add ``population``, the group's size, and ``position``, a random order of it from 0."""
-    ticket = random_bits(seed, "order", *keys, "user_id")
+    ticket = _ticket(keys, seed)
     order = F.struct(ticket.alias("ticket"), "user_id")
     block = F.shiftright(ticket, 63 - _BLOCK_BITS)
     numbered = running_sums(users.withColumn("one", F.lit(1)), keys, order, ["one"], block)
@@ -39,17 +40,20 @@ def shuffle_users(users: DataFrame, keys: Sequence[str], seed: int) -> DataFrame
 
 
 def draw_with_replacement(users: DataFrame, keys: Sequence[str], draws: int, seed: int) -> DataFrame:
-    """Exactly ``draws`` independent, uniform picks per group, numbered by ``draw`` from 1."""
-    position = random_bits(seed, "draw", *keys, "draw") % F.col("population")
+    """Exactly ``draws`` independent, uniform picks per group, numbered by ``draw`` from 1.
+
+    Drawing positions settles which draws coincide. As the order of users is random, its first few
+    can then stand for the distinct positions, and the others need no order.
+    """
+    drawn = random_bits(seed, "draw", *keys, "draw") % F.col("population")
+    position = F.dense_rank().over(Window.partitionBy(*keys).orderBy(drawn)) - 1
     picks = _repeat_groups(users, keys, "draw", draws).select(*keys, "draw", position.alias("position"))
-    shuffled = shuffle_users(users, keys, seed)
-    return shuffled.join(picks, [*keys, "position"]).select("draw", *users.columns)
+    return _first_users(users, keys, draws, seed).join(picks, [*keys, "position"]).select("draw", *users.columns)
 
 
 def draw_half(users: DataFrame, keys: Sequence[str], most: int, seed: int) -> DataFrame:
     """Half of each group, rounded up but at most ``most`` users, without repetition."""
-    shuffled = shuffle_users(users, keys, seed)
-    return shuffled.where(F.col("position") < _half(most)).select(*users.columns)
+    return _first_users(users, keys, most, seed).where(F.col("position") < _half(most)).select(*users.columns)
 
 
 def draw_halves(users: DataFrame, keys: Sequence[str], most: int, trials: int, seed: int) -> DataFrame:
@@ -80,6 +84,22 @@ def draw_halves(users: DataFrame, keys: Sequence[str], most: int, trials: int, s
     return picks.join(shuffled, [*keys, "position"]).select("trial", *users.columns)
 
 
+def _first_users(users: DataFrame, keys: Sequence[str], count: int, seed: int) -> DataFrame:
+    """At least the first ``count`` positions of :func:`shuffle_users`, without sorting the rest.
+
+    Only tickets below a bound are ranked. It lets through ten standard deviations more than needed,
+    so the chance that too few pass is below 1e-20.
+    """
+    ticket = _ticket(keys, seed)
+    sized = look_up(users, users.groupBy(*keys).agg(F.count("*").alias("population")), keys)
+    early = sized.where(ticket / 2.0**63 <= (count + 10 * math.sqrt(count) + 50) / F.col("population"))
+    return early.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy(ticket, "user_id")) - 1)
+
+
+def _ticket(keys: Sequence[str], seed: int) -> Column:
+    return random_bits(seed, "order", *keys, "user_id")
+
+
 def _half(most: int) -> Column:
     return F.least(F.ceil(F.col("population") / 2), F.lit(most))
 

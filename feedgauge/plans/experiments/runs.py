@@ -17,11 +17,11 @@ from feedgauge.operators.arms import ARMS, Groups, in_arm, per_arm
 from feedgauge.operators.bootstrap import ctr_differences, ctr_replicates
 from feedgauge.operators.buckets import bucket_stats
 from feedgauge.operators.joins import complete, stack
-from feedgauge.operators.quantiles import histograms
+from feedgauge.operators.quantiles import histograms, own_histograms
 from feedgauge.operators.sampling import draw_with_replacement
 from feedgauge.operators.smoothing import CONTROL_ALPHA, TEST_ALPHA, with_smoothed_ctr
 from feedgauge.operators.two_sample import mann_whitney_test, welch_test
-from feedgauge.plans.experiments.ctr import summarise_groups
+from feedgauge.plans.experiments.ctr import read_members, summarise_groups
 from feedgauge.session import run_together
 from feedgauge.sources.sinks import replace_table
 from feedgauge.sources.storage import join, materialize, warehouse
@@ -45,7 +45,7 @@ def ab_test_run(
     """Compare control and test on raw, smoothed and bucketed CTR, with bootstrap results alongside.
 
     Returns the table ``tests``. Beside it in ``ab_test`` lie ``audience``, ``groups``,
-    ``histograms``, ``resampled_test``, ``replicates`` and ``differences``.
+    ``histograms``, ``resampled_test``, ``draw_histograms``, ``replicates`` and ``differences``.
     """
     folder = _run_folder(spark, out_dir, "ab_test", period, groups)
     everyone, members = _read_users(spark, data_dir, period, groups)
@@ -60,21 +60,57 @@ def ab_test_run(
         )
         return stored
 
+    def store_draws() -> None:
+        draws = materialize(_draws(members, seed))
+        run_together(
+            spark,
+            lambda: replace_table(welch_test(draws, "drawn_ctr"), folder, "resampled_test"),
+            lambda: _store_draw_histograms(draws, folder),
+        )
+
     def store_bootstrap() -> None:
-        replicates = ctr_replicates(tally_users(members, "exp_group"), REPLICATES, seed)
-        replace_table(ctr_differences(replace_table(replicates, folder, "replicates"), groups), folder, "differences")
+        replicates = replace_table(_replicates(members, seed), folder, "replicates")
+        replace_table(ctr_differences(replicates, groups), folder, "differences")
 
     tests, *_ = run_together(
         spark,
         store_tests,
         lambda: replace_table(_audience(everyone), folder, "audience"),
         lambda: replace_table(summarise_groups(members), folder, "groups"),
-        lambda: replace_table(welch_test(_draws(members, seed), "drawn_ctr"), folder, "resampled_test"),
+        store_draws,
         store_bootstrap,
     )
     return tests
 
 
+def ab_test_charts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = AB_WEEK,
+    groups: Groups = AB_GROUPS,
+    seed: int = SEED,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Prepare the A/B analysis's charts of each group on its own: draws, bootstrap replicates and buckets.
+
+    Returns ``draw_histograms``, of the 10,000 drawn CTR values. Beside it in ``ab_test`` lie
+    ``replicate_histograms``, of the bootstrapped global CTR, and ``bucket_histograms``, of the hash
+    buckets' CTR and their 0.9 quantile of per-user CTR.
+    """
+    folder = _run_folder(spark, out_dir, "ab_test", period, groups)
+    members = materialize(read_members(spark, data_dir, period, groups))
+    buckets = bucket_stats(members, ["exp_group"]).unpivot("exp_group", ["bucket_ctr", "ctr9"], "metric", "value")
+    replicates = _replicates(members, seed)
+    drawn, *_ = run_together(
+        spark,
+        lambda: _store_draw_histograms(_draws(members, seed), folder),
+        lambda: replace_table(own_histograms(replicates, "ctr", ["exp_group"]), folder, "replicate_histograms"),
+        lambda: replace_table(own_histograms(buckets, "value", ["metric", "exp_group"]), folder, "bucket_histograms"),
+    )
+    return drawn
+
+
 def aa_test_run(
     spark: SparkSession,
     data_dir: str,
@@ -134,6 +170,15 @@ def _draws(members: DataFrame, seed: int) -> DataFrame:
     return draws.select("exp_group", "arm", F.col("ctr").alias("drawn_ctr"))
 
 
+def _store_draw_histograms(draws: DataFrame, folder: str) -> DataFrame:
+    bins = own_histograms(draws, "drawn_ctr", ["exp_group"])
+    return replace_table(bins.withColumnRenamed("n", "draws"), folder, "draw_histograms")
+
+
+def _replicates(members: DataFrame, seed: int) -> DataFrame:
+    return ctr_replicates(tally_users(members, "exp_group"), REPLICATES, seed)
+
+
 def _test_suite(units: DataFrame, groups: Groups) -> DataFrame:
     """Both kinds of test on their metrics. ``units`` are users and buckets, a column per metric."""
     suite = [

@@ -3,14 +3,16 @@
 import math
 from datetime import date
 
+import numpy as np
 import pytest
 
 from feedgauge.defaults import AA_GROUPS, AA_WEEK, REPLICATES, SAMPLE_SIZE
 from feedgauge.functions.calendar import Period
 from feedgauge.operators.arms import Groups
-from feedgauge.plans.experiments.runs import aa_test_run, ab_test_run
+from feedgauge.plans.experiments.resampling import ctr_sample_with_replacement
+from feedgauge.plans.experiments.runs import aa_test_run, ab_test_charts, ab_test_run
 from tests import formulas
-from tests.compare import frame_of, stored_frame
+from tests.compare import frame_of, rows_of, stored_frame
 from tests.tables import reader
 
 
@@ -35,6 +37,7 @@ def test_ab_run_of_any_period_and_groups(spark, data_dir, out_dir):
     assert dict(table("groups").set_index("exp_group").mean_ctr) == pytest.approx({3: control.mean(), 1: test.mean()})
     assert dict(table("histograms").groupby(["metric", "exp_group"]).n.sum()["ctr"]) == {3: len(control), 1: len(test)}
     assert tuple(table("resampled_test").loc[0, ["n_control", "n_test"]]) == (SAMPLE_SIZE, SAMPLE_SIZE)
+    assert dict(table("draw_histograms").groupby("exp_group").draws.sum()) == {3: SAMPLE_SIZE, 1: SAMPLE_SIZE}
 
     rates = table("replicates").pivot(index="replicate", columns="exp_group", values="ctr")
     assert len(rates) == REPLICATES
@@ -66,3 +69,26 @@ def test_constant_groups_get_no_verdict(spark, make_data):
     verdict = aa_test_run(spark, make_data(feed_actions=rows)).first()
     assert (verdict.draw_var_2, verdict.draw_var_3) == (0, 0)
     assert (verdict.t_stat, verdict.p_value, verdict.passed) == (None, None, None)
+
+
+def test_charts_bin_each_groups_draws_on_their_own(spark, data_dir, out_dir):
+    charts = frame_of(ab_test_charts(spark, data_dir, out_dir=out_dir)).sort_values("bin")
+    for group, drawn in frame_of(ctr_sample_with_replacement(spark, data_dir)).groupby("exp_group").ctr:
+        bins = charts[charts.exp_group == group]
+        edges = [*bins.bin_low, bins.bin_high.iloc[-1]]
+        count = min(len(np.histogram_bin_edges(drawn, "fd")) - 1, 50)
+        assert edges == pytest.approx(np.linspace(drawn.min(), drawn.max(), count + 1))
+        assert list(bins.draws) == list(np.histogram(drawn, edges)[0]) and bins.draws.sum() == SAMPLE_SIZE
+
+    folder = "ab_test/2022-06-13_2022-06-19_groups_1_2"
+    replicates = stored_frame(spark, out_dir, f"{folder}/replicate_histograms")
+    assert set(replicates.groupby("exp_group").n.sum()) == {REPLICATES}
+    assert set(stored_frame(spark, out_dir, f"{folder}/bucket_histograms").metric) == {"bucket_ctr", "ctr9"}
+
+
+def test_constant_draws_get_one_bin_and_nearly_constant_ones_fifty(spark, make_data):
+    rows = [row for user in range(20) for row in reader(user, "06-14 08:00", 2, 1, exp_group=1 + user % 2)]
+    rows += reader(1, "06-14 09:00", 0, 1, exp_group=2)
+    constant, *others = rows_of(ab_test_charts(spark, make_data(feed_actions=rows)))
+    assert constant == (1, 0, 0.5, 0.5, SAMPLE_SIZE)
+    assert [row[-1] > 0 for row in others] == [True, *[False] * 48, True]
