@@ -46,8 +46,8 @@ def _shrink(examples: DataFrame, fitted: Column, label: Column, weight: Column,
     return centre + kept * (fitted - centre)
 
 
-def own_effect(training: DataFrame, residual: Column, noise: Column) -> Column:
-    """The part of a treated user's ``residual`` that is their own response; 0 for all other users.
+def own_share(training: DataFrame, residual: Column, noise: Column) -> Column:
+    """The share of a treated user's ``residual`` that is their own response.
 
     ``noise`` must be proportional to the variance that a residual has by chance, and the control
     arm gives its scale. What the test arm scatters more than that is real difference between users.
@@ -58,4 +58,4 @@ def own_effect(training: DataFrame, residual: Column, noise: Column) -> Column:
     scale = F.avg(in_arm(CONTROL, residual**2 / noise))
     excess = weighted_mean(residual**2, weight) - scale * weighted_mean(noise, weight)
     by_chance, real = training.agg(F.zeroifnull(scale), F.greatest(excess, F.lit(0.0))).first()
-    return F.zeroifnull(in_arm(TEST, F.try_divide(real * residual, real + by_chance * noise)))
+    return F.zeroifnull(F.try_divide(F.lit(real), real + by_chance * noise))

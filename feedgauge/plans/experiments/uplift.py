@@ -1,4 +1,4 @@
-"""A model of which users gain or lose CTR under a treatment, and its check on held-out users."""
+"""A model of which users gain or lose CTR under a treatment, and its checks on unseen data."""
 
 from __future__ import annotations
 
@@ -10,9 +10,11 @@ from feedgauge.functions.calendar import Period
 from feedgauge.functions.counters import ctr_of_rows, global_ctr, has_user, is_view, smoothed_ctr, views_and_likes
 from feedgauge.operators.arms import ARMS, CONTROL, TEST, Groups, in_arm, per_arm
 from feedgauge.operators.cohorts import ADS
+from feedgauge.operators.joins import stack
 from feedgauge.operators.sampling import random_bits
 from feedgauge.operators.two_sample import welch_test
-from feedgauge.operators.uplift import effect_by_features, own_effect
+from feedgauge.operators.uplift import effect_by_features, own_share
+from feedgauge.plans.experiments.ctr import read_members
 from feedgauge.sources.storage import materialize
 from feedgauge.sources.tables import FEED
 
@@ -37,10 +39,7 @@ def treatment_uplift_model(
     an ``arm``, an ``observed_ctr`` and a ``role``: training, or holdout for :func:`uplift_validation`.
     """
     users = _scored_by_profile(spark, data_dir, period, groups, seed)
-    residual = F.col("observed_ctr") - F.col("baseline_ctr") - F.zeroifnull(in_arm(TEST, "profile_uplift"))
-    # Chance enters through the observed rate and through the earlier one behind the baseline.
-    noise = F.try_divide(F.lit(1), "observed_views") + 1 / (F.col("views") + _HISTORY_ALPHA)
-    uplift = F.col("profile_uplift") + own_effect(users.where(F.col("role") == TRAINING), residual, noise)
+    uplift = F.coalesce(in_arm(TEST, _uplift_if_treated(users)), "profile_uplift")
     return users.select(
         "user_id", "arm", "role", "observed_ctr", "baseline_ctr", "profile_uplift", uplift.alias("uplift")
     ).withColumn("recommended", F.col("uplift") > 0)
@@ -49,17 +48,45 @@ def treatment_uplift_model(
 def uplift_validation(
     spark: SparkSession, data_dir: str, *, period: Period = AB_WEEK, groups: Groups = AB_GROUPS, seed: int = SEED
 ) -> DataFrame:
-    """Compare predicted and observed uplift among held-out users, split by what their profile promises.
+    """Compare predicted and observed uplift on data that the model has not seen, for promising and other users.
 
-    Choosing users by their profile is worth it only if the promising ones really gained.
+    The check ``held_out_users`` judges ``profile_uplift`` on users left out of the fit. The check
+    ``later_days`` judges what the model recommends: it is fitted on the first half of ``period``, and
+    the arms are compared on the rest, by CTR above the baseline. Control users are sorted by the
+    same rule as if they had been treated, a placebo that shows what the sorting alone produces.
     """
+    if period.days < 2:
+        raise ValueError("the period needs days to fit on and days to check on")
     users = _scored_by_profile(spark, data_dir, period, groups, seed)
-    held_out = users.where(F.col("role") == HOLDOUT).withColumn("promising", F.col("profile_uplift") > 0)
-    tests = welch_test(held_out, "observed_ctr", ["promising"], F.avg("profile_uplift").alias("predicted_uplift"))
+    by_profile = _compare_arms(users.where(F.col("role") == HOLDOUT), F.col("profile_uplift"), F.col("observed_ctr"))
+
+    later = Period.ending(period.last, period.days // 2)
+    early = _scored_by_profile(spark, data_dir, Period.before(later.first, period.days - later.days), groups, seed)
+    outcomes = read_members(spark, data_dir, later, groups).select("user_id", "arm", "ctr")
+    followed = early.join(outcomes, ["user_id", "arm"])
+    by_response = _compare_arms(followed, _uplift_if_treated(early), F.col("ctr") - F.col("baseline_ctr"))
+
+    checks = {"held_out_users": by_profile, "later_days": by_response}
+    return stack(*[result.select(F.lit(name).alias("check"), "*") for name, result in checks.items()])
+
+
+def _compare_arms(users: DataFrame, predicted: Column, outcome: Column) -> DataFrame:
+    judged = users.select("arm", predicted.alias("uplift"), (predicted > 0).alias("promising"), outcome.alias("value"))
+    tests = welch_test(judged, "value", ["promising"], F.avg(in_arm(TEST, "uplift")).alias("predicted_uplift"))
     observed = (F.col("mean_test") - F.col("mean_control")).alias("observed_uplift")
     return tests.select("promising", *per_arm("n"), "predicted_uplift", observed, "p_value")
 
 
+def _uplift_if_treated(users: DataFrame) -> Column:
+    """``profile_uplift`` plus the own response that a user's observed CTR shows if they were treated."""
+    change = F.col("observed_ctr") - F.col("baseline_ctr")
+    residual = change - F.zeroifnull(in_arm(TEST, "profile_uplift"))
+    # Chance enters through the observed rate and through the earlier one behind the baseline.
+    noise = F.try_divide(F.lit(1), "observed_views") + 1 / (F.col("views") + _HISTORY_ALPHA)
+    share = own_share(users.where(F.col("role") == TRAINING), residual, noise)
+    return F.col("profile_uplift") + share * (change - F.col("profile_uplift"))
+
+
 def _scored_by_profile(spark: SparkSession, data_dir: str, period: Period, groups: Groups, seed: int) -> DataFrame:
     users = materialize(_users(FEED.read(spark, data_dir, Period(last=period.last)), period, groups, seed))
     training = users.where(F.col("role") == TRAINING)

@@ -4,33 +4,36 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgauge.defaults import FORECAST_START
-from feedgauge.functions.calendar import DAY_SECONDS, Period, add_seconds
+from feedgauge.functions.calendar import DAY_SECONDS, Period, add_seconds, utc_day
 from feedgauge.operators import series
 from feedgauge.sources.storage import materialize
 from feedgauge.sources.tables import FEED
 
+# About half of all weight lies on so many latest weeks. No week's weight falls to zero.
+RECENT_WEEKS = 8
 
-def bucket_traffic_forecast(
-    spark: SparkSession, data_dir: str, *, start: date = FORECAST_START, weeks: int = 8
-) -> DataFrame:
+
+def bucket_traffic_forecast(spark: SparkSession, data_dir: str, *, start: date = FORECAST_START) -> DataFrame:
     """Forecast users, views and likes for every bucket of the seven days from ``start``.
 
-    A forecast is the level expected for its weekday times the usual share of its time of day,
-    both learned from the ``weeks`` before ``start``. Every estimate is a median, so past outages,
-    surges and campaigns are not repeated, as they are in the naive forecast ``week_before``.
+    A forecast is the level expected for its weekday times the usual share of its time of day, both
+    learned from all weeks before ``start``, with more weight on the recent ones. Every estimate is a
+    median, so past outages, surges and campaigns are not repeated, as they are in the naive forecast
+    ``week_before``.
     """
-    past = Period.before(start, days=7 * weeks)
-    day = F.col("id").cast("int")
-    grid = spark.range(past.days, numPartitions=1).select(
-        (weeks - F.floor(day / 7)).alias("weeks_ago"),
-        (day % 7).alias("weekday"),
-        F.posexplode(series.buckets_of(F.date_add(F.lit(past.first), day))).alias("slot", "ts"),
+    buckets = materialize(series.feed_buckets(FEED.read(spark, data_dir, Period.before(start))))
+    last_week = spark.range(1, 8, numPartitions=1).select(F.col("id").cast("int").alias("days_ago"))
+    days = last_week.union(buckets.select(F.datediff(F.lit(start), utc_day("ts")))).distinct()
+    grid = days.select(
+        F.ceil(F.col("days_ago") / 7).alias("weeks_ago"),
+        (F.col("days_ago") % 7).alias("weekday"),
+        F.posexplode(series.buckets_of(F.date_sub(F.lit(start), "days_ago"))).alias("slot", "ts"),
     )
-    filled = grid.join(series.feed_buckets(FEED.read(spark, data_dir, past)), "ts", "left").fillna(0)
+    filled = grid.join(buckets, "ts", "left").fillna(0)
     level = F.avg("value").over(Window.partitionBy("metric", "weeks_ago", "weekday"))
     history = materialize(series.long_form(filled, series.FEED_METRICS).withColumn("level", level))
 
@@ -49,6 +52,11 @@ def bucket_traffic_forecast(
     )
 
 
+def _recent_median(value: Column) -> Column:
+    """Aggregates a median in which a row's weight falls with the square of its age."""
+    return F.percentile(value, F.lit(0.5), F.ceil(1_000_000 / (F.col("weeks_ago") + RECENT_WEEKS) ** 2))
+
+
 def _expected_levels(history: DataFrame) -> DataFrame:
     """Each weekday's past levels, carried forward by the metric's typical weekly growth."""
     same_weekday = Window.partitionBy("metric", "weekday").orderBy("weeks_ago")
@@ -56,9 +64,9 @@ def _expected_levels(history: DataFrame) -> DataFrame:
     return (
         history.where(F.col("slot") == 0)
         .withColumn("growth", (F.col("level") - earlier_level) / (earlier_week - F.col("weeks_ago")))
-        .withColumn("trend", F.zeroifnull(F.median("growth").over(Window.partitionBy("metric"))))
+        .withColumn("trend", F.zeroifnull(_recent_median(F.col("growth")).over(Window.partitionBy("metric"))))
         .groupBy("metric", "weekday")
-        .agg(F.median(F.col("level") + F.col("trend") * F.col("weeks_ago")).alias("expected_level"))
+        .agg(_recent_median(F.col("level") + F.col("trend") * F.col("weeks_ago")).alias("expected_level"))
     )
 
 
@@ -68,5 +76,5 @@ def _daily_shape(history: DataFrame) -> DataFrame:
     return (
         history.withColumn("near", F.explode(F.array(slot - 1, slot, slot + 1)))
         .groupBy("metric", F.pmod("near", F.lit(series.BUCKETS_PER_DAY)).alias("slot"))
-        .agg(F.median(F.col("value") / F.col("level")).alias("shape"))
+        .agg(_recent_median(F.col("value") / F.col("level")).alias("shape"))
     )

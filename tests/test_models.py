@@ -69,6 +69,13 @@ def test_forecast_repeats_neither_an_outage_nor_a_surge(spark, make_data):
     assert list(views.forecast) == pytest.approx([4] * len(views))
 
 
+def test_forecast_learns_from_weeks_long_past(spark, make_data):
+    mondays = [at("06-27 00:00") - timedelta(weeks=weeks) for weeks in (9, 20, 60)]
+    rows = [action(1, monday + timedelta(minutes=15 * slot)) for monday in mondays for slot in range(96)]
+    views = frame_of(bucket_traffic_forecast(spark, make_data(feed_actions=rows))).query("metric == 'views'")
+    assert list(views.sort_values("ts").forecast) == pytest.approx([1] * 96 + [0] * 6 * 96)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_forecast_is_always_complete(spark, request, tables):
     forecast = frame_of(bucket_traffic_forecast(spark, request.getfixturevalue(tables)))
@@ -102,12 +109,12 @@ def test_fitted_prior_is_at_least_as_likely_as_any_on_a_grid(spark, data_dir):
         assert fit.log_likelihood >= max(log_likelihood(users, *point) for point in product(rates, alphas)) - 1e-8
 
 
-def experiment(effect_of, users, views):
+def experiment(effect_of, users, views, days=("06-15",)):
     """Users with tastes of their own, before and during the test. Even ids use iOS."""
     dice, rows = random.Random(5), []
     for user in range(users):
         os, group, taste = ["iOS", "Android"][user % 2], dice.choice([1, 2]), dice.uniform(0.2, 0.5)
-        for day, rate in [("06-08", taste), ("06-15", taste + effect_of(user) * (group == 2))]:
+        for day, rate in [("06-08", taste), *[(day, taste + effect_of(user) * (group == 2)) for day in days]]:
             likes = sum(dice.random() < rate for _ in range(views))
             rows += reader(user, f"{day} 09:00", views, likes, os=os, exp_group=group, age=18 + user % 41)
     return rows
@@ -120,7 +127,7 @@ def test_uplift_finds_the_profile_that_gains(spark, make_data):
     assert len(scores) == 2_000 and len(held_out) == pytest.approx(500, rel=0.2)
     assert (held_out.recommended == (held_out.user_id % 2 == 0)).all()
 
-    checked = frame_of(uplift_validation(spark, data_dir)).set_index("promising")
+    checked = frame_of(uplift_validation(spark, data_dir)).query("check == 'held_out_users'").set_index("promising")
     means = held_out.groupby([held_out.profile_uplift > 0, "arm"]).observed_ctr.mean().unstack()
     assert dict(checked.observed_uplift) == pytest.approx(dict(means.test - means.control))
     assert dict(checked.predicted_uplift) == pytest.approx({True: 0.15, False: -0.15}, abs=0.05)
@@ -138,6 +145,23 @@ def test_uplift_finds_the_users_who_gain_for_no_visible_reason(spark, make_data)
     assert (treated.uplift - treated.user_id.map(effect_of)).abs().mean() < 0.08
 
 
+def later_days(spark, make_data, effect_of):
+    data_dir = make_data(feed_actions=experiment(effect_of, users=900, views=40, days=("06-15", "06-18")))
+    return frame_of(uplift_validation(spark, data_dir)).query("check == 'later_days'").set_index("promising")
+
+
+def test_recommended_users_gain_on_the_days_after_the_fit(spark, make_data):
+    checked = later_days(spark, make_data, lambda user: [0.3, -0.15, -0.15][user % 3])
+    assert checked.observed_uplift[True] > 0.15 and checked.observed_uplift[False] < -0.1
+    assert (checked.p_value < 0.001).all() and (checked.n_control + checked.n_test).sum() == 900
+
+
+def test_without_an_effect_nobody_gains_over_the_placebo(spark, make_data):
+    checked = later_days(spark, make_data, lambda user: 0)
+    assert (checked.n_control + checked.n_test).sum() == 900
+    assert (checked.observed_uplift.abs() < 0.03).all() and (checked.p_value > 0.05).all()
+
+
 def test_uplift_scores_users_with_odd_or_missing_attributes(spark, awkward_dir):
     scores = frame_of(treatment_uplift_model(spark, awkward_dir))
     assert scores.user_id.is_unique and np.isfinite(scores[["baseline_ctr", "uplift"]]).all(axis=None)
