@@ -20,8 +20,8 @@ from feedgauge.plans.experiments import (
     splits,
     uplift,
 )
-from feedgauge.plans.monitoring import alerts, backtests, forecast, metrics
-from feedgauge.plans.product import audience, dashboards, report, retention, return_model
+from feedgauge.plans.monitoring import alerts, backtests, forecast, metrics, outages
+from feedgauge.plans.product import audience, dashboards, report, retention, return_model, sessions
 from feedgauge.streaming import alerts as live_alerts
 from feedgauge.streaming import buckets, daily, dedupe, experiments
 
@@ -42,8 +42,8 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 AREAS = {
     "etl": _jobs_in(daily_slices, ingest, extracts, user_days, user_state, audits),
-    "monitoring": _jobs_in(alerts, metrics, backtests, forecast),
-    "product": _jobs_in(report, dashboards, audience, retention, return_model),
+    "monitoring": _jobs_in(alerts, metrics, outages, backtests, forecast),
+    "product": _jobs_in(report, dashboards, sessions, audience, retention, return_model),
     "experiments": _jobs_in(runs, splits, ctr, significance, smoothing, resampling, scorecards, circles, uplift),
     "streaming": _jobs_in(buckets, live_alerts, daily, experiments, dedupe),
 }

@@ -18,6 +18,7 @@ from feedgauge.functions.counters import ctr, has_user, totals
 from feedgauge.operators.activity import app_actions, gather_users, group_members, in_feed, with_day
 from feedgauge.operators.arms import ARMS, Registry, in_arm, per_arm
 from feedgauge.operators.buckets import BUCKETS, bucket_stats
+from feedgauge.operators.joins import look_up, stack
 from feedgauge.operators.two_sample import mann_whitney_test, moments, pooled_welch_test, ratio_test, welch_test
 from feedgauge.sources.sinks import replace_table
 from feedgauge.sources.storage import materialize, warehouse
@@ -82,6 +83,32 @@ def global_ctr_ratio_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.complete(tests.select(_ID, *per_arm("n", "ctr"), "std_error", "z", "p_value"), per_arm("n"))
 
 
+def ctr_without_influential_accounts(spark: SparkSession, data_dir: str, *, places: int = 3) -> DataFrame:
+    """Recompute each arm's global CTR without its most influential accounts, removing one more per row.
+
+    Accounts are ranked once, by how far removing each alone would move the CTR; the smaller id wins
+    a tie, and an account with all of the arm's views is not ranked. If the rows of an arm differ
+    much, a few accounts decide the experiment.
+    """
+    arm = [_ID, "arm"]
+    members = materialize(_members(spark, data_dir, Registry(EXPERIMENTS.read(spark, data_dir))).drop("ctr"))
+    arms = materialize(members.groupBy(*arm).agg(F.sum("likes").alias("all_likes"), F.sum("views").alias("all_views")))
+    # The products of two counts can exceed a bigint.
+    likes, views = (F.col(name).cast("decimal(18)") for name in ("likes", "views"))
+    pull = F.abs(likes * F.col("all_views") - views * F.col("all_likes")).cast("double")
+    ranking = Window.partitionBy(*arm).orderBy((pull / (F.col("all_views") - F.col("views"))).desc(), "user_id")
+    ranked = (
+        look_up(members, arms, arm, arms.count())
+        .where(F.col("views") < F.col("all_views"))
+        .withColumn("removed", F.row_number().over(ranking))
+        .where(F.col("removed") <= places)
+    )
+    so_far = Window.partitionBy(*arm).orderBy("removed")
+    left = [(F.col(f"all_{name}") - F.zeroifnull(F.sum(name).over(so_far))).alias(name) for name in ("likes", "views")]
+    steps = stack(arms.withColumn("removed", F.lit(0)), ranked)
+    return steps.select(*arm, "removed", "user_id", *left).withColumn("global_ctr", ctr())
+
+
 def experiment_sensitivity(spark: SparkSession, data_dir: str, *, power: float = 0.8) -> DataFrame:
     """Give the smallest change in mean per-user CTR that each experiment would probably have detected.
 

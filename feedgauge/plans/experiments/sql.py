@@ -398,3 +398,20 @@ SELECT *, count(*) OVER (PARTITION BY circle_id) AS circle_size,
        (SELECT count(*) FROM linked WHERE a = user_id) AS links
 FROM circles
 """
+
+CTR_WITHOUT_INFLUENTIAL_ACCOUNTS = f"""
+WITH {EXPERIMENT_USERS},
+ranked AS (
+    SELECT *, CASE WHEN pull IS NOT NULL THEN
+                  row_number() OVER (PARTITION BY experiment_id, arm ORDER BY pull DESC NULLS LAST, user_id)
+              END AS place
+    FROM (SELECT *, abs(likes * sum(views) OVER one_arm - views * sum(likes) OVER one_arm)
+                    / nullif(sum(views) OVER one_arm - views, 0) AS pull
+          FROM members WINDOW one_arm AS (PARTITION BY experiment_id, arm))
+)
+SELECT *, likes / nullif(views, 0) AS global_ctr
+FROM (SELECT experiment_id, arm, removed, max(user_id) FILTER (place = removed) AS user_id,
+             sum(if(place <= removed, 0, likes))::BIGINT AS likes, sum(if(place <= removed, 0, views))::BIGINT AS views
+      FROM (SELECT *, unnest([0, 1, 2, 3]) AS removed FROM ranked) GROUP BY ALL)
+WHERE removed = 0 OR user_id IS NOT NULL
+"""

@@ -5,7 +5,7 @@ Repeated rows count, and a late row belongs to the bucket of its ``time``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.calendar import BUCKET_SECONDS, Period, add_seconds, clock_label, utc_day
@@ -21,12 +21,12 @@ SWEPT_GRACE_MINUTES = (0, 5, 15, 30, 60, 180, 1440)
 
 
 def feed_bucket_metrics(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
-    """Count the feed's users, views and likes in every bucket that holds a row."""
+    """Count the feed's users, views and likes in every bucket that holds a row, in time order."""
     return _labelled(series.feed_buckets(FEED.read(spark, data_dir, period)), series.FEED_METRICS)
 
 
 def message_bucket_metrics(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
-    """Count the messenger's senders and delivered messages in every bucket that holds a row."""
+    """Count the messenger's senders and delivered messages in every bucket that holds a row, in time order."""
     return _labelled(series.message_buckets(MESSAGES.read(spark, data_dir, period)), series.MESSAGE_METRICS)
 
 
@@ -48,29 +48,6 @@ def bucket_metrics_filled(spark: SparkSession, data_dir: str, *, period: Period
     return grid.join(stored, "ts", "left").withColumns(silent).fillna(0)
 
 
-def service_outages(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
-    """List each run of buckets in which a service was silent, with its traffic just before and after.
-
-    The alert rule skips empty buckets, so a total outage is the one failure that it cannot see.
-    """
-    along = Window.partitionBy("service").orderBy("ts")
-    resumed = F.lead("ts").over(along)
-    return (
-        _actions(spark, data_dir, period)
-        .groupBy("service", "ts")
-        .agg(F.count("*").alias("rows_before"))
-        .select(
-            "service",
-            add_seconds("ts", BUCKET_SECONDS).alias("silent_from"),
-            resumed.alias("silent_until"),
-            F.floor((F.unix_seconds(resumed) - F.unix_seconds("ts")) / BUCKET_SECONDS - 1).alias("buckets"),
-            "rows_before",
-            F.lead("rows_before").over(along).alias("rows_after"),
-        )
-        .where(F.col("buckets") > 0)
-    )
-
-
 def grace_period_sweep(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
     """Count the rows and buckets that would be missed for each time that a finished bucket may wait.
 
@@ -81,7 +58,7 @@ def grace_period_sweep(spark: SparkSession, data_dir: str, *, period: Period | N
         for minutes in SWEPT_GRACE_MINUTES
     }
     return (
-        _actions(spark, data_dir, period)
+        read_bucketed_actions(spark, data_dir, period)
         .groupBy("service", "ts")
         .agg(F.count("*").alias("row_count"), rows_of(["grace_minutes", "late_rows"], late.items()))
         .groupBy("service", "grace_minutes")
@@ -93,9 +70,11 @@ def grace_period_sweep(spark: SparkSession, data_dir: str, *, period: Period | N
     )
 
 
-def _actions(spark: SparkSession, data_dir: str, period: Period | None) -> DataFrame:
+def read_bucketed_actions(spark: SparkSession, data_dir: str, period: Period | None) -> DataFrame:
+    """The rows of both action tables, each with its ``service`` and its bucket ``ts``."""
     return series.with_bucket(app_actions(FEED.read(spark, data_dir, period), MESSAGES.read(spark, data_dir, period)))
 
 
 def _labelled(buckets: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
-    return buckets.select("ts", utc_day("ts").alias("event_date"), clock_label("ts").alias("hm"), *metrics)
+    labels = [utc_day("ts").alias("event_date"), clock_label("ts").alias("hm")]
+    return buckets.select("ts", *labels, *metrics).orderBy("ts")

@@ -68,12 +68,47 @@ _SERVICES = f"""{ACTIONS},
 actions AS (SELECT 'feed' AS service, ts, loaded_at FROM feed UNION ALL SELECT 'messenger', ts, loaded_at FROM messages)
 """
 
+_OUTAGES = f"""{_SERVICES},
+grid AS (
+    SELECT unnest(['feed', 'messenger']) AS service, ts
+    FROM (SELECT unnest(generate_series(min(ts), max(ts), INTERVAL 15 MINUTE)) AS ts FROM actions)
+),
+silent AS (
+    SELECT *, ts - to_minutes(15 * row_number() OVER (PARTITION BY service ORDER BY ts)) AS run
+    FROM grid ANTI JOIN actions USING (service, ts)
+),
+outages AS (
+    SELECT service, min(ts) AS silent_from, max(ts) + INTERVAL 15 MINUTE AS ends,
+           CASE WHEN ends <= (SELECT max(ts) FROM grid) THEN ends END AS silent_until, count(*) AS buckets
+    FROM silent GROUP BY service, run
+)"""
+
+
+def _during(start: str, end: str) -> str:
+    """The rows of an outage's service from ``start`` to before ``end``."""
+    return f"FROM actions WHERE actions.service = outages.service AND ts >= {start} AND ts < {end}"
+
+
 SERVICE_OUTAGES = f"""
-WITH {_SERVICES}, busy AS (SELECT service, ts, count(*) AS row_count FROM actions GROUP BY ALL)
-SELECT a.service, a.ts + INTERVAL 15 MINUTE AS silent_from, b.ts AS silent_until,
-       date_diff('minute', silent_from, silent_until) // 15 AS buckets,
-       a.row_count AS rows_before, b.row_count AS rows_after
-FROM busy AS a ASOF JOIN busy AS b ON a.service = b.service AND a.ts < b.ts WHERE buckets > 0
+WITH {_OUTAGES}
+SELECT service, silent_from, silent_until, buckets,
+       nullif((SELECT count(*) {_during("silent_from - INTERVAL 15 MINUTE", "silent_from")}), 0) AS rows_before,
+       nullif((SELECT count(*) {_during("ends", "ends + INTERVAL 15 MINUTE")}), 0) AS rows_after
+FROM outages
+"""
+
+_HOUR_BEFORE = _during("silent_from - INTERVAL 1 HOUR", "silent_from")
+_HOUR_AFTER = _during("ends", "ends + INTERVAL 1 HOUR")
+
+SERVICE_OUTAGE_IMPACT = f"""
+WITH {_OUTAGES}
+SELECT service, silent_from, silent_until, buckets,
+       (SELECT count(*) {_HOUR_BEFORE}) AS rows_before, (SELECT count(DISTINCT user_id) {_HOUR_BEFORE}) AS users_before,
+       (SELECT count(*) {_HOUR_AFTER}) AS rows_after, (SELECT count(DISTINCT user_id) {_HOUR_AFTER}) AS users_after,
+       (SELECT count(user_id) FROM (SELECT user_id {_HOUR_BEFORE} INTERSECT SELECT user_id {_HOUR_AFTER}))
+           AS users_returned,
+       (SELECT count(*) {_during("silent_from - INTERVAL 7 DAY", "ends - INTERVAL 7 DAY")}) AS rows_week_before
+FROM outages
 """
 
 GRACE_PERIOD_SWEEP = f"""

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from feedgauge.defaults import RUN_DATE
 from feedgauge.functions.calendar import Period
-from feedgauge.functions.counters import ctr, totals, views_and_likes
+from feedgauge.functions.counters import ATTRIBUTES, ctr, is_like, is_view, totals, views_and_likes
+from feedgauge.functions.generators import SEGMENT, segments_of
 from feedgauge.functions.text import two_decimals
-from feedgauge.operators.activity import daily_totals
+from feedgauge.operators.activity import daily_totals, with_day
+from feedgauge.operators.joins import look_up, stack
 from feedgauge.operators.series import long_form, value_before
 from feedgauge.sources.sinks import Outbox, replace_table
 from feedgauge.sources.storage import materialize, warehouse
@@ -55,6 +57,42 @@ def daily_feed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ctr_change_breakdown(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
+    """Explain each day's change in CTR by segment: a change of its own rate, or of its share of the views.
+
+    A day is compared with the day before if both have views. Within each dimension, ``rate_effect``
+    and ``mix_effect`` add up to the whole change. Null is a segment of its own, and a segment without
+    views on one of the days has a mix effect only.
+    """
+    feed = FEED.read(spark, data_dir, period and period.with_lead(1)).where(is_view() | is_like())
+    cells = materialize(
+        with_day(feed)
+        .select("event_date", "action", segments_of(*ATTRIBUTES, "exp_group"))
+        .groupBy("event_date", *SEGMENT)
+        .agg(*views_and_likes())
+    )
+    next_day = F.date_add("event_date", 1).alias("event_date")
+    earlier = cells.select(next_day, *SEGMENT, *[F.col(name).alias(f"{name}_before") for name in ("views", "likes")])
+    counts = ("views", "likes", "views_before", "likes_before")
+    both = stack(cells, earlier)
+    days = (
+        both.groupBy("event_date", "dimension")
+        .agg(F.sum("views").alias("total"), F.sum("views_before").alias("total_before"))
+        .where((F.col("total") > 0) & (F.col("total_before") > 0))
+    )
+    segments = both.groupBy("event_date", *SEGMENT).agg(*totals(*counts))
+
+    def shift(name: str) -> Column:
+        return F.col(name) / F.col("total") - F.col(f"{name}_before") / F.col("total_before")
+
+    rate_before = F.try_divide("likes_before", "views_before")
+    rate_effect = (ctr() - rate_before) * F.col("views") / F.col("total")
+    mix_effect = F.when(rate_effect.isNull(), shift("likes")).otherwise(shift("views") * rate_before)
+    return look_up(segments, days, ["event_date", "dimension"], how="inner").select(
+        "event_date", *SEGMENT, *counts, F.zeroifnull(rate_effect).alias("rate_effect"), mix_effect.alias("mix_effect")
+    )
+
+
 def _message(figures: DataFrame, day: date) -> DataFrame:
     """The one message about ``day``, whether or not it has a row of ``figures``."""
     summed = figures.agg(F.lit(day).alias("event_date"), *totals("users", "views", "likes"))

@@ -223,3 +223,45 @@ SELECT dimension, dimension_value, cohort_week, week_number, count(*) AS cohort_
        retained / cohort_size AS retention
 FROM user_weeks GROUP BY dimension, dimension_value, cohort_week, week_number
 """
+
+APP_SESSIONS_REFRESH = f"""
+WITH {ACTIONS},
+events AS (
+    SELECT *, coalesce(time >= lag(time) OVER (PARTITION BY user_id ORDER BY time) + INTERVAL 30 MINUTE, true) AS opens
+    FROM (SELECT user_id, time, action, false AS sent FROM feed
+          UNION ALL SELECT user_id, time, NULL, true FROM messages)
+    WHERE user_id IS NOT NULL
+)
+SELECT user_id, session_no, min(time)::DATE AS event_date, min(time) AS session_start, max(time) AS session_end,
+       count(*) AS events, {VIEWS_AND_LIKES}, count(*) FILTER (sent) AS messages_sent
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY time) AS session_no FROM events)
+GROUP BY user_id, session_no
+"""
+
+CTR_CHANGE_BREAKDOWN = f"""
+WITH {_DAYS},
+compared AS (
+    SELECT day.event_date, day.views AS total, earlier.views AS total_before
+    FROM days AS day JOIN days AS earlier ON earlier.event_date = day.event_date - 1
+    WHERE day.views > 0 AND earlier.views > 0
+),
+segmented AS (
+    SELECT compared.*, action, feed.event_date = compared.event_date AS today,
+           unnest(['gender', 'age', 'os', 'source', 'exp_group']) AS dimension,
+           unnest([gender::VARCHAR, age::VARCHAR, os, source, exp_group::VARCHAR]) AS dimension_value
+    FROM compared JOIN feed ON feed.event_date BETWEEN compared.event_date - 1 AND compared.event_date
+    WHERE action IN ('view', 'like')
+),
+counts AS (
+    SELECT event_date, dimension, dimension_value, total, total_before,
+           count(*) FILTER (today AND action = 'view') AS views, count(*) FILTER (today AND action = 'like') AS likes,
+           count(*) FILTER (NOT today AND action = 'view') AS views_before,
+           count(*) FILTER (NOT today AND action = 'like') AS likes_before
+    FROM segmented GROUP BY ALL
+)
+SELECT * EXCLUDE (total, total_before),
+       if(views * views_before > 0, (likes / views - likes_before / views_before) * views / total, 0) AS rate_effect,
+       if(views * views_before > 0, (views / total - views_before / total_before) * likes_before / views_before,
+          likes / total - likes_before / total_before) AS mix_effect
+FROM counts
+"""
