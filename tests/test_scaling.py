@@ -1,12 +1,15 @@
 """Properties of the executed plans that decide whether a job survives large and skewed tables."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedgauge.jobs import JOBS
 from feedgauge.operators import joins
-from feedgauge.sources.tables import FEED
+from feedgauge.operators.arms import Registry
+from feedgauge.sources.tables import EXPERIMENTS, FEED
 from tests.awkward import BOT, awkward_tables
 from tests.compare import assert_same
 from tests.event_log import recording
@@ -31,15 +34,19 @@ def hot_dir(tmp_path_factory):
     """The awkward tables and two floods, both in one group and in one bucket a week.
 
     One account views one post and likes another, again and again. A crowd of equal users does the
-    same, and exchanges messages with that account.
+    same, and exchanges messages with that account. The account also writes under as many profiles as
+    the crowd has users, and three experiments never end.
     """
     folder = write(tmp_path_factory.mktemp("hot"), **awkward_tables(seed=2, size=1_500))
+    endless = dict(start_date=date(2022, 6, 1), end_date=date.max, control_group=1, test_group=2)
+    write(folder, experiments=[{"experiment_id": number, **endless} for number in (901, 902, 903)])
     moments = ["06-08 12:00", "06-15 12:00", "07-02 12:00"]
     for part in range(FILES):
         crowd = range(1_000 + part, 1_000 + HOT_ROWS, FILES)
         users, contacts = ([*crowd, *[repeated] * len(crowd)] for repeated in (BOT, 1))
         views = [action(user, moment, exp_group=2) for moment in moments for user in users]
         keys = [f"2022-05-09\t{user}\t0\t20\tiOS" for user in users]
+        write(folder, message_actions=[message(BOT, None, moments[-1], os=f"build {user}") for user in crowd])
         write(
             folder,
             feed_actions=views + [action(user, moments[1], "like", exp_group=2, post_id=99) for user in users],
@@ -60,6 +67,39 @@ def test_no_task_gets_a_whole_flood_and_no_join_pairs_everything(spark, hot_dir,
     assert not work.lopsided_stages(HOT_ROWS * 0.9)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "message_user_daily",
+        "daily_slices_load",
+        "daily_slices_backfill",
+        "top_posts_daily",
+        "alert_top_users",
+        "influential_accounts",
+        "ctr_without_influential_accounts",
+        "stream_experiment_monitor",
+    ],
+)
+def test_hot_keys_are_salted_when_nothing_can_be_broadcast(spark, hot_dir, configure, monkeypatch, name):
+    unaided = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.enabled": "false"}
+    configure(MINIATURE | unaided)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    with recording(spark) as work:
+        JOBS[name](spark, hot_dir).write.format("noop").mode("overwrite").save()
+    assert not work.lopsided_stages(HOT_ROWS * 0.9)
+
+
+def test_an_open_ended_experiment_is_one_row_to_join(spark, hot_dir):
+    assert Registry(EXPERIMENTS.read(spark, hot_dir).where("experiment_id BETWEEN 901 AND 903")).span_count == 3
+
+
+@pytest.mark.parametrize("name", ["daily_slices_load", "daily_slices_backfill", "message_user_daily"])
+def test_the_messages_are_scanned_once(spark, awkward_dir, name):
+    with recording(spark) as work:
+        JOBS[name](spark, awkward_dir).collect()
+    assert len(work.steps("FileScan", "message_actions.parquet")) == 1
+
+
 def test_a_window_over_raw_actions_would_be_noticed(spark, hot_dir, configure):
     configure(MINIATURE)
     number = F.row_number().over(Window.partitionBy("user_id").orderBy("time"))
