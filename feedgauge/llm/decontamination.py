@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.scratch import keep, workspace
+from feedgauge.llm.scratch import Workspace, keep
 from feedgauge.llm.text import Sequences, blocks, characters, gram_keys, ranges
 from feedgauge.operators.joins import broadcast_if_small
 from feedgauge.operators.ordering import running_sums
@@ -134,7 +134,7 @@ def flag_contaminated(
 
 def _benchmark_blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
     """The distinct items in one block or more, each exceeding :data:`BENCHMARK_BLOCK_BYTES` by one item at most."""
-    with workspace(benchmark.sparkSession) as store:
+    with Workspace() as store:
         items = benchmark.select("item_id", "text").dropna(subset="text").distinct()
         sized = items.withColumns({"bytes": F.octet_length("text") + _ITEM_BYTES, "draw": F.xxhash64(*items.columns)})
         summed = running_sums(store(sized), [], "draw", ["bytes"], F.shiftright("draw", 60))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from feedgauge.llm.links import components, local_roots
 from feedgauge.llm.packing import runs
 from feedgauge.llm.rows import one_row_per_id
-from feedgauge.llm.scratch import Store, keep, workspace
+from feedgauge.llm.scratch import Store, Workspace, keep
 from feedgauge.operators.joins import look_up, salted_join
 
 # The pivots are broadcast. Together they have at most so many components, at 4 bytes each.
@@ -91,7 +91,7 @@ def near_duplicate_vectors(
     finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     usable = rows.where(F.col("group").isNotNull() & finite & F.exists(vector, lambda value: value != 0))
 
-    with workspace(vectors.sparkSession) as store:
+    with Workspace() as store:
         equal = usable.groupBy("group", "vector")
         points = store(equal.agg(F.min("vec_id").alias("point"), F.count("*").alias("copies")))
         found = store(_compare(_tiles(store(_describe(points, index)), index, store), index, threshold))

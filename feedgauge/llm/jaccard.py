@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from feedgauge.llm.links import components
 from feedgauge.llm.packing import pack, shard_of, unpack
 from feedgauge.llm.rows import one_row_per_id
-from feedgauge.llm.scratch import Store, keep, workspace
+from feedgauge.llm.scratch import Store, Workspace, keep
 from feedgauge.llm.text import Sequences, blocks, ranges, run_sums, words
 from feedgauge.operators.joins import look_up, salted_join
 
@@ -79,7 +79,7 @@ def jaccard_join(
     least = Fraction(threshold).limit_denominator(10_000)
     texts = one_row_per_id(docs.select(docs[id_col].cast("long").alias("doc"), docs[text_col].alias("text")), "doc")
 
-    with workspace(docs.sparkSession) as store:
+    with Workspace() as store:
         sets = store(_ordered_sets(texts, shingle_words, least))
         distinct = store(_distinct_sets(sets))
         lists = store(_prefix_lists(distinct, least, store))
@@ -131,7 +131,7 @@ def _survey(texts: DataFrame, shingle_words: int) -> tuple[int, pa.Table]:
             columns = {"shingle": np.append(shingles[often], -1), "frequency": np.append(counts[often], counts.sum())}
             yield pa.record_batch(columns)
 
-    with workspace(texts.sparkSession) as store:
+    with Workspace() as store:
         repeats = texts.mapInArrow(count_repeats, "shingle long, frequency long")
         counts = store(repeats.groupBy("shingle").agg(F.sum("frequency").alias("frequency")))
         total = counts.agg(F.max("frequency")).first()[0] or 0

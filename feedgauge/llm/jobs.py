@@ -11,7 +11,7 @@ from feedgauge.llm.jaccard import jaccard_join
 from feedgauge.llm.language_id import fit_language_identifier
 from feedgauge.llm.mixing import Level, mix, word_count
 from feedgauge.llm.quality import classify_quality, fit_quality_model
-from feedgauge.llm.scratch import keep, workspace
+from feedgauge.llm.scratch import Workspace, keep
 from feedgauge.llm.sharding import assign_shards
 from feedgauge.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from feedgauge.llm.token_files import Vocabulary, scan_token_files, write_token_files
@@ -109,7 +109,7 @@ def page_archive(
     folder = join(warehouse(spark, out_dir), "archives")
     write_warc(PAGES.read(spark, data_dir), folder, ArchiveLayout(segment_bytes=segment_bytes))
     payload = ["payload_bytes", "payload_digest"]
-    with workspace(spark) as store:
+    with Workspace() as store:
         read = read_warc(spark, folder).withColumn("payload_bytes", F.length("payload").cast("long"))
         records = store(read.drop("payload", "url", "date"))
         responses = records.where("record_type = 'response'")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.packing import pack, runs, shard_of, unpack
-from feedgauge.llm.scratch import Store, workspace
+from feedgauge.llm.scratch import Store, Workspace
 from feedgauge.llm.text import blocks, gram_keys, run_sums, words
 
 ENTRIES_PER_SHARD = 500_000
@@ -71,7 +71,7 @@ def train(texts: DataFrame, order: int, keep: Store) -> NgramModel:
                 grams, codes = words(batch["text"][block]).padded(order - 1, 1).windows(order).distinct()
                 yield pa.record_batch([*grams.T, np.bincount(codes)], [*columns, "seen"])
 
-    with workspace(texts.sparkSession) as store:
+    with Workspace() as store:
         worded = texts.select("text").where(F.col("text").rlike(r"\S"))
         listed = worded.mapInArrow(list_grams, ", ".join(f"{name} long" for name in (*columns, "seen")))
         # Below the highest order, an n-gram counts once for each word that it has followed.

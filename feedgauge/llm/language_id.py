@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.rows import balanced_sample
-from feedgauge.llm.scratch import workspace
+from feedgauge.llm.scratch import Workspace
 from feedgauge.llm.text import END, START, blocks, characters, gram_keys, run_sums
 
 UNDETERMINED = "und"
@@ -161,7 +161,7 @@ def fit_language_identifier(
         raise ValueError("order and sample_bytes must be positive")
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), docs[lang_col].alias("lang"))
     held_out = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
-    with workspace(docs.sparkSession) as store:
+    with Workspace() as store:
         labelled = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         sample = balanced_sample(labelled, sample_bytes, store).withColumn("held_out", held_out)
         models = store(_estimate_models(sample, order))

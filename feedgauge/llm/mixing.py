@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.llm.rows import one_row_per_id
-from feedgauge.llm.scratch import keep, workspace
+from feedgauge.llm.scratch import Workspace, keep
 from feedgauge.operators.joins import look_up
 from feedgauge.operators.ordering import running_sums
 
@@ -94,7 +94,7 @@ def mix(
         raise ValueError("expected at least one level, and no negative amounts")
     path = F.array(*[docs[level.column].cast("string") for level in levels])
     rows = docs.select(docs[id_col], docs[tokens_col].cast("long"), path).toDF("doc_id", "n_tokens", "path")
-    with workspace(docs.sparkSession) as store:
+    with Workspace() as store:
         sized = one_row_per_id(store(rows), "doc_id").where("n_tokens > 0")
         leaves = store(sized.groupBy("path").agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")))
         leaf_count, corpus_tokens = leaves.agg(F.count("*"), F.sum("n_tokens")).first()

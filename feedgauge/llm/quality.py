@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.kneser_ney import NgramModel, log_likelihoods, train
 from feedgauge.llm.rows import balanced_sample, one_row_per_id
-from feedgauge.llm.scratch import keep, workspace
+from feedgauge.llm.scratch import Workspace, keep
 from feedgauge.operators.joins import look_up
 from feedgauge.operators.quantiles import rank_values, value_at
 
@@ -27,7 +27,7 @@ def fit_quality_model(trusted: DataFrame, *, order: int = 3, sample_bytes: int |
     if order < 1:
         raise ValueError("order must be positive")
     texts = trusted.select(F.col("doc_id").alias("id"), "text", "lang").where(F.col("text").rlike(r"\S"))
-    with workspace(trusted.sparkSession) as store:
+    with Workspace() as store:
         return train(texts if sample_bytes is None else balanced_sample(texts, sample_bytes, store), order, keep)
 
 
@@ -46,7 +46,7 @@ def classify_quality(docs: DataFrame, model: NgramModel, *, keep_share: float =
         raise ValueError("keep_share must be above 0 and at most 1")
     rows = one_row_per_id(docs.select(F.col("doc_id").cast("long").alias("doc"), "text", "lang"), "doc")
     perplexity = F.when(F.col("n_words") > 0, F.exp(-F.col("log_likelihood") / (F.col("n_words") + 1)))
-    with workspace(docs.sparkSession) as store:
+    with Workspace() as store:
         scored = store(
             log_likelihoods(rows.drop("lang"), model)
             .join(rows.drop("text"), "doc")

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +14,32 @@ Store = Callable[[DataFrame], DataFrame]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-@contextmanager
-def workspace(spark: SparkSession) -> Iterator[Store]:
-    """Yields a function that writes rows to the shared folder and returns them as read back.
+class Workspace:
+    """A context for intermediate tables. Calling it writes rows to the shared folder and reads them back.
 
     The tables are removed when the block ends, so whatever is needed later goes through :func:`keep`.
     """
-    with storage.scratch_folder(spark) as folder:
-        yield lambda rows: _through(rows, storage.join(folder, uuid.uuid4().hex))
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, ExitStack] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        with ExitStack() as cleanup:
+            folder = cleanup.enter_context(storage.scratch_folder(rows.sparkSession))
+            table = _through(rows, storage.join(folder, "rows"))
+            self._folders[table] = cleanup.pop_all()
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove ``tables`` of this workspace that will not be read again."""
+        for table in tables:
+            self._folders.pop(table).close()
 
 
 def keep(rows: DataFrame) -> DataFrame:

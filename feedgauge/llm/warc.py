@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.files import list_files, open_stream, write_files
 from feedgauge.llm.rows import one_row_per_id
-from feedgauge.llm.scratch import Store, workspace
+from feedgauge.llm.scratch import Store, Workspace
 from feedgauge.llm.warc_format import chunked, format_record, http_payload, parse_records
 from feedgauge.operators.joins import broadcast_if_small, look_up
 
@@ -84,7 +84,7 @@ def write_warc(
 
     url, payload = F.coalesce("url", F.lit("about:blank")), F.coalesce("html", F.lit("")).cast("binary")
     rows = one_row_per_id(pages.select("page_id", url.alias("url"), payload.alias("payload")), "page_id")
-    with workspace(pages.sparkSession) as store:
+    with Workspace() as store:
         revisits = _revisits(rows.where(F.length("payload") >= min_revisit_bytes), store)
         planned = rows.join(broadcast_if_small(revisits, revisits.count()), "page_id", "left")
         return write_files(planned, encode, folder, ".warc.gz", layout.file_bytes)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from feedgauge.llm.scratch import keep, workspace
+from feedgauge.llm.scratch import Workspace, keep
 from feedgauge.llm.tables import DOCUMENTS
 from tests.llm.corpus import prose, write
 
@@ -74,7 +74,7 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
 
 
 def test_a_workspace_removes_only_its_own_tables(spark):
-    with workspace(spark) as store:
+    with Workspace() as store:
         passing = store(spark.range(3, numPartitions=1))
         lasting = keep(passing)
     assert not Path(passing.inputFiles()[0].removeprefix("file://")).exists()
