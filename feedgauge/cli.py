@@ -7,17 +7,19 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timezone
 from typing import Any, get_args
 
 from feedgauge.functions.calendar import Period
-from feedgauge.jobs import AREAS, JOBS, Job
+from feedgauge.jobs import AREAS, Job
 from feedgauge.operators.arms import Groups
 from feedgauge.operators.bands import AlertRule
 from feedgauge.session import build_session
 from feedgauge.sources.sinks import replace_table
 
+Areas = Mapping[str, Mapping[str, Job]]
+
 # How the values of the less obvious types are written.
 _FORMS = {
     str: "NAME",
@@ -29,10 +31,10 @@ _FORMS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show its result or store it."""
-    chosen = build_parser(datetime.now(timezone.utc)).parse_args(arguments)
-    job = JOBS[chosen.job]
+def main(arguments: Sequence[str] | None = None, areas: Areas = AREAS) -> None:
+    """Run one job of ``areas``, and show its result or store it."""
+    chosen = build_parser(datetime.now(timezone.utc), areas).parse_args(arguments)
+    job = _by_name(areas)[chosen.job]
     options = {option.name: getattr(chosen, option.name) for option in _options_of(job)}
     result = job(build_session(chosen.master), chosen.data_dir, **options)
     if chosen.result_dir is not None:
@@ -41,17 +43,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(chosen.show, truncate=80)
 
 
-def build_parser(now: datetime) -> argparse.ArgumentParser:
+def build_parser(now: datetime, areas: Areas = AREAS) -> argparse.ArgumentParser:
     """A parser with a subcommand per job. Jobs that run on a schedule default to ``now``."""
     catalogue = "\n\n".join(
-        "\n".join([f"{area}:", *[f"  {name:<32}{_summary(job)}" for name, job in jobs.items()]])
-        for area, jobs in AREAS.items()
+        "\n".join([f"{area}:", *[f"  {name:<33} {_summary(job)}" for name, job in jobs.items()]])
+        for area, jobs in areas.items()
     )
     verbatim = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser(prog="feedgauge", epilog=catalogue, formatter_class=verbatim)
     commands = parser.add_subparsers(dest="job", metavar="job", required=True, help="one of the jobs below")
     present = {"run_time": now, "run_date": now.date(), "start": now.date()}
-    for name, job in JOBS.items():
+    for name, job in _by_name(areas).items():
         command = commands.add_parser(name, description=inspect.getdoc(job), formatter_class=verbatim)
         command.add_argument("data_dir", help="the folder that holds the input tables, or catalog:<namespace>")
         for option in _options_of(job):
@@ -62,6 +64,10 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
     return parser
 
 
+def _by_name(areas: Areas) -> dict[str, Job]:
+    return {name: job for jobs in areas.values() for name, job in jobs.items()}
+
+
 def _summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
@@ -79,7 +85,7 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter, def
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     else:
-        hint = "default: no limit" if default is None else "default: %(default)s"
+        hint = "optional" if default is None else "default: %(default)s"
         command.add_argument(flag, type=_reader_of(kind), default=default, metavar=_FORMS.get(kind, "N"), help=hint)
 
 

@@ -28,7 +28,8 @@ from feedgauge.streaming import buckets, daily, dedupe, experiments
 Job = Callable[..., DataFrame]
 
 
-def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs that ``modules`` define, by name."""
     return {
         name: member
         for module in modules
@@ -41,10 +42,10 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 
 AREAS = {
-    "etl": _jobs_in(daily_slices, ingest, extracts, user_days, user_state, audits),
-    "monitoring": _jobs_in(alerts, metrics, outages, backtests, forecast),
-    "product": _jobs_in(report, dashboards, sessions, audience, retention, return_model),
-    "experiments": _jobs_in(runs, splits, ctr, significance, smoothing, resampling, scorecards, circles, uplift),
-    "streaming": _jobs_in(buckets, live_alerts, daily, experiments, dedupe),
+    "etl": jobs_in(daily_slices, ingest, extracts, user_days, user_state, audits),
+    "monitoring": jobs_in(alerts, metrics, outages, backtests, forecast),
+    "product": jobs_in(report, dashboards, sessions, audience, retention, return_model),
+    "experiments": jobs_in(runs, splits, ctr, significance, smoothing, resampling, scorecards, circles, uplift),
+    "streaming": jobs_in(buckets, live_alerts, daily, experiments, dedupe),
 }
 JOBS = {name: job for jobs in AREAS.values() for name, job in jobs.items()}
