@@ -65,7 +65,8 @@ FROM grid LEFT JOIN feed_buckets AS f USING (ts) LEFT JOIN message_buckets AS m
 """
 
 _SERVICES = f"""{ACTIONS},
-actions AS (SELECT 'feed' AS service, ts, loaded_at FROM feed UNION ALL SELECT 'messenger', ts, loaded_at FROM messages)
+actions AS (SELECT 'feed' AS service, ts, user_id, loaded_at FROM feed
+            UNION ALL SELECT 'messenger', ts, user_id, loaded_at FROM messages)
 """
 
 _OUTAGES = f"""{_SERVICES},
