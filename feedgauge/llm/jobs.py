@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgauge.llm.chat import expand_conversations
 from feedgauge.llm.decontamination import flag_contaminated
 from feedgauge.llm.embedding_dedup import near_duplicate_vectors
 from feedgauge.llm.jaccard import jaccard_join
@@ -13,7 +14,7 @@ from feedgauge.llm.mixing import Level, mix, word_count
 from feedgauge.llm.quality import classify_quality, fit_quality_model
 from feedgauge.llm.scratch import Workspace, keep
 from feedgauge.llm.sharding import assign_shards
-from feedgauge.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from feedgauge.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from feedgauge.llm.token_files import Vocabulary, scan_token_files, write_token_files
 from feedgauge.llm.warc import ArchiveLayout, read_warc, write_warc
 from feedgauge.operators.joins import broadcast_if_small, salted_join
@@ -71,10 +72,10 @@ def document_shards(spark: SparkSession, data_dir: str, *, shards: int = SHARDS,
     """List the shard and slot of every document, with its size and checksum.
 
     The ``law`` of this sharding is equal ``rows``. One more shard would deal all rows anew, so there
-    is no ``grown_shard``.
+    is no ``grown_shard``. A null text has no bytes.
     """
-    content = F.col("text").cast("binary")
-    size = F.coalesce(F.length(content).cast("long"), F.lit(0)) + RECORD_OVERHEAD_BYTES
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    size = F.length(content).cast("long") + RECORD_OVERHEAD_BYTES
     docs = DOCUMENTS.read(spark, data_dir).select(
         "doc_id", size.alias("size"), F.crc32(content).alias("text_crc32"), F.lit("rows").alias("law")
     )
@@ -131,3 +132,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds a passage of the benchmark."""
     flagged = flag_contaminated(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
     return flagged.select("doc_id", "contaminated", "n_items", "leaked_chars")
+
+
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format the conversations as one training example per assistant turn."""
+    return expand_conversations(CONVERSATIONS.read(spark, data_dir))

@@ -72,6 +72,6 @@ def test_the_job_reports_sizes_and_checksums_without_python(spark, tmp_path):
     assert {doc: row[1:4] for doc, row in found.items()} == {
         1: (18, 235179326, "rows"),
         2: (16, 0, "rows"),
-        3: (16, None, "rows"),
+        3: (16, 0, "rows"),
     }
     assert not work.steps("Python") and not work.steps("Arrow")
