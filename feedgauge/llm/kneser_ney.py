@@ -90,7 +90,7 @@ def log_likelihoods(texts: DataFrame, model: NgramModel) -> DataFrame:
     """``doc, n_words, log_likelihood`` (in nats, of the words and the end) for the unique ``doc, text``.
 
     The commonest n-grams, which would be hot keys, are weighed where the text is read. The others
-    that pass the filter are joined with their shard, in the lane of their block of text.
+    that pass the filter are joined with their shard, in the lane of their input partition.
     """
     order, shards = model.order, model.shards
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -113,16 +113,15 @@ def log_likelihoods(texts: DataFrame, model: NgramModel) -> DataFrame:
                 place = common.get_indexer(keys)
                 known_counts = np.diff(known.searchsorted(order * np.cumsum(windows.counts)), prepend=0)
                 local = np.column_stack([sequences.lengths, run_sums(common_weights[place], known_counts, np.int64)])
-                rare, lane = place < 0, int(shard_of(ids[:1], lanes)[0])
-                yield _tag(pack(shard[rare], keys=keys[rare], values=doc[rare]), lane, _REQUESTS)
-                yield _tag(pack(shard_of(ids, shards), keys=ids, values=local.view("V16").ravel()), lane, _TOTALS)
+                rare = place < 0
+                yield _tag(pack(shard[rare], keys=keys[rare], values=doc[rare]), _REQUESTS)
+                yield _tag(pack(shard_of(ids, shards), keys=ids, values=local.view("V16").ravel()), _TOTALS)
 
-    copies = model.table.select(
-        "shard", "keys", "weights", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))), F.lit(_MODEL)
-    )
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
     partial = (
-        texts.mapInArrow(request, "shard int, keys binary, values binary, lane int, kind int")
-        .union(copies)
+        texts.mapInArrow(request, "shard int, keys binary, values binary, kind int")
+        .withColumn("lane", F.spark_partition_id() % lanes)
+        .union(model.table.select("shard", "keys", "weights", F.lit(_MODEL), every_lane))
         .repartition("shard", "lane")
         .sortWithinPartitions("shard", "lane", "kind")
         .mapInArrow(_answer, "doc long, n_words long, weight long")
@@ -217,10 +216,8 @@ def _summarise(model: NgramModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return unpack(parts["common_keys"]), np.append(unpack(parts["common_weights"], np.int32), np.int32(0)), filters
 
 
-def _tag(packed: pa.RecordBatch, lane: int, kind: int) -> pa.RecordBatch:
-    for name, value in (("lane", lane), ("kind", kind)):
-        packed = packed.append_column(name, pa.array(np.full(len(packed), value, np.int32)))
-    return packed
+def _tag(packed: pa.RecordBatch, kind: int) -> pa.RecordBatch:
+    return packed.append_column("kind", pa.array(np.full(len(packed), kind, np.int32)))
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
