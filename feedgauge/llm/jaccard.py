@@ -116,7 +116,7 @@ def _shingled(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator
             yield batch["doc"][block].to_numpy(), shingle_sets(batch["text"][block], shingle_words)
 
 
-def _survey(texts: DataFrame, shingle_words: int) -> tuple[int, pa.Table]:
+def _find_hot_shingles(texts: DataFrame, shingle_words: int) -> tuple[int, pa.Table]:
     """The summed size of all sets, and the ``shingle, frequency`` of those common enough to overload a shard.
 
     A hot shingle repeats within blocks of text, so only such repeats are summed. Its frequency may
@@ -146,7 +146,7 @@ def _ordered_sets(texts: DataFrame, shingle_words: int, least: Fraction) -> Data
     own ones. They are empty, and ``set_id`` is null, unless a shared shingle reaches the prefix.
     ``typicality`` is the mean frequency class, highest for the original among edited copies.
     """
-    total, hot = _survey(texts, shingle_words)
+    total, hot = _find_hot_shingles(texts, shingle_words)
     shards = total // SHINGLES_PER_SHARD + 1
     known = texts.sparkSession.sparkContext.broadcast((hot["shingle"].to_numpy(), hot["frequency"].to_numpy()))
 
