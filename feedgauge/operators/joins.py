@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedgauge.sources.storage import materialize
@@ -43,15 +43,12 @@ def look_up(
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join by shuffle, in which no key of ``rows`` overloads a task.
 
-    The keys of ``rows`` are counted first. A hot key is spread over a number of salts in
-    proportion to its rows, and its entries in ``table`` are repeated for each of them. Exact
-    copies differ in their partition only, so that goes into the salt too.
+    A hot key is spread over a number of salts in proportion to its rows, and its entries in
+    ``table`` are repeated for each of them. Exact copies differ in their partition only, so that
+    goes into the salt too. The keys of ``rows`` are read beforehand to find the hot ones.
     """
     key = F.xxhash64(*keys)
-    fair_share = max(rows.count() / SALTS, MIN_ROWS_PER_SALT)
-    hot = rows.groupBy(key.alias("key")).count().where(F.col("count") > fair_share)
-    # Fewer than SALTS keys can have more than their fair share.
-    tiers = hot.groupBy(F.ceil(F.log2(F.col("count") / fair_share))).agg(F.collect_list("key")).collect()
+    tiers = _hot_tiers(rows.select(key.alias("key")))
     if not tiers:
         return rows.join(table, list(keys), how)
     salts = F.coalesce(*[F.when(key.isin(hashes), 2**tier) for tier, hashes in tiers], F.lit(1))
@@ -60,6 +57,20 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
+def _hot_tiers(keys: DataFrame) -> list[Row]:
+    """Rows of a tier t and the keys with up to 2**t fair shares. There is room for :data:`SALTS` such keys.
+
+    The shares are estimated from a sample, which decides where rows meet but never which.
+    """
+    total = keys.count()
+    if total <= MIN_ROWS_PER_SALT:
+        return []
+    fair_share = max(total / SALTS, MIN_ROWS_PER_SALT)
+    rate = MIN_ROWS_PER_SALT / fair_share
+    shares = keys.sample(rate, seed=0).groupBy("key").agg((F.count("*") / (rate * fair_share)).alias("shares"))
+    return shares.where("shares > 1").groupBy(F.ceil(F.log2("shares"))).agg(F.collect_list("key")).collect()
+
+
 def _counted(rows: DataFrame, row_count: int | None) -> tuple[DataFrame, int]:
     if row_count is not None:
         return rows, row_count
