@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pathlib import Path
 
 _SQL_EVENTS = "org.apache.spark.sql.execution.ui.SparkListenerSQL"
+_PATIENCE_MS = 120_000
 
 
 def settings(folder):
@@ -16,6 +17,7 @@ def settings(folder):
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
         "spark.eventLog.excludedPatterns": f"{_SQL_EVENTS}AdaptiveExecutionUpdate,SparkListenerStageSubmitted",
+        "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.maxMetadataStringLength": "1000",
     }
@@ -23,10 +25,18 @@ def settings(folder):
 
 @dataclass
 class Work:
-    """The physical plan of every query, and per stage the number of rows that each task read from a shuffle."""
+    """The physical plan of every query, and per stage the number of rows that each task read from a shuffle.
+
+    ``tagged`` has the part of it that ran under each job tag.
+    """
 
     plans: list[str] = field(default_factory=list)
     shuffled_rows: dict[int, list[int]] = field(default_factory=dict)
+    tagged: dict[str, "Work"] = field(default_factory=dict)
+
+    def with_tags(self, tags):
+        """The whole, and the part of each of ``tags``."""
+        return [self, *[self.tagged.setdefault(tag, Work()) for tag in tags]]
 
     def steps(self, *words):
         """The lines of the plans that hold all of ``words``."""
@@ -42,15 +52,24 @@ def recording(spark):
     """Gives a :class:`Work` that is filled in when the block ends."""
     (path,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
     wait_for_events = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
-    wait_for_events()
+    wait_for_events(_PATIENCE_MS)
     start, work = path.stat().st_size, Work()
     yield work
-    wait_for_events()
+    wait_for_events(_PATIENCE_MS)
     with path.open("rb") as log:
         log.seek(start)
-        events = [json.loads(line) for line in log if line.startswith(b'{"Event"') and line.endswith(b"\n")]
-    queries = [event for event in events if event["Event"] == f"{_SQL_EVENTS}ExecutionStart"]
-    work.plans += [query["physicalPlanDescription"] for query in queries]
-    for task in (event for event in events if "Task Metrics" in event):
-        rows = task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-        work.shuffled_rows.setdefault(task["Stage ID"], []).append(rows)
+        _tally((json.loads(line) for line in log if line.startswith(b'{"Event"') and line.endswith(b"\n")), work)
+
+
+def _tally(events, work):
+    tags_of_stage = {}
+    for event in events:
+        if event["Event"] == f"{_SQL_EVENTS}ExecutionStart":
+            for part in work.with_tags(event["jobTags"]):
+                part.plans.append(event["physicalPlanDescription"])
+        elif event["Event"] == "SparkListenerJobStart":
+            tags_of_stage |= dict.fromkeys(event["Stage IDs"], event["Properties"].get("spark.job.tags", "").split(","))
+        elif "Task Metrics" in event:
+            rows = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+            for part in work.with_tags(tags_of_stage.get(event["Stage ID"], [])):
+                part.shuffled_rows.setdefault(event["Stage ID"], []).append(rows)

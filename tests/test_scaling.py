@@ -1,5 +1,6 @@
 """Properties of the executed plans that decide whether a job survives large and skewed tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -57,14 +58,39 @@ def hot_dir(tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def flooded(spark, hot_dir, request):
+    """The outcome and the work of each selected job. Small jobs leave most cores idle, so several run at once."""
+    session = spark.newSession()
+    for setting in MINIATURE.items():
+        session.conf.set(*setting)
+
+    def run(name):
+        session.sparkContext.clearJobTags()
+        session.sparkContext.addJobTag(name)
+        JOBS[name](session, hot_dir).write.format("noop").mode("overwrite").save()
+
+    names = [item.callspec.params["name"] for item in request.session.items if "flooded" in item.fixturenames]
+    with pytest.MonkeyPatch.context() as patch, recording(spark) as work, ThreadPoolExecutor(4) as pool:
+        patch.setattr(joins, "MAX_BROADCAST_ROWS", 1_000)
+        outcomes = {name: pool.submit(run, name) for name in names}
+    return {name: (outcome, work.tagged.get(name)) for name, outcome in outcomes.items()}
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_no_task_gets_a_whole_flood_and_no_join_pairs_everything(spark, hot_dir, configure, monkeypatch, name):
-    configure(MINIATURE)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1_000)
-    with recording(spark) as work:
-        JOBS[name](spark, hot_dir).write.format("noop").mode("overwrite").save()
+def test_no_task_gets_a_whole_flood_and_no_join_pairs_everything(flooded, name):
+    outcome, work = flooded[name]
+    outcome.result()
     assert work.plans and not [step for step in UNSCALABLE_STEPS if work.steps(step)]
-    assert not work.lopsided_stages(HOT_ROWS * 0.9)
+    assert work.shuffled_rows and not work.lopsided_stages(HOT_ROWS * 0.9)
+
+
+def test_a_jobs_work_includes_its_micro_batches_and_concurrent_steps(spark, awkward_dir):
+    spark.sparkContext.addJobTag("whole")
+    with recording(spark) as work:
+        JOBS["stream_late_rows"](spark, awkward_dir)
+    spark.sparkContext.clearJobTags()
+    assert (work.tagged["whole"].plans, work.tagged["whole"].shuffled_rows) == (work.plans, work.shuffled_rows)
 
 
 @pytest.mark.parametrize(
