@@ -1,8 +1,10 @@
 """Connected components by randomised contraction.
 
-In every pass each node picks, by a fresh hash, one of its links and takes the name of that link's
-lower end. Nodes of equal name merge. That shrinks chains and stars alike by a constant factor on
-average and never adds a link, and the smallest node of a component always keeps its name. See
+In every pass each node picks one of its links and takes the name of that link's lower end. Nodes of
+equal name merge, which never adds a link, and the smallest node of a component keeps its name.
+
+At first a node picks the lowest name in reach, which settles stars and dense groups at once. Later
+it picks by a fresh hash, which shrinks long chains too by a constant factor on average. See
 Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 from feedgauge.operators.joins import look_up
 from feedgauge.sources.storage import scratch_table
 
+_GREEDY_PASSES = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links``; a component is named after its smallest node.
@@ -25,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.toDF("one", "other")
     passes: list[tuple[DataFrame, int]] = []
     while not passes or not links.isEmpty():
-        names = scratch_table(_rename(links, seed=len(passes)))
+        names = scratch_table(_rename(links, len(passes)))
         passes.append((names, names.count()))
         links = scratch_table(_contract(links, *passes[-1]))
 
@@ -36,9 +40,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _rename(links: DataFrame, seed: int) -> DataFrame:
+def _rename(links: DataFrame, done: int) -> DataFrame:
     ends = links.select(F.explode(F.array("one", "other")).alias("node"), F.least("one", "other").alias("lower"))
-    return ends.groupBy("node").agg(F.min_by("lower", F.xxhash64(F.lit(seed), "lower")).alias("component"))
+    rank = F.col("lower") if done < _GREEDY_PASSES else F.xxhash64(F.lit(done), "lower")
+    return ends.groupBy("node").agg(F.min_by("lower", rank).alias("component"))
 
 
 def _contract(links: DataFrame, names: DataFrame, node_count: int) -> DataFrame:
