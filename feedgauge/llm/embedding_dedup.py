@@ -24,10 +24,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.links import components, local_roots
 from feedgauge.llm.packing import runs
 from feedgauge.llm.rows import one_row_per_id
 from feedgauge.llm.scratch import Store, Workspace, keep
+from feedgauge.operators.components import connected_components
 from feedgauge.operators.joins import look_up, salted_join
 
 # The pivots are broadcast. Together they have at most so many components, at 4 bytes each.
@@ -95,7 +95,7 @@ def near_duplicate_vectors(
         equal = usable.groupBy("group", "vector")
         points = store(equal.agg(F.min("vec_id").alias("point"), F.count("*").alias("copies")))
         found = store(_compare(_tiles(store(_describe(points, index)), index, store), index, threshold))
-        labels = components(found.select("point", "root"), store).toDF("point", "component")
+        labels = connected_components(found.select("point", "root")).toDF("point", "component")
         degrees = found.groupBy("point").agg(F.sum("links").alias("links"))
         linked = store(degrees.join(labels, "point"))
 
@@ -237,3 +237,17 @@ def _tile_links(
     unit = _unit_rows(rows["vector"], dimensions)
     one, other = np.nonzero(candidates & (unit[left] @ unit[right].T >= threshold))
     return left[one], right[other]
+
+
+def local_roots(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the links from ``one`` to ``other``, and the smallest node that each can reach."""
+    nodes, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
+    near, far = ends[: len(one)], ends[len(one) :]
+    root = np.arange(len(nodes))
+    while len(near):
+        np.minimum.at(root, np.maximum(near, far), np.minimum(near, far))
+        while (root[root] != root).any():
+            root = root[root]
+        apart = root[near] != root[far]
+        near, far = root[near[apart]], root[far[apart]]
+    return nodes, nodes[root]

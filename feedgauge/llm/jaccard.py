@@ -27,11 +27,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.links import components
 from feedgauge.llm.packing import pack, shard_of, unpack
 from feedgauge.llm.rows import one_row_per_id
 from feedgauge.llm.scratch import Store, Workspace, keep
 from feedgauge.llm.text import Sequences, blocks, ranges, run_sums, words
+from feedgauge.operators.components import connected_components
 from feedgauge.operators.joins import look_up, salted_join
 
 SHINGLES_PER_SHARD = 1_000_000
@@ -53,8 +53,8 @@ class JaccardJoin(NamedTuple):
     id reachable by links), ``copy_of`` (the smallest id with an equal set) and ``kept`` (whether it
     names its component).
 
-    ``links`` has the verified pairs between different sets that hold the components together:
-    ``doc_a < doc_b`` and their ``jaccard``. Pairs within a component need not all be there.
+    ``links`` has verified pairs of different sets, each under its smallest document: ``doc_a < doc_b``
+    and their ``jaccard``.
     """
 
     documents: DataFrame
@@ -62,7 +62,13 @@ class JaccardJoin(NamedTuple):
 
 
 def jaccard_join(
-    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    *,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    every_link: bool = False,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> JaccardJoin:
     """Group documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -71,6 +77,9 @@ def jaccard_join(
     fewer words, they are one shingle. A null or wordless text has the empty set and links with
     nothing. The threshold is applied in integers, so a pair exactly on it links.
 
+    The components are exact. The links returned are enough to hold them together, or with
+    ``every_link`` all there are, which grow with the square of a group of near copies.
+
     Rows without an id are left out, and of rows that share an id the greatest text counts. Other
     columns are ignored, and an empty table gives empty results.
     """
@@ -86,12 +95,13 @@ def jaccard_join(
 
         tried = store(_pairs(lists.where(_may_link(least, "", "hub_")), "doc", "hub_doc"))
         links = store(_verify(tried, distinct, least))
-        labels = store(components(links.drop("jaccard"), store))
+        labels = store(connected_components(links.drop("jaccard")))
 
-        untried = store(_unconnected_pairs(lists, labels, least, store).join(tried, ["doc_a", "doc_b"], "left_anti"))
+        remaining = _unconnected_pairs(lists, labels.limit(0) if every_link else labels, least, store)
+        untried = store(remaining.join(tried, ["doc_a", "doc_b"], "left_anti"))
         if not untried.isEmpty() and not (more := store(_verify(untried, distinct, least))).isEmpty():
             links = links.union(more)
-            labels = store(components(links.drop("jaccard"), store))
+            labels = store(connected_components(labels.union(more.drop("jaccard"))))
 
         return JaccardJoin(keep(_label_documents(sets, distinct, labels)), keep(links))
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from feedgauge.llm import jaccard, links
+from feedgauge.llm import jaccard
 from feedgauge.llm.jobs import similar_documents
 from feedgauge.llm.sql import SIMILAR_DOCUMENTS
 from feedgauge.operators import joins
@@ -47,12 +47,14 @@ def shingles(text, width):
     return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1)) if words}
 
 
-@pytest.mark.parametrize("width, threshold, miniature", [(4, "0.85", False), (5, "0.8", True)])
-def test_components_equal_those_of_all_pairs(spark, monkeypatch, width, threshold, miniature):
+@pytest.mark.parametrize(
+    "width, threshold, miniature, every_link",
+    [(4, "0.85", False, False), (5, "0.8", True, False), (5, "0.8", True, True)],
+)
+def test_components_equal_those_of_all_pairs(spark, monkeypatch, width, threshold, miniature, every_link):
     if miniature:
         monkeypatch.setattr(jaccard, "SHINGLES_PER_SHARD", 10_000)
         monkeypatch.setattr(jaccard, "LIST_PIECE", 4)
-        monkeypatch.setattr(links, "LINKS_PER_TASK", 40)
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 150)
         monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 4)
     texts = odd_texts()
@@ -65,12 +67,14 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, width, threshol
     assert Fraction(threshold) in linked.values()
 
     docs = frame(spark, texts.items(), SCHEMA, CLASHING)
-    result = jaccard.jaccard_join(docs, shingle_words=width, threshold=float(threshold))
+    result = jaccard.jaccard_join(docs, shingle_words=width, threshold=float(threshold), every_link=every_link)
     expected = {doc: (doc, len(sets[doc]), component[doc], copy_of[doc], component[doc] == doc) for doc in sets}
     assert by_id(result.documents) == expected
     found = result.links.collect()
     assert len(set(found)) == len(found)
     assert all(value == pytest.approx(float(linked[a, b])) for a, b, value in found)
+    between_sets = [(a, b) for a, b in linked if (copy_of[a], copy_of[b]) == (a, b)]
+    assert len(found) == len(between_sets) if every_link else len(found) < len(between_sets)
 
 
 def test_a_large_group_of_near_copies_is_verified_once_per_member(spark, monkeypatch):

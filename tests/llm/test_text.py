@@ -9,7 +9,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedgauge.llm.links import local_roots
+from feedgauge.llm.embedding_dedup import local_roots
 from feedgauge.llm.packing import pack, shard_of, unpack
 from feedgauge.llm.text import blocks, characters, words
 from tests.llm.corpus import smallest_reachable
