@@ -79,7 +79,8 @@ def find_passages(
     ``edits``, the fewest that any of its windows needs. The documents are never shuffled.
 
     Null and empty texts match nothing on either side. Null ids are passed on, a repeated document
-    is reported again and a repeated item is not. Other columns are ignored.
+    is reported again and a repeated item is not. Equal texts under different item ids each match.
+    Other columns are ignored, and if either table is empty there are no passages.
     """
     texts = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
     types = [table.schema[name].dataType.simpleString() for table, name in ((texts, "doc_id"), (benchmark, "item_id"))]

@@ -93,7 +93,7 @@ class LanguageIdentifier:
         - ``rejected``: whether the score is below ``min_score``.
 
         A text that is null or has no letter is ``und`` with score 0 and no cross-entropy, and is
-        rejected; so is every text if nothing was learned. Repeated rows stay.
+        rejected; so is every text if nothing was learned. Repeated rows stay, and an empty table stays empty.
         """
         plain = {language: tuple(model) for language, model in self.models.items()}
         arrays, settings = docs.sparkSession.sparkContext.broadcast(plain), replace(self, models={})

@@ -87,8 +87,9 @@ def mix(
     has. A leaf's budget is rounded down to whole tokens. A node of weight 0 gets nothing.
 
     Documents with a null, zero or negative token count are never picked, nor are those without an
-    id. Of rows that share an id, the one with most tokens counts. Other columns are ignored, and
-    an empty table gives empty results.
+    id. Of rows that share an id, the one with most tokens counts. Equal draws are ordered by id, and a
+    document longer than what is left of a budget is picked with that many ``tokens_taken``. Other
+    columns are ignored, and an empty table gives empty results.
     """
     if not levels or min(total_tokens or 0, corpus_share, max_epochs) < 0:
         raise ValueError("expected at least one level, and no negative amounts")

@@ -25,8 +25,11 @@ def assign_shards(rows: DataFrame, shards: int, *, keys: Sequence[str] = ("doc_i
 
     The outcome depends on the ``keys`` and the ``seed`` only, not on the order or partitioning of
     the input. Null keys are values like any other. Rows with equal keys are ordered by a hash of
-    their other columns, and repeated rows each get a slot of their own. The rows are read twice,
-    the first time their keys only, and shuffled once. An empty table stays empty.
+    their other columns, and repeated rows each get a slot of their own. All columns pass through
+    unchanged, whatever their length or name, and an empty table stays empty.
+
+    The rows are read twice, the first time their keys only, and shuffled once. Rows with equal keys
+    are numbered by one task, so choose ``keys`` that tell nearly all rows apart.
     """
     if shards < 1:
         raise ValueError("shards must be positive")

@@ -71,7 +71,9 @@ def write_token_files(
     """Tokenize every whole text into ``.bin`` files in a new folder, without a shuffle.
 
     Returns where each row went: ``doc_id, path`` and its ``ordinal`` in that file, from 0. A null or
-    empty text is a document without tokens. Rows with repeated or null ids are all written.
+    empty text is a document without tokens. A text of any length stays in one file, and only runs
+    longer than :data:`MAX_RUN_CHARS` are encoded in pieces. Rows with repeated or null ids are all
+    written, other columns are ignored, and an empty table gives no files.
     """
     ranks, layout = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks), vocabulary.format
 

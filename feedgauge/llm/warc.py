@@ -72,7 +72,8 @@ def write_warc(
     The payload is the html in UTF-8, empty for null. Among equal payloads of ``min_revisit_bytes`` or
     more, the largest page id is stored as a response and the others as revisits of it. A null url
     is ``about:blank``, and what a header cannot hold is percent-encoded. Rows without an id are left
-    out, and of rows that share one the greatest url and html count. Other columns are ignored.
+    out, and of rows that share one the greatest url and html count. A page of any length is stored
+    whole, in segments. Other columns are ignored, and an empty table gives no files.
     """
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
