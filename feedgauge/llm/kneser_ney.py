@@ -144,33 +144,36 @@ def discounts(frequencies: Mapping[int, int]) -> list[float]:
     return [0.5, 1.0, 1.5]
 
 
-def _smooth(counts: list[DataFrame], columns: list[str], store: Store) -> tuple[float, int, DataFrame]:
+def _smooth(counts: list[DataFrame], columns: list[str], store: Workspace) -> tuple[float, int, DataFrame]:
     """From the ``counts`` of each order: the floor, the number of n-grams, and rows of ``words, weight, seen``."""
     stacked = reduce(DataFrame.union, [level.select(F.lit(n).alias("n"), "count") for n, level in enumerate(counts, 1)])
     classes = stacked.groupBy("n", F.least("count", F.lit(5))).agg(F.count("*"), F.sum("count")).collect()
 
     weights, lower, floor = [], None, 0.0
-    for n, level in enumerate(counts, 1):
+    for n, counted in enumerate(counts, 1):
         gram = columns[-n:]
         frequencies = {count: grams for length, count, grams, _ in classes if length == n}
         amounts = discounts(frequencies)
-        level = level.withColumn("discount", F.element_at(F.lit(amounts), F.least("count", F.lit(3)).cast("int")))
+        discount = F.element_at(F.lit(amounts), F.least("count", F.lit(3)).cast("int"))
         if n == 1:
             total = max(sum(mass for length, _, _, mass in classes if length == 1), 1)
             spared = sum(amounts[min(count, 3) - 1] * grams for count, grams in sorted(frequencies.items())) or 1
             floor = math.log(spared / total / (sum(frequencies.values()) + 1))
-            level = level.withColumns({"total": F.lit(total), "inherited": F.lit(math.exp(floor))})
+            used, level = counted, counted.withColumns({"total": F.lit(total), "inherited": F.lit(math.exp(floor))})
         else:
-            back_off = (F.sum("discount") / F.sum("count")).alias("back_off")
-            contexts = store(level.groupBy(*gram[:-1]).agg(F.sum("count").alias("total"), back_off))
+            back_off = (F.sum(discount) / F.sum("count")).alias("back_off")
+            contexts = store(counted.groupBy(*gram[:-1]).agg(F.sum("count").alias("total"), back_off))
             weights.append(contexts.select(F.array(*gram[:-1]), F.log("back_off"), F.lit(0)))
-            level = level.join(contexts, gram[:-1]).join(lower.select(*gram[1:], "probability"), gram[1:])
+            # Storing between the two joins keeps only one join's shuffle on disk at a time.
+            used = store(counted.join(contexts, gram[:-1]))
+            store.release(counted)
+            level = used.join(lower.select(*gram[1:], "probability"), gram[1:])
             level = level.withColumn("inherited", F.col("back_off") * F.col("probability"))
-        probability = (F.col("count") - F.col("discount")) / F.col("total") + F.col("inherited")
-        gain = F.log(probability / F.col("inherited"))
-        lower = level.select(*gram, "seen", probability.alias("probability"), gain.alias("gain"))
-        if n < len(counts):
-            lower = store(lower)
+        probability = (F.col("count") - discount) / F.col("total") + F.col("inherited")
+        gain = F.log(probability / F.col("inherited")).alias("gain")
+        for_next_order = [probability.alias("probability")] if n < len(counts) else []
+        lower = store(level.select(*gram, "seen", gain, *for_next_order))
+        store.release(used)
         weights.append(lower.select(F.array(*gram), "gain", "seen"))
     entries = sum(grams for _, _, grams, _ in classes)
     return floor, entries, reduce(DataFrame.union, weights).toDF("words", "weight", "seen")
