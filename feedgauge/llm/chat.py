@@ -18,15 +18,14 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.operators.joins import look_up
+
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 ROLE_LABELS = {"system": "System", "user": "User", "assistant": "Assistant"}
 
-# The examples of a longer conversation are cut from it by several tasks.
-EXAMPLES_PER_TASK = 16
-
 
 def expand_conversations(turns: DataFrame, *, turns_per_part: int = 4096) -> DataFrame:
     """Expand rows of ``conv_id, turn, role, text`` into examples.
@@ -44,34 +43,26 @@ def expand_conversations(turns: DataFrame, *, turns_per_part: int = 4096) -> Dat
     text; repeated rows are separate turns. Rows with a null ``conv_id`` are one conversation. Other
     columns are ignored, and an empty table gives no examples.
     """
-    parts = _render_parts(turns, turns_per_part)
-    tasks = F.sequence(F.lit(1), F.size("targets"), F.lit(EXAMPLES_PER_TASK))
-    shared_out = (
-        parts.where(F.size("targets") > EXAMPLES_PER_TASK)
-        .withColumn("first", F.explode(tasks))
-        .withColumn("targets", F.slice("targets", F.col("first"), EXAMPLES_PER_TASK))
-        .repartition("conversation", "part", "first")
-        .drop("first")
+    rows = turns.select(
+        # Unlike a null id, a struct that holds one can be joined on.
+        F.struct("conv_id").alias("conversation"),
+        F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
+        "turn",
+        *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
     )
-    targets = (
-        parts.where(F.size("targets") <= EXAMPLES_PER_TASK)
-        .union(shared_out)
+    mask = ["trainable", "loss_start", "loss_end"]
+    endings = (
+        _render_parts(rows)
         .select("conversation", "part", "rendered", F.inline("targets"))
-    )
-    endings = targets.select(
-        "conversation",
-        "example",
-        "part",
-        F.left("rendered", "end").alias("text"),
-        "trainable",
-        "loss_start",
-        "loss_end",
+        .select("conversation", "example", "part", F.left("rendered", "end").alias("text"), *mask)
     )
 
-    later = parts.where("part > 0").select("conversation", "part", "targets.example")
+    several = rows.where("part > 0").select("conversation").distinct()
+    parts = _render_parts(look_up(rows, several, ["conversation"], how="left_semi"))
+    later = parts.select("conversation", F.col("part").alias("last"), F.col("targets.example").alias("examples"))
     openings = (
         parts.drop("targets")
-        .join(later.toDF("conversation", "last", "examples"), "conversation")
+        .join(later, "conversation")
         .where("part < last")
         .repartition("conversation", "part", "last")
         .select("conversation", F.explode("examples"), "part", "rendered", F.lit(False), F.lit(0), F.lit(0))
@@ -141,43 +132,34 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def _render_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _render_parts(rows: DataFrame) -> DataFrame:
     """``conversation, part``, its turns ``rendered``, and the ``targets`` at which examples end in it."""
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    role, end = F.col("role"), F.col("end")
     custom = F.concat(F.lit("["), F.replace(escape(role), F.lit(ROLE_END), F.lit(":\\ ")), F.lit("]"))
     label = F.coalesce(*[F.when(role == name, written) for name, written in ROLE_LABELS.items()], custom)
-    part = F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0))
-    # Unlike a null id, a struct that holds one can be joined on.
-    grouped = turns.groupBy(F.struct("conv_id").alias("conversation"), part.alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", role.alias("role"), text.alias("text"), label.alias("label"))))
+    head = F.concat(F.lit(TURN_START), label, F.lit(ROLE_END))
+
+    along = Window.partitionBy("conversation", "part").orderBy("turn", "role", "text")
+    piece = F.concat(head, escape(F.col("text")), F.lit(TURN_END))
+    placed = rows.withColumns(
+        {
+            "place": F.row_number().over(along) - 1,
+            "end": F.sum(F.length(piece)).over(along.rowsBetween(Window.unboundedPreceding, 0)).cast("int"),
+            "is_last": F.lead("role").over(along).isNull(),
+        }
     )
-
-    def render(turn: Column) -> Column:
-        head = F.concat(F.lit(TURN_START), turn["label"], F.lit(ROLE_END))
-        whole = F.concat(head, escape(turn["text"]), F.lit(TURN_END))
-        return F.struct(whole.alias("text"), F.length(head).alias("head"), (turn["role"] == "assistant").alias("reply"))
-
-    def advance(ends: Column, piece: Column) -> Column:
-        return F.array_append(ends, F.element_at(ends, -1) + F.length(piece["text"]))
-
-    def target(piece: Column, place: Column) -> Column:
-        start, end = F.col("ends")[place], F.col("ends")[place + 1]
-        mask = [F.when(piece["reply"], edge).otherwise(0) for edge in (start + piece["head"], end - len(TURN_END))]
-        fields = F.struct(
-            F.struct("part", place.alias("place")).alias("example"),
-            end.alias("end"),
-            piece["reply"].alias("trainable"),
-            mask[0].alias("loss_start"),
-            mask[1].alias("loss_end"),
-        )
-        return F.when(piece["reply"] | (place == F.size("pieces") - 1), fields)
-
-    pieces = grouped.toDF("conversation", "part", "turns").withColumn("pieces", F.transform("turns", render))
-    return pieces.withColumn("ends", F.aggregate("pieces", F.array(F.lit(0)), advance)).select(
-        "conversation",
-        "part",
-        F.array_join("pieces.text", "").alias("rendered"),
-        F.array_compact(F.transform("pieces", target)).alias("targets"),
+    is_reply = role == "assistant"
+    target = F.struct(
+        F.struct("part", "place").alias("example"),
+        end,
+        is_reply.alias("trainable"),
+        F.when(is_reply, end - F.length(piece) + F.length(head)).otherwise(0).alias("loss_start"),
+        F.when(is_reply, end - len(TURN_END)).otherwise(0).alias("loss_end"),
+    )
+    pieces = F.sort_array(F.collect_list(F.struct("place", piece.alias("text"))))
+    return placed.groupBy("conversation", "part").agg(
+        F.array_join(pieces["text"], "").alias("rendered"),
+        F.collect_list(F.when(is_reply | F.col("is_last"), target)).alias("targets"),
     )
 
 
