@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.llm.scratch import releasing_shuffles
+from feedgauge.llm.scratch import lean_execution
 from feedgauge.sources import storage
 
 MANIFEST = "_manifest"
@@ -51,7 +51,7 @@ def write_files(rows: DataFrame, encode: Encoder, folder: str, suffix: str, file
                         break
             yield pa.record_batch({"name": [name], "length": [length], "ids": pa.array([ids], pa.list_(pa.int64()))})
 
-    with releasing_shuffles(spark):
+    with lean_execution(spark):
         rows.mapInArrow(write, _MANIFEST_SCHEMA).write.parquet(storage.join(target, MANIFEST))
     return _read_manifest(spark, target)
 

@@ -11,7 +11,12 @@ from feedgauge.sources import storage
 
 Store = Callable[[DataFrame], DataFrame]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    # Drop a query's shuffle files when it ends, instead of at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes of text at a time, so larger batches would only take memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 class Workspace:
@@ -48,17 +53,19 @@ def keep(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
+def lean_execution(spark: SparkSession) -> Iterator[None]:
+    """Run the queries of the block with little disk and memory, and then restore the session's settings."""
+    before = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
     try:
+        for setting in _LEAN_SETTINGS.items():
+            spark.conf.set(*setting)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for setting in before.items():
+            spark.conf.set(*setting)
 
 
 def _through(rows: DataFrame, path: str) -> DataFrame:
-    with releasing_shuffles(rows.sparkSession):
+    with lean_execution(rows.sparkSession):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
