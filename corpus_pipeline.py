@@ -3,8 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` holds the tables of the corpus. All but the last return the columns of ``documents``.
 
-In every stage a null in any column is allowed, other columns are dropped, and an empty table stays
-empty.
+In every stage a null in any column is allowed, texts of any length are read whole, other columns are
+dropped, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.decontamination import flag_contaminated
 from feedgauge.llm.jaccard import jaccard_join
-from feedgauge.llm.jobs import SHARDS, TARGET_MIXTURE, is_held_out, with_mixing_columns
+from feedgauge.llm.jobs import SHARDS, TARGET_MIXTURE, with_mixing_columns
 from feedgauge.llm.language_id import fit_language_identifier
 from feedgauge.llm.mixing import mix
 from feedgauge.llm.rows import one_row_per_id
@@ -31,10 +31,10 @@ MIXTURE_SHARE = 0.8
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the labelled languages, and fill in missing labels.
 
-    Texts that are null or have no letter go too. Repeated rows stay.
+    Texts that are null or have no letter go too, and only these if no document has a label. Repeated rows stay.
     """
     docs = docs.select(*COLUMNS)
-    identified = fit_language_identifier(docs.where(~is_held_out())).identify(docs)
+    identified = fit_language_identifier(docs).identify(docs)
     return identified.where(~F.col("rejected")).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
