@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.rows import balanced_sample
@@ -93,7 +93,8 @@ class LanguageIdentifier:
         - ``rejected``: whether the score is below ``min_score``.
 
         A text that is null or has no letter is ``und`` with score 0 and no cross-entropy, and is
-        rejected; so is every text if nothing was learned. Repeated rows stay, and an empty table stays empty.
+        rejected. If nothing was learned, the other texts are ``und`` too, but nothing speaks for rejecting
+        them. Repeated rows stay, and an empty table stays empty.
         """
         plain = {language: tuple(model) for language, model in self.models.items()}
         arrays, settings = docs.sparkSession.sparkContext.broadcast(plain), replace(self, models={})
@@ -106,7 +107,8 @@ class LanguageIdentifier:
         # Marked as non-deterministic, it is not evaluated a second time for a filter on its result.
         found = docs.withColumn("lang_pred", predict.asNondeterministic()(docs[text_col]))
         best = F.col("lang_pred")
-        rejected = (best["score"] < min_score) | best["cross_entropy"].isNull()
+        doubtful = (best["score"] < min_score) | best["cross_entropy"].isNull()
+        rejected = doubtful if self.models else ~_has_letter(docs[text_col])
         fields = {name: best[name] for name in ("lang_pred", "score", "cross_entropy")}
         return found.withColumns({**fields, "rejected": rejected})
 
@@ -162,7 +164,7 @@ def fit_language_identifier(
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), docs[lang_col].alias("lang"))
     held_out = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
     with Workspace() as store:
-        labelled = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        labelled = rows.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
         sample = balanced_sample(labelled, sample_bytes, store).withColumn("held_out", held_out)
         models = store(_estimate_models(sample, order))
         entries = models.agg(F.sum(F.size("keys"))).first()[0] or 0
@@ -253,6 +255,10 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
+def _has_letter(text: Column) -> Column:
+    return text.isNotNull() & text.rlike(r"\p{L}")
+
+
 def _is_letter(symbols: np.ndarray) -> np.ndarray:
     distinct, place = np.unique(symbols, return_inverse=True)
     return np.array([point < START and chr(point).isalpha() for point in distinct.tolist()], bool)[place]

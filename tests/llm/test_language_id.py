@@ -74,8 +74,8 @@ def test_a_tie_goes_to_the_first_language_by_name(spark):
 
 
 def test_without_training_texts_everything_is_undetermined(spark):
-    (row,) = identify(spark, fit_language_identifier(frame(spark, [], SCHEMA)), ["words"])
-    assert (row.lang_pred, row.rejected) == ("und", True)
+    rows = identify(spark, fit_language_identifier(frame(spark, [], SCHEMA)), ["words", "123", None])
+    assert [(row.lang_pred, row.rejected) for row in rows] == [("und", False), ("und", True), ("und", True)]
 
 
 def test_models_too_large_to_broadcast_are_refused(spark, monkeypatch):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from feedgauge.llm.scratch import Workspace, keep
 from feedgauge.llm.tables import DOCUMENTS
-from tests.llm.corpus import prose, write
+from tests.llm.corpus import frame, prose, write
 
 QUESTION = prose("question", 30)
 CLEAN = [(doc, prose(doc, 120, lang), lang, f"site{doc % 3}", 0) for doc, lang in enumerate(["en", "de"] * 150)]
@@ -68,6 +68,22 @@ def test_every_mixed_document_gets_a_slot(after):
     assert sorted(row.slot * 40 + row.shard for row in after["sharding"]) == list(range(len(after["mixing"])))
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [3, 3, 4, None]),
+        ("near_duplicates", [1, 2, 3, 4]),
+        ("decontamination", [1, 2, 3, 3, 4, None]),
+        ("mixing", [3, 4]),
+        ("sharding", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, corpus_dir, name, kept):
+    texts = [(1, None), (2, ""), *[(3, prose(3, 50))] * 2, (4, "x" * 2_000_000 + " y" * 50), (None, "no id")]
+    docs = frame(spark, texts, DOCUMENTS.schema.toDDL())
+    assert ids(dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir).collect()) == kept
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write(tmp_path))
     assert result.isEmpty() and result.columns == [*DOCUMENTS.schema.names, "shard", "slot"]
