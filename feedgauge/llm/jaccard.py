@@ -91,7 +91,7 @@ def jaccard_join(
     with Workspace() as store:
         sets = store(_ordered_sets(texts, shingle_words, least))
         distinct = store(_distinct_sets(sets))
-        lists = store(_prefix_lists(distinct, least, store))
+        lists = store(_prefix_lists(distinct, least))
 
         tried = store(_pairs(lists.where(_may_link(least, "", "hub_")), "doc", "hub_doc"))
         links = store(_verify(tried, distinct, least))
@@ -219,7 +219,7 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
     return candidates.join(smallest, "doc", "left_semi")
 
 
-def _prefix_lists(sets: DataFrame, least: Fraction, store: Store) -> DataFrame:
+def _prefix_lists(sets: DataFrame, least: Fraction) -> DataFrame:
     """The inverted lists of prefix tokens that have several ``members``, each row with its list's hub.
 
     ``rest`` counts the shingles of the set from this token on.
@@ -233,8 +233,7 @@ def _prefix_lists(sets: DataFrame, least: Fraction, store: Store) -> DataFrame:
     hub = F.max(F.struct("typicality", "doc", "size", "rest"))
     hubs = postings.groupBy("token").agg(hub.alias("hub"), F.count("*").alias("members")).where("members > 1")
     fields = [F.col("hub")[name].alias(f"hub_{name}") for name in ("doc", "size", "rest")]
-    hubs = store(hubs.select("token", "members", *fields))
-    return look_up(postings.drop("typicality"), hubs, ["token"], hubs.count(), "inner")
+    return salted_join(postings.drop("typicality"), hubs.select("token", "members", *fields), ["token"])
 
 
 def _may_link(least: Fraction, one: str, other: str) -> Column:
