@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.llm.scratch import keep
 from feedgauge.operators.joins import look_up
 
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
@@ -31,43 +32,42 @@ def expand_conversations(turns: DataFrame, *, turns_per_part: int = 4096) -> Dat
     """Expand rows of ``conv_id, turn, role, text`` into examples.
 
     The columns are ``conv_id``; ``example``, the ``part`` and ``place`` of its last turn; ``part``; ``text``;
-    ``trainable``; and the loss mask ``loss_start, loss_end``, in code points of ``text`` from 0. Turns
-    that no reply follows end an example that is not trainable and has an empty mask, so that no
-    turn is lost.
+    ``trainable``; the loss mask ``loss_start, loss_end``, in code points of ``text`` from 0; and ``split``.
+    Turns that no reply follows end an example that is not trainable and has an empty mask, so that
+    no turn is lost.
 
     An example is one row with part 0, unless its conversation has turn numbers of ``turns_per_part``
-    or more. Then it has a row for each run of so many numbers, to be read in the order of ``part``,
-    and no task ever holds the whole conversation.
+    or more. Then it is ``split`` into a row for each run of so many numbers, to be read in the order
+    of ``part``, and no task ever holds the whole conversation.
 
     A null text or role is empty. Turns are ordered by number with nulls first, then by role and
     text; repeated rows are separate turns. Rows with a null ``conv_id`` are one conversation. Other
     columns are ignored, and an empty table gives no examples.
     """
+    # Unlike a null id, a struct that holds one can be joined on.
+    conversation = F.struct("conv_id").alias("conversation")
     rows = turns.select(
-        # Unlike a null id, a struct that holds one can be joined on.
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
+        conversation,
         F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
         "turn",
         *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
     )
-    mask = ["trainable", "loss_start", "loss_end"]
-    endings = (
-        _render_parts(rows)
-        .select("conversation", "part", "rendered", F.inline("targets"))
-        .select("conversation", "example", "part", F.left("rendered", "end").alias("text"), *mask)
-    )
+    long = keep(rows.where("part > 0").select("conversation").distinct())
+    count = long.count()
+    whole = _render_parts(look_up(rows, long, ["conversation"], count, "left_anti"))
+    parts = _render_parts(look_up(rows, long, ["conversation"], count, "left_semi"))
 
-    several = rows.where("part > 0").select("conversation").distinct()
-    parts = _render_parts(look_up(rows, several, ["conversation"], how="left_semi"))
-    later = parts.select("conversation", F.col("part").alias("last"), F.col("targets.example").alias("examples"))
+    later = parts.select(conversation, F.col("part").alias("last"), F.col("targets.example").alias("examples"))
     openings = (
-        parts.drop("targets")
+        parts.select(conversation, "conv_id", "part", "rendered")
         .join(later, "conversation")
         .where("part < last")
         .repartition("conversation", "part", "last")
-        .select("conversation", F.explode("examples"), "part", "rendered", F.lit(False), F.lit(0), F.lit(0))
+        .select("conv_id", F.explode("examples"), "part", "rendered", F.lit(False), F.lit(0), F.lit(0))
     )
-    return endings.union(openings).select("conversation.conv_id", *endings.columns[1:])
+    split = _endings(parts).union(openings).withColumn("split", F.lit(True))
+    return _endings(whole).withColumn("split", F.lit(False)).union(split)
 
 
 def parse_turns(text: Column) -> Column:
@@ -95,7 +95,37 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     - ``n_turns`` and ``turns_sha256``, of role, line break, text and line break for each turn;
     - ``loss_chars`` and ``loss_sha256``, of all text under the loss masks, in order;
     - ``formatted_chars`` of all its examples, and ``n_examples``, the trainable ones.
+
+    A conversation in one part is digested by the task that formatted it. The parts of a split one
+    stream through its digests in order.
     """
+    whole = _read_parts(examples.where(~F.col("split"))).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("turns", 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_examples",
+    )
+    parts = _read_parts(examples.where("split")).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.union(parts.mapInArrow(_digest_parts, whole.schema.toNullable()))
+
+
+def escape(text: Column) -> Column:
+    """``text`` without any control string of the template."""
+    for control, escaped in (("\\", "\\\\"), ("##", "#\\#"), ("</turn>", "<\\/turn>")):
+        text = F.replace(text, F.lit(control), F.lit(escaped))
+    return text
+
+
+def unescape(text: Column) -> Column:
+    """The inverse of :func:`escape`."""
+    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+
+
+def _read_parts(examples: DataFrame) -> DataFrame:
+    """For each ``conv_id, part``: the bytes of its ``turns`` and of the text under its ``loss`` masks, and counts."""
     trained = F.when(F.col("trainable"), F.struct("example", loss_text(examples).alias("text")))
     parts = examples.groupBy("conv_id", "part").agg(
         parse_turns(F.max_by("text", "example")).alias("turns"),
@@ -103,7 +133,7 @@ def audit_examples(examples: DataFrame) -> DataFrame:
         F.sum(F.length("text")).alias("formatted_chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read = parts.select(
+    return parts.select(
         "conv_id",
         "part",
         F.size("turns").cast("long").alias("n_turns"),
@@ -113,33 +143,16 @@ def audit_examples(examples: DataFrame) -> DataFrame:
         "formatted_chars",
         F.size("replies").cast("long").alias("n_examples"),
     )
-    schema = (
-        f"conv_id {examples.schema['conv_id'].dataType.simpleString()}, n_turns long, turns_sha256 string, "
-        "loss_chars long, loss_sha256 string, formatted_chars long, n_examples long"
-    )
-    return read.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(_digest_parts, schema)
-
-
-def escape(text: Column) -> Column:
-    """``text`` without any control string of the template."""
-    for control, escaped in (("\\", "\\\\"), ("##", "#\\#"), ("</turn>", "<\\/turn>")):
-        text = F.replace(text, F.lit(control), F.lit(escaped))
-    return text
-
-
-def unescape(text: Column) -> Column:
-    """The inverse of :func:`escape`."""
-    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
 def _render_parts(rows: DataFrame) -> DataFrame:
-    """``conversation, part``, its turns ``rendered``, and the ``targets`` at which examples end in it."""
+    """``conv_id, part``, its turns ``rendered``, and the ``targets`` at which examples end in it."""
     role, end = F.col("role"), F.col("end")
     custom = F.concat(F.lit("["), F.replace(escape(role), F.lit(ROLE_END), F.lit(":\\ ")), F.lit("]"))
     label = F.coalesce(*[F.when(role == name, written) for name, written in ROLE_LABELS.items()], custom)
     head = F.concat(F.lit(TURN_START), label, F.lit(ROLE_END))
 
-    along = Window.partitionBy("conversation", "part").orderBy("turn", "role", "text")
+    along = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
     piece = F.concat(head, escape(F.col("text")), F.lit(TURN_END))
     placed = rows.withColumns(
         {
@@ -157,12 +170,20 @@ def _render_parts(rows: DataFrame) -> DataFrame:
         F.when(is_reply, end - len(TURN_END)).otherwise(0).alias("loss_end"),
     )
     pieces = F.sort_array(F.collect_list(F.struct("place", piece.alias("text"))))
-    return placed.groupBy("conversation", "part").agg(
+    return placed.groupBy("conv_id", "part").agg(
         F.array_join(pieces["text"], "").alias("rendered"),
         F.collect_list(F.when(is_reply | F.col("is_last"), target)).alias("targets"),
     )
 
 
+def _endings(parts: DataFrame) -> DataFrame:
+    """The last row of each example: the rendered part in which it ends, up to its target."""
+    # Spark prunes an empty branch through explode, but not through inline.
+    targets = parts.withColumn("target", F.explode("targets")).select("conv_id", "part", "rendered", "target.*")
+    text = F.left("rendered", "end").alias("text")
+    return targets.select("conv_id", "example", "part", text, "trainable", "loss_start", "loss_end")
+
+
 def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream the sorted parts of each conversation through its two digests."""
 

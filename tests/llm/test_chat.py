@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from feedgauge.llm.chat import audit_examples, expand_conversations, loss_text, parse_turns
+from tests.event_log import recording
 from tests.llm.corpus import by_id, frame
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -71,6 +72,13 @@ def test_each_reply_is_an_example_with_all_turns_before_it(spark, turns_per_part
         assert audited[conv][1:5] == (len(ordered), digests[0], len(trained), digests[1])
 
 
+def test_short_conversations_are_formatted_and_read_back_in_one_shuffle(spark):
+    rows = [(conv, turn, ("user", "assistant")[turn % 2], "ok") for turn in range(4) for conv in range(100)]
+    with recording(spark) as work:
+        assert len(audit_examples(expand_conversations(frame(spark, rows, SCHEMA))).collect()) == 100
+    assert [sum(tasks) for tasks in work.shuffled_rows.values() if sum(tasks) >= 100] == [len(rows)]
+
+
 def test_an_empty_table_gives_no_examples(spark):
     examples = expand_conversations(frame(spark, [], SCHEMA))
     assert examples.isEmpty() and audit_examples(examples).isEmpty()
