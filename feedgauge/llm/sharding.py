@@ -10,14 +10,19 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedgauge.llm.scratch import keep
+from feedgauge.operators.ordering import running_sums
 
 # Rows are numbered within so many hash buckets. Their offsets are all that is broadcast.
 BUCKETS = 16_384
+# A bucket with more than so many rows and fair shares holds a hot key, and is numbered by many tasks.
+CROWDED_ROWS, CROWDED_SHARES = 1_024, 8
+
 _FEISTEL_STEPS = 6
+_CONTENT_BLOCK_BITS = 12
 
 
 def assign_shards(rows: DataFrame, shards: int, *, keys: Sequence[str] = ("doc_id",), seed: int = 0) -> DataFrame:
@@ -28,8 +33,8 @@ def assign_shards(rows: DataFrame, shards: int, *, keys: Sequence[str] = ("doc_i
     their other columns, and repeated rows each get a slot of their own. All columns pass through
     unchanged, whatever their length or name, and an empty table stays empty.
 
-    The rows are read twice, the first time their keys only, and shuffled once. Rows with equal keys
-    are numbered by one task, so choose ``keys`` that tell nearly all rows apart.
+    The rows are read twice, the first time their keys only, and shuffled once. One key, or one
+    repeated row, may make up most of the table: its rows are then set aside and spread over many tasks.
     """
     if shards < 1:
         raise ValueError("shards must be positive")
@@ -75,20 +80,47 @@ def permuted(number: Column, total: int, seed: int, inverse: bool = False) -> Co
 def _number_rows(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
     """Each ``row`` as a struct with its ``number`` from 0, and how many there are."""
     row = F.col("row")
-    key = [row[name] for name in keys]
+    key = F.struct(*[row[name] for name in keys])
     # Maps cannot be hashed, but their JSON can.
     content = [F.to_json(row[name]) if "map<" in kind else row[name] for name, kind in rows.dtypes]
     bucketed = rows.select(F.struct("*").alias("row")).select(
         row,
-        F.pmod(F.xxhash64(*key), BUCKETS).alias("bucket"),
-        F.struct(*key, F.xxhash64(*content, *[column.isNull() for column in content])).alias("order"),
+        F.pmod(F.xxhash64(key), BUCKETS).alias("bucket"),
+        key.alias("key"),
+        F.xxhash64(*content, *[column.isNull() for column in content]).alias("content"),
     )
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
     sizes = bucketed.groupBy("bucket").count()
     offsets = keep(sizes.withColumn("offset", F.sum("count").over(before) - F.col("count")))
-    number = F.col("offset") + F.row_number().over(Window.partitionBy("bucket").orderBy("order")) - 1
-    numbered = bucketed.join(F.broadcast(offsets), "bucket").select("row", number.alias("number"))
-    return numbered, offsets.agg(F.sum("count")).first()[0] or 0
+    total, largest = (value or 0 for value in offsets.agg(F.sum("count"), F.max("count")).first())
+    room = max(CROWDED_ROWS, CROWDED_SHARES * total // BUCKETS)
+
+    placed = bucketed.join(F.broadcast(offsets), "bucket")
+    numbered = _count_on(placed.where(F.col("count") <= room), Window.partitionBy("bucket"))
+    if largest > room:
+        numbered = numbered.union(_number_crowded(placed.where(F.col("count") > room)))
+    return numbered, total
+
+
+def _number_crowded(placed: DataFrame) -> DataFrame:
+    """The numbers that one task per bucket would give, without any task holding a bucket.
+
+    Equal rows of one input partition make a cell, and a running sum of the cells' sizes tells where
+    each begins. The cells of equal rows lie side by side, so the partitioning leaves no trace.
+    """
+    cell = ["bucket", "key", "content", "origin"]
+    rows = keep(placed.withColumn("origin", F.spark_partition_id()))
+    sizes = keep(rows.groupBy(*cell, "offset").agg(F.count("*").alias("size")))
+    block = F.struct("key", F.shiftright("content", 64 - _CONTENT_BLOCK_BITS))
+    summed = running_sums(sizes, ["bucket"], F.struct(*cell), ["size"], block)
+    offsets = summed.select(*cell, (F.col("offset") + F.col("size_so_far") - F.col("size")).alias("offset"))
+    return _count_on(rows.drop("offset").join(offsets.hint("merge"), cell), Window.partitionBy(*cell))
+
+
+def _count_on(rows: DataFrame, group: WindowSpec) -> DataFrame:
+    """``row, number``: each ``group`` numbered from its ``offset``."""
+    number = F.col("offset") + F.row_number().over(group.orderBy("key", "content")) - 1
+    return rows.select("row", number.alias("number"))
 
 
 def _quotient(number: Column, divisor: int) -> Column:

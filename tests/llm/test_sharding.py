@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.llm import sharding
 from feedgauge.llm.jobs import document_shards
 from feedgauge.llm.sharding import assign_shards, permuted, write_shards
 from tests.event_log import recording
@@ -56,6 +57,24 @@ def test_only_the_seed_changes_the_outcome(spark):
     assert len(first & placed(frame(spark, ROWS, SCHEMA), 2)) < 10
 
 
+def test_a_hot_key_and_a_repeated_row_are_spread_without_changing_the_outcome(spark, configure, monkeypatch):
+    def flood(partitions):
+        doc_id = F.when(F.col("id") < 500, F.col("id"))
+        text = F.when(F.col("id") % 2 == 0, F.col("id").cast("string"))
+        return spark.range(0, 12_000, 1, partitions).select(doc_id.alias("doc_id"), text.alias("text"))
+
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    with recording(spark) as work:
+        spread = assign_shards(flood(16), 40).collect()
+    assert sorted(row.slot * 40 + row.shard for row in spread) == list(range(12_000))
+    assert not work.lopsided_stages(4_000)
+
+    monkeypatch.setattr(sharding, "CROWDED_ROWS", 12_000)
+    with recording(spark) as work:
+        assert set(assign_shards(flood(3), 40).collect()) == set(spread)
+    assert work.lopsided_stages(4_000)
+
+
 def test_shards_are_written_in_slot_order(spark, out_dir):
     write_shards(assign_shards(frame(spark, ROWS[:30], SCHEMA), 3), out_dir)
     files = Path(out_dir).glob("shard=*/*.parquet")
