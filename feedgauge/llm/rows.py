@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.scratch import Store
+from feedgauge.llm.scratch import Store, keep
 from feedgauge.operators.joins import look_up
 
 # What a sampled row counts for besides its text, so that the budget also bounds the number of rows.
@@ -15,12 +15,16 @@ _ROW_BYTES = 100
 def one_row_per_id(rows: DataFrame, id_col: str) -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep the greatest by the other columns.
 
-    Only the ids are shuffled to find repeats; a table without any is not shuffled at all.
+    Only the ids are shuffled to find repeats, and then only the rows that have one.
     """
     rows = rows.where(F.col(id_col).isNotNull())
-    if rows.groupBy(id_col).agg(F.count("*").alias("rows")).where("rows > 1").count() == 0:
+    repeated = keep(rows.groupBy(id_col).agg(F.count("*").alias("rows")).where("rows > 1").select(id_col))
+    count = repeated.count()
+    if count == 0:
         return rows
-    return rows.groupBy(id_col).agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")
+    alone, rivals = (look_up(rows, repeated, [id_col], count, how) for how in ("left_anti", "left_semi"))
+    winners = rivals.groupBy(id_col).agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")
+    return keep(winners).unionByName(alone)
 
 
 def balanced_sample(texts: DataFrame, sample_bytes: int, store: Store) -> DataFrame:
