@@ -21,7 +21,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.packing import runs
@@ -32,9 +32,10 @@ from feedgauge.operators.joins import look_up, salted_join
 
 # The pivots are broadcast. Together they have at most so many components, at 4 bytes each.
 MAX_PIVOT_COMPONENTS = 1 << 24
+# A task holds one bundle of short lists at a time, whose vectors have about so many components at most.
+BUNDLE_COMPONENTS = 1 << 24
 
-_LIST = ("group", "dimensions", "first", "second")
-_TILE = ("row_piece", "column_piece")
+_PIVOT = ("group", "dimensions", "first")
 # Sampled vectors with a higher cosine to an earlier one are no pivots: which is nearer would be chance.
 _MAX_PIVOT_COSINE = 0.9
 _SCORES_AT_ONCE = 1 << 22
@@ -93,8 +94,10 @@ def near_duplicate_vectors(
 
     with Workspace() as store:
         equal = usable.groupBy("group", "vector")
-        points = store(equal.agg(F.min("vec_id").alias("point"), F.count("*").alias("copies")))
-        found = store(_compare(_tiles(store(_describe(points, index)), index, store), index, threshold))
+        distinct = store(equal.agg(F.min("vec_id").alias("point"), F.count("*").alias("copies")))
+        points = store(_describe(distinct, index))
+        store.release(distinct)
+        found = store(_compare(_tiles(points, index, store), index, threshold))
         labels = connected_components(found.select("point", "root")).toDF("point", "component")
         degrees = found.groupBy("point").agg(F.sum("links").alias("links"))
         linked = store(degrees.join(labels, "point"))
@@ -169,33 +172,57 @@ def _describe(points: DataFrame, index: PivotIndex) -> DataFrame:
 
 
 def _tiles(described: DataFrame, index: PivotIndex, store: Store) -> DataFrame:
-    """Each point under each of its lists. A long list is cut into pieces, and each two pieces make a tile."""
+    """Each point in each tile in which it is compared, with the ``seconds`` that name its lists there.
+
+    The short lists of a ``first`` pivot travel in bundles, so a vector is sent once for all of them.
+    A long list is a bundle of its own and is cut into pieces, of which each two make a tile.
+    """
     posted = F.sort_array(F.slice("nearest", 1, index.posted))
-    places = combinations(range(index.posted), 2)
-    pairs = [F.struct(posted[one].alias("first"), posted[other].alias("second")) for one, other in places]
-    postings = described.select("*", F.size("vector").alias("dimensions"), F.inline(F.array(*pairs)))
-    sizes = postings.groupBy(*_LIST).agg(F.ceil(F.count("*") / index.tile_size).alias("pieces"))
-    long = store(sizes.where("pieces > 1"))
-
-    pieces = F.coalesce("pieces", F.lit(1))
-    met = look_up(postings, long, _LIST, long.count()).select(
-        *postings.columns,
-        F.pmod(F.xxhash64("point"), pieces).alias("piece"),
-        F.explode(F.sequence(F.lit(0), pieces - 1)).alias("other"),
+    entries = [
+        F.struct(posted[place].alias("first"), F.slice(posted, place + 2, index.posted).alias("seconds"))
+        for place in range(index.posted - 1)
+    ]
+    postings = described.select("*", F.size("vector").alias("dimensions"), F.inline(F.array(*entries)))
+    cuts = store(_cuts(postings, index))
+    cut_count = cuts.agg(F.sum(F.size("pieces") + 1)).first()[0] or 0
+
+    def bundle_of(second: Column) -> Column:
+        shared = -1 - second % F.greatest("bundles", F.lit(1))
+        return F.when(F.map_contains_key("pieces", second), second).otherwise(shared)
+
+    bundles = F.explode(F.array_distinct(F.transform("seconds", bundle_of)))
+    pieces = F.coalesce(F.try_element_at("pieces", F.col("bundle")), F.lit(1))
+    return (
+        look_up(postings, cuts, _PIVOT, cut_count)
+        .withColumn("bundle", bundles)
+        .withColumn("seconds", F.filter("seconds", lambda second: bundle_of(second) == F.col("bundle")))
+        .withColumn("piece", F.pmod(F.xxhash64("point"), pieces))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        .withColumns({"row_piece": F.least("piece", "other"), "column_piece": F.greatest("piece", "other")})
+        .drop("other", "pieces", "bundles")
     )
-    return met.withColumns(dict(zip(_TILE, [F.least("piece", "other"), F.greatest("piece", "other")]))).drop("other")
+
+
+def _cuts(postings: DataFrame, index: PivotIndex) -> DataFrame:
+    """For each pivot that needs several tiles: the ``pieces`` of each long list, and the ``bundles`` of the rest."""
+    size = F.col("count")
+    is_long = size > index.tile_size
+    long_lists = F.collect_list(F.when(is_long, F.struct("second", F.ceil(size / index.tile_size))))
+    bundles = F.ceil(F.sum(F.when(~is_long, size)) * F.col("dimensions") / BUNDLE_COMPONENTS).cast("int")
+    sizes = postings.withColumn("second", F.explode("seconds")).groupBy(*_PIVOT, "second").count()
+    cuts = sizes.groupBy(*_PIVOT).agg(F.map_from_entries(long_lists).alias("pieces"), bundles.alias("bundles"))
+    return cuts.where("size(pieces) > 0 OR bundles > 1")
 
 
 def _compare(tiles: DataFrame, index: PivotIndex, threshold: float) -> DataFrame:
-    """For each tile and ``point`` with links in it: to how many vectors, and the smallest point that they reach."""
-    keys = [*_LIST, *_TILE]
+    """For each list of a tile and ``point`` with links in it: to how many vectors, and the smallest point reached."""
+    keys = [*_PIVOT, "bundle", "row_piece", "column_piece"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, *tile), pieces in groupby(runs(batches, keys), itemgetter(0)):
-            rows = pa.concat_batches([piece for _, piece in pieces])
-            one, other = _tile_links(rows, *tile, index, threshold)
-            if len(one):
-                point, copies = rows["point"].to_numpy(), rows["copies"].to_numpy()
+        for _, pieces in groupby(runs(batches, keys), itemgetter(0)):
+            tile = pa.concat_batches([piece for _, piece in pieces])
+            point, copies = tile["point"].to_numpy(), tile["copies"].to_numpy()
+            for one, other in _tile_links(tile, index, threshold):
                 nodes, roots = local_roots(point[one], point[other])
                 ends, partners = np.concatenate([one, other]), np.concatenate([other, one])
                 links = np.bincount(nodes.searchsorted(point[ends]), copies[partners]).astype(np.int64)
@@ -204,39 +231,44 @@ def _compare(tiles: DataFrame, index: PivotIndex, threshold: float) -> DataFrame
     return tiles.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "point long, links long, root long")
 
 
-def _tile_links(
-    rows: pa.RecordBatch,
-    dimensions: int,
-    first: int,
-    second: int,
-    row_piece: int,
-    column_piece: int,
-    index: PivotIndex,
-    threshold: float,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of both ends of the tile's links.
+def _tile_links(tile: pa.RecordBatch, index: PivotIndex, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each list of the tile that has links, the row numbers of both their ends."""
+    dimensions, first, row_piece, column_piece = (
+        tile[name][0].as_py() for name in ("dimensions", "first", "row_piece", "column_piece")
+    )
+    nearest = tile["nearest"].flatten().to_numpy().reshape(len(tile), -1)
+    unit, piece = _unit_rows(tile["vector"], dimensions), tile["piece"].to_numpy()
+
+    seconds = tile["seconds"].flatten().to_numpy()
+    listed = tile["seconds"].value_parent_indices().to_numpy()[np.argsort(seconds, kind="stable")]
+    names, sizes = np.unique(seconds, return_counts=True)
+    for second, members in zip(names, np.split(listed, np.cumsum(sizes))):
+        left, right = (np.flatnonzero(piece[members] == side) for side in (row_piece, column_piece))
+        candidates = _candidates(nearest[members], left, right, first, second, index)
+        if row_piece == column_piece:
+            candidates = np.triu(candidates, 1)
+
+        with_row, with_column = candidates.any(axis=1), candidates.any(axis=0)
+        left, right = members[left[with_row]], members[right[with_column]]
+        one, other = np.nonzero(candidates[with_row][:, with_column] & (unit[left] @ unit[right].T >= threshold))
+        if len(one):
+            yield left[one], right[other]
+
+
+def _candidates(
+    nearest: np.ndarray, left: np.ndarray, right: np.ndarray, first: int, second: int, index: PivotIndex
+) -> np.ndarray:
+    """Which ``left`` and ``right`` members of the list of ``first`` and ``second`` share enough pivots.
 
     Two points may meet in several lists. They are compared in that of the two lowest pivots under
     which both are posted, so that each link counts once.
     """
-    nearest = rows["nearest"].flatten().to_numpy().reshape(len(rows), -1)
     pivots, column = np.unique(nearest, return_inverse=True)
-    has, posted_lower = np.zeros((2, len(rows), len(pivots)), np.float32)
-    np.put_along_axis(has, column, 1, axis=1)
-    np.put_along_axis(posted_lower, column[:, : index.posted], 1, axis=1)
+    has, posted_lower = np.zeros((2, len(nearest), len(pivots)), np.float32)
+    member = np.arange(len(nearest))[:, None]
+    has[member, column] = posted_lower[member, column[:, : index.posted]] = 1
     posted_lower[:, (pivots >= second) | (pivots == first)] = 0
-
-    piece = rows["piece"].to_numpy()
-    left, right = np.flatnonzero(piece == row_piece), np.flatnonzero(piece == column_piece)
-    candidates = (has[left] @ has[right].T >= index.min_shared) & (posted_lower[left] @ posted_lower[right].T == 0)
-    if row_piece == column_piece:
-        candidates = np.triu(candidates, 1)
-
-    with_row, with_column = candidates.any(axis=1), candidates.any(axis=0)
-    left, right, candidates = left[with_row], right[with_column], candidates[with_row][:, with_column]
-    unit = _unit_rows(rows["vector"], dimensions)
-    one, other = np.nonzero(candidates & (unit[left] @ unit[right].T >= threshold))
-    return left[one], right[other]
+    return (has[left] @ has[right].T >= index.min_shared) & (posted_lower[left] @ posted_lower[right].T == 0)
 
 
 def local_roots(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from feedgauge.llm import embedding_dedup
 from feedgauge.llm.embedding_dedup import PivotIndex, near_duplicate_vectors
 from tests.llm.corpus import by_id, frame, smallest_reachable
 
@@ -40,8 +41,9 @@ def test_recall_is_high_just_above_the_threshold_and_nothing_links_below(spark):
     assert found.sum() >= 0.98 * expected.sum()
 
 
-@pytest.mark.parametrize("tile_size", [512, 16])
-def test_groups_copies_and_chains_equal_a_comparison_of_all_pairs(spark, tile_size):
+@pytest.mark.parametrize("tile_size, bundle", [(512, 1 << 24), (16, 1 << 24), (16, 256)])
+def test_groups_copies_and_chains_equal_a_comparison_of_all_pairs(spark, monkeypatch, tile_size, bundle):
+    monkeypatch.setattr(embedding_dedup, "BUNDLE_COMPONENTS", bundle)
     dice = np.random.default_rng(1)
     centre, copied, *others = dice.standard_normal((200, 32))
     crowd = [turned(centre, 0.9995, dice) * dice.uniform(0.1, 9) for _ in range(150)]
