@@ -30,13 +30,13 @@ def one_row_per_id(rows: DataFrame, id_col: str) -> DataFrame:
 def balanced_sample(texts: DataFrame, sample_bytes: int, store: Store) -> DataFrame:
     """Whole rows of ``id, text, lang`` worth about ``sample_bytes``, shared equally among the languages.
 
-    A hash of the id decides, so the sample does not depend on the partitioning. Every language,
-    null included, keeps at least one id.
+    A hash of id and text decides, so the sample does not depend on the partitioning, and a repeated
+    row is taken once, so no id can overrun the budget. Every language, null included, keeps a row.
     """
-    rows = texts.withColumns({"stratum": F.xxhash64("lang"), "draw": F.xxhash64("id") / 2.0**64 + 0.5})
+    rows = texts.withColumns({"stratum": F.xxhash64("lang"), "draw": F.xxhash64("id", "text") / 2.0**64 + 0.5})
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
     strata = store(rows.groupBy("stratum").agg(F.sum(size).alias("bytes"), F.min("draw").alias("lowest")))
     count = strata.count()
     rate = F.greatest(sample_bytes / max(count, 1) / F.col("bytes"), "lowest")
     rated = look_up(rows, strata.select("stratum", rate.alias("rate")), ["stratum"], count)
-    return store(rated.where(F.col("draw") <= F.col("rate")).select(*texts.columns))
+    return store(rated.where(F.col("draw") <= F.col("rate")).select(*texts.columns).distinct())

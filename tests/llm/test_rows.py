@@ -1,6 +1,7 @@
-"""One row stays per id, and only the rows that compete for an id are shuffled. The texts are made up."""
+"""Choosing rows stays cheap and bounded when ids repeat. The texts are made up for the tests."""
 
-from feedgauge.llm.rows import one_row_per_id
+from feedgauge.llm.rows import balanced_sample, one_row_per_id
+from feedgauge.llm.scratch import keep
 from tests.event_log import recording
 from tests.llm.corpus import frame
 
@@ -16,5 +17,12 @@ def test_the_greatest_row_of_an_id_stays_and_the_others_are_not_shuffled(spark):
     assert not any(map(sum, work.shuffled_rows.values()))
 
 
+def test_neither_a_hot_id_nor_a_repeated_row_overruns_a_sample(spark):
+    rows = [(None, f"{number:0100}", "en") for number in range(3_000)] + [(7, "again", "de")] * 3_000
+    sample = balanced_sample(frame(spark, rows, "id long, text string, lang string"), 40_000, keep)
+    taken = dict(sample.groupBy("lang").count().collect())
+    assert taken["de"] == 1 and 70 <= taken["en"] <= 130
+
+
 def test_an_empty_table_stays_empty(spark):
     assert one_row_per_id(frame(spark, [], SCHEMA), "doc_id").isEmpty()
