@@ -51,7 +51,7 @@ class JaccardJoin(NamedTuple):
 
     ``documents`` has one row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     id reachable by links), ``copy_of`` (the smallest id with an equal set) and ``kept`` (whether it
-    names its component).
+    names its component). With ``every_link`` there is also ``n_links``, the other documents linked directly.
 
     ``links`` has verified pairs of different sets, each under its smallest document: ``doc_a < doc_b``
     and their ``jaccard``.
@@ -103,7 +103,10 @@ def jaccard_join(
             links = links.union(more)
             labels = store(connected_components(labels.union(more.drop("jaccard"))))
 
-        return JaccardJoin(keep(_label_documents(sets, distinct, labels)), keep(links))
+        documents = _label_documents(sets, distinct, labels)
+        if every_link:
+            documents = _count_links(store(documents), links, store)
+        return JaccardJoin(keep(documents), keep(links))
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Sequences:
@@ -330,3 +333,13 @@ def _label_documents(sets: DataFrame, distinct: DataFrame, labels: DataFrame) ->
         F.coalesce("node", "doc").alias("copy_of"),
         (component == F.col("doc")).alias("kept"),
     )
+
+
+def _count_links(documents: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """``documents`` with ``n_links``: their other copies, and all copies of each set linked to their own."""
+    copies = store(documents.groupBy("copy_of").agg(F.count("*").alias("copies")))
+    set_count = copies.count()
+    ends = links.select("doc_a", "doc_b").union(links.select("doc_b", "doc_a")).toDF("copy_of", "partner")
+    reached = look_up(ends, copies.toDF("partner", "copies"), ["partner"], set_count).select(*copies.columns)
+    degrees = store(reached.union(copies).groupBy("copy_of").agg((F.sum("copies") - 1).alias("n_links")))
+    return look_up(documents, degrees, ["copy_of"], set_count).select(*documents.columns, "n_links")

@@ -69,6 +69,8 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, width, threshol
     docs = frame(spark, texts.items(), SCHEMA, CLASHING)
     result = jaccard.jaccard_join(docs, shingle_words=width, threshold=float(threshold), every_link=every_link)
     expected = {doc: (doc, len(sets[doc]), component[doc], copy_of[doc], component[doc] == doc) for doc in sets}
+    if every_link:
+        expected = {doc: (*row, sum(doc in pair for pair in linked)) for doc, row in expected.items()}
     assert by_id(result.documents) == expected
     found = result.links.collect()
     assert len(set(found)) == len(found)
