@@ -24,7 +24,7 @@ from feedgauge.llm.packing import pack, runs, shard_of, unpack
 from feedgauge.llm.scratch import Store, Workspace
 from feedgauge.llm.text import blocks, gram_keys, run_sums, words
 
-ENTRIES_PER_SHARD = 500_000
+ENTRIES_PER_SHARD = 250_000
 # Scoring broadcasts two things of a fixed size: the weights of the commonest n-grams, at 12 bytes
 # each, and a Bloom filter that keeps most n-grams unknown to the model out of the shuffle.
 MAX_COMMON_ENTRIES = 1 << 20
@@ -35,7 +35,8 @@ MIN_LANE_BYTES = 256 << 20
 
 # Weights are whole multiples of this many nats, so their sums do not depend on the order of adding.
 _UNIT = 2.0**-24
-_BLOCK_BYTES = 2 << 20
+_COUNTING_BLOCK_BYTES = 1 << 20
+_SCORING_BLOCK_BYTES = 1 << 19
 _FILTER_BYTES_PER_ENTRY = 4
 # The kinds of rows that meet in a shard, in their order: its weights by n-gram, the documents that
 # ask for an n-gram, and by document what was summed already.
@@ -67,7 +68,7 @@ def train(texts: DataFrame, order: int, keep: Store) -> NgramModel:
 
     def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"], _BLOCK_BYTES):
+            for block in blocks(batch["text"], _COUNTING_BLOCK_BYTES):
                 grams, codes = words(batch["text"][block]).padded(order - 1, 1).windows(order).distinct()
                 yield pa.record_batch([*grams.T, np.bincount(codes)], [*columns, "seen"])
 
@@ -97,25 +98,30 @@ def log_likelihoods(texts: DataFrame, model: NgramModel) -> DataFrame:
     lanes = text_bytes // max(model.entries * LANE_BYTES_PER_ENTRY, MIN_LANE_BYTES) + 1
     summary = texts.sparkSession.sparkContext.broadcast(_summarise(model))
 
+    def weigh(block: pa.RecordBatch, common: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's number of words and weight of common n-grams; the keys still to look up, and for whom."""
+        _, common_weights, filters = summary.value
+        ids, sequences = block["doc"].to_numpy(), words(block["text"])
+        # The first window holds start symbols only, and brings in the back-off of the first context.
+        windows = sequences.padded(order, 1).windows(order)
+        keys = np.column_stack([windows.keys(last) for last in range(1, order + 1)]).ravel()
+        byte, bit = _filter_bits(keys, filters.shape[1])
+        known = np.flatnonzero(filters[shard_of(keys, shards), byte] & bit == bit)
+        known_counts = np.diff(known.searchsorted(order * np.cumsum(windows.counts)), prepend=0)
+        keys, doc = keys[known], np.repeat(ids, known_counts)
+
+        place = common.get_indexer(keys)
+        local = np.column_stack([sequences.lengths, run_sums(common_weights[place], known_counts, np.int64)])
+        return local.view("V16").ravel(), keys[place < 0], doc[place < 0]
+
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common_keys, common_weights, filters = summary.value
-        common = pd.Index(common_keys)
-        for batch in batches:
-            for block in blocks(batch["text"], _BLOCK_BYTES):
-                ids, sequences = batch["doc"][block].to_numpy(), words(batch["text"][block])
-                # The first window holds start symbols only, and brings in the back-off of the first context.
-                windows = sequences.padded(order, 1).windows(order)
-                keys = np.column_stack([windows.keys(last) for last in range(1, order + 1)]).ravel()
-                shard, (byte, bit) = shard_of(keys, shards), _filter_bits(keys, filters.shape[1])
-                known = np.flatnonzero(filters[shard, byte] & bit == bit)
-                keys, shard, doc = keys[known], shard[known], np.repeat(ids, order * windows.counts)[known]
-
-                place = common.get_indexer(keys)
-                known_counts = np.diff(known.searchsorted(order * np.cumsum(windows.counts)), prepend=0)
-                local = np.column_stack([sequences.lengths, run_sums(common_weights[place], known_counts, np.int64)])
-                rare = place < 0
-                yield _tag(pack(shard[rare], keys=keys[rare], values=doc[rare]), _REQUESTS)
-                yield _tag(pack(shard_of(ids, shards), keys=ids, values=local.view("V16").ravel()), _TOTALS)
+        common = pd.Index(summary.value[0])
+        for batch in filter(len, batches):
+            weighed = [weigh(batch[block], common) for block in blocks(batch["text"], _SCORING_BLOCK_BYTES)]
+            local, keys, doc = map(np.concatenate, zip(*weighed))
+            ids = batch["doc"].to_numpy()
+            yield _tag(pack(shard_of(keys, shards), keys=keys, values=doc), _REQUESTS)
+            yield _tag(pack(shard_of(ids, shards), keys=ids, values=local), _TOTALS)
 
     every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
     partial = (
