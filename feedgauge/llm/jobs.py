@@ -92,12 +92,12 @@ def token_counts(
     return found.join(written, ["path", "ordinal"], "full").select("doc_id", "n_tokens", "terminated")
 
 
-def document_quality(spark: SparkSession, data_dir: str, *, keep_share: float = 0.9) -> DataFrame:
-    """Judge every document by its perplexity under a model of those labelled good and not toxic."""
+def document_quality(spark: SparkSession, data_dir: str, *, keep_share: float = 0.9, min_count: int = 2) -> DataFrame:
+    """Judge every document by its perplexity under a model of all those labelled good and not toxic."""
     docs = DOCUMENTS.read(spark, data_dir)
     good = LABELS.read(spark, data_dir).where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
     trusted = docs.join(broadcast_if_small(good, good.count()), "doc_id", "left_semi")
-    return classify_quality(docs, fit_quality_model(trusted), keep_share=keep_share)
+    return classify_quality(docs, fit_quality_model(trusted, min_count=min_count), keep_share=keep_share)
 
 
 def page_archive(

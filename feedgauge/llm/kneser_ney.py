@@ -1,6 +1,6 @@
 """Word n-gram models with interpolated modified Kneser-Ney smoothing, too large for any one machine.
 
-Counting and smoothing are joins of count tables (Chen and Goodman, "An empirical study of smoothing
+Smoothing is a series of joins of count tables (Chen and Goodman, "An empirical study of smoothing
 techniques for language modeling", 1998). The result is one weight per n-gram: what it gains over
 backing off, plus its own back-off as a context. A text's log-probability is the plain sum of the
 weights of its n-grams of all orders, so each shard of the model can score the n-grams that it
@@ -20,9 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.packing import pack, runs, shard_of, unpack
+from feedgauge.llm.ngram_counts import OrderCounts, count_ngrams
+from feedgauge.llm.packing import pack, runs, shard_of, tagged, unpack
 from feedgauge.llm.scratch import Store, Workspace
 from feedgauge.llm.text import blocks, gram_keys, run_sums, words
+from feedgauge.operators.joins import salted_join, stack
 
 ENTRIES_PER_SHARD = 250_000
 # Scoring broadcasts two things of a fixed size: the weights of the commonest n-grams, at 12 bytes
@@ -32,10 +34,11 @@ MAX_FILTER_BYTES = 16 << 20
 # Every shard is copied to so many lanes that a lane's text has about this many bytes per model entry.
 LANE_BYTES_PER_ENTRY = 256
 MIN_LANE_BYTES = 256 << 20
+# The texts are scored in so many parts, so that the requests of only one lie on disk at a time.
+SCORING_PASSES = 4
 
 # Weights are whole multiples of this many nats, so their sums do not depend on the order of adding.
 _UNIT = 2.0**-24
-_COUNTING_BLOCK_BYTES = 1 << 20
 _SCORING_BLOCK_BYTES = 1 << 19
 _FILTER_BYTES_PER_ENTRY = 4
 # The kinds of rows that meet in a shard, in their order: its weights by n-gram, the documents that
@@ -58,36 +61,22 @@ class NgramModel(NamedTuple):
     table: DataFrame
 
 
-def train(texts: DataFrame, order: int, keep: Store) -> NgramModel:
-    """Estimate a model from the column ``text``; ``keep`` stores its table.
+def train(texts: DataFrame, order: int, min_count: int, keep: Store) -> NgramModel:
+    """Estimate a model from all of the column ``text``; ``keep`` stores its table.
 
-    Each text with words is one sequence, from ``order - 1`` start symbols to one end symbol. The
-    unigrams are interpolated with a uniform choice among the known words and one unknown word.
+    The unigrams are interpolated with a uniform choice among the known words and one unknown word.
+    A longer n-gram that was seen fewer than ``min_count`` times still counts towards the discounts
+    and the lower orders, but leaves its probability to the back-off of its context.
     """
-    columns = [f"w{place}" for place in range(order)]
-
-    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch["text"], _COUNTING_BLOCK_BYTES):
-                grams, codes = words(batch["text"][block]).padded(order - 1, 1).windows(order).distinct()
-                yield pa.record_batch([*grams.T, np.bincount(codes)], [*columns, "seen"])
-
     with Workspace() as store:
-        worded = texts.select("text").where(F.col("text").rlike(r"\S"))
-        listed = worded.mapInArrow(list_grams, ", ".join(f"{name} long" for name in (*columns, "seen")))
-        # Below the highest order, an n-gram counts once for each word that it has followed.
-        counts = [store(listed.groupBy(*columns).agg(F.sum("seen").alias("count"), F.sum("seen").alias("seen")))]
-        for cut in range(1, order):
-            shorter = counts[0].groupBy(*columns[cut:])
-            counts.insert(0, store(shorter.agg(F.count("*").alias("count"), F.sum("seen").alias("seen"))))
-        floor, entries, weights = _smooth(counts, columns, store)
+        floor, entries, weights = _smooth(count_ngrams(texts, order, min_count, store), store)
         shards = entries // ENTRIES_PER_SHARD + 1
         filter_bytes = min(MAX_FILTER_BYTES, _FILTER_BYTES_PER_ENTRY * entries) // shards + 1
         table = keep(_build_shards(weights, shards, filter_bytes))
     return NgramModel(order, floor, entries, shards, filter_bytes, table)
 
 
-def log_likelihoods(texts: DataFrame, model: NgramModel) -> DataFrame:
+def log_likelihoods(texts: DataFrame, model: NgramModel, store: Store) -> DataFrame:
     """``doc, n_words, log_likelihood`` (in nats, of the words and the end) for the unique ``doc, text``.
 
     The commonest n-grams, which would be hot keys, are weighed where the text is read. The others
@@ -95,7 +84,7 @@ def log_likelihoods(texts: DataFrame, model: NgramModel) -> DataFrame:
     """
     order, shards = model.order, model.shards
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    lanes = text_bytes // max(model.entries * LANE_BYTES_PER_ENTRY, MIN_LANE_BYTES) + 1
+    lanes = text_bytes // SCORING_PASSES // max(model.entries * LANE_BYTES_PER_ENTRY, MIN_LANE_BYTES) + 1
     summary = texts.sparkSession.sparkContext.broadcast(_summarise(model))
 
     def weigh(block: pa.RecordBatch, common: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,21 +109,27 @@ def log_likelihoods(texts: DataFrame, model: NgramModel) -> DataFrame:
             weighed = [weigh(batch[block], common) for block in blocks(batch["text"], _SCORING_BLOCK_BYTES)]
             local, keys, doc = map(np.concatenate, zip(*weighed))
             ids = batch["doc"].to_numpy()
-            yield _tag(pack(shard_of(keys, shards), keys=keys, values=doc), _REQUESTS)
-            yield _tag(pack(shard_of(ids, shards), keys=ids, values=local), _TOTALS)
-
-    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
-    partial = (
-        texts.mapInArrow(request, "shard int, keys binary, values binary, kind int")
-        .withColumn("lane", F.spark_partition_id() % lanes)
-        .union(model.table.select("shard", "keys", "weights", F.lit(_MODEL), every_lane))
-        .repartition("shard", "lane")
-        .sortWithinPartitions("shard", "lane", "kind")
-        .mapInArrow(_answer, "doc long, n_words long, weight long")
-    )
-    totals = partial.groupBy("doc").agg(F.sum("n_words").alias("n_words"), F.sum("weight").alias("weight"))
-    likelihood = F.col("weight") * _UNIT + (F.col("n_words") + 1) * model.floor
-    return totals.select("doc", "n_words", likelihood.alias("log_likelihood"))
+            yield tagged(pack(shard_of(keys, shards), keys=keys, values=doc), "kind", _REQUESTS)
+            yield tagged(pack(shard_of(ids, shards), keys=ids, values=local), "kind", _TOTALS)
+
+    def score(part: int) -> DataFrame:
+        every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+        partial = (
+            texts.where(F.pmod(F.xxhash64("doc"), SCORING_PASSES) == part)
+            .mapInArrow(request, "shard int, keys binary, values binary, kind int")
+            .withColumn("lane", F.spark_partition_id() % lanes)
+            .union(model.table.select("shard", "keys", "weights", F.lit(_MODEL), every_lane))
+            .repartition("shard", "lane")
+            .sortWithinPartitions("shard", "lane", "kind")
+            .mapInArrow(_answer, "doc long, n_words long, weight long")
+        )
+        totals = partial.groupBy("doc").agg(F.sum("n_words").alias("n_words"), F.sum("weight").alias("weight"))
+        likelihood = F.col("weight") * _UNIT + (F.col("n_words") + 1) * model.floor
+        return store(totals.select("doc", "n_words", likelihood.alias("log_likelihood")))
+
+    scored = reduce(DataFrame.union, map(score, range(SCORING_PASSES)))
+    summary.unpersist()
+    return scored
 
 
 def discounts(frequencies: Mapping[int, int]) -> list[float]:
@@ -150,38 +145,34 @@ def discounts(frequencies: Mapping[int, int]) -> list[float]:
     return [0.5, 1.0, 1.5]
 
 
-def _smooth(counts: list[DataFrame], columns: list[str], store: Workspace) -> tuple[float, int, DataFrame]:
+def _smooth(counts: list[OrderCounts], store: Workspace) -> tuple[float, int, DataFrame]:
     """From the ``counts`` of each order: the floor, the number of n-grams, and rows of ``words, weight, seen``."""
-    stacked = reduce(DataFrame.union, [level.select(F.lit(n).alias("n"), "count") for n, level in enumerate(counts, 1)])
-    classes = stacked.groupBy("n", F.least("count", F.lit(5))).agg(F.count("*"), F.sum("count")).collect()
-
-    weights, lower, floor = [], None, 0.0
-    for n, counted in enumerate(counts, 1):
-        gram = columns[-n:]
-        frequencies = {count: grams for length, count, grams, _ in classes if length == n}
+    weights, lower, floor, entries = [], None, 0.0, 0
+    for n, (gram, counted, totals, frequencies) in enumerate(counts, 1):
         amounts = discounts(frequencies)
         discount = F.element_at(F.lit(amounts), F.least("count", F.lit(3)).cast("int"))
+        used = []
         if n == 1:
-            total = max(sum(mass for length, _, _, mass in classes if length == 1), 1)
+            total = counted.agg(F.sum("count")).first()[0] or 1
             spared = sum(amounts[min(count, 3) - 1] * grams for count, grams in sorted(frequencies.items())) or 1
             floor = math.log(spared / total / (sum(frequencies.values()) + 1))
-            used, level = counted, counted.withColumns({"total": F.lit(total), "inherited": F.lit(math.exp(floor))})
+            level = counted.withColumns({"total": F.lit(total), "inherited": F.lit(math.exp(floor))})
         else:
-            back_off = (F.sum(discount) / F.sum("count")).alias("back_off")
-            contexts = store(counted.groupBy(*gram[:-1]).agg(F.sum("count").alias("total"), back_off))
+            back_off = ((F.sum("total") - F.sum("count") + F.sum("discount")) / F.sum("total")).alias("back_off")
+            by_context = stack(counted.withColumn("discount", discount), totals).groupBy(*gram[:-1])
+            contexts = store(by_context.agg(F.sum("total").alias("total"), back_off).dropna())
             weights.append(contexts.select(F.array(*gram[:-1]), F.log("back_off"), F.lit(0)))
             # Storing between the two joins keeps only one join's shuffle on disk at a time.
-            used = store(counted.join(contexts, gram[:-1]))
-            store.release(counted)
-            level = used.join(lower.select(*gram[1:], "probability"), gram[1:])
+            used.append(store(salted_join(counted, contexts.hint("merge"), gram[:-1])))
+            level = salted_join(*used, lower.select(*gram[1:], "probability").hint("merge"), gram[1:])
             level = level.withColumn("inherited", F.col("back_off") * F.col("probability"))
         probability = (F.col("count") - discount) / F.col("total") + F.col("inherited")
         gain = F.log(probability / F.col("inherited")).alias("gain")
         for_next_order = [probability.alias("probability")] if n < len(counts) else []
         lower = store(level.select(*gram, "seen", gain, *for_next_order))
-        store.release(used)
+        store.release(*used)
         weights.append(lower.select(F.array(*gram), "gain", "seen"))
-    entries = sum(grams for _, _, grams, _ in classes)
+        entries += lower.count()
     return floor, entries, reduce(DataFrame.union, weights).toDF("words", "weight", "seen")
 
 
@@ -225,10 +216,6 @@ def _summarise(model: NgramModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return unpack(parts["common_keys"]), np.append(unpack(parts["common_weights"], np.int32), np.int32(0)), filters
 
 
-def _tag(packed: pa.RecordBatch, kind: int) -> pa.RecordBatch:
-    return packed.append_column("kind", pa.array(np.full(len(packed), kind, np.int32)))
-
-
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream the rows of each shard past its weights, summing by document."""
     loaded, keys, weights = None, None, None

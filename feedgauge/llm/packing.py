@@ -33,6 +33,11 @@ def pack(shard: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(packed)
 
 
+def tagged(batch: pa.RecordBatch, name: str, value: int) -> pa.RecordBatch:
+    """``batch`` with one more column (int) that has the same ``value`` throughout."""
+    return batch.append_column(name, pa.array(np.full(len(batch), value, np.int32)))
+
+
 def unpack(column: pa.Array | pa.ChunkedArray, dtype: type = np.int64) -> np.ndarray:
     """All values of a column made by :func:`pack`, row after row."""
     pieces = [np.empty(0, dtype)]

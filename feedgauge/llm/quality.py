@@ -11,24 +11,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.kneser_ney import NgramModel, log_likelihoods, train
-from feedgauge.llm.rows import balanced_sample, one_row_per_id
+from feedgauge.llm.rows import one_row_per_id
 from feedgauge.llm.scratch import Workspace, keep
 from feedgauge.operators.joins import look_up
 from feedgauge.operators.quantiles import rank_values, value_at
 
 
-def fit_quality_model(trusted: DataFrame, *, order: int = 3, sample_bytes: int | None = 20_000_000) -> NgramModel:
-    """Learn one word ``order``-gram model from ``doc_id, text, lang`` of trusted documents.
+def fit_quality_model(trusted: DataFrame, *, order: int = 3, min_count: int = 1) -> NgramModel:
+    """Learn one word ``order``-gram model from the whole ``text`` of every trusted document.
 
-    It learns from whole texts worth about ``sample_bytes``, shared equally among the languages, or
-    with None from all of them. Texts without words teach nothing; under a model of no text at all,
-    every perplexity is 1.
+    All n-grams are counted, and those of two words or more get a probability of their own once they
+    were seen ``min_count`` times. With 2, the model is several times smaller and no longer knows each
+    trusted text by heart.
+
+    Repeated rows count again and other columns are ignored. Null and wordless texts teach nothing;
+    under a model of no text at all, every perplexity is 1.
     """
-    if order < 1:
-        raise ValueError("order must be positive")
-    texts = trusted.select(F.col("doc_id").alias("id"), "text", "lang").where(F.col("text").rlike(r"\S"))
-    with Workspace() as store:
-        return train(texts if sample_bytes is None else balanced_sample(texts, sample_bytes, store), order, keep)
+    if order < 1 or min_count < 1:
+        raise ValueError("order and min_count must be positive")
+    return train(trusted, order, min_count, keep)
 
 
 def classify_quality(docs: DataFrame, model: NgramModel, *, keep_share: float = 0.9) -> DataFrame:
@@ -48,7 +49,7 @@ def classify_quality(docs: DataFrame, model: NgramModel, *, keep_share: float =
     perplexity = F.when(F.col("n_words") > 0, F.exp(-F.col("log_likelihood") / (F.col("n_words") + 1)))
     with Workspace() as store:
         scored = store(
-            log_likelihoods(rows.drop("lang"), model)
+            log_likelihoods(rows.drop("lang"), model, store)
             .join(rows.drop("text"), "doc")
             # Unlike a null, a struct that holds one can be joined on.
             .select("doc", F.struct("lang").alias("language"), "n_words", perplexity.alias("perplexity"))

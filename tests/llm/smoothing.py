@@ -7,11 +7,16 @@ START, END = "<start>", "<end>"
 
 
 class TextbookModel:
-    """``discounts`` maps an order's counts of counts to what is taken off counts of 1, 2 and more."""
+    """``discounts`` maps an order's counts of counts to what is taken off counts of 1, 2 and more.
 
-    def __init__(self, sequences, order, discounts, alphabet=None):
+    Above the unigrams, an n-gram that was seen fewer than ``min_count`` times has its whole count taken off.
+    """
+
+    def __init__(self, sequences, order, discounts, alphabet=None, min_count=1):
         self.order, self.followers, self.discounts = order, defaultdict(dict), {}
         counts = Counter(gram for sequence in sequences for gram in self.grams(sequence))
+        seen = Counter(gram[cut:] for gram in counts.elements() for cut in range(order - 1))
+        self.rare = {gram for gram, times in seen.items() if times < min_count}
         for length in range(order, 0, -1):
             self.discounts[length] = discounts(Counter(counts.values()))
             for gram, count in counts.items():
@@ -30,6 +35,7 @@ class TextbookModel:
         if not seen:
             return lower
         taken = {symbol: self.discounts[len(gram)][min(count, 3) - 1] for symbol, count in seen.items()}
+        taken |= {symbol: count for symbol, count in seen.items() if (*gram[:-1], symbol) in self.rare}
         return (seen.get(gram[-1], 0) - taken.get(gram[-1], 0) + sum(taken.values()) * lower) / sum(seen.values())
 
     def cross_entropy(self, sequence):

@@ -5,10 +5,11 @@ import os
 import random
 from collections import defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from feedgauge.llm import kneser_ney
+from feedgauge.llm import kneser_ney, ngram_counts
 from feedgauge.llm.jobs import document_quality
 from feedgauge.llm.quality import classify_quality, fit_quality_model
 from tests.llm.corpus import by_id, frame, write
@@ -41,6 +42,7 @@ WORDLESS = [(-1, None, "en"), (-2, "", "en"), (-3, " \n", "xx")]
 @pytest.fixture(scope="module")
 def model(spark):
     with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ngram_counts, "TEXT_BYTES_PER_SHARD", 2_000)
         patch.setattr(kneser_ney, "ENTRIES_PER_SHARD", 1_000)
         patch.setattr(kneser_ney, "MAX_COMMON_ENTRIES", 50)
         return fit_quality_model(frame(spark, TRUSTED + WORDLESS, SCHEMA, CLASHING))
@@ -55,10 +57,12 @@ def judged(spark, model):
         return by_id(classify_quality(frame(spark, DOCS + WORDLESS + repeats, SCHEMA, CLASHING), model, keep_share=0.7))
 
 
-def test_the_textbook_model_is_a_distribution():
-    vocabulary = [*TEXTBOOK.followers[()], "unknown"]
+@pytest.mark.parametrize("min_count", [1, 3])
+def test_the_textbook_model_is_a_distribution(min_count):
+    textbook = TextbookModel([text.split() for _, text, _ in TRUSTED], 3, three_discounts, min_count=min_count)
+    vocabulary = [*textbook.followers[()], "unknown"]
     assert END in vocabulary
-    assert sum(TEXTBOOK.probability(("w1", "w2", word)) for word in vocabulary) == pytest.approx(1)
+    assert sum(textbook.probability(("w1", "w2", word)) for word in vocabulary) == pytest.approx(1)
 
 
 def test_perplexity_is_that_of_modified_kneser_ney(model, judged):
@@ -69,6 +73,24 @@ def test_perplexity_is_that_of_modified_kneser_ney(model, judged):
         assert judged[doc].perplexity == pytest.approx(math.exp(TEXTBOOK.cross_entropy(words)), rel=1e-6)
 
 
+@pytest.mark.parametrize(("order", "min_count"), [(3, 2), (4, 3)])
+def test_rare_grams_leave_their_probability_to_the_back_off(spark, monkeypatch, order, min_count):
+    monkeypatch.setattr(ngram_counts, "TEXT_BYTES_PER_SHARD", 3_000)
+    trusted = TRUSTED + TRUSTED[:5]
+    pruned = fit_quality_model(frame(spark, trusted, SCHEMA), order=order, min_count=min_count)
+    textbook = TextbookModel([text.split() for _, text, _ in trusted], order, three_discounts, min_count=min_count)
+    assert pruned.entries == sum(map(len, textbook.followers.values())) - len(textbook.rare)
+    found = by_id(classify_quality(frame(spark, DOCS[:-1], SCHEMA), pruned))
+    for doc, text, _ in DOCS[:-1]:
+        assert found[doc].perplexity == pytest.approx(math.exp(textbook.cross_entropy(text.split())), rel=1e-6)
+
+
+def test_repeats_of_a_gram_are_added_up_as_they_arrive(monkeypatch):
+    monkeypatch.setattr(ngram_counts, "MAX_PILED_ROWS", 5)
+    arrivals = (np.array([[7, 1, 2, 0], [block % 2, 1, 1, 3]]) for block in range(50))
+    assert sorted(ngram_counts._add_up_all(arrivals).tolist()) == [[0, 25, 25, 75], [1, 25, 25, 75], [7, 50, 100, 0]]
+
+
 def test_each_language_is_cut_at_its_own_quantile_and_ties_stay(judged):
     by_language = defaultdict(list)
     for doc, _, lang in DOCS:
@@ -86,7 +108,7 @@ def test_texts_without_words_have_no_perplexity_and_go(judged):
 
 
 def test_empty_tables_give_a_flat_model_and_no_rows(spark, model):
-    flat = fit_quality_model(frame(spark, [], SCHEMA), order=2, sample_bytes=None)
+    flat = fit_quality_model(frame(spark, [], SCHEMA), order=2)
     (row,) = classify_quality(frame(spark, DOCS[:1], SCHEMA), flat).collect()
     assert (row.perplexity, row.kept) == (1.0, True)
     assert classify_quality(frame(spark, [], SCHEMA), model).isEmpty()
