@@ -24,7 +24,7 @@ from feedgauge.llm.packing import pack, runs, shard_of, tagged, unpack
 from feedgauge.llm.scratch import Store, Workspace
 from feedgauge.llm.text import START, blocks, gram_keys, words
 
-PASSES = 4
+PASSES = 6
 # A shard gets the n-grams of about so much text. It adds up equal ones whenever so many have piled up.
 TEXT_BYTES_PER_SHARD = 3 << 19
 MAX_PILED_ROWS = 500_000
