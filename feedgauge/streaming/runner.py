@@ -73,13 +73,20 @@ class StreamTable:
         return self.read(stream)
 
     def mirror(self, aggregate: DataFrame) -> DataFrame:
-        """Keep the table equal to a streaming ``aggregate`` whose keys the calendar bounds.
+        """Keep the table equal to a streaming ``aggregate`` with one row per bucket ``ts``, in one file per day.
 
-        Spark holds the state, without a watermark, so a row counts however late it comes. With
-        96 buckets a day the table is one small file, not one for each partition of the state.
+        Spark holds the state, without a watermark, so a row counts however late it comes. A batch
+        replaces only the days that differ from the state: readers of other days are not disturbed,
+        and a day that was lost to a stop in the middle of its rewrite is restored.
         """
-        writer = aggregate.writeStream.outputMode("complete")
-        self._run(writer.foreachBatch(lambda rows, _: replace_table(rows.repartition(1), self.folder, self.name)))
+
+        def step(rows: DataFrame, _: int) -> None:
+            current = storage.materialize(rows.withColumn(DAY, utc_day("ts")))
+            (days,) = current.subtract(self.read(current)).agg(F.collect_set(DAY)).first()
+            if days:
+                replace_partitions(current.where(on_days(days)), self.folder, self.name, [DAY], ["ts"], summary=True)
+
+        self._run(aggregate.writeStream.outputMode("complete").foreachBatch(step))
         return self.read(aggregate)
 
     def maintain_days(self, stream: DataFrame, summarise: Transform, combine: Transform) -> DataFrame:

@@ -127,8 +127,22 @@ def test_a_late_row_moves_a_first_day_back(spark, make_data, out_dir):
     ]
 
 
-def test_a_small_live_table_is_one_file(spark, awkward_dir):
-    assert len(buckets.stream_bucket_counts(spark, awkward_dir).inputFiles()) == 1
+def test_live_counts_are_one_file_a_day_and_a_late_row_replaces_only_its_own(spark, make_data, out_dir):
+    def views_and_files():
+        views = [row[1] for row in rows_of(buckets.stream_bucket_counts(spark, live_dir, out_dir=out_dir))]
+        return views, set(Path(out_dir, "bucket_counts").rglob("*.parquet"))
+
+    live_dir = make_data(feed_actions=[action(1, f"06-0{day} {hour}:00") for day in (1, 2, 3) for hour in (10, 23)])
+    _, before = views_and_files()
+    write(live_dir, feed_actions=[action(1, "06-02 23:05", delay=3_000)])
+    views, after = views_and_files()
+    assert (views, len(before), len(after)) == ([1, 1, 1, 2, 1, 1], 3, 3)
+    assert {path.parent.name for path in before ^ after} == {"event_date=2022-06-02"}
+
+    # As if the run had stopped after removing the day's old file, and before adding the new one.
+    (after - before).pop().unlink()
+    forget_last_commit(out_dir)
+    assert views_and_files()[0] == views
 
 
 def test_late_rows_are_set_aside_once_and_unchanged(spark, awkward_dir, out_dir):
