@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
-from functools import reduce
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +38,8 @@ LANE_BYTES_PER_ENTRY = 256
 MIN_LANE_BYTES = 256 << 20
 # The texts are scored in so many parts, so that the requests of only one lie on disk at a time.
 SCORING_PASSES = 4
+# The shards' answers are added up in groups of about so many documents.
+DOCUMENTS_PER_GROUP = 10_000
 
 # Weights are whole multiples of this many nats, so their sums do not depend on the order of adding.
 _UNIT = 2.0**-24
@@ -80,11 +84,13 @@ def log_likelihoods(texts: DataFrame, model: NgramModel, store: Store) -> DataFr
     """``doc, n_words, log_likelihood`` (in nats, of the words and the end) for the unique ``doc, text``.
 
     The commonest n-grams, which would be hot keys, are weighed where the text is read. The others
-    that pass the filter are joined with their shard, in the lane of their input partition.
+    that pass the filter are joined with their shard, in the lane of their input partition. A shard
+    answers a document with one sum, so there are never more answers than n-grams asked for.
     """
     order, shards = model.order, model.shards
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    lanes = text_bytes // SCORING_PASSES // max(model.entries * LANE_BYTES_PER_ENTRY, MIN_LANE_BYTES) + 1
+    documents, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    groups = documents // (SCORING_PASSES * DOCUMENTS_PER_GROUP) + 1
+    lanes = (text_bytes or 0) // SCORING_PASSES // max(model.entries * LANE_BYTES_PER_ENTRY, MIN_LANE_BYTES) + 1
     summary = texts.sparkSession.sparkContext.broadcast(_summarise(model))
 
     def weigh(block: pa.RecordBatch, common: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,16 +120,18 @@ def log_likelihoods(texts: DataFrame, model: NgramModel, store: Store) -> DataFr
 
     def score(part: int) -> DataFrame:
         every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
-        partial = (
+        totals = (
             texts.where(F.pmod(F.xxhash64("doc"), SCORING_PASSES) == part)
             .mapInArrow(request, "shard int, keys binary, values binary, kind int")
             .withColumn("lane", F.spark_partition_id() % lanes)
             .union(model.table.select("shard", "keys", "weights", F.lit(_MODEL), every_lane))
             .repartition("shard", "lane")
             .sortWithinPartitions("shard", "lane", "kind")
-            .mapInArrow(_answer, "doc long, n_words long, weight long")
+            .mapInArrow(partial(_answer, groups=groups), "shard int, docs binary, sums binary")
+            .repartition("shard")
+            .sortWithinPartitions("shard")
+            .mapInArrow(_add_up, "doc long, n_words long, weight long")
         )
-        totals = partial.groupBy("doc").agg(F.sum("n_words").alias("n_words"), F.sum("weight").alias("weight"))
         likelihood = F.col("weight") * _UNIT + (F.col("n_words") + 1) * model.floor
         return store(totals.select("doc", "n_words", likelihood.alias("log_likelihood")))
 
@@ -216,17 +224,28 @@ def _summarise(model: NgramModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return unpack(parts["common_keys"]), np.append(unpack(parts["common_weights"], np.int32), np.int32(0)), filters
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream the rows of each shard past its weights, summing by document."""
+def _answer(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+    """Stream the rows of each shard past its weights, and pack each document's words and weight for its group."""
     loaded, keys, weights = None, None, None
     for (shard, _, kind), rows in runs(batches, ["shard", "lane", "kind"]):
         if kind == _MODEL:
             loaded, keys = shard, pd.Index(unpack(rows["keys"]))
             weights = np.append(unpack(rows["values"], np.int32), 0)
         elif kind == _TOTALS:
-            n_words, weight = unpack(rows["values"]).reshape(-1, 2).T
-            yield pa.record_batch({"doc": unpack(rows["keys"]), "n_words": n_words, "weight": weight})
+            doc = unpack(rows["keys"])
+            yield pack(shard_of(doc, groups), docs=doc, sums=unpack(rows["values"]).view("V16"))
         elif shard == loaded:
             doc, found = unpack(rows["values"]), weights[keys.get_indexer(unpack(rows["keys"]))]
             heads = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
-            yield pa.record_batch({"doc": doc[heads], "n_words": 0 * heads, "weight": np.add.reduceat(found, heads)})
+            sums = np.column_stack([0 * heads, np.add.reduceat(found, heads)])
+            yield pack(shard_of(doc[heads], groups), docs=doc[heads], sums=sums.view("V16").ravel())
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document of each group, with the sums of its answers."""
+    for _, pieces in groupby(runs(batches, ["shard"]), itemgetter(0)):
+        totals = None
+        for _, piece in pieces:
+            sums = pd.DataFrame(unpack(piece["sums"]).reshape(-1, 2), unpack(piece["docs"]), ["n_words", "weight"])
+            totals = pd.concat([totals, sums]).groupby(level=0, sort=False).sum()
+        yield pa.record_batch([totals.index.to_numpy(), *totals.to_numpy().T], ["doc", *totals.columns])

@@ -52,7 +52,8 @@ def model(spark):
 def judged(spark, model):
     repeats = [DOCS[0], (DOCS[1][0], None, "en"), (None, "w1", "en")]
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(kneser_ney, "MIN_LANE_BYTES", 400_000)
+        patch.setattr(kneser_ney, "DOCUMENTS_PER_GROUP", 5)
+        patch.setattr(kneser_ney, "MIN_LANE_BYTES", 100_000)
         patch.setattr(kneser_ney, "LANE_BYTES_PER_ENTRY", 1)
         return by_id(classify_quality(frame(spark, DOCS + WORDLESS + repeats, SCHEMA, CLASHING), model, keep_share=0.7))
 
