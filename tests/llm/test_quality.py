@@ -77,7 +77,7 @@ def test_perplexity_is_that_of_modified_kneser_ney(model, judged):
 @pytest.mark.parametrize(("order", "min_count"), [(3, 2), (4, 3)])
 def test_rare_grams_leave_their_probability_to_the_back_off(spark, monkeypatch, order, min_count):
     monkeypatch.setattr(ngram_counts, "TEXT_BYTES_PER_SHARD", 3_000)
-    trusted = TRUSTED + TRUSTED[:5]
+    trusted = [*TRUSTED, *TRUSTED[:5], (None, "w1 w2 w3 " * 100_000, None)]
     pruned = fit_quality_model(frame(spark, trusted, SCHEMA), order=order, min_count=min_count)
     textbook = TextbookModel([text.split() for _, text, _ in trusted], order, three_discounts, min_count=min_count)
     assert pruned.entries == sum(map(len, textbook.followers.values())) - len(textbook.rare)
