@@ -57,12 +57,18 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
-def _hot_tiers(keys: DataFrame) -> list[Row]:
+def has_hot_key(rows: DataFrame, keys: Sequence[str], row_count: int) -> Column:
+    """Whether a row's ``keys`` are among the few that are hot in ``rows``. It is never null."""
+    key = F.xxhash64(*keys)
+    return key.isin([each for _, hashes in _hot_tiers(rows.select(key.alias("key")), row_count) for each in hashes])
+
+
+def _hot_tiers(keys: DataFrame, row_count: int | None = None) -> list[Row]:
     """Rows of a tier t and the keys with up to 2**t fair shares. There is room for :data:`SALTS` such keys.
 
     The shares are estimated from a sample, which decides where rows meet but never which.
     """
-    total = keys.count()
+    total = keys.count() if row_count is None else row_count
     if total <= MIN_ROWS_PER_SALT:
         return []
     fair_share = max(total / SALTS, MIN_ROWS_PER_SALT)

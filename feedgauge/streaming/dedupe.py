@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.calendar import utc_day
 from feedgauge.functions.counters import views_and_likes
 from feedgauge.operators.activity import with_day
+from feedgauge.operators.joins import has_hot_key, stack
 from feedgauge.sources.sinks import DAY, read_partitions, replace_partitions
 from feedgauge.sources.storage import glob, join
 from feedgauge.sources.tables import FEED
-from feedgauge.streaming.runner import StreamTable, in_buckets_of
+from feedgauge.streaming.runner import StreamTable, in_buckets_of, no_rows
 
 # Rows that agree in these columns, nulls included, are the same action.
 ACTION = tuple(name for name in FEED.schema.names if name != "loaded_at")
+# A task holds the actions that it compares in memory, so it is given about this many rows at most.
+ROWS_PER_TASK = 500_000
 
 
 def stream_feed_dedupe(
@@ -40,12 +45,30 @@ def stream_feed_dedupe(
         return stored.where(in_buckets_of(batch, "time"))
 
     def step(batch: DataFrame, number: int) -> None:
-        actions = batch.groupBy(*ACTION).agg(F.min("loaded_at").alias("loaded_at"))
-        if number > 0:
-            stored = stored_near(batch).where(F.col("batch") < number)
-            actions = actions.join(stored, [actions[name].eqNullSafe(stored[name]) for name in ACTION], "left_anti")
+        stored = stored_near(batch).where(F.col("batch") < number) if number > 0 else no_rows(batch)
+        actions = _new_actions(batch, stored)
         replace_partitions(filed(actions, number), table.folder, table.name, [DAY, "batch"], order=["time"])
 
     table.for_each_batch(feed, step)
     summary = [F.count("*").alias("actions"), F.count_distinct("user_id").alias("users"), *views_and_likes()]
     return table.read(filed(feed, 0)).groupBy(DAY).agg(*summary)
+
+
+def _new_actions(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first loaded copy of each action in ``batch`` that is not among the ``stored`` ones.
+
+    Nearly all actions are distinct, so grouping them before the shuffle would fill a task's memory
+    with all that it reads and save nothing. They are dealt out first, to more tasks the more they
+    are. Only the few with a flood of copies are merged where they are read.
+    """
+    arrived = batch.count()
+    flooded = has_hot_key(batch, ACTION, arrived)
+    first_load = F.min("loaded_at").alias("loaded_at")
+    copies = stack(
+        batch.where(~flooded),
+        batch.where(flooded).groupBy(*ACTION).agg(first_load),
+        stored.select(*ACTION, F.lit(True).alias("known")),
+    )
+    tasks = max(batch.sparkSession.sparkContext.defaultParallelism, ceil((arrived + stored.count()) / ROWS_PER_TASK))
+    actions = copies.repartition(tasks, *ACTION).groupBy(*ACTION).agg(first_load, F.max("known").alias("known"))
+    return actions.where(F.col("known").isNull()).drop("known")

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedgauge.jobs import AREAS, JOBS
+from feedgauge.operators import joins
 from feedgauge.sources.tables import FEED
 from feedgauge.streaming import alerts, buckets, daily, dedupe, ledger
 from feedgauge.streaming.inputs import is_on_time
@@ -116,6 +117,39 @@ def test_the_clean_feed_is_sorted_by_time_within_its_files(spark, awkward_dir, o
     assert files and all(times == sorted(times) for times in files)
 
 
+def test_a_larger_batch_is_cleaned_by_more_tasks_not_larger_ones(spark, make_data, out_dir, configure, monkeypatch):
+    # The size of a task and of the sample that finds hot keys are scaled down with the batches.
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
+        }
+    )
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 500, raising=False)
+    monkeypatch.setattr(joins, "SALTS", 4)
+    live_dir = make_data()
+    for posts in (range(4_000), range(2_000, 8_000)):
+        rows = [action(user, "06-01 10:00", post_id=post) for user in (1, 2, None) for post in posts]
+        with recording(spark) as work:
+            stored = dedupe.stream_feed_dedupe(spark, write(live_dir, feed_actions=rows), out_dir=out_dir)
+        assert rows_of(stored) == [(date(2022, 6, 1), 3 * posts.stop, 2, 3 * posts.stop, 0)]
+        assert max(map(max, work.shuffled_rows.values())) < 1_000
+
+
+def test_a_flood_of_copies_is_not_shuffled_and_its_first_copy_is_kept(spark, make_data, out_dir):
+    flood = [action(None, "06-01 10:00", delay=minutes) for minutes in range(5_000, 0, -1)]
+    live_dir = make_data()
+    for delays in ((9, 7), (3,)):
+        write(live_dir, feed_actions=[*flood, *[action(1, "06-01 10:00", delay=minutes) for minutes in delays]])
+        with recording(spark) as work:
+            dedupe.stream_feed_dedupe(spark, live_dir, out_dir=out_dir)
+        minutes_late = (F.unix_seconds("loaded_at") - F.unix_seconds("time")) / 60
+        kept = spark.read.parquet(f"{out_dir}/feed_clean").select(minutes_late.cast("int"), "user_id")
+        assert rows_of(kept) == [(1, None), (7, 1)]
+        assert sum(map(sum, work.shuffled_rows.values())) < 100
+
+
 def test_a_late_row_moves_a_first_day_back(spark, make_data, out_dir):
     live_dir = make_data(feed_actions=[action(1, "06-10 10:00"), action(2, "06-02 10:00")])
     daily.stream_active_users(spark, live_dir, out_dir=out_dir)
