message_user_daily: shuffle a conversation once for both ends

Symptom: message_user_daily wrote and read 78 MB of shuffle for 22 MB of messages.
Evidence: Each message was split into a sent and a received row before the distinct count, so the first shuffle held every conversation twice (1,147,514 rows, 31 MB).
Fix: message_counts merges the messages into distinct conversations first, stores them, and counts the sent and the received side from those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 396 -> 232 s, shuffle 0.88 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 268 -> 92 MB; at 6 GB of input CPU 1307 -> 947 s, shuffle 5.32 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 470 -> 326 s, shuffle 1.04 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 403 -> 101 MB.

@@ -96,20 +96,25 @@ def message_counts(
     The first table has ``messages_sent`` and ``users_sent`` (distinct receivers) per profile. The
     second has ``messages_received`` and ``users_received``: in one row, or ``by_sender_profile`` in a
     row for each profile among the senders. Each message row stands for ``copies`` messages.
+
+    Both tables are counted from the same distinct conversations, which are found once and stored.
     """
-    is_sent = F.col("direction") == "sent"
-    profile = [F.when(is_sent | F.lit(by_sender_profile), F.col(name)).alias(name) for name in PROFILE]
-    counts = materialize(
-        message_ends(messages.withColumn("copies", F.lit(copies)), "event_date", "copies", *PROFILE)
-        .groupBy("direction", "event_date", "user_id", *profile)
-        .agg(F.sum("copies").alias("messages"), F.count_distinct("contact").alias("users"))
+    conversations = materialize(
+        messages.groupBy("event_date", "user_id", "reciever_id", *PROFILE).agg(F.sum(F.lit(copies)).alias("messages"))
     )
-
-    def side(direction: str) -> DataFrame:
-        renamed = counts.withColumnsRenamed({name: f"{name}_{direction}" for name in ("messages", "users")})
-        return renamed.where(F.col("direction") == direction).drop("direction")
-
-    return side("sent"), side("received").drop(*PROFILE)
+    ends = message_ends(conversations, "event_date", "messages", *PROFILE)
+
+    def side(direction: str, profile: tuple[str, ...]) -> DataFrame:
+        # Contacts are already distinct within a profile, but one may have written under several.
+        contacts = F.count("contact") if profile else F.count_distinct("contact")
+        return (
+            ends.where(F.col("direction") == direction)
+            .groupBy("event_date", "user_id", *profile)
+            .agg(F.sum("messages").alias(f"messages_{direction}"), contacts.alias(f"users_{direction}"))
+        )
+
+    received = side("received", PROFILE if by_sender_profile else ())
+    return materialize(side("sent", PROFILE)), materialize(received.drop(*PROFILE))
 
 
 def message_ends(messages: DataFrame, *kept: str) -> DataFrame:
