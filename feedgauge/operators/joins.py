message_user_daily: pair large counts in one join

Symptom: Pairing the sent and received counts moved each side twice, by shuffle or by a 40 MB broadcast.
Evidence: The plan had a left join and an anti join on the same day and user, and another shuffle for the distinct senders.
Fix: The new full_join shuffles each side once. Small tables and the hot keys of either side still go through look_up, so no task gets a whole hot key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 396 -> 232 s, shuffle 0.88 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 268 -> 92 MB; at 6 GB of input CPU 1307 -> 947 s, shuffle 5.32 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 470 -> 326 s, shuffle 1.04 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 403 -> 101 MB.

@@ -40,6 +40,35 @@ def look_up(
     return salted_join(rows, table, keys, how)
 
 
+def full_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A full outer join of two narrow tables. Both are read several times, so store them first.
+
+    Spark's own full join shuffles each side just once, but can neither broadcast a side nor split
+    a key. A small ``right`` is therefore looked up instead, and so are the partners of hot keys.
+    """
+    left_rows, right_rows = left.count(), right.count()
+    if right_rows <= MAX_BROADCAST_ROWS:
+        return _full_look_up(left, right, keys, left_rows, right_rows)
+    hot_left = has_hot_key(left, keys, left_rows + right_rows)
+    hot_right = has_hot_key(right, keys, left_rows + right_rows) & ~hot_left
+    ordinary = ~(hot_left | hot_right)
+    return stack(
+        left.where(ordinary).join(right.where(ordinary), list(keys), "full"),
+        _full_look_up(left.where(hot_left), right.where(hot_left), keys),
+        _full_look_up(right.where(hot_right), left.where(hot_right), keys),
+    )
+
+
+def _full_look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_count: int | None = None, table_rows: int | None = None
+) -> DataFrame:
+    """:func:`look_up`, followed by the entries of ``table`` that no row matches."""
+    rows, row_count = _counted(rows, row_count)
+    table, table_rows = _counted(table, table_rows)
+    unmatched = look_up(table, rows.select(*keys).distinct(), keys, row_count, "left_anti")
+    return stack(look_up(rows, table, keys, table_rows), unmatched)
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join by shuffle, in which no key of ``rows`` overloads a task.
 

@@ -9,7 +9,7 @@ from feedgauge.functions.calendar import EPOCH_DAY, Period
 from feedgauge.functions.counters import PROFILE, has_user, total, totals, views_and_likes
 from feedgauge.functions.sketches import distinct_estimate
 from feedgauge.operators.activity import message_counts, message_ends, with_day
-from feedgauge.operators.joins import look_up, stack
+from feedgauge.operators.joins import full_join, stack
 from feedgauge.operators.slices import USER_DAY
 from feedgauge.sources.sinks import USER_DAYS, store_days
 from feedgauge.sources.storage import warehouse
@@ -30,8 +30,7 @@ def message_user_daily(spark: SparkSession, data_dir: str, *, period: Period | N
     and a user with very many profiles is spread over many tasks.
     """
     sent, received = message_counts(with_day(MESSAGES.read(spark, data_dir, period)), by_sender_profile=True)
-    only_received = look_up(received, sent.select(*USER_DAY).distinct(), USER_DAY, sent.count(), "left_anti")
-    paired = stack(look_up(sent, received, USER_DAY, received.count()), only_received)
+    paired = full_join(sent, received, USER_DAY)
     placeholders = {"event_date": EPOCH_DAY, "gender": 0, "age": 0, "os": ""}
     own = {
         name: F.when(F.col("messages_sent").isNull(), placeholder).otherwise(F.col(name))

@@ -23,3 +23,23 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_its_hot_keys(spark, config
         salted = joins.salted_join(rows, table, ["key"], how).toArrow()
     assert_same(salted, rows.join(table, "key", how))
     assert max(map(max, work.shuffled_rows.values())) < ROWS / 3
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, ROWS - 1, ROWS])
+def test_a_full_join_equals_a_plain_one_and_spreads_both_sides_hot_keys(spark, configure, monkeypatch, broadcast_rows):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "SALTS", 64)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 50)
+    number = F.col("id")
+
+    def side(name, own_hot_key, shift):
+        hot_keys = F.when(number % 2 == 0, own_hot_key).when(number < 500, -2)
+        key = hot_keys.when(number % 7 != 0, F.floor(number / 4) + shift)
+        return spark.range(ROWS).select(key.alias("key"), (number % 3).alias(name))
+
+    rows, table = side("left", 1_500, 0), side("right", -1, 1_000)
+    with recording(spark) as work:
+        joined = joins.full_join(rows, table, ["key"]).toArrow()
+    assert_same(joined, rows.join(table, "key", "full"))
+    assert max(map(max, work.shuffled_rows.values())) < ROWS / 3

@@ -1,11 +1,14 @@
 """Sent and received counts: exact on odd rows, and shuffled no more than they need. All messages are made up."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedgauge.operators import joins
 from feedgauge.operators.activity import message_counts, with_day
+from feedgauge.plans.etl.user_days import message_user_daily
 from feedgauge.sources.tables import MESSAGES
 from tests.event_log import recording
 from tests.tables import message
@@ -58,3 +61,32 @@ def test_a_conversation_is_shuffled_once_for_both_of_its_ends(spark, make_data):
     with recording(spark) as work:
         message_counts(messages, by_sender_profile=True)
     assert shuffled(work) < 1.5 * len(conversations)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
+def test_the_extract_keeps_equal_rows_and_pairs_nothing_without_a_day(spark, make_data, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    messages = [*ODD_MESSAGES, message(4, 2, NOON, age=40)]
+    assert tally(message_user_daily(spark, make_data(message_actions=messages)).drop("run_day")) == {
+        (DAY, 1, 0, 20, "iOS", 1, 4, 1, 2): 1,
+        (DAY, 1, 0, 20, "", 1, 1, 1, 1): 1,
+        (DAY, 3, None, None, None, 0, 2, 0, 1): 1,
+        (DAY, 4, 0, 40, "iOS", 0, 1, 0, 1): 1,
+        (None, 1, 0, 20, "iOS", 0, 1, 0, 1): 1,
+        ("1970-01-01", 1, 0, 0, "", 1, 0, 1, 0): 1,
+        ("1970-01-01", 2, 0, 0, "", 1, 0, 1, 0): 2,
+        ("1970-01-01", 2, 0, 0, "", 2, 0, 1, 0): 1,
+        ("1970-01-01", 2, 0, 0, "", 3, 0, 1, 0): 1,
+    }
+
+
+def test_large_counts_are_shuffled_once_to_be_paired(spark, make_data, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    messages = [message(user, user + 500, NOON) for user in range(1_000)]
+    with patch.object(F, "broadcast", wraps=F.broadcast) as broadcast:
+        extract = message_user_daily(spark, make_data(message_actions=messages))
+    with recording(spark) as work:
+        assert len(extract.collect()) == 1_500
+    assert shuffled(work) == 2 * len(messages)
+    assert all(call.args[0].isEmpty() for call in broadcast.call_args_list)
